@@ -13,7 +13,7 @@ from skyledger.functions.columns import clamp
 from skyledger.functions.exact import settle
 from skyledger.learning.linear import TRAIN, feature_vector, linear_score, split_by_day
 from skyledger.operators.verification import is_wet, with_final
-from skyledger.operators.versions import CITY_DAY, current_rows, dated
+from skyledger.operators.versions import CITY_DAY, current_rows
 from skyledger.schemas import AVG_TEMP, TOTAL_RAIN, WET_DAY_MM
 from skyledger.session import checkpoint
 
@@ -41,7 +41,8 @@ def correct_temperature_bias(daily: DataFrame) -> DataFrame:
     )
     corrected = F.when(lead >= 1, settle(F.col(AVG_TEMP) - F.col("slope") * lead)).otherwise(F.col(AVG_TEMP))
     return (
-        dated(current_rows(daily))
+        current_rows(daily)
+        .dropna(subset=["day", AVG_TEMP])
         .withColumn("lead_days", lead_days())
         .join(slopes, "city", "left")
         .fillna({"training_pairs": 0, "slope": 0.0})

@@ -6,12 +6,16 @@ and both sides come straight from a shuffle, so Spark can split whatever is stil
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import local_day, utc_date, week_start
+from skyledger.operators.lookup import filter_cities, filter_day, filter_period, label_cities
 from skyledger.operators.ordering import running_max
-from skyledger.operators.versions import CITY_DAY, VERSION, dated, newest, newest_days
+from skyledger.operators.versions import CITY_DAY, VERSION, best_hourly, dated, newest, newest_days
 from skyledger.schemas import AVG_TEMP, CHARTED_METRICS
 from skyledger.session import checkpoint
 
@@ -19,6 +23,20 @@ DEFAULT_PERIOD_DAYS = 7
 DEFAULT_METRIC = AVG_TEMP
 
 
+def daily_weather(
+    daily: DataFrame, labels: DataFrame, cities: Iterable[str], start: datetime.date, end: datetime.date
+) -> DataFrame:
+    """A single selection from the daily history: the newest weather of some cities, by day and city."""
+    best = newest_days(filter_period(filter_cities(daily, cities), start, end))
+    return label_cities(best, labels).orderBy("day", "city")
+
+
+def hourly_weather(payloads: DataFrame, labels: DataFrame, cities: Iterable[str], day: datetime.date) -> DataFrame:
+    """A single drill-down: the newest hours of some cities on one day, by city and time."""
+    best = filter_day(best_hourly(filter_cities(payloads, cities)), day)
+    return label_cities(best, labels).orderBy("city", "record_time")
+
+
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """Fill in each request's defaults, and drop null and repeated cities from its list.
 

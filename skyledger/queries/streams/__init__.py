@@ -38,7 +38,7 @@ def stream_run_commit(spark: SparkSession, folder: str) -> DataFrame:
     """Store each run once all its cities have answered well, and describe the stored runs."""
     inputs = Inputs(spark, folder)
     warehouse = Warehouse.scratch(spark, "run-commit")
-    stored = responses.commit_runs(inputs.stream("api_responses"), inputs.runs, inputs.registries, warehouse)
+    stored = responses.commit_runs(inputs.stream("api_responses"), inputs, warehouse)
     return stored.groupBy("run_id", "registry_id", "ingestion_time").agg(
         F.count("*").alias("payloads"),
         F.sum(F.length("raw_json")).alias("payload_chars"),

@@ -16,8 +16,10 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# These settings affect speed only. No result depends on them.
 SQL_DEFAULTS = {
+    # Inferred not-null filters are pushed below the JSON parse and repeat it, and Spark 4.1 can fail
+    # to plan a union of checkpointed frames that carry such constraints.
+    "spark.sql.constraintPropagation.enabled": "false",
     # Split the partitions of a hot join key, even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of stored payloads is far more work than a megabyte of plain columns, so small
@@ -43,6 +45,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("skyledger").config(
         map={
             "spark.ui.enabled": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording the Python call site of every column costs more than planning a small query.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
@@ -81,7 +84,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
+    shared_folder(apply_defaults(rows.sparkSession))
     return rows.checkpoint()
 
 

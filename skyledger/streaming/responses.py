@@ -13,6 +13,7 @@ from skyledger.plans.ingest import as_payloads, highest
 from skyledger.schemas import INGESTED_PAYLOADS, RESPONSES
 from skyledger.session import checkpoint
 from skyledger.sources import landing
+from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Batch, Warehouse, partition_values
 from skyledger.streaming.runner import run_stream
 
@@ -24,21 +25,21 @@ ACCEPTED_ANSWERS = "accepted_answers"
 QUARANTINED_ANSWERS = "quarantined_answers"
 
 
-def commit_runs(
-    responses: DataFrame, runs: DataFrame, registries: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> DataFrame:
+def commit_runs(responses: DataFrame, inputs: Inputs, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
     """Store each run's payloads together, once all its cities have answered well; return the raw table.
 
     Answers of incomplete runs wait in a table. A call has only one answer, so a bad one dooms its
-    run, and the answers that were waiting for it are let go.
+    run, and the answers that were waiting for it are let go. Runs and registries are read from
+    ``inputs`` afresh for each batch, so runs that start while the stream is up are known.
     """
-    expected = checkpoint(expected_calls(runs.select("run_id", "registry_id", "started_at"), registry.locations(registries)))
-    run_sizes = expected.groupBy("run_id").agg(F.count("*").alias("cities"))
 
     def apply_batch(arrived: DataFrame, batch: Batch | None) -> None:
         raw, waiting = warehouse.table(STREAMED_PAYLOADS), warehouse.table(WAITING_ANSWERS)
         if waiting.has(batch):
             return
+        runs = inputs.runs.select("run_id", "registry_id", "started_at")
+        expected = checkpoint(expected_calls(runs, registry.locations(inputs.registries)))
+        run_sizes = expected.groupBy("run_id").agg(F.count("*").alias("cities"))
         answers = arrived.select(*CALL, "body", "received_at", (response_verdict() == ACCEPTED).alias("good"))
         if waiting.exists:
             answers = waiting.read().union(answers)
