@@ -7,3 +7,4 @@ SELECT ['city_week', 'city', 'week', 'all'][grouping(city, week_start) + 1] AS l
        round(avg(avg_wind_speed_10m), 10) AS avg_wind_speed_10m
 FROM (SELECT *, date_trunc('week', day)::DATE AS week_start FROM newest_days)
 GROUP BY CUBE (city, week_start)
+HAVING count(*) > 0
