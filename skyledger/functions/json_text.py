@@ -10,19 +10,19 @@ from skyledger.functions.columns import ColumnOrName, as_column, let
 # A schema that has a string field of this name gets it filled when the text does not fit the schema.
 MISFIT = "_misfit"
 
-_STRICT = {
+STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": MISFIT,
 }
 
-_DECIMAL = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+DECIMAL_PATTERN = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def parse(text: ColumnOrName, schema: str) -> Column:
     """``from_json`` without Spark's tolerance of single quotes and ``NaN``."""
-    return F.from_json(text, schema, _STRICT)
+    return F.from_json(text, schema, STRICT_OPTIONS)
 
 
 def is_standard_json(text: ColumnOrName) -> Column:
@@ -45,7 +45,7 @@ def strip(text: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """The number that a text spells in decimal notation, else null (``21,4``, ``NaN``, ``true``)."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def element_texts(value: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, let
-from skyledger.functions.json_text import MISFIT, decimal_number, element_texts, last_members, parse
+from skyledger.functions.json_text import DECIMAL_PATTERN, MISFIT, STRICT_OPTIONS, last_members, parse
 
 TIME_NOT_ARRAY = "time_not_array"
 BAD_TIME = "bad_time"
@@ -18,8 +18,8 @@ _SERVICE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d)?\z"
 _DATE_LENGTH = len("yyyy-MM-dd")
 
 
-def hourly_arrays(payload: ColumnOrName, measures: Sequence[str]) -> Column:
-    """The payload as ``struct<times, series, fault>``.
+def hourly_arrays(payload: str, measures: Sequence[str]) -> Column:
+    """The payload in the named column as ``struct<times, series, fault>``.
 
     ``times`` is the time axis as text, null if there is none. ``series`` holds one array of doubles
     per measure, null where the payload has no such array. ``fault`` is ``TIME_NOT_ARRAY``,
@@ -28,37 +28,41 @@ def hourly_arrays(payload: ColumnOrName, measures: Sequence[str]) -> Column:
     Nearly all payloads hold plain numbers and are parsed once, straight into doubles. Only those
     that do not fit, such as ones with quoted numbers, are read again element by element.
     """
-    schema = f"{_hourly_schema('array<string>', 'array<double>', measures)}, {MISFIT} string"
-
-    def choose(typed: Column) -> Column:
-        hourly = typed["hourly"]
-        return F.when(
-            typed[MISFIT].isNull() & hourly["time"].isNotNull(),
-            _arrays(hourly["time"], F.array(*[hourly[name] for name in measures]), F.lit(None)),
-        ).otherwise(_irregular_arrays(payload, measures))
-
-    return let(parse(payload, schema), choose)
+    # Every job starts with this expression. As SQL text it is one call into the JVM instead of a thousand.
+    typed = _parsed(payload, f"{_hourly_schema('array<string>', 'array<double>', measures)}, {MISFIT} string")
+    series = ", ".join(f"typed.hourly.`{name}`" for name in measures)
+    choice = f"""
+        CASE WHEN typed.{MISFIT} IS NULL AND typed.hourly.time IS NOT NULL
+             THEN {_arrays("typed.hourly.time", f"array({series})", "NULL")}
+             ELSE {_irregular_arrays(payload, measures)} END"""
+    return F.expr(_let("typed", typed, choice))
+
+
+def _irregular_arrays(payload: str, measures: Sequence[str]) -> str:
+    # The keys are those of the last member named hourly, and null if that is no object.
+    keys = f"json_object_keys({_parsed(payload, 'hourly string')}.hourly)"
+    members = ", ".join(f"loose.`{name}`" for name in ("time", *measures))
+    texts = _let(
+        "loose",
+        _parsed(payload, _hourly_schema("variant", "variant", measures)) + ".hourly",
+        f"""CASE WHEN loose IS NOT NULL AND array_contains({keys}, 'time')
+                 THEN transform(array({members}), one -> try_variant_get(one, '$', 'array<string>')) END""",
+    )
+    needed = f"transform(slice(texts, 2, {len(measures)}), one -> slice(one, 1, array_size(texts[0])))"
+    fault = f"""
+        CASE WHEN texts IS NOT NULL AND texts[0] IS NULL THEN '{TIME_NOT_ARRAY}'
+             WHEN exists({needed}, one -> exists(one, text -> text NOT RLIKE r'{DECIMAL_PATTERN}'))
+             THEN '{BAD_MEASURE}' END"""
+    return _let("texts", texts, _arrays("texts[0]", needed, fault))
 
 
-def _irregular_arrays(payload: ColumnOrName, measures: Sequence[str]) -> Column:
-    def as_texts(hourly: Column) -> Column:
-        # The keys are those of the last member named hourly, and null if that is no object.
-        keys = F.json_object_keys(parse(payload, "hourly string")["hourly"])
-        has_time = hourly.isNotNull() & F.array_contains(keys, "time")
-        members = F.array(*[hourly[name] for name in ("time", *measures)])
-        return F.when(has_time, F.transform(members, element_texts))
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    def convert(texts: Column) -> Column:
-        times = texts[0]
-        needed = F.transform(F.slice(texts, 2, len(measures)), lambda one: F.slice(one, 1, F.array_size(times)))
-        unreadable = F.exists(
-            needed, lambda one: F.exists(one, lambda text: text.isNotNull() & decimal_number(text).isNull())
-        )
-        fault = F.when(texts.isNotNull() & times.isNull(), TIME_NOT_ARRAY).when(unreadable, BAD_MEASURE)
-        return _arrays(times, needed, fault)
 
-    hourly = parse(payload, _hourly_schema("variant", "variant", measures))["hourly"]
-    return let(let(hourly, as_texts), convert)
+def _parsed(payload: str, schema: str) -> str:
+    options = ", ".join(f"'{option}', '{value}'" for option, value in STRICT_OPTIONS.items())
+    return f"from_json(`{payload}`, '{schema}', map({options}))"
 
 
 def _hourly_schema(time_type: str, series_type: str, measures: Sequence[str]) -> str:
@@ -66,15 +70,12 @@ def _hourly_schema(time_type: str, series_type: str, measures: Sequence[str]) ->
     return f"hourly struct<{', '.join(members)}>"
 
 
-def _arrays(times: Column, series: Column, fault: Column) -> Column:
-    return F.struct(
-        times.alias("times"),
-        series.try_cast("array<array<double>>").alias("series"),
-        fault.cast("string").alias("fault"),
-    )
+def _arrays(times: str, series: str, fault: str) -> str:
+    numbers = f"try_cast({series} AS array<array<double>>)"
+    return f"named_struct('times', {times}, 'series', {numbers}, 'fault', string({fault}))"
 
 
-def hour_count(payload: ColumnOrName) -> Column:
+def hour_count(payload: str) -> Column:
     """Length of the payload's time axis; 0 if it has none."""
     return F.coalesce(F.array_size(hourly_arrays(payload, ())["times"]), F.lit(0))
 

@@ -38,7 +38,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def day_profiles(best_hourly: DataFrame) -> DataFrame:
     """``city``, ``day`` and the ``curve`` of every day that has a temperature at all 24 whole hours."""
-    curve = F.array(*[F.max(F.when(F.col("hour") == hour, F.col(TEMPERATURE))) for hour in range(_HOURS)])
+    curve = F.array(*[F.expr(f"max(if(hour = {hour}, {TEMPERATURE}, NULL))") for hour in range(_HOURS)])
     return (
         best_hourly.where(is_whole_hour())
         .withColumn("hour", F.hour("record_time"))

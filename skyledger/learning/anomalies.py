@@ -6,10 +6,12 @@ spike shows as a peak, trough or jump, and a stuck series has no swing at all.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import SECONDS_PER_HOUR, wall_clock_seconds
+from skyledger.functions.columns import let
 from skyledger.functions.payload import forecast_time
 from skyledger.operators import layers
 from skyledger.operators.versions import VERSION
@@ -31,42 +33,50 @@ _LINEAR_MEASURES = (TEMPERATURE, DEW_POINT, HUMIDITY)
 
 
 def payload_features(payloads: DataFrame) -> DataFrame:
-    """One row per usable payload, ``measure`` and ``feature``, with a ``value`` that may be null."""
-    series = layers.payload_series(payloads).withColumn("arrays", F.struct("times", *MEASURES))
-
-    def previous(name: str) -> Column:
-        return F.get(F.col("arrays")[name], F.col("position") - 1)
-
-    since_previous = wall_clock_seconds("record_time") - wall_clock_seconds(forecast_time(previous("times")))
-
-    def describe(measure: str) -> Column:
-        step = F.when(F.col("is_next_hour"), F.abs(F.col(measure) - previous(measure)))
-        figures = {
-            "measure": F.lit(measure),
-            "readings": F.count(measure),
-            "level": F.avg(measure),
-            "peak": F.max(measure),
-            "trough": F.min(measure),
-            "swing": F.avg(step),
-            "jump": F.max(step),
-        }
-        return F.struct(*[figure.alias(name) for name, figure in figures.items()])
-
-    def scaled(name: str) -> Column:
-        return F.when(F.col("measure").isin(*_LINEAR_MEASURES), F.col(name)).otherwise(F.asinh(name))
-
-    cyclic = {name: scaled(name) for name in ("level", "peak", "trough")} | {"swing": F.asinh("swing")}
+    """One row per usable payload, ``measure`` and ``feature``, with a ``value`` that may be null.
+
+    The features are read off the payload's arrays, so this needs neither hourly rows nor a shuffle.
+    """
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    adjacent = let(F.transform("times", forecast_time), lambda times: _pairwise(times, lambda a, b: b - a == one_hour))
+
+    def describe(measure: Column, values: Column, is_adjacent: Column) -> Column:
+        # A step across skipped hours is no sign of a fault.
+        steps = F.filter(_pairwise(values, lambda a, b: F.abs(b - a)), lambda step, seat: step.isNotNull() & is_adjacent[seat])
+        return F.struct(measure.alias("measure"), F.array_compact(values).alias("readings"), steps.alias("steps"))
+
+    def describe_all(is_adjacent: Column) -> Column:
+        series = F.array(*[F.slice(name, 1, F.size("times")) for name in MEASURES])
+        return F.zip_with(F.lit(list(MEASURES)), series, lambda measure, values: describe(measure, values, is_adjacent))
+
+    def scaled(value: Column) -> Column:
+        return F.when(F.col("measure").isin(*_LINEAR_MEASURES), value).otherwise(F.asinh(value))
+
+    cyclic = {
+        "level": scaled(_mean("readings")),
+        "peak": scaled(F.array_max("readings")),
+        "trough": scaled(F.array_min("readings")),
+        "swing": F.asinh(_mean("steps")),
+    }
+    features = {name: F.when(F.size("readings") >= FULL_CYCLE_HOURS, value) for name, value in cyclic.items()}
+    features["jump"] = F.array_max("steps")
     return (
-        layers.expand_series(series, MEASURES)
-        .withColumn("is_next_hour", since_previous == SECONDS_PER_HOUR)
-        .groupBy("city", *VERSION)
-        .agg(F.array(*map(describe, MEASURES)).alias("series"))
-        .select("city", *VERSION, F.inline("series"))
-        .withColumns({name: F.when(F.col("readings") >= FULL_CYCLE_HOURS, value) for name, value in cyclic.items()})
-        .unpivot(["city", *VERSION, "measure"], [*cyclic, "jump"], "feature", "value")
+        layers.payload_series(payloads)
+        .select("city", *VERSION, F.inline(F.when(F.size("times") > 0, let(adjacent, describe_all))))
+        .withColumns(features)
+        .unpivot(["city", *VERSION, "measure"], list(features), "feature", "value")
     )
 
 
+def _pairwise(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` of each element and the next; null for the last."""
+    return F.zip_with(values, F.slice(values, 2, F.size(values)), combine)
+
+
+def _mean(values: str) -> Column:
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
+
+
 def score_payloads(payloads: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """Per usable payload, its ``anomaly_score`` and the ``measure`` and ``feature`` that stand out most.
 

@@ -26,8 +26,6 @@ ROLLUPS = {
     schemas.TOTAL_ET0: (exact_sum, schemas.ET0),
 }
 
-LINEAGE = ("bronze_record_id", "city", "ingestion_time", "created_at")
-
 
 def payload_series(
     payloads: DataFrame, measures: Sequence[str] = MEASURES, keep: Sequence[str] = ()
@@ -36,13 +34,15 @@ def payload_series(
 
     A time axis that is no array, or an unreadable value in one of ``measures``, fails the job.
     """
-    parsed = payloads.withColumns({"bronze_record_id": F.col("id"), "arrays": hourly_arrays("raw_json", measures)})
-    failure = F.raise_error(F.format_string("Unreadable payload %d: %s", "bronze_record_id", "arrays.fault"))
-    return parsed.select(
-        *LINEAGE,
+    failure = "raise_error(format_string('Unreadable payload %d: %s', id, arrays.fault))"
+    return payloads.withColumn("arrays", hourly_arrays("raw_json", measures)).selectExpr(
+        "id AS bronze_record_id",
+        "city",
+        "ingestion_time",
+        "created_at",
         *keep,
-        F.when(F.isnull("arrays.fault"), F.col("arrays.times")).otherwise(failure).alias("times"),
-        *[F.col("arrays.series")[index].alias(name) for index, name in enumerate(measures)],
+        f"if(arrays.fault IS NULL, arrays.times, {failure}) AS times",
+        *[f"arrays.series[{index}] AS `{name}`" for index, name in enumerate(measures)],
     )
 
 
@@ -57,7 +57,7 @@ def expand_series(series: DataFrame, measures: Sequence[str]) -> DataFrame:
         "position",
         forecast_time(F.col("time_text")).alias("record_time"),
         # Adding zero turns the service's occasional -0.0 into 0.
-        *[(F.get(name, "position") + 0.0).alias(name) for name in measures],
+        *[F.expr(f"get(`{name}`, position) + 0 AS `{name}`") for name in measures],
     )
 
 
@@ -66,23 +66,22 @@ def hourly_history(payloads: DataFrame, measures: Sequence[str] = MEASURES) -> D
     return expand_series(payload_series(payloads, measures), measures).drop("position")
 
 
-def roll_up_days(
-    hourly: DataFrame, metrics: Sequence[str] = DAILY_METRICS, keep: Sequence[str] = ()
-) -> DataFrame:
+def roll_up_days(hourly: DataFrame, metrics: Sequence[str] = DAILY_METRICS, keep: Sequence[str] = ()) -> DataFrame:
     """One row per payload and local day. Nulls are skipped, and a metric without values is null.
 
     A payload's hours lie together, so only finished daily rows reach the shuffle.
     """
-    keys = ["city", "bronze_record_id", "ingestion_time", *keep, local_day().alias("day")]
-    if not metrics:
-        return hourly.select(*keys).distinct()
-    figures = {name: aggregate(measure) for name, (aggregate, measure) in ROLLUPS.items() if name in metrics}
-    return hourly.groupBy(*keys).agg(*[figures[name].alias(name) for name in metrics])
+    figures = [aggregate(measure).alias(name) for name, (aggregate, measure) in ROLLUPS.items() if name in metrics]
+    return (
+        hourly.withColumn("date", local_day())
+        .groupBy("city", "bronze_record_id", "ingestion_time", *keep, "date")
+        # A filter on a grouping key would be pushed down to the hours and parse each of their times again.
+        .agg(F.max("date").alias("day"), *figures)
+        .drop("date")
+    )
 
 
-def daily_history(
-    payloads: DataFrame, metrics: Sequence[str] = DAILY_METRICS, keep: Sequence[str] = ()
-) -> DataFrame:
+def daily_history(payloads: DataFrame, metrics: Sequence[str] = DAILY_METRICS, keep: Sequence[str] = ()) -> DataFrame:
     """Every version of every day, converting only the series that ``metrics`` need."""
     measures = list(dict.fromkeys(ROLLUPS[name][1] for name in metrics))
     return roll_up_days(hourly_history(payloads, measures), metrics, keep)

@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.clock import utc_date
 from skyledger.functions.columns import let, or_empty
-from skyledger.functions.json_text import element_texts, has_element, is_array, is_standard_json, json_string
-from skyledger.functions.payload import BAD_TIME, forecast_time, hourly_arrays, is_service_time, member_value, members_of
+from skyledger.functions.json_text import has_element, is_array, is_standard_json, json_string
+from skyledger.functions.payload import (
+    BAD_TIME,
+    forecast_time,
+    hour_count,
+    hourly_arrays,
+    is_service_time,
+    member_value,
+    members_of,
+)
 from skyledger.operators import layers
 from skyledger.schemas import MEASURES, PAYLOAD_COLUMNS
 
@@ -42,7 +50,7 @@ def repeated_hours(hourly: DataFrame, key: str) -> DataFrame:
     grouped by day instead, with a counter per hour, which shuffles one row in 24.
     """
     one_hour = F.expr("INTERVAL 1 HOUR")
-    counters = F.array(*[F.count_if(F.col("hour") == hour) for hour in range(24)])
+    counters = F.array(*[F.expr(f"count_if(hour = {hour})") for hour in range(24)])
     return (
         hourly.withColumn("hour", F.zeroifnull(F.hour("record_time")))
         # Minutes and seconds stay in the group's key, so times off the hour remain distinct.
@@ -55,22 +63,26 @@ def repeated_hours(hourly: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _check(model: str, check_name: str, column_name: str, failures: Column) -> Column:
-    labels = {"model": model, "check_name": check_name, "column_name": column_name}
-    return F.struct(*[F.lit(text).alias(name) for name, text in labels.items()], failures.alias("failures"))
-
-
 def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
     """The 16 not-null and 2 uniqueness checks, one row each with its number of ``failures``."""
-    results = [
-        models[model].agg(F.array(*[_check(model, "not_null", name, F.count_if(F.isnull(name))) for name in names]))
+
+    def checks(rows: DataFrame, model: str, check_name: str, failures: Mapping[str, str]) -> DataFrame:
+        results = ", ".join(f"('{model}', '{check_name}', '{on}', {count})" for on, count in failures.items())
+        return rows.selectExpr(f"array({results}) AS results")
+
+    not_null = [
+        checks(models[model], model, "not_null", {name: f"count_if({name} IS NULL)" for name in names})
         for model, names in NOT_NULL_COLUMNS.items()
-    ] + [
-        repeated_hours(models[model], key).agg(F.array(_check(model, "unique", f"{key},record_time", F.count("*"))))
+    ]
+    unique = [
+        checks(repeated_hours(models[model], key), model, "unique", {f"{key},record_time": "count(*)"})
         for model, key in HOURS_UNIQUE_PER.items()
     ]
-    checks = reduce(DataFrame.union, results).toDF("checks").select(F.inline("checks"))
-    return checks.withColumn("passed", F.col("failures") == 0)
+    return (
+        reduce(DataFrame.union, not_null + unique)
+        .selectExpr("inline(results) AS (model, check_name, column_name, failures)")
+        .withColumn("passed", F.col("failures") == 0)
+    )
 
 
 def audit_constraints(
@@ -157,24 +169,22 @@ def measure_profile(hourly: DataFrame) -> DataFrame:
 
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """Per ingestion date, the series and units delivered, and how often a series missed the time axis."""
-    members = payloads.select(
-        utc_date("ingestion_time").alias("ingestion_date"),
-        members_of("raw_json", "hourly").alias("members"),
-        members_of("raw_json", "hourly_units").alias("units"),
-    )
-    hours, value = F.col("hours"), F.col("value")
-    series = (
-        members.withColumn("hours", F.size(or_empty(element_texts(member_value(F.col("members"), F.lit("time"))))))
-        .select("ingestion_date", "units", "hours", F.inline(F.filter("members", lambda one: one["key"] != "time")))
-        .select(
-            "ingestion_date",
-            F.col("key").alias("series"),
-            json_string(member_value(F.col("units"), F.col("key"))).alias("unit"),
+
+    def describe(member: Column) -> Column:
+        hours, value = F.col("hours"), member["value"]
+        mismatch = (
             F.when(~is_array(value), "not_array")
             .when(has_element(value, hours), "too_long")
             .when((hours > 0) & ~has_element(value, F.greatest(hours - 1, F.lit(0))), "too_short")
-            .alias("mismatch"),
         )
+        unit = json_string(member_value(F.col("units"), member["key"]))
+        return F.struct(member["key"].alias("series"), unit.alias("unit"), mismatch.alias("mismatch"))
+
+    members = F.filter(members_of("raw_json", "hourly"), lambda member: member["key"] != "time")
+    # Passing through a generator keeps these two from being evaluated again for every member.
+    context = F.struct(hour_count("raw_json").alias("hours"), members_of("raw_json", "hourly_units").alias("units"))
+    series = payloads.select("*", F.inline(F.array(context))).select(
+        utc_date("ingestion_time").alias("ingestion_date"), F.inline(F.transform(members, describe))
     )
     return series.groupBy("ingestion_date", "series", "unit").agg(
         F.col("series").isin(*MEASURES).alias("modelled"),

@@ -10,8 +10,8 @@ from skyledger.schemas import MEASURES
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-# Quantiles are off by at most 1/500 in rank. Distinct counts have a standard error of 0.8%.
-QUANTILE_ACCURACY = 500
+# At these sizes quantiles are within 0.15% in rank, and distinct counts within 2%, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 2048
 DISTINCT_SKETCH_BITS = 14
 
 
@@ -22,7 +22,7 @@ def daily_quantiles(hourly: DataFrame) -> DataFrame:
         return F.struct(
             F.lit(measure).alias("measure"),
             F.count(measure).alias("value_count"),
-            F.percentile_approx(measure, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
+            F.kll_sketch_agg_double(measure, QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
 
     return (
@@ -31,8 +31,8 @@ def daily_quantiles(hourly: DataFrame) -> DataFrame:
         .agg(F.array(*map(distribution, MEASURES)).alias("distributions"))
         .select("day", F.inline("distributions"))
         .where(F.col("value_count") > 0)
-        .withColumns({name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)})
-        .drop("estimates")
+        .withColumns({name: F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for name, share in QUANTILES.items()})
+        .drop("sketch")
     )
 
 

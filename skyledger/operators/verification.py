@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import lead_days, local_day
 from skyledger.functions.columns import rows_where
 from skyledger.functions.exact import exact_difference, exact_mean, exact_midpoint, exact_sum, settle
+from skyledger.functions.payload import forecast_time
 from skyledger.operators import layers
 from skyledger.operators.ordering import numbered
 from skyledger.operators.versions import (
@@ -23,6 +24,7 @@ from skyledger.operators.versions import (
     dated,
     newest,
     newest_days,
+    newest_first,
 )
 from skyledger.schemas import CHARTED_MEASURES, MAX_TEMP, RAIN, TEMPERATURE, TOTAL_RAIN, WET_DAY_MM
 from skyledger.session import checkpoint
@@ -69,13 +71,14 @@ def rain_forecast_skill(daily: DataFrame) -> DataFrame:
 
 def lead_time_error(payloads: DataFrame) -> DataFrame:
     """Bias, mean absolute error and root mean squared error of hourly forecasts, per measure and lead."""
-    lead = lead_days(local_day())
     finals = (
-        best_hourly(payloads).where(lead <= 0).select(*CITY_HOUR, F.struct(*CHARTED_MEASURES).alias("final"))
+        best_hourly(payloads)
+        .where(lead_days(local_day()) <= 0)
+        .select(*CITY_HOUR, F.struct(*CHARTED_MEASURES).alias("final"))
     )
     pairs = (
         layers.hourly_history(payloads, CHARTED_MEASURES)
-        .select(*CITY_HOUR, lead.alias("lead_days"), *CHARTED_MEASURES)
+        .withColumn("lead_days", lead_days(local_day()))
         .where(F.col("lead_days") >= 1)
         .join(checkpoint(finals).hint("shuffle_hash"), list(CITY_HOUR))
     )
@@ -136,45 +139,42 @@ def forecast_spread(daily: DataFrame) -> DataFrame:
 def forecast_revisions(payloads: DataFrame) -> DataFrame:
     """How much each forecast changed the hours that it shares with the city's previous one.
 
-    Payloads are chained on their keys. Each then travels, still as arrays, to the two comparisons
-    that it is part of, so a comparison is one small group however many versions the city has.
+    Payloads are chained on their keys and then joined by id while they are still arrays. A
+    comparison is thus a single row, and no hourly row is ever shuffled.
     """
     measures = [TEMPERATURE, RAIN]
-    series = checkpoint(
-        layers.payload_series(payloads, measures)
-        .withColumn("hours", rows_where(F.array_size("times"), lambda count: count > 0))
-        .drop("created_at", "hours")
-    )
+    # The times are reversed so that the first match of a repeated hour is its last position.
+    arrays = F.struct(F.reverse(F.transform("times", forecast_time)).alias("times"), *measures)
+    usable = rows_where(arrays, lambda one: F.array_size(one["times"]) > 0)
+    series = checkpoint(layers.payload_series(payloads, measures).select("city", *VERSION, usable.alias("arrays")))
     chain = numbered(
-        series.select("city", *VERSION), ["city"], VERSION, "version", following={"next_id": "bronze_record_id"}
-    )
-    revisions = chain.where(F.isnotnull("next_id")).select(
-        "city", F.col("next_id").alias("new_id"), F.col("bronze_record_id").alias("previous_id")
+        series.drop("arrays"), ["city"], newest_first(), "age", following={"previous_id": "bronze_record_id"}
     )
-    sides = (
-        revisions.withColumn("bronze_record_id", F.explode(F.array("previous_id", "new_id")))
-        .hint("shuffle_hash")
-        .join(series.select("bronze_record_id", "times", *measures), "bronze_record_id")
-        .repartition("new_id")
+    by_id = series.select("bronze_record_id", "arrays").hint("merge")
+    pairs = chain.join(by_id.toDF("previous_id", "old"), "previous_id").join(
+        by_id.toDF("bronze_record_id", "new"), "bronze_record_id"
     )
 
-    is_new = F.col("bronze_record_id") == F.col("new_id")
-    position = F.when(F.isnotnull("record_time"), F.col("position"))
-    in_new, in_old = F.when(is_new, position), F.when(~is_new, position)
-    hours = (
-        layers.expand_series(sides, measures)
-        .groupBy("new_id", "previous_id", "city", "record_time")
+    def seat_in(side: str) -> Column:
+        return (F.array_position(f"{side}.times", F.col("time")) - 1).cast("int")
+
+    def value(side: str, measure: str, seat: str) -> Column:
+        return F.get(f"{side}.{measure}", F.size(f"{side}.times") - 1 - F.col(seat))
+
+    def change(measure: str) -> Column:
+        return exact_difference(value("new", measure, "seat"), value("old", measure, "old_seat"))
+
+    return (
+        pairs.select("*", F.posexplode("new.times").alias("seat", "time"))
+        .withColumn("old_seat", F.when(seat_in("new") == F.col("seat"), seat_in("old")))
+        .groupBy("city", "bronze_record_id", "previous_id")
         .agg(
-            (F.max(in_new).isNotNull() & F.max(in_old).isNotNull()).alias("shared"),
-            *[exact_difference(F.max_by(name, in_new), F.max_by(name, in_old)).alias(name) for name in measures],
+            F.count_if(F.col("old_seat") >= 0).alias("shared_hours"),
+            exact_mean(change(TEMPERATURE)).alias("mean_temp_change"),
+            F.max(F.abs(change(TEMPERATURE))).alias("max_abs_temp_change"),
+            exact_sum(change(RAIN)).alias("precipitation_change"),
         )
     )
-    return hours.groupBy("city", F.col("new_id").alias("bronze_record_id"), "previous_id").agg(
-        F.count_if("shared").alias("shared_hours"),
-        exact_mean(TEMPERATURE).alias("mean_temp_change"),
-        F.max(F.abs(TEMPERATURE)).alias("max_abs_temp_change"),
-        exact_sum(RAIN).alias("precipitation_change"),
-    )
 
 
 def compare_latest_rules(payloads: DataFrame) -> DataFrame:

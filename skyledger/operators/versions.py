@@ -103,7 +103,8 @@ def newest_hours(series: DataFrame, measures: Sequence[str]) -> DataFrame:
     # The leading hash lets the sort tell blocks apart without comparing their arrays.
     contenders = newest(blocks, [F.xxhash64("city", "times"), "city", "times"], F.desc("block_start"))
     hours = layers.expand_series(contenders, measures).where(F.col("record_time").isNotNull())
-    return newest(hours, CITY_HOUR, F.desc("block_start"), F.desc("position")).drop("block_start", "position")
+    winners = newest(hours, CITY_HOUR, F.desc("block_start"), F.desc("position"))
+    return winners.drop("block_start", "position")
 
 
 def _blocks(series: DataFrame, measures: Sequence[str]) -> DataFrame:

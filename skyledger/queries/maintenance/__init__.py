@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import local_day, wall_clock_in
+from skyledger.functions.clock import wall_clock_in
 from skyledger.functions.display import READER_ZONE
 from skyledger.operators import layers, quality
 from skyledger.operators.versions import CITY_DAY
@@ -54,8 +54,8 @@ def legacy_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("id") > last_old_id).alias("payloads_added"),
     )
     days = (
-        layers.hourly_history(merged, measures=())
-        .groupBy("city", local_day().alias("day"))
+        layers.daily_history(merged, metrics=())
+        .groupBy(*CITY_DAY)
         .agg((F.min("bronze_record_id") <= last_old_id).alias("was_there"))
         .groupBy("city")
         .agg(

@@ -24,9 +24,11 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of stored payloads is far more work than a megabyte of plain columns, so small
     # inputs are worth spreading over all cores. Large inputs follow maxPartitionBytes as usual.
-    "spark.sql.files.openCostInBytes": "262144",
+    "spark.sql.files.openCostInBytes": "1048576",
     # Payloads run to 200 KB each, which makes the usual batch of 4,096 rows too large.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Sketches are kept per day. Beyond 128 days Spark would by default sort all hourly rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -34,7 +36,9 @@ SQL_DEFAULTS = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply ``SQL_DEFAULTS`` wherever the session's owner has not chosen a value."""
-    for key, value in SQL_DEFAULTS.items():
+    # Payloads compress unevenly, so splits of equal size are unequal work. A few per core even that out.
+    splits = {"spark.sql.files.minPartitionNum": str(3 * spark.sparkContext.defaultParallelism)}
+    for key, value in (SQL_DEFAULTS | splits).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import INPUT_TABLES
@@ -26,8 +24,7 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-        literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.folder)
-        return reader.parquet(f"{literal_folder}/{{{table}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
     @property
     def payloads(self) -> DataFrame:

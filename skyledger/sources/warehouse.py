@@ -133,10 +133,11 @@ class Table:
         contents = staged or self._contents
         if contents is None:
             raise MissingTableError(f"There is no table {self.name} in {self._folder.root}.")
-        reader = self._spark.read.schema(contents.schema)
-        if contents.partition_by and contents.folders:
-            reader = reader.option("basePath", self._folder.url(f"{self.name}/data"))
-        return reader.parquet(*map(self._folder.url, contents.folders)).select(*contents.schema.names)
+        reader, urls = self._spark.read.schema(contents.schema), [self._folder.url(one) for one in contents.folders]
+        if not (contents.partition_by and urls):
+            return reader.parquet(*urls)
+        partitioned = reader.option("basePath", self._folder.url(f"{self.name}/data")).parquet(*urls)
+        return partitioned.select(*contents.schema.names)
 
     def stage(self, rows: DataFrame | Contents) -> Contents:
         """Write rows where no reader sees them yet."""

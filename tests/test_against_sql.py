@@ -3,29 +3,19 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pytest
 
 from skyledger.queries import plain_sql
 from skyledger.queries.catalog import QUERIES
 from skyledger.schemas import INPUT_TABLES
-from tests.builders import CLUSTER_LIKE, add_rows, assert_same_rows
+from tests.builders import CLUSTER_LIKE, add_rows, assert_same_rows, by_plain_sql
 from tests.odd_tables import odd_tables
 
 WITH_SQL = [name for name in QUERIES if plain_sql.exists(name)]
 
 
-def by_plain_sql(name: str, folder: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(folder) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.sql(plain_sql.statement(name)).to_arrow_table()
-
-
 @pytest.fixture(scope="module")
 def folders(sample_tables, tmp_path_factory) -> dict[str, str]:
     return {
