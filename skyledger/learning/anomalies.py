@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import let
 from skyledger.functions.payload import forecast_time
 from skyledger.operators import layers
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.versions import VERSION
 from skyledger.schemas import DEW_POINT, HUMIDITY, MEASURES, TEMPERATURE
 from skyledger.session import checkpoint
@@ -41,8 +42,9 @@ def payload_features(payloads: DataFrame) -> DataFrame:
     adjacent = let(F.transform("times", forecast_time), lambda times: _pairwise(times, lambda a, b: b - a == one_hour))
 
     def describe(measure: Column, values: Column, is_adjacent: Column) -> Column:
+        steps = _pairwise(values, lambda a, b: F.abs(b - a))
         # A step across skipped hours is no sign of a fault.
-        steps = F.filter(_pairwise(values, lambda a, b: F.abs(b - a)), lambda step, seat: step.isNotNull() & is_adjacent[seat])
+        steps = F.filter(steps, lambda step, seat: step.isNotNull() & is_adjacent[seat])
         return F.struct(measure.alias("measure"), F.array_compact(values).alias("readings"), steps.alias("steps"))
 
     def describe_all(is_adjacent: Column) -> Column:
@@ -94,7 +96,7 @@ def score_payloads(payloads: DataFrame, threshold: float = ANOMALY_SCORE) -> Dat
     )
     # Both broadcasts hold a row or two per measure and feature.
     deviations = (
-        features.join(checkpoint(of_city), ["city", *kind], "left")
+        join_lookup(features, of_city, ["city", *kind], "left")
         .join(F.broadcast(features.groupBy(*kind).agg(median.alias("median"))), kind)
         .withColumns(
             {"deviation": F.col("value") - F.coalesce("city_median", "median"), "own": F.isnotnull("city_median")}

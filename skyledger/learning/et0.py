@@ -13,7 +13,7 @@ from skyledger.functions.clock import local_day
 from skyledger.functions.columns import clamp
 from skyledger.learning.linear import TRAIN, feature_vector, linear_score, split_by_day
 from skyledger.operators.quality import PLAUSIBLE_RANGE
-from skyledger.schemas import ET0, HUMIDITY, RAIN, TEMPERATURE
+from skyledger.schemas import CHARTED_MEASURES, ET0, HUMIDITY, RAIN, TEMPERATURE
 from skyledger.session import checkpoint
 
 # No real hour evaporates more. Higher labels are faults, and would dominate a least-squares fit.
@@ -49,9 +49,8 @@ def estimate_et0(best_hourly: DataFrame, test_from: datetime.date) -> DataFrame:
     conditions, waves = _conditions(), _time_of_day()
     inputs = conditions | waves
     features = [*map(F.col, inputs), *[F.col(name) * F.col(wave) for name in conditions for wave in waves]]
-    hours = checkpoint(
-        best_hourly.dropna(subset=[TEMPERATURE, HUMIDITY]).select("city", "record_time", TEMPERATURE, HUMIDITY, RAIN, ET0)
-    ).withColumns(inputs | {"split": split_by_day(local_day(), F.col(ET0), test_from, "fill")})
+    usable = best_hourly.dropna(subset=[TEMPERATURE, HUMIDITY]).select("city", "record_time", *CHARTED_MEASURES)
+    hours = checkpoint(usable).withColumns(inputs | {"split": split_by_day(local_day(), F.col(ET0), test_from, "fill")})
 
     train = hours.where(F.col("split") == TRAIN)
     estimate = F.lit(None).cast("double")

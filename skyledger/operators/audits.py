@@ -9,6 +9,7 @@ from skyledger.functions.clock import local_day, utc_date
 from skyledger.functions.display import READER_ZONE, instant_text
 from skyledger.functions.payload import digest
 from skyledger.operators import layers
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.ordering import numbered
 from skyledger.operators.versions import CITY_DAY, VERSION, best_hourly, current_versions, newest_first
 from skyledger.schemas import MEASURES, PAYLOAD_COLUMNS
@@ -80,7 +81,7 @@ def content_fingerprints(hourly: DataFrame) -> DataFrame:
     return (
         hourly.withColumns(hashes)
         .groupBy("city", *VERSION)
-        .agg(F.array(F.count("*"), *map(F.sum, words)).alias("fingerprint"))
+        .agg(F.concat_ws(" ", F.count("*"), *map(F.sum, words)).alias("fingerprint"))
     )
 
 
@@ -88,13 +89,13 @@ def redundant_payloads(payloads: DataFrame) -> DataFrame:
     """The payloads whose hourly rows only repeat those of an older payload of the same city."""
     alike = ["city", "fingerprint"]
     prints = checkpoint(content_fingerprints(layers.hourly_history(payloads)))
-    originals = checkpoint(
+    originals = (
         prints.groupBy(*alike)
         .agg(F.min(F.struct(*VERSION))["bronze_record_id"].alias("original_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     return (
-        prints.join(originals, alike)
+        join_lookup(prints, originals, alike)
         .where(F.col("bronze_record_id") != F.col("original_id"))
         .select("city", "bronze_record_id", "original_id", "copies")
     )

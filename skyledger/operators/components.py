@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import checkpoint
@@ -42,12 +42,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    a_wins = F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b")
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.when(a_wins, F.col("a")).otherwise(F.col("b")).alias("end"))
-        .groupBy("node")
-        .agg(F.min_by("end", F.xxhash64(F.lit(seed), "end")).alias("target"))
-    )
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lower_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("end"))
+    return ends.groupBy("node").agg(F.min_by("end", priority("end")).alias("target"))
 
 
 def _move(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

@@ -1,42 +1,14 @@
-"""Picking rows by id, city or day, and attaching display names."""
+"""Picking rows by city or day, and attaching display names."""
 
 from __future__ import annotations
 
 import datetime
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import local_day
-from skyledger.session import checkpoint
-
-# Either broadcast in keep_ids has at most this many rows of one or two longs.
-BROADCAST_ROWS = 4_000_000
-
-
-def keep_ids(rows: DataFrame, column: str, ids: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """The rows whose ``column`` is among ``ids``, without shuffling the many wide rows that are not.
-
-    The ids are counted first and broadcast if they are few enough. Otherwise they are folded into a
-    bit set of fixed size, which discards most other rows where they are read, and an ordinary
-    shuffled join settles the rest.
-    """
-    wanted = checkpoint(ids.toDF(column))
-    if wanted.count() <= broadcast_rows:
-        return rows.join(F.broadcast(wanted), column, "left_semi").select(*rows.columns)
-
-    word, bit = _bit_address(column, broadcast_rows)
-    bit_set = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    likely = rows.join(F.broadcast(bit_set), is_set, "left_semi")
-    return likely.join(wanted.hint("shuffle_hash"), column, "left_semi").select(*rows.columns)
-
-
-def _bit_address(column: str, words: int) -> tuple[Column, Column]:
-    position = F.pmod(F.xxhash64(column), words * 64)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
-    return F.shiftright(position, 6), bit
 
 
 def filter_cities(rows: DataFrame, cities: Iterable[str] | DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def city_cards(selected: DataFrame, cities: DataFrame) -> DataFrame:
     )
     cities_with_data = F.count("precip_total").over(Window.partitionBy("request_id"))
     return (
-        cities.join(figures.hint("shuffle_hash"), card, "left")
+        cities.join(figures.hint("merge"), card, "left")
         .withColumn("cities_with_data", cities_with_data)
         .where(F.col("cities_with_data") > 0)
         .drop("cities_with_data")

@@ -102,10 +102,11 @@ def audit_constraints(
     per_key = rows.groupBy(*per, key).agg(
         F.count("*").alias("copies"), *[F.count_if(flag).alias(name) for name, flag in broken.items()]
     )
-    failures = {name: F.zeroifnull(F.sum(name)) for name in broken} | {f"unique_{key}": F.count_if(F.col("copies") > 1)}
+    failures = {name: F.sum(name) for name in broken} | {f"unique_{key}": F.count_if(F.col("copies") > 1)}
+    counts = {"rows_checked": F.sum("copies"), **failures}
     return (
         per_key.groupBy(*per)
-        .agg(F.zeroifnull(F.sum("copies")).alias("rows_checked"), *[count.alias(name) for name, count in failures.items()])
+        .agg(*[F.zeroifnull(count).alias(name) for name, count in counts.items()])
         .unpivot([*per, "rows_checked"], list(failures), "check_name", "failures")
         .select(*per, "check_name", "rows_checked", "failures", (F.col("failures") == 0).alias("passed"))
     )

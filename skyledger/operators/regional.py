@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import exact_difference, exact_midpoint
 from skyledger.operators.components import connected_components
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.neighbourhoods import Neighbourhoods
 from skyledger.operators.verification import is_wet
 from skyledger.operators.water import with_spell
@@ -20,33 +21,34 @@ def neighbour_deviation(best_daily: DataFrame, near: Neighbourhoods, metric: str
     All cities of a site share one histogram of their surroundings, which includes themselves. Only
     its middle values are kept, and each city then takes itself out of those.
     """
-    values = checkpoint(best_daily.where(F.isnotnull(metric)).join(near.sites, "city").select("city", "site", "day", metric))
+    known = best_daily.select("city", "day", metric).dropna()
+    values = checkpoint(known.join(near.sites, "city"))
     per_patch = values.join(near.members, "site").groupBy("patch", "day", metric).count()
     around = near.reach.join(per_patch, "patch").groupBy("site", "day", metric).agg(F.sum("count").alias("weight"))
 
     ascending = Window.partitionBy("site", "day").orderBy(metric)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = around.withColumns({"reached": F.sum("weight").over(ascending), "neighbours": F.sum("weight").over(whole) - 1})
-
-    def values_from(place: Column) -> Column:
-        return F.array(*[F.min(F.when(F.col("reached") >= place + step, F.col(metric))) for step in (0, 1)])
+    ranked = around.withColumns(
+        {"reached": F.sum("weight").over(ascending), "neighbours": F.sum("weight").over(whole) - 1}
+    )
 
-    middles = checkpoint(
+    places = {"lower": F.ceil(F.col("neighbours") / 2), "upper": F.floor(F.col("neighbours") / 2) + 1}
+    places |= {f"after_{name}": place + 1 for name, place in places.items()}
+    middles = (
         ranked.where(F.col("neighbours") > 0)
         .groupBy("site", "day", "neighbours")
-        .agg(
-            values_from(F.ceil(F.col("neighbours") / 2)).alias("lower"),
-            values_from(F.floor(F.col("neighbours") / 2) + 1).alias("upper"),
-        )
+        .agg(*[F.min(F.when(F.col("reached") >= place, F.col(metric))).alias(name) for name, place in places.items()])
     )
 
-    def without_own(middle: Column) -> Column:
+    def without_own(place: str) -> Column:
         # Taking out a value at or below a place moves the next one into it.
-        return F.when(middle[0] < F.col(metric), middle[0]).otherwise(middle[1])
+        return F.when(F.col(place) < F.col(metric), F.col(place)).otherwise(F.col(f"after_{place}"))
 
-    median = exact_midpoint(without_own(F.col("lower")), without_own(F.col("upper")))
-    return values.join(middles, ["site", "day"]).select(
-        "city", "day", metric, "neighbours", median.alias("neighbour_median"), exact_difference(metric, median).alias("deviation")
+    return (
+        join_lookup(values, middles, ["site", "day"])
+        .withColumn("neighbour_median", exact_midpoint(without_own("lower"), without_own("upper")))
+        .withColumn("deviation", exact_difference(metric, "neighbour_median"))
+        .select("city", "day", metric, "neighbours", "neighbour_median", "deviation")
     )
 
 
@@ -70,16 +72,14 @@ def rain_systems(best_daily: DataFrame, near: Neighbourhoods) -> DataFrame:
         )
     )
     first = F.min(F.struct("first_day", "city"))
-    systems = checkpoint(
-        members.groupBy("component").agg(
-            first["first_day"].alias("system_day"),
-            first["city"].alias("system_city"),
-            F.sum("days").alias("system_city_days"),
-            F.count_distinct("city").alias("system_cities"),
-            F.max("last_day").alias("system_last_day"),
-        )
+    systems = members.groupBy("component").agg(
+        first["first_day"].alias("system_day"),
+        first["city"].alias("system_city"),
+        F.sum("days").alias("system_city_days"),
+        F.count_distinct("city").alias("system_cities"),
+        F.max("last_day").alias("system_last_day"),
     )
-    return members.join(systems, "component").select("city", each_day, *systems.drop("component").columns)
+    return join_lookup(members, systems, ["component"]).select("city", each_day, *systems.drop("component").columns)
 
 
 def _links(wet: DataFrame, near: Neighbourhoods) -> DataFrame:
@@ -91,5 +91,6 @@ def _links(wet: DataFrame, near: Neighbourhoods) -> DataFrame:
     inside = wet.join(near.members, "site")
     hubs = checkpoint(inside.groupBy("patch", "day").agg(F.min("node").alias("hub")))
     reached = hubs.toDF("site", "day", "node").join(near.reach, "site").join(hubs, ["patch", "day"])
-    connected = hubs.where(F.col("patch") >= 0).union(reached.where(F.col("patch") < 0).select(*hubs.columns).distinct())
+    is_site = F.col("patch") >= 0
+    connected = hubs.where(is_site).union(reached.where(~is_site).select(*hubs.columns).distinct())
     return reached.select("node", "hub").union(inside.join(connected, ["patch", "day"]).select("node", "hub"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.json_text import is_standard_json
+from skyledger.operators.joins import join_lookup
 from skyledger.session import checkpoint
 
 ACCEPTED = "accepted"
@@ -30,9 +31,9 @@ def response_verdict() -> Column:
     )
 
 
-def expected_calls(runs: DataFrame, locations: DataFrame) -> DataFrame:
+def expected_calls(runs: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
     """One row per run and city that it has to ask for, with the city's ``ordinal``."""
-    return runs.join(locations.select("registry_id", "ordinal", "city"), "registry_id")
+    return runs.join(locations.select("registry_id", "ordinal", "city"), "registry_id", how)
 
 
 def run_outcomes(runs: DataFrame, locations: DataFrame, responses: DataFrame) -> DataFrame:
@@ -41,11 +42,8 @@ def run_outcomes(runs: DataFrame, locations: DataFrame, responses: DataFrame) ->
     Bodies are judged where they are read, and only the verdicts are shuffled.
     """
     verdicts = responses.select(*CALL, response_verdict().alias("verdict")).distinct()
-    calls = (
-        runs.join(locations.select("registry_id", "ordinal", "city"), "registry_id", "left")
-        .join(verdicts, list(CALL), "left")
-        .withColumn("verdict", F.when(F.isnull("city"), BAD_CONFIG).otherwise(F.coalesce("verdict", F.lit(NO_RESPONSE))))
-    )
+    verdict = F.when(F.isnull("city"), BAD_CONFIG).otherwise(F.coalesce("verdict", F.lit(NO_RESPONSE)))
+    calls = expected_calls(runs, locations, "left").join(verdicts, list(CALL), "left").withColumn("verdict", verdict)
     first_failure = F.min(F.when(F.col("verdict") != ACCEPTED, F.struct("ordinal", "city", "verdict")))
     return calls.groupBy(*runs.columns).agg(
         F.coalesce(first_failure["verdict"], F.lit(COMMITTED)).alias("outcome"),
@@ -60,22 +58,19 @@ def with_recovery(outcomes: DataFrame) -> DataFrame:
     succeeded = F.col("outcome") == COMMITTED
     successes = outcomes.where(succeeded).groupBy("registry_id", "run_date").agg(F.max("attempt").alias("saved_by"))
     recovered = ~succeeded & (F.col("saved_by") > F.col("attempt")).eqNullSafe(True)
-    return outcomes.join(checkpoint(successes), ["registry_id", "run_date"], "left").select(
-        *outcomes.columns, recovered.alias("recovered")
-    )
+    joined = join_lookup(outcomes, successes, ["registry_id", "run_date"], "left")
+    return joined.select(*outcomes.columns, recovered.alias("recovered"))
 
 
 def fetch_health(calls: DataFrame) -> DataFrame:
     """Failures and latency per quarter of an hour, from one row per call with its ``verdict``."""
     verdict = F.col("verdict")
-    return (
-        calls.groupBy(F.window("received_at", HEALTH_PERIOD)["start"].alias("period_start")).agg(
-            F.count("*").alias("calls"),
-            F.count_if(verdict == NO_RESPONSE).alias("timeouts"),
-            F.count_if(verdict == HTTP_ERROR).alias("http_errors"),
-            F.count_if(verdict == BAD_BODY).alias("bad_bodies"),
-            (F.count_if(verdict != ACCEPTED) / F.count("*")).alias("failure_rate"),
-            F.avg("elapsed_ms").alias("avg_elapsed_ms"),
-            F.max("elapsed_ms").alias("max_elapsed_ms"),
-        )
+    return calls.groupBy(F.window("received_at", HEALTH_PERIOD)["start"].alias("period_start")).agg(
+        F.count("*").alias("calls"),
+        F.count_if(verdict == NO_RESPONSE).alias("timeouts"),
+        F.count_if(verdict == HTTP_ERROR).alias("http_errors"),
+        F.count_if(verdict == BAD_BODY).alias("bad_bodies"),
+        (F.count_if(verdict != ACCEPTED) / F.count("*")).alias("failure_rate"),
+        F.avg("elapsed_ms").alias("avg_elapsed_ms"),
+        F.max("elapsed_ms").alias("max_elapsed_ms"),
     )

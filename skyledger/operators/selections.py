@@ -1,7 +1,7 @@
 """What each dashboard request selects. All requests are answered together, by joins.
 
 A popular city is in a large share of the requests. It is joined on finer keys (its week or day),
-and both sides come straight from a shuffle, so Spark can split whatever is still too large.
+and by the rules of ``joins``, which spread whatever is still too large for one task.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import local_day, utc_date, week_start
+from skyledger.operators.joins import join_lookup, sized
 from skyledger.operators.lookup import filter_cities, filter_day, filter_period, label_cities
 from skyledger.operators.ordering import running_max
 from skyledger.operators.versions import CITY_DAY, VERSION, best_hourly, dated, newest, newest_days
@@ -78,8 +79,7 @@ def select_days(requests: DataFrame, daily: DataFrame) -> DataFrame:
     )
     wanted = resolve_requests(requests).withColumn("week", F.explode(weeks)).withColumn("city", F.explode("cities"))
     return (
-        wanted.drop("cities")
-        .join(daily.withColumn("week", F.unix_date(week_start("day"))).hint("shuffle_hash"), ["city", "week"])
+        wanted.join(sized(daily.withColumn("week", F.unix_date(week_start("day")))), ["city", "week"])
         .where(F.col("day").between(F.col("period_start"), F.col("period_end")))
         .select("request_id", "requested_at", "metric", *daily.columns)
     )
@@ -93,8 +93,10 @@ def select_hours(requests: DataFrame, hourly: DataFrame) -> DataFrame:
         .where(F.col("hourly_day").between(F.col("period_start"), F.col("period_end")))
         .select("request_id", F.col("hourly_city").alias("city"), F.col("hourly_day").alias("day"))
     )
-    joined = hourly.withColumn("day", local_day()).join(drill_downs.hint("merge"), list(CITY_DAY))
-    return joined.select("request_id", *hourly.columns)
+    hours = hourly.withColumn("day", local_day())
+    # Only the days that someone asked for are kept for the lookup.
+    asked_for = hours.join(drill_downs.select(*CITY_DAY).distinct(), list(CITY_DAY), "left_semi")
+    return join_lookup(drill_downs, asked_for, CITY_DAY).select("request_id", *hourly.columns)
 
 
 def in_chart_order(selected: DataFrame) -> DataFrame:
@@ -110,11 +112,9 @@ def in_chart_order(selected: DataFrame) -> DataFrame:
         .select("request_id", "day", (F.sum("count").over(earlier_days) - F.col("count")).alias("offset"))
     )
     within_day = F.row_number().over(Window.partitionBy("request_id", "day").orderBy("city"))
-    return (
-        selected.join(offsets.hint("shuffle_hash"), ["request_id", "day"])
-        .withColumn("row_position", F.col("offset") + within_day)
-        .drop("offset")
-    )
+    # The window reuses the join's partitioning.
+    joined = selected.join(offsets.hint("merge"), ["request_id", "day"])
+    return joined.withColumn("row_position", F.col("offset") + within_day).drop("offset")
 
 
 def as_of_request(requests: DataFrame, daily: DataFrame) -> DataFrame:

@@ -25,13 +25,14 @@ def daily_quantiles(hourly: DataFrame) -> DataFrame:
             F.kll_sketch_agg_double(measure, QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
 
+    estimates = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for name, share in QUANTILES.items()}
     return (
         hourly.where(F.isnotnull("record_time"))
         .groupBy(local_day().alias("day"))
         .agg(F.array(*map(distribution, MEASURES)).alias("distributions"))
         .select("day", F.inline("distributions"))
         .where(F.col("value_count") > 0)
-        .withColumns({name: F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for name, share in QUANTILES.items()})
+        .withColumns(estimates)
         .drop("sketch")
     )
 
@@ -45,7 +46,11 @@ def distinct_coverage(hourly: DataFrame) -> DataFrame:
     dates = (
         hourly.where(F.isnotnull("record_time"))
         .groupBy(utc_date("ingestion_time").alias("ingestion_date"))
-        .agg(F.count("*").alias("hourly_rows"), sketch("city").alias("cities"), sketch("city", "record_time").alias("hours"))
+        .agg(
+            F.count("*").alias("hourly_rows"),
+            sketch("city").alias("cities"),
+            sketch("city", "record_time").alias("hours"),
+        )
     )
     # This window sees one sketch of fixed size per calendar date.
     so_far = F.hll_union_agg("hours").over(Window.orderBy("ingestion_date"))

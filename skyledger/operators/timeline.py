@@ -17,7 +17,7 @@ from skyledger.functions.clock import (
 from skyledger.functions.columns import or_empty
 from skyledger.functions.exact import UNITS_PER_ONE, to_units
 from skyledger.functions.json_text import decimal_number, element_texts, is_array, json_integer
-from skyledger.functions.payload import forecast_time, members_of, member_value, top_level
+from skyledger.functions.payload import forecast_time, member_value, members_of, top_level
 from skyledger.operators.versions import best_hourly
 from skyledger.schemas import MEASURES, RAIN, TEMPERATURE
 
@@ -92,7 +92,7 @@ def extra_series(payloads: DataFrame) -> DataFrame:
         return ~member["key"].isin("time", *MEASURES) & is_array(member["value"])
 
     series = (
-        payloads.select(F.col("id").alias("bronze_record_id"), "city", members_of("raw_json", "hourly").alias("members"))
+        payloads.withColumns({"bronze_record_id": F.col("id"), "members": members_of("raw_json", "hourly")})
         .select("*", F.inline(F.filter("members", is_extra)))
         .select(
             "bronze_record_id",

@@ -14,6 +14,7 @@ from skyledger.functions.columns import rows_where
 from skyledger.functions.exact import exact_difference, exact_mean, exact_midpoint, exact_sum, settle
 from skyledger.functions.payload import forecast_time
 from skyledger.operators import layers
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.ordering import numbered
 from skyledger.operators.versions import (
     CITY_DAY,
@@ -43,8 +44,7 @@ def with_final(daily: DataFrame, metric: str) -> DataFrame:
     daily = dated(daily).withColumn("lead_days", lead_days())
     finals = newest_days(daily).where(F.col("lead_days") <= 0).select(*CITY_DAY, F.col(metric).alias("final"))
     forecasts = daily.where((F.col("lead_days") >= 1) & F.isnotnull(metric))
-    # Spark only splits a hot key of a join whose two sides both come straight from a shuffle.
-    return forecasts.join(checkpoint(finals).hint("shuffle_hash"), list(CITY_DAY), "left")
+    return join_lookup(forecasts, finals, CITY_DAY, "left")
 
 
 def rain_forecast_skill(daily: DataFrame) -> DataFrame:
@@ -71,20 +71,14 @@ def rain_forecast_skill(daily: DataFrame) -> DataFrame:
 
 def lead_time_error(payloads: DataFrame) -> DataFrame:
     """Bias, mean absolute error and root mean squared error of hourly forecasts, per measure and lead."""
-    finals = (
-        best_hourly(payloads)
-        .where(lead_days(local_day()) <= 0)
-        .select(*CITY_HOUR, F.struct(*CHARTED_MEASURES).alias("final"))
-    )
-    pairs = (
-        layers.hourly_history(payloads, CHARTED_MEASURES)
-        .withColumn("lead_days", lead_days(local_day()))
-        .where(F.col("lead_days") >= 1)
-        .join(checkpoint(finals).hint("shuffle_hash"), list(CITY_HOUR))
-    )
+    lead = lead_days(local_day())
+    final_values = [F.col(name).alias(f"final_{name}") for name in CHARTED_MEASURES]
+    finals = best_hourly(payloads).where(lead <= 0).select(*CITY_HOUR, *final_values)
+    forecasts = layers.hourly_history(payloads, CHARTED_MEASURES).withColumn("lead_days", lead)
+    pairs = join_lookup(forecasts.where(F.col("lead_days") >= 1), finals, CITY_HOUR)
 
     def scores(measure: str) -> Column:
-        error = exact_difference(measure, f"final.{measure}")
+        error = exact_difference(measure, f"final_{measure}")
         return F.struct(
             F.lit(measure).alias("measure"),
             F.count(error).alias("pairs"),
@@ -194,7 +188,7 @@ def compare_latest_rules(payloads: DataFrame) -> DataFrame:
     in_current = F.col("bronze_record_id") == F.col("current_id")
     return (
         daily.join(current, "city")
-        .join(by_hour.hint("shuffle_hash"), list(CITY_DAY))
+        .join(by_hour, list(CITY_DAY))
         .select(
             *CITY_DAY,
             F.col(TOTAL_RAIN).alias("daily_rule_rain"),

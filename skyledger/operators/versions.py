@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName
 from skyledger.operators import layers
-from skyledger.operators.lookup import keep_ids
+from skyledger.operators.joins import keep_ids
 from skyledger.operators.ordering import numbered
 from skyledger.schemas import CHARTED_MEASURES, DAILY_METRICS, MEASURES
 from skyledger.session import checkpoint

@@ -67,7 +67,7 @@ def run_daily_load(inputs: Inputs, warehouse: Warehouse, replica: Warehouse | No
 def _open_dates(runs: DataFrame, log: Table) -> list[datetime.date]:
     """The dates after the last one logged. If there are none, the last again: it may have gained a retry."""
     dates = sorted(partition_values(runs, "run_date"))
-    last_logged = log.read().agg(F.max("run_date")).first()[0] if log.folders else None
+    last_logged = log.read().agg(F.max("run_date")).first()[0] if log.paths else None
     if last_logged is None:
         return dates
     return [date for date in dates if date > last_logged] or [last_logged]

@@ -26,7 +26,8 @@ PANELS = {
 
 def daily_panel(selected: DataFrame) -> DataFrame:
     """The selected days as the charts take them."""
-    return selections.in_chart_order(selected).select("request_id", "row_position", "city", "city_label", "day", *DAILY_METRICS)
+    ordered = selections.in_chart_order(selected)
+    return ordered.select("request_id", "row_position", "city", "city_label", "day", *DAILY_METRICS)
 
 
 def refresh_dashboard(payloads: DataFrame, labels: DataFrame, requests: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -63,15 +64,14 @@ def read_panel(warehouse: Warehouse, panel: str, request_id: int) -> DataFrame:
 
 
 def _refresh_report(requests: DataFrame, warehouse: Warehouse, freshness: DataFrame) -> DataFrame:
-    stored = reduce(DataFrame.union, [warehouse.read(name).select("request_id", F.lit(name).alias("panel")) for name in PANELS])
-    counts = stored.groupBy("request_id").agg(
-        *[F.count_if(F.col("panel") == name).alias(column) for name, column in PANELS.items()]
-    )
+    stored = [warehouse.read(name).select("request_id", F.lit(name).alias("panel")) for name in PANELS]
+    counts = reduce(DataFrame.union, stored).groupBy("request_id").pivot("panel", list(PANELS)).count()
     status = F.when(F.size("cities") == 0, "no_cities").when(F.col("daily_rows") == 0, "no_data").otherwise("ok")
     return (
         selections.resolve_requests(requests)
         .join(counts, "request_id", "left")
-        .fillna(0, list(PANELS.values()))
+        .fillna(0, list(PANELS))
+        .withColumnsRenamed(PANELS)
         .select(
             "request_id",
             status.alias("status"),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from skyledger.operators import registry
 from skyledger.operators.ordering import numbered
 from skyledger.operators.runs import BAD_CONFIG, COMMITTED, run_outcomes, with_recovery
-from skyledger.plans.ingest import highest, ingest
-from skyledger.schemas import RESPONSES, RUNS
+from skyledger.plans.ingest import ingest
+from skyledger.schemas import RUNS
 from skyledger.session import checkpoint
 from skyledger.sources.service import ForecastService
 from skyledger.sources.warehouse import Warehouse
@@ -38,16 +38,16 @@ def fetch_and_ingest(
 
     def attempt(number: int, registry_ids: DataFrame) -> DataFrame:
         run_log, response_log = warehouse.table(RUN_LOG), warehouse.table(RESPONSE_LOG)
-        runs = numbered(registry_ids.select("registry_id"), [], ["registry_id"], "serial").withColumns(
-            {
-                "run_id": F.col("serial") + highest(run_log, "run_id"),
-                "run_date": F.lit(today),
-                "attempt": F.lit(number),
-                "started_at": F.timestamp_micros(F.lit(time.time_ns() // 1000)),
-            }
-        ).to(RUNS)
-        run_log.append(runs)
-        answers = response_log.stage(service.fetch(requests.join(runs, "registry_id")).to(RESPONSES))
+        stamps = {
+            "run_id": F.col("serial") + run_log.highest("run_id"),
+            "run_date": F.lit(today),
+            "attempt": F.lit(number),
+            "started_at": F.lit(datetime.datetime.now(datetime.UTC)),
+        }
+        runs = numbered(registry_ids.select("registry_id"), [], ["registry_id"], "serial").withColumns(stamps).to(RUNS)
+        started = run_log.stage(runs)
+        runs = run_log.append(started).read(started)
+        answers = response_log.stage(service.fetch(requests.join(runs, "registry_id")))
         response_log.append(answers)
         return checkpoint(run_outcomes(runs, requests, response_log.read(answers)))
 

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import local_day, week_start
 from skyledger.operators import layers, versions
-from skyledger.operators.lookup import keep_ids
+from skyledger.operators.joins import keep_ids
+from skyledger.session import checkpoint
 from skyledger.sources.warehouse import Batch, Table, Warehouse
 
 HOURS_BY_DAY = "hourly_history_by_day"
 BEST_DAILY = "best_daily"
 CURRENT_FORECAST = "current_forecast"
 
-CITY_BUCKETS = 16
-
 
 def unseen_payloads(payloads: DataFrame, history: Table) -> DataFrame:
     """The payloads that have no rows in a history table yet.
@@ -28,7 +27,7 @@ def unseen_payloads(payloads: DataFrame, history: Table) -> DataFrame:
     The table is searched only within the batch's range of ids. Ids mostly rise, so Parquet's
     statistics rule out nearly all of it, and usually nothing is found and nothing needs joining.
     """
-    if not history.folders:
+    if not history.paths:
         return payloads
     lowest, highest = payloads.agg(F.min("id"), F.max("id")).first()
     seen = history.read().select(F.col("bronze_record_id").alias("id")).where(F.col("id").between(lowest, highest))
@@ -44,7 +43,7 @@ def add_hours_by_day(payloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.table(HOURS_BY_DAY, partition_by="day")
     hours = layers.hourly_history(unseen_payloads(payloads, table)).withColumn("day", local_day())
-    return table.append(hours.hint("rebalance", "day")).read()
+    return table.append(hours).read()
 
 
 def read_forecast_day(warehouse: Warehouse, day: datetime.date) -> DataFrame:
@@ -65,9 +64,13 @@ def upsert_best_daily(payloads: DataFrame, warehouse: Warehouse, batch: Batch |
 
 def upsert_current_forecast(payloads: DataFrame, warehouse: Warehouse, batch: Batch | None = None) -> DataFrame:
     """Replace all stored hours of each city for which there is a newer usable payload; return the table."""
-    table = warehouse.table(CURRENT_FORECAST, partition_by="city_bucket")
-    if not table.has(batch):
-        bucket = F.pmod(F.xxhash64("city"), CITY_BUCKETS).cast("int")
-        updates = versions.hourly_current(unseen_payloads(payloads, table)).withColumn("city_bucket", bucket)
-        table.merge(updates, versions.current_rows, batch)
-    return table.read().drop("city_bucket")
+    table = warehouse.table(CURRENT_FORECAST)
+    if table.has(batch):
+        return table.read()
+    contenders = layers.usable_versions(payloads).select("city", *versions.VERSION, F.lit(False).alias("stored"))
+    if table.exists:
+        contenders = contenders.union(table.read().select("city", *versions.VERSION, F.lit(True)).distinct())
+    # A payload that is delivered again ties with its stored self, and loses.
+    winners = checkpoint(versions.newest(contenders, ["city"], F.desc("stored")).where(~F.col("stored")))
+    hours = layers.hourly_history(keep_ids(payloads, "id", winners.select("bronze_record_id")))
+    return table.replace_keys(hours, winners.select("city"), batch).read()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators import registry
-from skyledger.operators.lookup import keep_ids
+from skyledger.operators.joins import join_lookup, keep_ids
 from skyledger.operators.ordering import numbered
 from skyledger.operators.runs import CALL, COMMITTED, expected_calls, run_outcomes
 from skyledger.schemas import INGESTED_PAYLOADS, RAW
@@ -28,11 +28,6 @@ def raw_table(warehouse: Warehouse) -> Table:
     return warehouse.table(RAW).create_if_absent(INGESTED_PAYLOADS, comment)
 
 
-def highest(table: Table, column: str) -> int:
-    """The highest serial number that a table has given out, 0 if none."""
-    return (table.read().agg(F.max(column)).first()[0] or 0) if table.folders else 0
-
-
 @dataclass(frozen=True)
 class Review:
     """The verdict on the runs that are not in the raw table yet."""
@@ -59,7 +54,7 @@ def review_runs(registries: DataFrame, runs: DataFrame, responses: DataFrame, wa
     A run that failed for lack of an answer is judged again next time, in case that was only late.
     """
     raw = raw_table(warehouse)
-    if raw.folders:
+    if raw.paths:
         runs = checkpoint(runs.join(raw.read().select("run_id").distinct(), "run_id", "left_anti"))
         responses = keep_ids(responses, "run_id", runs.select("run_id"))
     locations = checkpoint(registry.locations(registries))
@@ -76,10 +71,10 @@ def append_runs(review: Review, warehouse: Warehouse, only: Column | None = None
     """
     raw = raw_table(warehouse)
     good = review.outcomes.where(F.col("outcome") == COMMITTED).where(F.lit(True) if only is None else only)
-    if raw.folders:
+    if raw.paths:
         good = good.join(raw.read().select("run_id").distinct(), "run_id", "left_anti")
     calls = expected_calls(good.select("run_id", "registry_id", "started_at"), review.locations)
-    return raw.append(as_payloads(calls, review.responses, highest(raw, "id")).to(INGESTED_PAYLOADS))
+    return raw.append(as_payloads(calls, review.responses, raw.highest("id")).to(INGESTED_PAYLOADS))
 
 
 def as_payloads(calls: DataFrame, responses: DataFrame, last_id: int) -> DataFrame:
@@ -89,11 +84,8 @@ def as_payloads(calls: DataFrame, responses: DataFrame, last_id: int) -> DataFra
     """
     serials = numbered(calls, [], ["started_at", "run_id", "ordinal"], "serial")
     answers = responses.select(*CALL, F.col("body").alias("raw_json"), "received_at")
-    return (
-        answers.join(serials.hint("shuffle_hash"), list(CALL))
-        .dropDuplicates(list(CALL))
-        .withColumns({"id": F.col("serial") + last_id, "ingestion_time": F.col("started_at"), "created_at": F.col("started_at")})
-    )
+    stamps = {"id": F.col("serial") + last_id, "ingestion_time": F.col("started_at"), "created_at": F.col("started_at")}
+    return join_lookup(answers, serials, CALL).dropDuplicates(list(CALL)).withColumns(stamps)
 
 
 def ingest(registries: DataFrame, runs: DataFrame, responses: DataFrame, warehouse: Warehouse) -> DataFrame:

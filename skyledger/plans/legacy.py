@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import utc_instant
 from skyledger.functions.payload import digest
 from skyledger.operators import quality
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.ordering import numbered
-from skyledger.plans.ingest import highest, raw_table
+from skyledger.plans.ingest import raw_table
 from skyledger.session import checkpoint
 from skyledger.sources.warehouse import Warehouse
 
@@ -37,9 +38,8 @@ def migrate_timestamps(legacy: DataFrame, warehouse: Warehouse) -> DataFrame:
         .groupBy("source_db")
         .agg(*[F.count_if(F.isnull(name)).alias(f"null_{name}") for name in TIME_COLUMNS])
     )
-    # Once stored, the list has a known size, so Spark can tell beforehand whether to broadcast it.
     failed = warehouse.table(FAILED_MIGRATIONS).replace(failed).read()
-    sound = legacy.join(failed, "source_db", "left_anti").select(*legacy.columns)
+    sound = join_lookup(legacy, failed.select("source_db"), ["source_db"], "left_anti").select(*legacy.columns)
     return warehouse.table(MIGRATED).replace(with_instants(sound)).read()
 
 
@@ -70,15 +70,15 @@ def backfill(legacy: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     candidates = with_instants(clean).withColumn("digest", digest())
     keys = checkpoint(candidates.groupBy(*same).agg(F.min("created_at").alias("created_at")))
-    span = keys.agg(*[F.unix_micros(end("ingestion_time")) for end in (F.min, F.max)]).first()
-    known = stored.where(F.col("ingestion_time").between(*[F.timestamp_micros(F.lit(end).cast("long")) for end in span]))
-    unknown = keys.join(known.select("city", "ingestion_time", digest().alias("digest")), same, "left_anti")
+    span = keys.agg(F.min(F.unix_micros("ingestion_time")), F.max(F.unix_micros("ingestion_time"))).first()
+    earliest, latest = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
+    known = stored.where(F.col("ingestion_time").between(earliest, latest)).withColumn("digest", digest())
+    unknown = checkpoint(keys.join(known.select(*same), same, "left_anti"))
 
     serials = numbered(unknown, [], ["ingestion_time", "created_at", "city", "digest"], "serial")
     added = (
-        candidates.select(*same, "raw_json")
-        .join(serials.hint("shuffle_hash"), same)
+        join_lookup(candidates.select(*same, "raw_json"), serials, same)
         .dropDuplicates(same)
-        .withColumns({"id": F.col("serial") + highest(raw, "id"), "run_id": F.lit(None).cast("long")})
+        .withColumns({"id": F.col("serial") + raw.highest("id"), "run_id": F.lit(None).cast("long")})
     )
     return raw.append(added.to(stored.schema)).read()

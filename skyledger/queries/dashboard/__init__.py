@@ -67,7 +67,8 @@ def high_demand_days(spark: SparkSession, folder: str) -> DataFrame:
 def all_cities_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Rank all cities on each of the five period metrics over the whole history."""
     inputs = Inputs(spark, folder)
-    return label_cities(summaries.all_cities_ranking(versions.best_daily(inputs.payloads, PERIOD_METRICS)), inputs.labels)
+    best = versions.best_daily(inputs.payloads, PERIOD_METRICS)
+    return label_cities(summaries.all_cities_ranking(best), inputs.labels)
 
 
 def daily_top_cities(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +96,8 @@ def selection_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_day_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Show each request's cities side by side on the last day for which it has data."""
-    return panels.latest_day_rows(_selected_with_labels(Inputs(spark, folder), DAILY_METRICS)).drop("requested_at", "metric")
+    selected = _selected_with_labels(Inputs(spark, folder), DAILY_METRICS)
+    return panels.latest_day_rows(selected).drop("requested_at", "metric")
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,4 +159,5 @@ def daily_as_of_request(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store every panel for all requests, and report what each request got."""
     inputs = Inputs(spark, folder)
-    return dashboard.refresh_dashboard(inputs.payloads, inputs.labels, inputs.requests, Warehouse.scratch(spark, "dashboard"))
+    warehouse = Warehouse.scratch(spark, "dashboard")
+    return dashboard.refresh_dashboard(inputs.payloads, inputs.labels, inputs.requests, warehouse)

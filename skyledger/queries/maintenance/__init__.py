@@ -12,7 +12,6 @@ from skyledger.functions.display import READER_ZONE
 from skyledger.operators import layers, quality
 from skyledger.operators.versions import CITY_DAY
 from skyledger.plans import archive, incremental, legacy
-from skyledger.plans.ingest import highest
 from skyledger.schemas import RAW
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Warehouse
@@ -34,7 +33,8 @@ def legacy_timestamp_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the legacy payloads that would break the raw or hourly layer, and give every row's verdict."""
-    clean, quarantined = legacy.quarantine_payloads(Inputs(spark, folder).legacy_payloads, Warehouse.scratch(spark, "quarantine"))
+    warehouse = Warehouse.scratch(spark, "quarantine")
+    clean, quarantined = legacy.quarantine_payloads(Inputs(spark, folder).legacy_payloads, warehouse)
     return (
         clean.withColumn("verdict", F.lit(quality.OK))
         .unionByName(quarantined, allowMissingColumns=True)
@@ -46,7 +46,7 @@ def legacy_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Import the sound legacy payloads into a copy of the raw table, and show what each city gains."""
     inputs = Inputs(spark, folder)
     warehouse = Warehouse.scratch(spark, "backfill")
-    last_old_id = highest(warehouse.table(RAW).replace(inputs.payloads), "id")
+    last_old_id = warehouse.table(RAW).replace(inputs.payloads).highest("id")
     merged = legacy.backfill(inputs.legacy_payloads, warehouse)
 
     payloads = merged.groupBy("city").agg(
@@ -81,7 +81,9 @@ def best_daily_upsert(spark: SparkSession, folder: str, cutoff: datetime.datetim
     return after.join(earlier, list(CITY_DAY), "left").select(*after.columns, action.alias("action"))
 
 
-def history_incremental_refresh(spark: SparkSession, folder: str, cutoff: datetime.datetime = SECOND_LOAD_FROM) -> DataFrame:
+def history_incremental_refresh(
+    spark: SparkSession, folder: str, cutoff: datetime.datetime = SECOND_LOAD_FROM
+) -> DataFrame:
     """Store the hourly history by day up to ``cutoff``, add the later payloads, and say which days grew."""
     warehouse = Warehouse.scratch(spark, "history")
     loads = _two_loads(Inputs(spark, folder).payloads, cutoff)

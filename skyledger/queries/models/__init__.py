@@ -51,10 +51,9 @@ def model_layers_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_test_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the four models and run the 18 not-null and uniqueness checks on them."""
-    warehouse = Warehouse.scratch(spark, "checks")
-    built = models.build_models(Inputs(spark, folder).payloads, warehouse)
-    return models.run_checks(built, warehouse, occasion="on demand").checks
+    """Run the 18 not-null and uniqueness checks on the four models of the raw table."""
+    keys = models.model_keys(Inputs(spark, folder).payloads)
+    return models.run_checks(keys, Warehouse.scratch(spark, "checks"), occasion="on demand").checks
 
 
 def best_daily(spark: SparkSession, folder: str) -> DataFrame:

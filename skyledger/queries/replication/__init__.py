@@ -75,12 +75,17 @@ def replica_database_sync(spark: SparkSession, folder: str) -> DataFrame:
     source = _with_models(Inputs(spark, folder).payloads, Warehouse.scratch(spark, "models"))
     with configured_database(spark) as database:
         copies = [
-            (name, order, size, ",".join(database.read(name).columns), ",".join(database.primary_key(name)) or None)
+            source[name].agg(
+                F.lit(name).alias("relation"),
+                F.lit(order).alias("sync_order"),
+                F.count("*").alias("source_rows"),
+                F.lit(size).cast("long").alias("rows_copied"),
+                F.lit(",".join(database.read(name).columns)).alias("column_names"),
+                F.lit(",".join(database.primary_key(name))).alias("primary_key"),
+            )
             for order, (name, size) in enumerate(replica.sync_database(source, database).items(), start=1)
         ]
-    columns = "relation string, sync_order int, rows_copied bigint, column_names string, primary_key string"
-    source_sizes = [rows.agg(F.lit(name).alias("relation"), F.count("*").alias("source_rows")) for name, rows in source.items()]
-    return spark.createDataFrame(copies, columns).join(reduce(DataFrame.union, source_sizes), "relation")
+    return reduce(DataFrame.union, copies)
 
 
 def replica_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +97,8 @@ def replica_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 def replica_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Bring a stale copy of the raw table in line by changing only what differs, and say what happened to each id."""
     inputs = Inputs(spark, folder)
-    mirror = replica.RawMirror(Warehouse.scratch(spark, "mirror")).reset(inputs.replica_payloads)
+    copy = Warehouse.scratch(spark, "replica").table(RAW).replace(inputs.replica_payloads)
+    changes = replica.merge_raw_copy(inputs.payloads, copy).select("id", F.col("status").alias("action"))
+    merged = copy.read().withColumn("payload_chars", F.length("raw_json")).drop("raw_json")
     actions = {audits.MISSING: "inserted", audits.EXTRA: "deleted", audits.CHANGED: "updated"}
-    changes = mirror.merge(inputs.payloads).select("id", F.col("status").alias("action")).replace(actions, subset="action")
-    merged = mirror.read().withColumn("payload_chars", F.length("raw_json")).drop("raw_json")
-    return changes.join(merged, "id", "full").fillna({"action": "unchanged"})
+    return changes.join(merged, "id", "full").replace(actions, subset="action").fillna({"action": "unchanged"})

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 
@@ -10,7 +9,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.session import is_local
+from skyledger.session import is_local, new_folder
 
 URL_SETTING = "spark.skyledger.database.url"
 
@@ -41,12 +40,15 @@ def _quoted(name: str) -> str:
 class SqlDatabase:
     """``properties`` go to the JDBC connection. No more than ``connections`` are used per table."""
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8):
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+    ):
         kind = url.removeprefix("jdbc:").partition(":")[0]
         if kind not in COLUMN_TYPES:
             raise ValueError(f"Supported databases are {', '.join(COLUMN_TYPES)}; got {kind}.")
         self.spark, self.url, self.connections = spark, url, connections
         self._types = COLUMN_TYPES[kind]
+        self._rename = "RENAME TABLE {} TO {}" if kind == "derby" else "ALTER TABLE {} RENAME TO {}"
         # PostgreSQL only accepts text for a JSONB column if the text is sent without a type.
         self._properties = ({"stringtype": "unspecified"} if kind == "postgresql" else {}) | dict(properties or {})
 
@@ -56,8 +58,8 @@ class SqlDatabase:
         if split_by:
             column = _quoted(split_by)
             lowest, highest = self._first_row(f"SELECT MIN({column}), MAX({column}) FROM {_quoted(name)}")
-            if lowest is not None:
-                return reader.jdbc(self.url, _quoted(name), split_by, lowest, highest, self.connections, properties=self._properties)
+            bounds = {"lowerBound": lowest or 0, "upperBound": highest or 0}
+            reader = reader.options(partitionColumn=split_by, numPartitions=self.connections, **bounds)
         return reader.jdbc(self.url, _quoted(name), properties=self._properties)
 
     def count(self, name: str) -> int:
@@ -115,8 +117,7 @@ class SqlDatabase:
         if primary_key:
             self.execute(f"ALTER TABLE {_quoted(incoming)} ADD PRIMARY KEY ({', '.join(map(_quoted, primary_key))})")
 
-        rename = "RENAME TABLE {} TO {}" if self._types is COLUMN_TYPES["derby"] else "ALTER TABLE {} RENAME TO {}"
-        self.execute(*self._dropping(name), rename.format(_quoted(incoming), _quoted(name)))
+        self.execute(*self._dropping(name), self._rename.format(_quoted(incoming), _quoted(name)))
         return stored
 
     def _dropping(self, name: str) -> list[str]:
@@ -154,7 +155,7 @@ def configured_database(spark: SparkSession) -> Iterator[SqlDatabase]:
     """The database that ``spark.skyledger.database.url`` names.
 
     A local session may leave that unset for a trial run. It then gets the Derby engine that ships
-    with Spark, in memory: no server, visible to this process only, and gone afterwards.
+    with Spark, in a new folder: no server, and visible to this process only.
     """
     if url := spark.conf.get(URL_SETTING, None):
         yield SqlDatabase(spark, url)
@@ -163,10 +164,10 @@ def configured_database(spark: SparkSession) -> Iterator[SqlDatabase]:
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:trial{uuid.uuid4().hex}"
+    url = "jdbc:derby:" + new_folder(spark, "database").removeprefix("file:")
     try:
         yield SqlDatabase(spark, f"{url};create=true")
     finally:
-        # Derby reports a successful drop as an exception.
+        # Derby reports a successful shutdown as an exception.
         with suppress(Py4JJavaError):
-            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")

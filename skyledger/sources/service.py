@@ -13,6 +13,9 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from skyledger.schemas import RESPONSES
 
 Transport = Callable[[str, float], tuple[int, bytes]]
 """Takes a URL and a timeout in seconds, and gives the status and body or raises ``OSError``."""
@@ -51,8 +54,8 @@ class ForecastService:
             "hourly": F.col("hourly"),
             "timezone": F.col("time_zone"),
         }
-        query = F.concat_ws("&", *[F.concat(F.lit(f"{name}="), F.url_encode(text)) for name, text in parameters.items()])
-        return F.concat(F.lit(self.url + ("&" if "?" in self.url else "?")), query)
+        pairs = [F.concat(F.lit(f"{name}="), F.url_encode(text)) for name, text in parameters.items()]
+        return F.concat(F.lit(self.url + ("&" if "?" in self.url else "?")), F.concat_ws("&", *pairs))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """One call per request, which also carries a ``run_id``, as rows of the response log.
@@ -61,6 +64,7 @@ class ForecastService:
         result calls the service again, so write it before looking at it.
         """
         transport, timeout, width = self.transport or http_transport(), self.timeout_seconds, self.calls_per_task
+        log_schema = to_arrow_schema(RESPONSES)
 
         def call(url: str) -> tuple[int | None, str | None, int, int]:
             began = time.monotonic()
@@ -72,18 +76,13 @@ class ForecastService:
             return status, body, time.time_ns() // 1000, round((time.monotonic() - began) * 1000)
 
         def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            types = {"http_status": pa.int32(), "body": pa.string(), "received_at": pa.int64(), "elapsed_ms": pa.int32()}
             with ThreadPoolExecutor(width) as pool:
                 for batch in batches:
                     # Answers are far larger than requests, so they are handed on a few at a time.
                     for start in range(0, batch.num_rows, _CALLS_PER_BATCH):
                         part = batch.slice(start, _CALLS_PER_BATCH)
-                        answers = map(pa.array, zip(*pool.map(call, part["url"].to_pylist())), types.values())
-                        yield pa.record_batch([part["run_id"], part["city"], *answers], ["run_id", "city", *types])
-
-        return (
-            requests.select("run_id", "city", self.request_url().alias("url"))
-            .repartition(self.tasks, "run_id", "city")
-            .mapInArrow(call_all, "run_id long, city string, http_status int, body string, received_at long, elapsed_ms int")
-            .withColumn("received_at", F.timestamp_micros("received_at"))
-        )
+                        answers = zip(*pool.map(call, part["url"].to_pylist()))
+                        yield pa.record_batch([part["run_id"], part["city"], *map(list, answers)], schema=log_schema)
+
+        calls = requests.select("run_id", "city", self.request_url().alias("url"))
+        return calls.repartition(self.tasks, "run_id", "city").mapInArrow(call_all, RESPONSES)

@@ -12,10 +12,10 @@ leftovers of a failed job are ignored because no version lists them.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,13 +43,12 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Contents:
-    """Finished Parquet folders, named relative to their warehouse."""
+    """Finished Parquet folders or files, named relative to their warehouse."""
 
     schema: StructType
-    folders: tuple[str, ...] = ()
-    partition_by: str | None = None
+    paths: tuple[str, ...] = ()
 
 
 class Warehouse:
@@ -65,7 +64,7 @@ class Warehouse:
         return cls(spark, new_folder(spark, purpose))
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
-        """Open a table at its latest version. It need not exist yet."""
+        """Open a table at its latest version. ``partition_by`` only matters if it does not exist yet."""
         return Table(self, name, partition_by)
 
     def read(self, name: str) -> DataFrame:
@@ -102,24 +101,19 @@ class Table:
     def __init__(self, warehouse: Warehouse, name: str, partition_by: str | None = None):
         self.name = name
         self._spark, self._folder = warehouse.spark, warehouse.folder
-        self.version, self.comment, self.partition_by = 0, "", partition_by
-        self._contents: Contents | None = None
-        self._positions: dict[str, int] = {}
-
         versions = [file for file in self._folder.names(f"{name}/versions") if file.endswith(".json")]
-        if versions:
-            record = json.loads(self._folder.read_text(f"{name}/versions/{versions[-1]}"))
-            self.version, self.comment, self.partition_by = record["version"], record["comment"], record["partition_by"]
-            self._contents = Contents(StructType.fromJson(record["schema"]), tuple(record["folders"]), self.partition_by)
-            self._positions = record["positions"]
+        latest = json.loads(self._folder.read_text(f"{name}/versions/{versions[-1]}")) if versions else {}
 
-    @property
-    def exists(self) -> bool:
-        return self._contents is not None
+        self.version: int = latest.get("version", 0)
+        self.comment: str = latest.get("comment", "")
+        self.schema = StructType.fromJson(latest["schema"]) if latest else None
+        self.partition_by: str | None = latest.get("partition_by", partition_by)
+        self.paths: tuple[str, ...] = tuple(latest.get("paths", ()))
+        self._positions: dict[str, int] = latest.get("positions", {})
 
     @property
-    def folders(self) -> tuple[str, ...]:
-        return self._contents.folders if self._contents else ()
+    def exists(self) -> bool:
+        return self.version > 0
 
     def position(self, feed: str) -> int | None:
         """The number of the last batch applied from ``feed``."""
@@ -130,45 +124,49 @@ class Table:
 
     def read(self, staged: Contents | None = None) -> DataFrame:
         """The table's rows, or those of ``staged``, so that they can be checked before they are published."""
-        contents = staged or self._contents
-        if contents is None:
+        if not (staged or self.exists):
             raise MissingTableError(f"There is no table {self.name} in {self._folder.root}.")
-        reader, urls = self._spark.read.schema(contents.schema), [self._folder.url(one) for one in contents.folders]
-        if not (contents.partition_by and urls):
+        contents = staged or Contents(self.schema, self.paths)
+        reader, urls = self._spark.read.schema(contents.schema), [self._folder.url(path) for path in contents.paths]
+        if not (self.partition_by and urls):
             return reader.parquet(*urls)
         partitioned = reader.option("basePath", self._folder.url(f"{self.name}/data")).parquet(*urls)
         return partitioned.select(*contents.schema.names)
 
+    def highest(self, column: str) -> int:
+        """The highest serial number given out in a column, 0 if none."""
+        return (self.read().agg(F.max(column)).first()[0] or 0) if self.paths else 0
+
     def stage(self, rows: DataFrame | Contents) -> Contents:
         """Write rows where no reader sees them yet."""
         if isinstance(rows, Contents):
             return rows
         folder = f"{self.name}/data/write=w{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder.url(folder), partitionBy=self.partition_by)
         if not self.partition_by:
+            rows.write.parquet(self._folder.url(folder))
             return Contents(rows.schema, (folder,))
+        # Rebalancing gives each partition few files, yet splits one that is too large for a task.
+        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(self._folder.url(folder))
         partitions = [name for name in self._folder.names(folder) if name.startswith(f"{self.partition_by}=")]
-        return Contents(rows.schema, tuple(f"{folder}/{name}" for name in partitions), self.partition_by)
+        return Contents(rows.schema, tuple(f"{folder}/{name}" for name in partitions))
 
     def create_if_absent(self, schema: StructType, comment: str = "") -> Table:
         if not self.exists:
             self.comment = comment
-            self.replace(Contents(schema, (), self.partition_by))
+            self.replace(Contents(schema))
         return self
 
     def replace(self, rows: DataFrame | Contents, batch: Batch | None = None) -> Table:
-        """Make ``rows`` the table's whole content. They may have other columns than before."""
-        return self._commit(rows, (), batch)
+        """Start the table over with ``rows``. Its earlier columns and batches are forgotten."""
+        return self._commit(rows, (), {}, batch)
 
     def append(self, rows: DataFrame | Contents, batch: Batch | None = None) -> Table:
-        return self.replace_partitions(rows, (), batch)
+        return self._commit(rows, self.paths, self._positions, batch)
 
-    def replace_partitions(self, rows: DataFrame | Contents, values: Collection, batch: Batch | None = None) -> Table:
+    def replace_partitions(self, rows: DataFrame, values: Collection, batch: Batch | None = None) -> Table:
         """Drop the partitions with the given values, dates or integers, and add ``rows``, in one step."""
-        if self.exists and rows.schema.simpleString() != self._contents.schema.simpleString():
-            raise ValueError(f"{self.name} is {self._contents.schema.simpleString()}, not {rows.schema.simpleString()}.")
         dropped = tuple(f"/{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values)
-        return self._commit(rows, tuple(folder for folder in self.folders if not folder.endswith(dropped)), batch)
+        return self._commit(rows, [path for path in self.paths if not path.endswith(dropped)], self._positions, batch)
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> Table:
         """Fold ``updates`` into a partitioned table, rewriting only the partitions that they touch.
@@ -176,35 +174,66 @@ class Table:
         ``combine`` gets those partitions' rows together with the updates and returns the rows to
         keep. The updates must already be combined among themselves, and have no null partition.
         """
-        if self.has(batch) or not self.folders:
-            return self.append(updates.hint("rebalance", self.partition_by), batch)
+        if self.has(batch) or not self.paths:
+            return self.append(updates, batch)
         updates = checkpoint(updates)
         touched = partition_values(updates, self.partition_by)
         merged = combine(self.read().where(F.col(self.partition_by).isin(touched)).unionByName(updates))
-        return self.replace_partitions(merged.select(*updates.columns).hint("rebalance", self.partition_by), touched, batch)
+        return self.replace_partitions(merged.select(*updates.columns), touched, batch)
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, batch: Batch | None = None) -> Table:
+        """Delete the rows of an unpartitioned table that match ``keys`` and add ``rows``, in one step.
 
-    def _commit(self, rows: DataFrame | Contents, kept: tuple[str, ...], batch: Batch | None) -> Table:
+        Only the key columns are searched, and only the files with a match are rewritten.
+        """
+        if self.has(batch) or not self.paths:
+            return self.append(rows, batch)
+        file = F.concat(F.lit(f"{self.name}/data/"), F.substring_index("_metadata.file_path", "/", -2))
+        holders = self.read().select(*keys.columns, file.alias("file")).distinct().join(keys, keys.columns, "left_semi")
+        touched = set(partition_values(holders, "file"))
+
+        opened = {path.rpartition("/")[0] for path in touched} & set(self.paths)
+        files = {f"{path}/{name}" for path in opened for name in self._folder.names(path) if name.endswith(".parquet")}
+        kept = sorted((set(self.paths) | files) - opened - touched)
+        survivors = self.read(Contents(self.schema, tuple(touched))).join(keys, keys.columns, "left_anti")
+        return self._commit(rows.unionByName(survivors), kept, self._positions, batch)
+
+    def compact(self) -> Table:
+        """Rewrite the many small files that frequent appends leave into few large ones."""
+        return self._commit(self.read().hint("rebalance"), (), self._positions, None)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version does not read, for a retention policy to remove."""
+        used = {"/".join(path.split("/")[:3]) for path in self.paths}
+        written = [f"{self.name}/data/{name}" for name in self._folder.names(f"{self.name}/data")]
+        return [self._folder.url(folder) for folder in written if folder not in used]
+
+    def _commit(
+        self, rows: DataFrame | Contents, kept: Sequence[str], positions: dict[str, int], batch: Batch | None
+    ) -> Table:
         if self.has(batch):
             return self
+        if kept and rows.schema.simpleString() != self.schema.simpleString():
+            raise ValueError(f"{self.name} is {self.schema.simpleString()}, not {rows.schema.simpleString()}.")
         staged = self.stage(rows)
-        contents = replace(staged, folders=kept + staged.folders)
-        positions = self._positions | ({batch.feed: batch.number} if batch else {})
+        version, paths = self.version + 1, (*kept, *staged.paths)
+        positions = positions | ({batch.feed: batch.number} if batch else {})
         record = {
-            "version": self.version + 1,
+            "version": version,
             "comment": self.comment,
-            "schema": contents.schema.jsonValue(),
-            "partition_by": contents.partition_by,
+            "schema": staged.schema.jsonValue(),
+            "partition_by": self.partition_by,
             "positions": positions,
-            "folders": contents.folders,
+            "paths": paths,
         }
         try:
-            self._folder.create_text(f"{self.name}/versions/{self.version + 1:08d}.json", json.dumps(record))
+            self._folder.create_text(f"{self.name}/versions/{version:08d}.json", json.dumps(record))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.name} has changed since version {self.version}.") from error
-        self.version, self._contents, self._positions = self.version + 1, contents, positions
+        self.version, self.schema, self.paths, self._positions = version, staged.schema, paths, positions
         return self
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
-    """The distinct values of a partition column. A calendar or a bucket count bounds their number."""
+    """The distinct values of a column that names partitions or files, of which Spark holds a list anyway."""
     return [row[0] for row in rows.select(column).distinct().collect()]

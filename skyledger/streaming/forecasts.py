@@ -11,7 +11,9 @@ from skyledger.sources.warehouse import Batch, Warehouse
 from skyledger.streaming.runner import run_stream
 
 
-def append_history(payloads: DataFrame, warehouse: Warehouse, interval: str | None = None) -> tuple[DataFrame, DataFrame]:
+def append_history(
+    payloads: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add each payload's rows once to the stored hourly and daily history, and return both tables."""
 
     def apply_batch(arrived: DataFrame, batch: Batch | None) -> None:
@@ -35,7 +37,7 @@ def track_current_forecast(payloads: DataFrame, warehouse: Warehouse, interval:
         incremental.upsert_current_forecast(arrived, warehouse, batch)
 
     run_stream(payloads, warehouse, "current_forecast", apply_batch, interval)
-    return warehouse.read(incremental.CURRENT_FORECAST).drop("city_bucket")
+    return warehouse.read(incremental.CURRENT_FORECAST)
 
 
 def track_best_daily(payloads: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:

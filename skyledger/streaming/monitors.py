@@ -62,7 +62,8 @@ def raise_demand_alerts(payloads: DataFrame, warehouse: Warehouse, interval: str
             F.when(high, F.col(TOTAL_ET0)).alias("peak_et0"),
             F.struct(*VERSION, TOTAL_ET0).alias("latest"),
         )
-        warehouse.table(DEMAND_ALERTS, partition_by="week").merge(_fold_versions(single_versions), _fold_versions, batch)
+        alerts = warehouse.table(DEMAND_ALERTS, partition_by="week")
+        alerts.merge(_fold_versions(single_versions), _fold_versions, batch)
 
     run_stream(payloads, warehouse, "demand_alerts", apply_batch, interval)
     return read_demand_alerts(warehouse)

@@ -9,7 +9,7 @@ from skyledger.functions.clock import utc_date
 from skyledger.functions.payload import hour_count
 from skyledger.operators import registry
 from skyledger.operators.runs import ACCEPTED, CALL, expected_calls, fetch_health, response_verdict
-from skyledger.plans.ingest import as_payloads, highest
+from skyledger.plans.ingest import as_payloads
 from skyledger.schemas import INGESTED_PAYLOADS, RESPONSES
 from skyledger.session import checkpoint
 from skyledger.sources import landing
@@ -19,6 +19,7 @@ from skyledger.streaming.runner import run_stream
 
 STREAMED_PAYLOADS = "streamed_payloads"
 WAITING_ANSWERS = "waiting_answers"
+SETTLED_RUNS = "settled_runs"
 SERVICE_CALLS = "service_calls"
 SERVICE_HEALTH = "service_health"
 ACCEPTED_ANSWERS = "accepted_answers"
@@ -28,43 +29,46 @@ QUARANTINED_ANSWERS = "quarantined_answers"
 def commit_runs(responses: DataFrame, inputs: Inputs, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
     """Store each run's payloads together, once all its cities have answered well; return the raw table.
 
-    Answers of incomplete runs wait in a table. A call has only one answer, so a bad one dooms its
-    run, and the answers that were waiting for it are let go. Runs and registries are read from
-    ``inputs`` afresh for each batch, so runs that start while the stream is up are known.
+    Answers of incomplete runs wait in a table. A call has only one answer, so a bad one settles its
+    run as failed, and the answers that were waiting for it are let go. Runs and registries are read
+    from ``inputs`` afresh for each batch, so runs that start while the stream is up are known.
     """
 
     def apply_batch(arrived: DataFrame, batch: Batch | None) -> None:
-        raw, waiting = warehouse.table(STREAMED_PAYLOADS), warehouse.table(WAITING_ANSWERS)
+        raw, settled, waiting = map(warehouse.table, (STREAMED_PAYLOADS, SETTLED_RUNS, WAITING_ANSWERS))
         if waiting.has(batch):
             return
+        fresh = arrived.select(*CALL, "body", "received_at")
+        answers, verdicts = fresh, arrived.select(*CALL, response_verdict().alias("verdict"))
         runs = inputs.runs.select("run_id", "registry_id", "started_at")
-        expected = checkpoint(expected_calls(runs, registry.locations(inputs.registries)))
-        run_sizes = expected.groupBy("run_id").agg(F.count("*").alias("cities"))
-        answers = arrived.select(*CALL, "body", "received_at", (response_verdict() == ACCEPTED).alias("good"))
+        if settled.exists:
+            runs = runs.join(settled.read(), "run_id", "left_anti")
         if waiting.exists:
-            answers = waiting.read().union(answers)
-        calls = answers.select(*CALL, "good").distinct().join(expected, list(CALL))
-        if raw.exists:
-            calls = calls.join(raw.read().select("run_id").distinct(), "run_id", "left_anti")
-        calls = checkpoint(calls)
-
-        promising = checkpoint(
-            calls.groupBy("run_id")
-            .agg(F.count("*").alias("answered"), F.bool_and("good").alias("all_good"))
-            .where("all_good")
-            .join(run_sizes, "run_id")
-            .select("run_id", (F.col("answered") == F.col("cities")).alias("complete"))
-        )
-        calls = calls.join(promising, "run_id")
-        payloads = as_payloads(calls.where("complete"), answers, highest(raw, "id"))
+            answers = answers.union(waiting.read())
+            verdicts = verdicts.union(waiting.read().select(*CALL, F.lit(ACCEPTED)))
+
+        expected = expected_calls(runs, registry.locations(inputs.registries))
+        calls = checkpoint(expected.join(verdicts.distinct(), list(CALL), "left"))
+        states = checkpoint(_run_states(calls))
+        complete, still_open = states.where("committed"), states.where(F.isnull("committed"))
+
+        payloads = as_payloads(calls.join(complete, "run_id", "left_semi"), answers, raw.highest("id"))
         raw.append(payloads.select(*INGESTED_PAYLOADS.names, "registry_id", "received_at"), batch)
-        still_waiting = answers.drop("good").join(calls.where(~F.col("complete")), list(CALL), "left_semi")
-        waiting.replace(still_waiting.withColumn("good", F.lit(True)), batch)
+        settled.append(states.dropna(), batch)
+        to_wait = join_lookup(fresh, calls.join(still_open, "run_id").select(*CALL), CALL, "left_semi")
+        waited_for = (waiting.read() if waiting.exists else to_wait).select("run_id").distinct()
+        waiting.replace_keys(to_wait, waited_for.join(still_open, "run_id", "left_anti"), batch)
 
     run_stream(responses, warehouse, "run_commit", apply_batch, interval)
     return warehouse.read(STREAMED_PAYLOADS)
 
 
+def _run_states(calls: DataFrame) -> DataFrame:
+    """Per run, ``committed``: true if all calls were accepted, false if one was not, and null until then."""
+    committed = F.when(~F.bool_and(F.col("verdict") == ACCEPTED), False).when(F.count("verdict") == F.count("*"), True)
+    return calls.groupBy("run_id").agg(committed.alias("committed"))
+
+
 def monitor_service(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
     """Keep the service's error rate and latency per quarter of an hour up to date; return that table.
 
@@ -76,11 +80,8 @@ def monitor_service(responses: DataFrame, warehouse: Warehouse, interval: str |
         calls, health = (warehouse.table(name, partition_by="date") for name in (SERVICE_CALLS, SERVICE_HEALTH))
         if health.has(batch):
             return
-        judged = checkpoint(
-            arrived.select(
-                *CALL, "received_at", "elapsed_ms", response_verdict().alias("verdict"), utc_date("received_at").alias("date")
-            ).distinct()
-        )
+        labels = {"verdict": response_verdict(), "date": utc_date("received_at")}
+        judged = checkpoint(arrived.withColumns(labels).drop("http_status", "body").distinct())
         dates = partition_values(judged, "date")
         touched = F.col("date").isin(dates)
         unseen = judged.join(calls.read().where(touched), list(CALL), "left_anti") if calls.exists else judged
@@ -108,7 +109,7 @@ def load_landing_folder(folder: str, warehouse: Warehouse, interval: str | None
             F.when(is_corrupt, line_text).alias("line"),
         ).dropDuplicates([*CALL, "line"])
         for table in tables:
-            if table.folders:
+            if table.paths:
                 answers = answers.join(table.read().select(*CALL), list(CALL), "left_anti")
         accepted = F.col("verdict") == ACCEPTED
         judged = answers.withColumns(
@@ -117,7 +118,8 @@ def load_landing_folder(folder: str, warehouse: Warehouse, interval: str | None
                 "body": F.coalesce("line", "body"),
             }
         ).withColumn("hours", F.when(accepted, hour_count("body")))
-        staged = warehouse.stage_split(judged, F.when(accepted, ACCEPTED_ANSWERS).otherwise(QUARANTINED_ANSWERS), columns)
+        route = F.when(accepted, ACCEPTED_ANSWERS).otherwise(QUARANTINED_ANSWERS)
+        staged = warehouse.stage_split(judged, route, columns)
         for table in tables:
             table.append(staged[table.name], batch)
 

@@ -111,6 +111,6 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, to the last bit and with repeats counted."""
     actual, expected = plain(actual), plain(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     got, wanted = Counter(rows_of(actual)), Counter(rows_of(expected))
     assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], [])

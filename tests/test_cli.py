@@ -11,16 +11,17 @@ from tests.builders import add_rows, answer, document, hours, payload, registry_
 
 def test_ingest_build_publish_and_ask(spark, replica, tmp_path):
     answers = [answer(1, city, document(hours(1, [0, 24]), rain=[1.5, 2])) for city in "ab"]
-    folder = add_rows(tmp_path, registry_configs=[registry_row(1, "a", "b")], fetch_runs=[run_row(1, 1, 1)], api_responses=answers)
+    add_rows(tmp_path, registry_configs=[registry_row(1, "a", "b")], fetch_runs=[run_row(1, 1, 1)])
+    folder = add_rows(tmp_path, api_responses=answers)
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
-    text = f"SELECT city, total_precipitation FROM {DAILY_CURRENT} WHERE day >= :start AND array_contains(:cities, city)"
+    text = f"SELECT * FROM {DAILY_CURRENT} WHERE day >= :start AND array_contains(:cities, city)"
 
     assert main(["ingest", "--inputs", folder, *warehouse]) == 0
     assert main(["build-models", *warehouse]) == 0
     assert main(["publish", *warehouse, "--replica", replica.folder.root]) == 0
     assert main(["sql", text, *warehouse, "--start", "2025-03-02", "--cities", "b", "--output", f"{folder}/out"]) == 0
     assert replica.read(RAW).count() == 2
-    assert rows_of(spark.read.parquet(f"{folder}/out")) == [("b", 2.0)]
+    assert rows_of(spark.read.parquet(f"{folder}/out"), "city", "total_precipitation") == [("b", 2.0)]
 
 
 def test_a_failed_check_sets_the_exit_status(spark, tmp_path, capsys):

@@ -13,7 +13,7 @@ from skyledger.learning import analogs, anomalies, calibration, clusters, et0
 from skyledger.operators import layers, sketches, versions
 from skyledger.queries import estimates
 from skyledger.schemas import MEASURES, WIND
-from tests.builders import by_plain_sql, document, frame, hours, instant, march, payload, rows_of
+from tests.builders import by_plain_sql, document, frame, hours, march, payload, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,7 @@ def many_hours(spark):
 
 
 def test_quantiles_are_real_values_within_half_a_percent_in_rank(many_hours):
-    values = many_hours.toPandas().dropna(subset="record_time")
+    values = many_hours.toArrow().to_pandas().dropna(subset="record_time")
     found = sketches.daily_quantiles(many_hours).collect()
     assert len(found) == (values.groupby(values.record_time.dt.date)[list(MEASURES)].count() > 0).sum().sum()
     for row in found:
@@ -41,7 +41,7 @@ def test_quantiles_are_real_values_within_half_a_percent_in_rank(many_hours):
 
 
 def test_distinct_counts_are_within_five_percent(many_hours):
-    values = many_hours.toPandas().dropna(subset="record_time")
+    values = many_hours.toArrow().to_pandas().dropna(subset="record_time")
     dates = values.ingestion_time.dt.date
     found = sketches.distinct_coverage(many_hours).collect()
     assert len(found) == dates.nunique()
@@ -71,7 +71,8 @@ def share_of_true_analogs(profiles: dict, found: list) -> float:
 
 def test_analogs_of_sample_days_are_nearly_all_true_ones(spark, sample_tables):
     curves: dict = {}
-    for city, time, value in rows_of(by_plain_sql("best_hourly", sample_tables), "city", "record_time", "temperature_2m"):
+    best_hourly = by_plain_sql("best_hourly", sample_tables)
+    for city, time, value in rows_of(best_hourly, "city", "record_time", "temperature_2m"):
         if value is not None and time.minute == time.second == 0:
             curves.setdefault((city, time.date()), []).append(value)
     profiles = {key: curve for key, curve in curves.items() if len(curve) == 24}
@@ -91,7 +92,7 @@ def test_analogs_among_pure_noise_many_copies_and_early_targets(spark):
 
 
 def test_et0_estimates_beat_the_train_mean_on_later_days(spark, sample_tables):
-    rows = estimates.et0_gap_model(spark, sample_tables).toPandas()
+    rows = estimates.et0_gap_model(spark, sample_tables).toArrow().to_pandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert min(len(train), len(test)) >= 1000 and train.record_time.max() < test.record_time.min()
     assert np.isfinite(rows.et0_estimate).all() and (rows.et0_estimate >= 0).all()
@@ -111,7 +112,7 @@ def test_et0_estimates_ignore_held_out_labels_and_survive_wild_readings(spark):
 
 
 def test_rain_probabilities_beat_the_wet_share_on_later_days(spark, sample_tables):
-    rows = estimates.rain_probability_model(spark, sample_tables).toPandas()
+    rows = estimates.rain_probability_model(spark, sample_tables).toArrow().to_pandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert rows.wet_probability.between(0, 1).all() and train.day.max() < test.day.min()
     pairs = by_plain_sql("rain_forecast_skill", sample_tables).to_pandas()
@@ -128,7 +129,7 @@ def test_rain_probabilities_when_every_train_day_was_wet(spark):
 
 
 def test_clusters_are_converged_and_tight(spark, sample_tables):
-    cities = estimates.city_weather_clusters(spark, sample_tables).toPandas()
+    cities = estimates.city_weather_clusters(spark, sample_tables).toArrow().to_pandas()
     figures, labels = cities.filter(like="mean_").to_numpy(), cities.cluster_id.to_numpy()
     points = (figures - figures.mean(axis=0)) / figures.std(axis=0)
     assert set(labels) == {0, 1, 2, 3}

@@ -12,7 +12,18 @@ from skyledger.plans import daily_load, fetch, ingest, models
 from skyledger.schemas import DAILY_HISTORY, HOURLY_CURRENT, MEASURES, RAW
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.service import ForecastService, http_transport
-from tests.builders import add_rows, answer, assert_same_rows, document, frame, hours, march, registry_row, rows_of, run_row
+from tests.builders import (
+    add_rows,
+    answer,
+    assert_same_rows,
+    document,
+    frame,
+    hours,
+    march,
+    registry_row,
+    rows_of,
+    run_row,
+)
 from tests.faults import stop_before_commit
 
 REGISTRIES = [registry_row(1, "b", "a"), registry_row(2, "c"), (3, "{", "x", "GMT")]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import regional
 from skyledger.operators.components import connected_components
-from skyledger.operators.lookup import keep_ids
+from skyledger.operators.joins import join_lookup, keep_ids
 from skyledger.operators.neighbourhoods import find_neighbourhoods
 from skyledger.operators.ordering import numbered, running_max
 from tests.builders import assert_same_rows, march, rows_of
@@ -46,12 +46,20 @@ def test_a_hot_group_is_numbered_by_several_tasks(skewed):
     assert len({row.task for row in tasks.collect() if row.key == 7}) >= 3
 
 
-@pytest.mark.parametrize("broadcast_rows", [1000, 2])
-def test_ids_are_kept_exactly_whether_or_not_they_fit_a_broadcast(spark, broadcast_rows):
-    kept = keep_ids(spark.range(-500, 500), "id", spark.range(-90, 900, 9), broadcast_rows)
+@pytest.mark.parametrize("broadcast_ids", [1000, 2])
+def test_ids_are_kept_exactly_whether_or_not_they_fit_a_broadcast(spark, broadcast_ids):
+    kept = keep_ids(spark.range(-500, 500), "id", spark.range(-90, 900, 9), broadcast_ids)
     assert rows_of(kept) == [(id_,) for id_ in range(-90, 500, 9)]
 
 
+@pytest.mark.parametrize(("threshold", "strategy"), [("1m", "BroadcastHashJoin"), ("2KB", "SortMergeJoin")])
+def test_a_lookup_is_broadcast_by_its_measured_size_and_not_its_estimate(cluster_like, threshold, strategy, capsys):
+    cluster_like.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    looks_tiny = cluster_like.range(1).select(F.explode(F.sequence("id", F.lit(999))).alias("id"))
+    join_lookup(cluster_like.range(10**9), looks_tiny, ["id"]).explain()
+    assert strategy in capsys.readouterr().out
+
+
 def groups_of(nodes, links) -> set[frozenset]:
     group = {node: frozenset([node]) for node in nodes}
     for a, b in links:

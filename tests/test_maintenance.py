@@ -25,7 +25,7 @@ def old_rows(spark):
 
 def test_an_upsert_keeps_newer_rows_and_untouched_weeks(spark, warehouse):
     first = incremental.upsert_best_daily(frame(spark, FIRST), warehouse)
-    first_week = warehouse.table(incremental.BEST_DAILY).folders[0]
+    first_week = warehouse.table(incremental.BEST_DAILY).paths[0]
     with stop_before_commit(incremental.BEST_DAILY, 2):
         incremental.upsert_best_daily(frame(spark, SECOND), warehouse)
     assert_same_rows(warehouse.read(incremental.BEST_DAILY).drop("week"), first)
@@ -38,7 +38,7 @@ def test_an_upsert_keeps_newer_rows_and_untouched_weeks(spark, warehouse):
             ("a", march(11), 4),
             ("b", march(10), 6),
         ]
-    assert first_week in warehouse.table(incremental.BEST_DAILY).folders
+    assert first_week in warehouse.table(incremental.BEST_DAILY).paths
 
 
 def test_overlapping_loads_add_no_hour_twice_and_rewrite_nothing(spark, warehouse):
@@ -64,7 +64,8 @@ def test_every_row_lands_unchanged_in_either_the_clean_table_or_the_quarantine(o
 def test_a_backfill_gives_new_ids_and_adds_nothing_the_second_time(spark, old_rows, warehouse):
     warehouse.table(RAW).replace(frame(spark, FIRST))
     merged = legacy.backfill(old_rows, warehouse)
-    assert rows_of(merged, "id") == [(id_,) for id_ in range(5, 12)]
+    # Seven distinct sound payloads: four in "db", two more in "DB" and one in "broken".
+    assert rows_of(merged, "id") == [(id_,) for id_ in range(5, 5 + 1 + 7)]
     assert rows_of(merged)[0] == rows_of(frame(spark, FIRST))[0]
     dumped_thrice = merged.where("city = 'hub' AND raw_json LIKE '%surplus%'")
     assert rows_of(dumped_thrice, "created_at") == [(instant(8, 0).replace(tzinfo=None),)]

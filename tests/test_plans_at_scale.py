@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import layers, lookup, selections, verification, versions
 from skyledger.queries.catalog import QUERIES
+from skyledger.schemas import DASHBOARD_REQUESTS
 from skyledger.sources.inputs import Inputs
 from tests.builders import instant, march
 
@@ -78,8 +79,8 @@ def was_split(rows: DataFrame) -> bool:
     return "skew=true" in plan_of(rows)
 
 
-def test_the_requests_for_a_popular_city_are_split_over_tasks(eager_to_split, sample_tables):
-    blank = {field.name: F.lit(None).cast(field.dataType) for field in Inputs(eager_to_split, sample_tables).requests.schema}
+def test_the_requests_for_a_popular_city_are_split_over_tasks(eager_to_split):
+    blank = {field.name: F.lit(None).cast(field.dataType) for field in DASHBOARD_REQUESTS}
     chosen = {"request_id": F.xxhash64("id"), "requested_at": F.lit(instant(4)), "cities": F.array(hot_city())}
     requests = eager_to_split.range(30_000).withColumns(blank | chosen)
     daily = eager_to_split.range(30_000).select(F.col("id").cast("string").alias("city"), F.lit(march(4)).alias("day"))

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.plans import models
 from skyledger.plans.replica import (
-    RAW_MIRROR,
     ConstraintError,
-    RawMirror,
+    merge_raw_copy,
     publish_if_sound,
     published_relations,
     refresh_replica,
@@ -88,17 +87,16 @@ def test_catalog_views_take_the_place_of_tables_and_views(spark, source, replica
     assert spark.table(f"readers.{RAW}__replaced").count() == 4
 
 
-def test_a_merge_rewrites_only_the_ranges_that_changed(spark, warehouse):
-    mirror = RawMirror(warehouse, ids_per_range=10).reset(frame(spark, [*PAYLOADS, payload(31, "gone", 1, "{}")]))
-    before = warehouse.table(RAW_MIRROR).folders
-    source = frame(spark, [*PAYLOADS[:2], payload(3, "new", 1, "{}"), payload(25, "b", 1, "[]"), payload(26, "c", 1, "{}")])
+def test_a_merge_rewrites_only_the_files_that_changed(spark, replica):
+    sound_files = set(replica.table(RAW).replace(frame(spark, PAYLOADS[:2])).read().inputFiles())
+    copy = replica.table(RAW).append(frame(spark, [PAYLOADS[2], payload(31, "gone", 1, "{}")]))
+    source = frame(spark, [*PAYLOADS[:2], payload(3, "new", 1, "{}"), payload(25, "b", 1, "[]")])
 
-    assert rows_of(mirror.merge(source), "id", "status") == [(3, "missing"), (25, "changed"), (26, "missing"), (31, "extra")]
-    assert_same_rows(mirror.read(), source)
-    merged = warehouse.table(RAW_MIRROR)
-    assert [folder.rpartition("/")[2] for folder in before if folder in merged.folders] == ["id_bucket=0"]
-    assert mirror.merge(source).count() == 0
-    assert warehouse.table(RAW_MIRROR).version == merged.version
+    assert rows_of(merge_raw_copy(source, copy), "id", "status") == [(3, "missing"), (25, "changed"), (31, "extra")]
+    assert_same_rows(replica.read(RAW), source)
+    assert sound_files < set(replica.read(RAW).inputFiles())
+    assert merge_raw_copy(source, copy).count() == 0
+    assert replica.table(RAW).version == 3
 
 
 def test_a_database_gets_the_rows_types_and_key(source, database):

@@ -79,7 +79,8 @@ def test_runs_are_committed_once(warehouse, deliver_in_parts):
 
 
 def test_an_incomplete_run_waits_for_its_last_answer(spark, warehouse, tmp_path):
-    inputs = Inputs(spark, add_rows(tmp_path, registry_configs=[registry_row(1, "a", "b")], fetch_runs=[run_row(1, 1, 1)]))
+    add_rows(tmp_path, registry_configs=[registry_row(1, "a", "b")], fetch_runs=[run_row(1, 1, 1)])
+    inputs = Inputs(spark, tmp_path)
     sizes = []
     for answers in ([answer(1, "a"), answer(1, "a"), answer(1, "other")], [answer(1, "b")]):
         add_rows(tmp_path, api_responses=answers)

@@ -7,7 +7,6 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from skyledger import session
 from skyledger.sources.warehouse import Batch, ConcurrentWriteError, MissingTableError
@@ -20,7 +19,7 @@ def ids(rows) -> list[int]:
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.table("t").replace(spark.range(3))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises(SparkRuntimeException):
         warehouse.table("t").append(failing)
     warehouse.table("t").stage(spark.range(50, 60))
@@ -56,6 +55,24 @@ def test_only_the_named_partitions_are_replaced(spark, warehouse):
     assert rows_of(warehouse.read("t")) == [(None, 5), (11, 2), (11, 4)]
 
 
+def test_replacing_keys_keeps_the_other_rows_and_files(spark, warehouse):
+    table = warehouse.table("t").append(spark.range(0, 9, numPartitions=3))
+    before = set(table.read().inputFiles())
+    for doomed in (4, 8):
+        warehouse.table("t").replace_keys(spark.range(10 * doomed, 10 * doomed + 1), spark.range(doomed, doomed + 1))
+    assert ids(warehouse.read("t")) == [0, 1, 2, 3, 5, 6, 7, 40, 80]
+    assert len(before & set(warehouse.read("t").inputFiles())) == 1
+
+
+def test_compacting_keeps_the_rows_and_the_batches_applied(spark, warehouse):
+    for number in range(3):
+        warehouse.table("t").append(spark.range(number, number + 1), Batch("feed", number))
+    compacted = warehouse.table("t").compact()
+    assert (ids(compacted.read()), len(compacted.read().inputFiles())) == ([0, 1, 2], 1)
+    assert warehouse.table("t").has(Batch("feed", 2))
+    assert len(compacted.unused_folders()) == 3
+
+
 def test_appended_rows_must_have_the_columns_of_the_table(spark, warehouse):
     table = warehouse.table("t").append(spark.range(1))
     with pytest.raises(ValueError, match="struct<id:bigint>"):
