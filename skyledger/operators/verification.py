@@ -150,7 +150,7 @@ def forecast_revisions(payloads: DataFrame) -> DataFrame:
     )
 
     def seat_in(side: str) -> Column:
-        return (F.array_position(f"{side}.times", F.col("time")) - 1).cast("int")
+        return (F.nullifzero(F.array_position(f"{side}.times", F.col("time"))) - 1).cast("int")
 
     def value(side: str, measure: str, seat: str) -> Column:
         return F.get(f"{side}.{measure}", F.size(f"{side}.times") - 1 - F.col(seat))
@@ -163,7 +163,7 @@ def forecast_revisions(payloads: DataFrame) -> DataFrame:
         .withColumn("old_seat", F.when(seat_in("new") == F.col("seat"), seat_in("old")))
         .groupBy("city", "bronze_record_id", "previous_id")
         .agg(
-            F.count_if(F.col("old_seat") >= 0).alias("shared_hours"),
+            F.count("old_seat").alias("shared_hours"),
             exact_mean(change(TEMPERATURE)).alias("mean_temp_change"),
             F.max(F.abs(change(TEMPERATURE))).alias("max_abs_temp_change"),
             exact_sum(change(RAIN)).alias("precipitation_change"),

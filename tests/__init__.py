@@ -1 +1,5 @@
 """Tests of the library. The weather in them is made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.builders")

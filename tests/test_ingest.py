@@ -84,8 +84,12 @@ def test_the_daily_job_resumes_after_a_stop_at_any_step(spark, warehouse, replic
     runs = [run_row(1, 1, 1), run_row(2, 1, 2), run_row(3, 2, 2)]
     inputs = Inputs(spark, add_rows(tmp_path, registry_configs=REGISTRIES, fetch_runs=runs, api_responses=answers))
 
-    stops = [(f"warehouse/{RAW}", 2), (f"replica/{DAILY_HISTORY}", 1), (f"warehouse/{DAILY_HISTORY}", 2)]
-    for table, version in [*stops, (f"warehouse/{HOURLY_CURRENT}", 2)]:
+    for table, version in [
+        (f"warehouse/{RAW}", 2),
+        (f"warehouse/{HOURLY_CURRENT}", 1),
+        (f"replica/{DAILY_HISTORY}", 1),
+        (f"warehouse/{DAILY_HISTORY}", 2),
+    ]:
         with stop_before_commit(table, version):
             daily_load.run_daily_load(inputs, warehouse, replica)
 
