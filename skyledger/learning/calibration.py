@@ -83,9 +83,11 @@ def rain_probability(daily: DataFrame, test_from: datetime.date) -> DataFrame:
 
     features = _rain_features()
     probability = F.lit(None).cast("double")
-    if not tallies.isEmpty():
+    if train_rows := tallies.agg(F.sum("count")).first()[0]:
         examples = tallies.select(feature_vector(features), F.col("final_wet").cast("double").alias("label"), "count")
-        model = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4).fit(examples)
+        # The penalty keeps a model of few examples modest, and fades as they grow in number.
+        learner = LogisticRegression(family="binomial", weightCol="count", regParam=10 / train_rows, tol=1e-4)
+        model = learner.fit(examples)
         probability = 1 / (1 + F.exp(-linear_score(features, model.coefficients, model.intercept)))
     return forecasts.select(
         *CITY_DAY, "bronze_record_id", "lead_days", "split", "final_wet", probability.alias("wet_probability")

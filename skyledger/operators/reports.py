@@ -15,6 +15,23 @@ MILLIMETRES_PER_DAY = "mm/dia"
 KILOMETRES_PER_HOUR = "km/h"
 PERCENT = "%"
 
+# Column headers of the dashboard's two tables.
+SUMMARY_HEADERS = {
+    "city_label": "Cidade",
+    "avg_temp_text": "Temp. média (°C)",
+    "max_temp_text": "Temp. máxima (°C)",
+    "precip_text": "Chuva acumulada (mm)",
+    "et0_text": "ET₀ acumulada (mm)",
+    "wind_text": "Vento médio (km/h)",
+}
+HOURLY_HEADERS = {
+    "record_time": "Data/Hora",
+    "temperature_text": "Temperatura (°C)",
+    "humidity_text": "Umidade relativa (%)",
+    "precip_text": "Precipitação (mm)",
+    "et0_text": "ET₀ (mm/h)",
+}
+
 
 def _position_in_request(order: str) -> Column:
     return F.row_number().over(Window.partitionBy("request_id").orderBy(order)).alias("row_position")
@@ -85,3 +102,9 @@ def drill_down_report(kpis: DataFrame) -> DataFrame:
         figure_text(TOTAL_RAIN, unit=MILLIMETRES).alias("precip_text"),
         figure_text("avg_humidity", unit=PERCENT).alias("humidity_text"),
     )
+
+
+def as_shown(report: DataFrame, request_id: int, headers: dict[str, str]) -> DataFrame:
+    """One request's summary or hourly report in order, with only its visible columns, under their headers."""
+    rows = report.where(F.col("request_id") == request_id).orderBy("row_position")
+    return rows.select(*headers).toDF(*headers.values())

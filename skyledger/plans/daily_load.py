@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 
 from skyledger.plans.ingest import append_runs, review_runs
 from skyledger.plans.models import extend_models
-from skyledger.plans.replica import publish_if_sound, published_relations, size_of
+from skyledger.plans.replica import publish_if_sound, size_of
 from skyledger.schemas import DAILY_CURRENT, DAILY_HISTORY, HOURLY_CURRENT, HOURLY_HISTORY, RAW
 from skyledger.sources.inputs import Inputs
-from skyledger.sources.warehouse import Table, Warehouse, partition_values
+from skyledger.sources.warehouse import Batch, Table, Warehouse, partition_values
 
 LOAD_LOG = "daily_loads"
 
@@ -45,25 +45,31 @@ def run_daily_load(inputs: Inputs, warehouse: Warehouse, replica: Warehouse | No
     for run_date in _open_dates(runs, log):
         # Earlier dates are included for the sake of runs whose answers came in late.
         raw = append_runs(review, warehouse, only=F.col("run_date") <= run_date)
-        relations = {RAW: raw.read(), **extend_models(warehouse)}
-        report = publish_if_sound(relations, warehouse, replica, occasion=run_date.isoformat())
+        payloads, up_to = raw.read(), Batch(warehouse.folder.url(RAW), raw.highest("id"))
+        relations = {RAW: payloads, **extend_models(payloads, warehouse, up_to)}
+        report = publish_if_sound(relations, warehouse, replica, run_date.isoformat(), up_to)
 
         of_this_date = F.col("run_date") == run_date
         failed = size_of(review.failed.where(of_this_date))
-        served = published_relations(replica) if replica else {}
-        entry = runs.where(of_this_date).agg(F.count("*").alias("runs")).select(
-            F.lit(run_date).alias("run_date"),
-            (F.col("runs") - failed).alias("runs_committed"),
-            failed.alias("runs_failed"),
-            *[size_of(relations[name]).alias(column) for name, column in _SIZE_COLUMNS.items()],
-            F.lit(report.failed_checks).alias("failed_checks"),
-            F.lit(report.passed and replica is not None).alias("published"),
-            F.zeroifnull(size_of(served.get(RAW))).alias("replica_bronze_rows"),
-        )
+        figures = {
+            "run_date": F.lit(run_date),
+            "runs_committed": F.col("runs") - failed,
+            "runs_failed": failed,
+            **{column: size_of(relations[name]) for name, column in _SIZE_COLUMNS.items()},
+            "failed_checks": F.lit(report.failed_checks),
+            "published": F.lit(report.passed and replica is not None),
+            "replica_bronze_rows": F.zeroifnull(size_of(_served_payloads(replica))),
+        }
+        entry = runs.where(of_this_date).agg(F.count("*").alias("runs")).withColumns(figures).drop("runs")
         log.replace_partitions(entry, [run_date])
     return log.read()
 
 
+def _served_payloads(replica: Warehouse | None) -> DataFrame | None:
+    served = replica.table(RAW) if replica else None
+    return served.read() if served and served.exists else None
+
+
 def _open_dates(runs: DataFrame, log: Table) -> list[datetime.date]:
     """The dates after the last one logged. If there are none, the last again: it may have gained a retry."""
     dates = sorted(partition_values(runs, "run_date"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.protocol import Py4JJavaError
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,12 +12,11 @@ class Folder:
     """Lists, reads and creates small files below a root. It never overwrites or deletes."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._new_path = self._hadoop.Path
-        self._gateway = spark.sparkContext._gateway
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path, self._paths_of = hadoop.Path, hadoop.FileUtil.stat2Paths
+        self._join = spark._jvm.org.apache.commons.lang3.StringUtils.join
         path = self._new_path(str(root))
-        self._files = path.getFileSystem(self._settings)
+        self._files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.root = self._files.makeQualified(path).toString()
 
     def url(self, relative: str) -> str:
@@ -28,7 +27,9 @@ class Folder:
         path = self._path(relative)
         if not self._files.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
+        # As one string, a long listing takes one call into the JVM instead of several per entry.
+        listing = self._join(self._paths_of(self._files.listStatus(path)), "\n")
+        return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
     def read_text(self, relative: str) -> str:
         stream = self._files.open(self._path(relative))
@@ -45,14 +46,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        # Unlike FileSystem.rename, this one refuses an existing target on every file system.
-        context = self._hadoop.FileContext.getFileContext(target.toUri(), self._settings)
-        try:
-            context.rename(draft, target, self._gateway.new_array(self._hadoop.Options.Rename, 0))
-        except Py4JJavaError as error:
-            if self._files.exists(target):
-                raise FileExistsError(self.url(relative)) from error
-            raise
+        # HDFS refuses to rename onto an existing file by itself. A local disk has to be asked first.
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(self.url(relative))
 
-    def _path(self, relative: str):
+    def _path(self, relative: str) -> JavaObject:
         return self._new_path(self.url(relative))

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.schemas import INPUT_TABLES
 from skyledger.session import apply_defaults
 
+# A stream works off a larger backlog in several batches, so that a failure loses only one of them.
+BYTES_PER_BATCH = 1 << 40
+
 
 class Inputs:
     """Reads the input tables with their declared schemas; nothing is inferred."""
@@ -20,9 +23,8 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, those added later included."""
-        reader = self.spark.readStream.schema(INPUT_TABLES[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        reader = self.spark.readStream.schema(INPUT_TABLES[table]).options(**limit)
         # A file stream refuses the path of a single file, but takes a pattern that matches only it.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 

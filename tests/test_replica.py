@@ -19,7 +19,7 @@ from skyledger.plans.replica import (
 )
 from skyledger.schemas import DAILY_CURRENT, DAILY_HISTORY, HOURLY_HISTORY, PUBLISHED_RELATIONS, RAW
 from skyledger.sources.database import IncompleteCopyError, configured_database
-from skyledger.sources.warehouse import MissingTableError, Warehouse
+from skyledger.sources.warehouse import Batch, MissingTableError, Warehouse
 from tests.builders import assert_same_rows, document, frame, hours, march, payload, rows_of
 
 PAYLOADS = [
@@ -55,6 +55,17 @@ def test_a_refresh_replaces_everything_and_can_be_repeated(spark, source, replic
         assert_same_rows(replica.read(name), source[name])
 
 
+def test_a_growing_source_sends_only_its_new_rows(source, replica):
+    earlier = {name: rows.where(F.col("city") != "b") for name, rows in source.items()}
+    refresh_replica(earlier, replica, Batch("source", 2))
+    first_files = set(replica.read(HOURLY_HISTORY).inputFiles())
+    for _ in range(2):
+        refresh_replica(source, replica, Batch("source", 25))
+    assert first_files < set(replica.read(HOURLY_HISTORY).inputFiles())
+    for name in PUBLISHED_RELATIONS:
+        assert_same_rows(replica.read(name), source[name])
+
+
 def test_a_failed_refresh_leaves_the_old_replica(spark, source, replica):
     replica.table(RAW).replace(spark.range(9))
     raw = source[RAW]

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, layers, lookup, panels, selections, summaries, versions, water
+from skyledger.operators import audits, layers, lookup, panels, reports, selections, summaries, versions, water
 from skyledger.schemas import CHARTED_METRICS, PERIOD_METRICS, TEMPERATURE
 from tests.builders import clock, document, frame, hours, instant, march, payload, rows_of
 
@@ -85,6 +85,13 @@ def test_period_totals_without_values_are_zero(selected):
     ]
 
 
+def test_the_summary_is_shown_under_its_headers(selected):
+    report = reports.summary_report(panels.city_period_summary(selected))
+    shown = reports.as_shown(report, 1, reports.SUMMARY_HEADERS)
+    assert shown.columns[:2] == ["Cidade", "Temp. média (°C)"]
+    assert tuple(shown.first()) == ("North", "22.0", "30.0", "2.3", "10.1", "—")
+
+
 def test_the_overview_takes_the_last_day_of_the_whole_selection(selected):
     assert rows_of(panels.overview_kpis(selected)) == [(1, march(3), "03/03/2025", 15.5, 5.1, 4.3, None)]
 
