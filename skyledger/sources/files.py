@@ -12,9 +12,7 @@ class Folder:
     """Lists, reads and creates small files below a root. It never overwrites or deletes."""
 
     def __init__(self, spark: SparkSession, root: str):
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        self._new_path, self._paths_of = hadoop.Path, hadoop.FileUtil.stat2Paths
-        self._join = spark._jvm.org.apache.commons.lang3.StringUtils.join
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(str(root))
         self._files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.root = self._files.makeQualified(path).toString()
@@ -22,14 +20,14 @@ class Folder:
     def url(self, relative: str) -> str:
         return f"{self.root}/{relative}"
 
+    def exists(self, relative: str) -> bool:
+        return self._files.exists(self._path(relative))
+
     def names(self, relative: str) -> list[str]:
         """The names in a folder, sorted; none if it does not exist."""
-        path = self._path(relative)
-        if not self._files.exists(path):
+        if not self.exists(relative):
             return []
-        # As one string, a long listing takes one call into the JVM instead of several per entry.
-        listing = self._join(self._paths_of(self._files.listStatus(path)), "\n")
-        return sorted(line.rpartition("/")[2] for line in listing.splitlines())
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(relative)))
 
     def read_text(self, relative: str) -> str:
         stream = self._files.open(self._path(relative))

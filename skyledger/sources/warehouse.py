@@ -12,7 +12,9 @@ leftovers of a failed job are ignored because no version lists them.
 
 from __future__ import annotations
 
+import bisect
 import dataclasses
+import itertools
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -101,10 +103,8 @@ class Table:
     def __init__(self, warehouse: Warehouse, name: str, partition_by: str | None = None):
         self.name = name
         self._spark, self._folder = warehouse.spark, warehouse.folder
-        versions = [file for file in self._folder.names(f"{name}/versions") if file.endswith(".json")]
-        latest = json.loads(self._folder.read_text(f"{name}/versions/{versions[-1]}")) if versions else {}
-
-        self.version: int = latest.get("version", 0)
+        self.version = self._latest_version()
+        latest = json.loads(self._folder.read_text(self._version_file(self.version))) if self.exists else {}
         self.comment: str = latest.get("comment", "")
         self.schema = StructType.fromJson(latest["schema"]) if latest else None
         self.partition_by: str | None = latest.get("partition_by", partition_by)
@@ -208,6 +208,18 @@ class Table:
         written = [f"{self.name}/data/{name}" for name in self._folder.names(f"{self.name}/data")]
         return [self._folder.url(folder) for folder in written if folder not in used]
 
+    def _version_file(self, version: int) -> str:
+        return f"{self.name}/versions/{version:08d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions count from 1 without gaps, so the last is found without listing a stream's many thousands."""
+
+        def is_unused(version: int) -> bool:
+            return not self._folder.exists(self._version_file(version))
+
+        beyond = next(2**power for power in itertools.count() if is_unused(2**power))
+        return bisect.bisect_left(range(1, beyond), True, key=is_unused)
+
     def _commit(
         self, rows: DataFrame | Contents, kept: Sequence[str], positions: dict[str, int], batch: Batch | None
     ) -> Table:
@@ -227,7 +239,7 @@ class Table:
             "paths": paths,
         }
         try:
-            self._folder.create_text(f"{self.name}/versions/{version:08d}.json", json.dumps(record))
+            self._folder.create_text(self._version_file(version), json.dumps(record))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.name} has changed since version {self.version}.") from error
         self.version, self.schema, self.paths, self._positions = version, staged.schema, paths, positions
