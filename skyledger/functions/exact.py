@@ -56,9 +56,10 @@ def exact_midpoint(left: ColumnOrName, right: ColumnOrName) -> Column:
 def settle(value: ColumnOrName) -> Column:
     """Keep ten decimals of a figure that has no finite decimal form, such as a mean of means.
 
-    This removes the last bits, which depend on how the rows were partitioned.
+    This removes the last bits, which depend on how the rows were partitioned. The nudge keeps those
+    bits from deciding a figure that lies exactly halfway.
     """
-    return from_units(to_units(value))
+    return from_units(to_units(as_column(value) + 1e-12))
 
 
 def mean_of_means(value: ColumnOrName) -> Column:

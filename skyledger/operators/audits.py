@@ -35,6 +35,14 @@ def ingestion_counts(payloads: DataFrame) -> DataFrame:
     return counts
 
 
+def freshest_versions(payloads: DataFrame) -> DataFrame:
+    """Usable versions, the newest among them. Older runs are parsed only if the last one is wholly empty."""
+    micros = payloads.agg(F.max(F.unix_micros("ingestion_time"))).first()[0]
+    last_run = payloads.where(F.col("ingestion_time") == F.timestamp_micros(F.lit(micros).cast("long")))
+    recent = checkpoint(layers.usable_versions(last_run))
+    return layers.usable_versions(payloads) if recent.isEmpty() else recent
+
+
 def last_ingestion(served: DataFrame, zone: str = READER_ZONE) -> DataFrame:
     """One row: the latest ``ingestion_time`` of the rows that are served, also as text for readers."""
     return served.agg(F.max("ingestion_time").alias("last_ingestion_time")).withColumn(

@@ -23,8 +23,10 @@ def neighbour_deviation(best_daily: DataFrame, near: Neighbourhoods, metric: str
     """
     known = best_daily.select("city", "day", metric).dropna()
     values = checkpoint(known.join(near.sites, "city"))
-    per_patch = values.join(near.members, "site").groupBy("patch", "day", metric).count()
-    around = near.reach.join(per_patch, "patch").groupBy("site", "day", metric).agg(F.sum("count").alias("weight"))
+    weight = F.sum("weight").alias("weight")
+    per_site = values.groupBy("site", "day", metric).agg(F.count("*").alias("weight"))
+    per_patch = per_site.join(near.members, "site").groupBy("patch", "day", metric).agg(weight)
+    around = near.reach.join(per_patch, "patch").groupBy("site", "day", metric).agg(weight)
 
     ascending = Window.partitionBy("site", "day").orderBy(metric)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import let
 from skyledger.functions.json_text import decimal_number, is_standard_json, parse, strip
 from skyledger.schemas import MEASURES
+from skyledger.session import checkpoint
 
 OK = "ok"
-BAD_CITY = "bad_city"
 
+_REASON = ("registry_id", "verdict", "offending_city")
 _ESCAPED_QUOTE_OR_BACKSLASH = r'\\(["\\]|u0022)'
 
 
+def _is_accepted() -> Column:
+    return F.col("verdict") == OK
+
+
 def _is_unset(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit("")) == ""
 
@@ -55,7 +62,7 @@ def _judged_entries(registries: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.isnotnull("unreadable"), F.col("unreadable"))
         .when(F.col("city_count") == 0, "not_object")
-        .when(F.isnotnull("offending_city"), BAD_CITY)
+        .when(F.isnotnull("offending_city"), "bad_city")
         .when(_is_unset("hourly_params") | _is_unset("time_zone"), "missing_setting")
         .otherwise(OK)
     )
@@ -77,27 +84,24 @@ def validate_registries(registries: DataFrame) -> DataFrame:
     return (
         _judged_entries(registries)
         .where(F.col("ordinal") == 0)
-        .select(
-            "registry_id",
-            "verdict",
-            "offending_city",
-            F.when(F.col("verdict") == OK, F.col("city_count")).alias("city_count"),
-        )
+        .select(*_REASON, F.when(_is_accepted(), F.col("city_count")).alias("city_count"))
     )
 
 
-def refused_registries(registries: DataFrame) -> DataFrame:
-    """The registries that cannot be fetched, each with its reason."""
-    return validate_registries(registries).where(F.col("verdict") != OK).drop("city_count")
+class Checked(NamedTuple):
+    locations: DataFrame
+    """The cities of every valid registry, with their ``ordinal`` in the document and their coordinates."""
+    refused: DataFrame
+    """The other registries, each with its reason. They give no cities at all, not even their good ones."""
 
 
-def _accepted_entries(registries: DataFrame) -> DataFrame:
-    return _judged_entries(registries).where(F.col("verdict") == OK)
-
-
-def locations(registries: DataFrame) -> DataFrame:
-    """The cities of every valid registry in document order. A refused registry gives none at all."""
-    return _accepted_entries(registries).select("registry_id", "ordinal", "city", "place.lat", "place.lon")
+def check_registries(registries: DataFrame) -> Checked:
+    """Validate the registries once and store the result, for jobs that use it several times."""
+    entries = checkpoint(_judged_entries(registries).select(*_REASON, "ordinal", "city", "place.*"))
+    return Checked(
+        locations=entries.where(_is_accepted()).drop("verdict", "offending_city"),
+        refused=entries.where(~_is_accepted() & (F.col("ordinal") == 0)).select(*_REASON),
+    )
 
 
 def requested_series(hourly_params: Column) -> Column:
@@ -108,7 +112,8 @@ def requested_series(hourly_params: Column) -> Column:
 
 def forecast_requests(registries: DataFrame) -> DataFrame:
     """The parameters of the service call for each city of every valid registry."""
-    return _accepted_entries(registries).select(
+    accepted = _judged_entries(registries).where(_is_accepted())
+    return accepted.select(
         "registry_id",
         "ordinal",
         "city",

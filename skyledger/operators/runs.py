@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.json_text import is_standard_json
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import join_lookup, sized
 from skyledger.session import checkpoint
 
 ACCEPTED = "accepted"
@@ -32,8 +32,8 @@ def response_verdict() -> Column:
 
 
 def expected_calls(runs: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per run and city that it has to ask for, with the city's ``ordinal``."""
-    return runs.join(locations.select("registry_id", "ordinal", "city"), "registry_id", how)
+    """One row per run and city that it has to ask for, with its ``ordinal``. ``locations`` must be stored."""
+    return runs.join(sized(locations.select("registry_id", "ordinal", "city")), "registry_id", how)
 
 
 def run_outcomes(runs: DataFrame, locations: DataFrame, responses: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from skyledger.functions.clock import local_day, utc_date, week_start
 from skyledger.operators.joins import join_lookup, sized
 from skyledger.operators.lookup import filter_cities, filter_day, filter_period, label_cities
 from skyledger.operators.ordering import running_max
-from skyledger.operators.versions import CITY_DAY, VERSION, best_hourly, dated, newest, newest_days
-from skyledger.schemas import AVG_TEMP, CHARTED_METRICS
+from skyledger.operators.versions import CITY_DAY, CITY_HOUR, VERSION, dated, newest, newest_days
+from skyledger.schemas import AVG_TEMP, CHARTED_MEASURES, CHARTED_METRICS
 from skyledger.session import checkpoint
 
 DEFAULT_PERIOD_DAYS = 7
@@ -32,10 +32,13 @@ def daily_weather(
     return label_cities(best, labels).orderBy("day", "city")
 
 
-def hourly_weather(payloads: DataFrame, labels: DataFrame, cities: Iterable[str], day: datetime.date) -> DataFrame:
-    """A single drill-down: the newest hours of some cities on one day, by city and time."""
-    best = filter_day(best_hourly(filter_cities(payloads, cities)), day)
-    return label_cities(best, labels).orderBy("city", "record_time")
+def hourly_weather(hourly: DataFrame, labels: DataFrame, cities: Iterable[str], day: datetime.date) -> DataFrame:
+    """A single drill-down from the hourly history: the newest hours of some cities on one day, by city and time.
+
+    Stored rows no longer know their place in the payload, so of a repeated hour the highest values count.
+    """
+    chosen = filter_day(filter_cities(hourly, cities), day).select(*CITY_HOUR, *VERSION, *CHARTED_MEASURES)
+    return label_cities(newest(chosen, CITY_HOUR, *map(F.desc, CHARTED_MEASURES)), labels).orderBy(*CITY_HOUR)
 
 
 def resolve_requests(requests: DataFrame) -> DataFrame:

@@ -41,11 +41,12 @@ class Review:
         return self.outcomes.where(F.col("outcome") != COMMITTED)
 
 
-def report_refusals(registries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store and return the registries that cannot be fetched, each with its reason."""
-    refused = warehouse.table(REFUSED_REGISTRIES).replace(registry.refused_registries(registries)).read()
+def accepted_locations(registries: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The cities of the valid registries. The others are stored, with their reasons, in ``refused_registries``."""
+    locations, refused = registry.check_registries(registries)
+    warehouse.table(REFUSED_REGISTRIES).replace(refused)
     _log.info("Refused registries are listed in %s.", warehouse.folder.url(REFUSED_REGISTRIES))
-    return refused
+    return locations
 
 
 def review_runs(registries: DataFrame, runs: DataFrame, responses: DataFrame, warehouse: Warehouse) -> Review:
@@ -57,9 +58,8 @@ def review_runs(registries: DataFrame, runs: DataFrame, responses: DataFrame, wa
     if raw.paths:
         runs = checkpoint(runs.join(raw.read().select("run_id").distinct(), "run_id", "left_anti"))
         responses = keep_ids(responses, "run_id", runs.select("run_id"))
-    locations = checkpoint(registry.locations(registries))
+    locations = accepted_locations(registries, warehouse)
     review = Review(locations, checkpoint(run_outcomes(runs, locations, responses)), responses)
-    report_refusals(registries, warehouse)
     warehouse.table(FAILED_RUNS).replace(review.failed)
     return review
 

@@ -1,7 +1,7 @@
 SELECT measure, lead_days, count(*) AS pairs,
        (sum(miss) * 1000000)::DOUBLE / (count(*) * 1e6) AS bias,
        (sum(abs(miss)) * 1000000)::DOUBLE / (count(*) * 1e6) AS mae,
-       round(sqrt(avg(miss::DOUBLE * miss::DOUBLE)), 10) AS rmse
+       round(sqrt(avg(miss::DOUBLE * miss::DOUBLE)) + 1e-12, 10) AS rmse
 FROM (
     SELECT (h.record_time::DATE - h.ingestion_time::DATE)::INTEGER AS lead_days,
            unnest(['temperature_2m', 'relative_humidity_2m', 'precipitation', 'et0_fao_evapotranspiration'])

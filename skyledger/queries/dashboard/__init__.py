@@ -35,7 +35,7 @@ def _summary(inputs: Inputs) -> DataFrame:
 
 def last_ingestion(spark: SparkSession, folder: str) -> DataFrame:
     """Show how fresh the served data is: the time of the newest payload that has any hour."""
-    return audits.last_ingestion(layers.usable_versions(Inputs(spark, folder).payloads))
+    return audits.last_ingestion(audits.freshest_versions(Inputs(spark, folder).payloads))
 
 
 def daily_listing(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 SELECT city, day, (day - ingestion_time::DATE)::INTEGER AS lead_days, avg_temp,
        coalesce(pairs, 0) AS training_pairs,
-       round(coalesce(slope, 0), 10) AS bias_per_day,
-       CASE WHEN lead_days >= 1 THEN round(avg_temp - coalesce(slope, 0) * lead_days, 10) ELSE avg_temp END
+       round(coalesce(slope, 0) + 1e-12, 10) AS bias_per_day,
+       CASE WHEN lead_days >= 1 THEN round(avg_temp - coalesce(slope, 0) * lead_days + 1e-12, 10) ELSE avg_temp END
            AS corrected_avg_temp
 FROM gold_daily_current
 LEFT JOIN (

@@ -20,9 +20,7 @@ def registry_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_registry(spark: SparkSession, folder: str) -> DataFrame:
     """List the cities of the valid registries in order, and store why the others were refused."""
-    registries = Inputs(spark, folder).registries
-    ingest.report_refusals(registries, Warehouse.scratch(spark, "locations"))
-    return registry.locations(registries)
+    return ingest.accepted_locations(Inputs(spark, folder).registries, Warehouse.scratch(spark, "locations"))
 
 
 def forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +31,7 @@ def forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each run whether it can be stored, where it first failed, and whether a retry saved the day."""
     inputs = Inputs(spark, folder)
-    outcomes = runs.run_outcomes(inputs.runs, registry.locations(inputs.registries), inputs.responses)
+    outcomes = runs.run_outcomes(inputs.runs, registry.check_registries(inputs.registries).locations, inputs.responses)
     return runs.with_recovery(outcomes).drop("run_date", "attempt", "started_at")
 
 

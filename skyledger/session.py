@@ -35,10 +35,14 @@ SQL_DEFAULTS = {
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Apply ``SQL_DEFAULTS`` wherever the session's owner has not chosen a value."""
+    """Apply ``SQL_DEFAULTS`` and partition counts wherever the session's owner has not chosen a value."""
+    cores = spark.sparkContext.defaultParallelism
     # Payloads compress unevenly, so splits of equal size are unequal work. A few per core even that out.
-    splits = {"spark.sql.files.minPartitionNum": str(3 * spark.sparkContext.defaultParallelism)}
-    for key, value in (SQL_DEFAULTS | splits).items():
+    by_size = {"spark.sql.files.minPartitionNum": str(3 * cores)}
+    if not is_local(spark):
+        # Start with plenty of shuffle partitions; adaptive execution merges those that turn out small.
+        by_size["spark.sql.shuffle.partitions"] = str(max(2000, 4 * cores))
+    for key, value in (SQL_DEFAULTS | by_size).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

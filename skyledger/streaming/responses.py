@@ -48,7 +48,7 @@ def commit_runs(responses: DataFrame, inputs: Inputs, warehouse: Warehouse, inte
             answers = answers.union(waiting.read())
             verdicts = verdicts.union(waiting.read().select(*CALL, F.lit(ACCEPTED)))
 
-        expected = expected_calls(runs, registry.locations(inputs.registries))
+        expected = expected_calls(runs, registry.check_registries(inputs.registries).locations)
         calls = checkpoint(expected.join(verdicts.distinct(), list(CALL), "left"))
         states = checkpoint(_run_states(calls))
         complete, still_open = states.where("committed"), states.where(F.isnull("committed"))

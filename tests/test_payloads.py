@@ -83,7 +83,7 @@ def test_the_last_of_two_equal_keys_counts_for_unknown_series_and_units(spark):
 
 def test_the_last_of_two_equal_coordinates_counts(spark):
     registries = frame(spark, [(1, '{"a": {"lat": "x", "lon": 2, "lat": 3}}', " ", "GMT")], "registry_configs")
-    assert rows_of(registry.locations(registries)) == [(1, 0, "a", 3.0, 2.0)]
+    assert rows_of(registry.check_registries(registries).locations) == [(1, 0, "a", 3.0, 2.0)]
 
 
 @pytest.mark.parametrize(

@@ -74,7 +74,8 @@ def test_a_day_of_best_hours_may_mix_payloads(payloads):
 
 
 def test_a_newer_empty_payload_does_not_count_as_fresh(payloads):
-    assert audits.last_ingestion(layers.usable_versions(payloads)).first().last_ingestion_text == "02/03/2025 00:00"
+    for stored in (payloads, payloads.where("id <> 3")):
+        assert audits.last_ingestion(audits.freshest_versions(stored)).first().last_ingestion_text == "02/03/2025 00:00"
 
 
 def test_period_totals_without_values_are_zero(selected):
@@ -108,7 +109,7 @@ def test_a_card_shows_its_own_last_day(selected, requests):
 def test_a_single_selection_comes_in_chart_order(payloads, labels):
     daily = selections.daily_weather(layers.daily_history(payloads), labels, ["south", "north"], march(2), march(3))
     assert [(row.day.day, row.city_label) for row in daily.collect()] == [(2, "North"), (2, "south"), (3, "North")]
-    hourly = selections.hourly_weather(payloads, labels, ["north"], march(2))
+    hourly = selections.hourly_weather(layers.hourly_history(payloads), labels, ["north"], march(2))
     assert [(row.bronze_record_id, row[TEMPERATURE]) for row in hourly.collect()] == [(1, 10), (2, 22), (2, None)]
 
 
