@@ -22,6 +22,15 @@ from skyledger.streaming import forecasts, monitors, responses
 
 _SHOWN_ROWS = 40
 
+_PLACES = {
+    "inputs": "folder of input tables",
+    "warehouse": "folder of the tables that the jobs keep",
+    "replica": "folder of the readers' replica",
+    "database": "JDBC address of the readers' SQL database",
+    "landing": "folder of saved answers",
+    "output": "new folder for the result as Parquet; without it the first rows are shown",
+}
+
 _PAYLOAD_STREAMS = {
     "history": forecasts.append_history,
     "current-forecast": forecasts.track_current_forecast,
@@ -32,7 +41,7 @@ _PAYLOAD_STREAMS = {
 
 
 class Context:
-    """A command's arguments, and the folders that they name."""
+    """A command's arguments, and the places that they name."""
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self.spark, self.args = spark, args
@@ -40,6 +49,7 @@ class Context:
         self.inputs = Inputs(spark, args.inputs) if given.get("inputs") else None
         self.warehouse = Warehouse(spark, args.warehouse) if given.get("warehouse") else None
         self.replica = Warehouse(spark, args.replica) if given.get("replica") else None
+        self.database = SqlDatabase(spark, args.database) if given.get("database") else None
 
     def payloads(self) -> DataFrame:
         """The warehouse's own raw table or, if it has none, the one among the inputs."""
@@ -66,6 +76,14 @@ def _fetch(job: Context) -> None:
     _show(fetch.fetch_and_ingest(job.inputs.registries, service, job.warehouse, job.args.retry_delay))
 
 
+def _live_load(job: Context) -> bool:
+    """Fetch today's forecasts from the service, then model, test and publish them."""
+    _fetch(job)
+    _, report = daily_load.model_test_and_publish(job.warehouse, "live load", job.replica, job.database)
+    _show(report.checks)
+    return report.passed
+
+
 def _load_files(job: Context) -> None:
     """Load a landing folder of saved answers, setting failed and corrupt ones aside."""
     responses.load_landing_folder(job.args.landing, job.warehouse, job.args.interval)
@@ -99,15 +117,16 @@ def _refresh_replica(job: Context) -> None:
 
 def _sync_database(job: Context) -> None:
     """Copy the raw table and the stored models to a SQL database."""
-    for name, size in replica.sync_database(job.relations(), SqlDatabase(job.spark, job.args.url)).items():
+    for name, size in replica.sync_database(job.relations(), job.database).items():
         print(f"{name}: {size} rows")
 
 
 def _daily_load(job: Context) -> bool:
     """Ingest, model, test and publish every open run date."""
-    log = daily_load.run_daily_load(job.inputs, job.warehouse, job.replica).orderBy("run_date", ascending=False)
-    _show(log)
-    return all(latest.failed_checks == 0 for latest in log.take(1))
+    log = daily_load.run_daily_load(job.inputs, job.warehouse, job.replica, job.database)
+    latest_first = log.orderBy("run_date", ascending=False)
+    _show(latest_first)
+    return all(latest.failed_checks == 0 for latest in latest_first.take(1))
 
 
 def _dashboard(job: Context) -> None:
@@ -166,40 +185,32 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default whatever spark-submit was given")
     commands = parser.add_subparsers(required=True, metavar="command")
-    folders = {
-        "inputs": "folder of input tables",
-        "warehouse": "folder of the tables that the jobs keep",
-        "replica": "folder of the readers' replica",
-        "landing": "folder of saved answers",
-        "output": "new folder for the result as Parquet; without it the first rows are shown",
-    }
 
     def command(run: Callable[[Context], bool | None], *needed: str, optional: Sequence[str] = ()):
         sub = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for name in (*needed, *optional):
-            sub.add_argument(f"--{name}", required=name in needed, help=folders[name])
+            sub.add_argument(f"--{name}", required=name in needed, help=_PLACES[name])
         return sub
 
     for run in (_ingest, _dashboard, _migrate, _backfill):
         command(run, "inputs", "warehouse")
     for run in (_build_models, _archive):
         command(run, "warehouse", optional=["inputs"])
-    command(_daily_load, "inputs", "warehouse", optional=["replica"])
+    command(_daily_load, "inputs", "warehouse", optional=["replica", "database"])
     command(_test, "warehouse")
     command(_publish, "warehouse", "replica", optional=["inputs"])
+    command(_sync_database, "warehouse", "database", optional=["inputs"])
 
     sub = command(_refresh_replica, "warehouse", "replica", optional=["inputs"])
     sub.add_argument("--catalog-database", help="also point views in this catalog database at the copies")
 
-    sub = command(_sync_database, "warehouse", optional=["inputs"])
-    sub.add_argument("--url", required=True, help="JDBC address of the database")
-
-    sub = command(_fetch, "inputs", "warehouse")
-    sub.add_argument("--url", required=True, help="address of the forecast service")
-    sub.add_argument("--timeout", type=float, default=ForecastService.timeout_seconds, help="seconds per call")
-    sub.add_argument("--tasks", type=int, default=ForecastService.tasks, help="tasks that call at the same time")
-    sub.add_argument("--retry-delay", type=float, default=fetch.RETRY_DELAY_SECONDS, help="seconds before the retry")
+    live_load = command(_live_load, "inputs", "warehouse", optional=["replica", "database"])
+    for sub in (live_load, command(_fetch, "inputs", "warehouse")):
+        sub.add_argument("--url", required=True, help="address of the forecast service")
+        sub.add_argument("--timeout", type=float, default=ForecastService.timeout_seconds, help="seconds per call")
+        sub.add_argument("--tasks", type=int, default=ForecastService.tasks, help="tasks that call at the same time")
+        sub.add_argument("--retry-delay", type=float, default=fetch.RETRY_DELAY_SECONDS, help="seconds before a retry")
 
     stream = command(_stream, "inputs", "warehouse")
     stream.add_argument("name", choices=[*_PAYLOAD_STREAMS, "run-commit", "service-health"])

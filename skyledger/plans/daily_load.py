@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.plans.ingest import append_runs, review_runs
-from skyledger.plans.models import extend_models
-from skyledger.plans.replica import publish_if_sound, size_of
+from skyledger.plans.models import CheckReport, extend_models
+from skyledger.plans.replica import Relations, publish_if_sound, size_of, sync_database
 from skyledger.schemas import DAILY_CURRENT, DAILY_HISTORY, HOURLY_CURRENT, HOURLY_HISTORY, RAW
+from skyledger.sources.database import SqlDatabase
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Batch, Table, Warehouse, partition_values
 
@@ -31,7 +32,22 @@ _LOG_COLUMNS = (
 )
 
 
-def run_daily_load(inputs: Inputs, warehouse: Warehouse, replica: Warehouse | None = None) -> DataFrame:
+def model_test_and_publish(
+    warehouse: Warehouse, occasion: str, replica: Warehouse | None = None, database: SqlDatabase | None = None
+) -> tuple[Relations, CheckReport]:
+    """The steps after any ingest. The targets that are given are refreshed only if every check passes."""
+    raw = warehouse.table(RAW)
+    payloads, up_to = raw.read(), Batch(warehouse.folder.url(RAW), raw.highest("id"))
+    relations = {RAW: payloads, **extend_models(payloads, warehouse, up_to)}
+    report = publish_if_sound(relations, warehouse, replica, occasion, up_to)
+    if database and report.passed:
+        sync_database(relations, database)
+    return relations, report
+
+
+def run_daily_load(
+    inputs: Inputs, warehouse: Warehouse, replica: Warehouse | None = None, database: SqlDatabase | None = None
+) -> DataFrame:
     """Load each run date that is still open, oldest first, and return the log with one row per date.
 
     A failed run holds back no other. A failed check keeps the replica as it is but never undoes the
@@ -44,10 +60,8 @@ def run_daily_load(inputs: Inputs, warehouse: Warehouse, replica: Warehouse | No
 
     for run_date in _open_dates(runs, log):
         # Earlier dates are included for the sake of runs whose answers came in late.
-        raw = append_runs(review, warehouse, only=F.col("run_date") <= run_date)
-        payloads, up_to = raw.read(), Batch(warehouse.folder.url(RAW), raw.highest("id"))
-        relations = {RAW: payloads, **extend_models(payloads, warehouse, up_to)}
-        report = publish_if_sound(relations, warehouse, replica, run_date.isoformat(), up_to)
+        append_runs(review, warehouse, only=F.col("run_date") <= run_date)
+        relations, report = model_test_and_publish(warehouse, run_date.isoformat(), replica, database)
 
         of_this_date = F.col("run_date") == run_date
         failed = size_of(review.failed.where(of_this_date))
@@ -57,7 +71,7 @@ def run_daily_load(inputs: Inputs, warehouse: Warehouse, replica: Warehouse | No
             "runs_failed": failed,
             **{column: size_of(relations[name]) for name, column in _SIZE_COLUMNS.items()},
             "failed_checks": F.lit(report.failed_checks),
-            "published": F.lit(report.passed and replica is not None),
+            "published": F.lit(report.passed and bool(replica or database)),
             "replica_bronze_rows": F.zeroifnull(size_of(_served_payloads(replica))),
         }
         entry = runs.where(of_this_date).agg(F.count("*").alias("runs")).withColumns(figures).drop("runs")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import registry
 from skyledger.operators.ordering import numbered
 from skyledger.operators.runs import BAD_CONFIG, COMMITTED, run_outcomes, with_recovery
-from skyledger.plans.ingest import ingest
+from skyledger.plans.ingest import ingest, raw_table
 from skyledger.schemas import RUNS
 from skyledger.session import checkpoint
 from skyledger.sources.service import ForecastService
@@ -39,7 +39,7 @@ def fetch_and_ingest(
     def attempt(number: int, registry_ids: DataFrame) -> DataFrame:
         run_log, response_log = warehouse.table(RUN_LOG), warehouse.table(RESPONSE_LOG)
         stamps = {
-            "run_id": F.col("serial") + run_log.highest("run_id"),
+            "run_id": F.col("serial") + max(run_log.highest("run_id"), raw_table(warehouse).highest("run_id")),
             "run_date": F.lit(today),
             "attempt": F.lit(number),
             "started_at": F.lit(datetime.datetime.now(datetime.UTC)),

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from skyledger.operators import layers
 from skyledger.plans import incremental
-from skyledger.schemas import DAILY_HISTORY, HOURLY_HISTORY
 from skyledger.sources.warehouse import Batch, Warehouse
 from skyledger.streaming.runner import run_stream
 
+STREAMED_HOURS = "streamed_hourly_history"
+STREAMED_DAYS = "streamed_daily_history"
+
 
 def append_history(
     payloads: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -17,7 +19,7 @@ def append_history(
     """Add each payload's rows once to the stored hourly and daily history, and return both tables."""
 
     def apply_batch(arrived: DataFrame, batch: Batch | None) -> None:
-        hourly, daily = warehouse.table(HOURLY_HISTORY), warehouse.table(DAILY_HISTORY)
+        hourly, daily = warehouse.table(STREAMED_HOURS), warehouse.table(STREAMED_DAYS)
         # The daily table is committed last, so it alone says which payloads are done with.
         if daily.has(batch):
             return
@@ -27,7 +29,7 @@ def append_history(
         daily.append(days, batch)
 
     run_stream(payloads, warehouse, "history", apply_batch, interval)
-    return warehouse.read(HOURLY_HISTORY), warehouse.read(DAILY_HISTORY)
+    return warehouse.read(STREAMED_HOURS), warehouse.read(STREAMED_DAYS)
 
 
 def track_current_forecast(payloads: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 
 from skyledger.cli import main
 from skyledger.schemas import DAILY_CURRENT, RAW
+from skyledger.sources import service
+from skyledger.sources.database import SqlDatabase, configured_database
 from tests.builders import add_rows, answer, document, hours, payload, registry_row, rows_of, run_row
 
 
@@ -24,6 +26,21 @@ def test_ingest_build_publish_and_ask(spark, replica, tmp_path):
     assert rows_of(spark.read.parquet(f"{folder}/out"), "city", "total_precipitation") == [("b", 2.0)]
 
 
+def test_a_live_load_reaches_the_database_only_while_the_checks_pass(spark, tmp_path, monkeypatch):
+    folder = add_rows(tmp_path, registry_configs=[registry_row(1, "a", "b")])
+
+    def load(times: list[str | None], database: SqlDatabase) -> int:
+        # The service's answer is made up for the test.
+        body = document(times).encode()
+        monkeypatch.setattr(service, "http_transport", lambda: lambda url, timeout: (200, body))
+        places = ["--inputs", folder, "--warehouse", f"{folder}/warehouse", "--database", database.url]
+        return main(["live-load", *places, "--url", "https://service.invalid"])
+
+    with configured_database(spark) as database:
+        assert (load(hours(1, [0]), database), database.count(RAW)) == (0, 2)
+        assert (load([None], database), database.count(RAW)) == (1, 2)
+
+
 def test_a_failed_check_sets_the_exit_status(spark, tmp_path, capsys):
     folder = add_rows(tmp_path, bronze_payloads=[payload(1, "a", 1, document([None]))])
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]

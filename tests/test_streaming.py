@@ -9,11 +9,11 @@ import pytest
 
 from skyledger.operators import layers
 from skyledger.queries import streams
-from skyledger.schemas import DAILY_HISTORY, HOURLY_HISTORY, RAW
+from skyledger.schemas import DAILY_HISTORY, RAW
 from skyledger.sources import landing
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming import monitors, responses
+from skyledger.streaming import forecasts, monitors, responses
 from tests.builders import add_rows, answer, assert_same_rows, by_plain_sql, frame, registry_row, rows_of, run_row
 from tests.faults import stop_before_commit
 from tests.odd_tables import odd_tables
@@ -43,10 +43,10 @@ def deliver_in_parts(spark, warehouse, tmp_path, monkeypatch):
 
 
 def test_history_has_each_payload_once(spark, warehouse, deliver_in_parts):
-    folder = deliver_in_parts(streams.stream_history_append, RAW, DAILY_HISTORY)
+    folder = deliver_in_parts(streams.stream_history_append, RAW, forecasts.STREAMED_DAYS)
     expected = layers.hourly_history(Inputs(spark, folder).payloads)
     streams.stream_history_append(spark, add_rows(Path(folder), **{RAW: odd_tables()[RAW][:5]}))
-    assert_same_rows(warehouse.read(HOURLY_HISTORY), expected)
+    assert_same_rows(warehouse.read(forecasts.STREAMED_HOURS), expected)
 
 
 def test_the_current_forecast_prefers_newer_payloads_to_late_ones(deliver_in_parts):
