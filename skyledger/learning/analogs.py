@@ -14,10 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import is_whole_hour, local_day
+from skyledger.operators.joins import join_lookup
 from skyledger.schemas import TEMPERATURE
 from skyledger.session import checkpoint
 
@@ -27,10 +28,12 @@ WANTED_RECALL = 0.96
 # Upper bounds on what is broadcast: 12 MB of pivots and 50 KB of sampled targets.
 MOST_PIVOTS = 65_536
 CALIBRATION_TARGETS = 256
+# A cell is cut into tiles of about this many targets and this many candidates, compared one at a time.
+TILE_ROWS = 50_000
 
 _HOURS = 24
 _DISTANCES_AT_ONCE = 4_000_000
-_MATCHES = "target long, analog_city string, analog_day int, cell int, distance double"
+_MATCHES = "target string, analog_city string, analog_day int, cell int, distance double"
 
 # Tasks get this module's NumPy helpers along with their code, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -55,14 +58,14 @@ def analog_days(profiles: DataFrame, analogs: int = ANALOGS, recall: float = WAN
     Every target gets ``analogs`` rows, or all its candidates if it has fewer.
     """
     profiles = checkpoint(profiles.withColumn("day", F.unix_date("day")))
-    latest = _first(profiles, ["city"], [F.desc("day")], 1).drop("rank")
     # However many cities share a curve, it is searched for once and only its earliest copies are filed.
-    targets = checkpoint(latest.select("day", "curve").distinct().withColumn("target", F.monotonically_increasing_id()))
-    candidates = _first(profiles, ["curve"], [F.asc("day"), F.asc("city")], analogs)
+    question = F.md5(F.to_json(F.struct("day", "curve"))).alias("target")
+    latest = checkpoint(_first(profiles, "city", [F.desc("day")], 1).select("city", "day", "curve", question))
+    candidates = checkpoint(_first(profiles, "curve", [F.asc("day"), F.asc("city")], analogs))
 
-    matches = _search(targets, candidates, profiles.count(), analogs, recall)
-    ranked = _first(matches, ["target"], [F.asc("distance"), F.asc("analog_day"), F.asc("analog_city")], analogs)
-    return latest.join(targets.join(ranked, "target"), ["day", "curve"]).select(
+    matches = _search(checkpoint(latest.drop("city").distinct()), candidates, analogs, recall)
+    ranked = _first(matches, "target", [F.asc("distance"), F.asc("analog_day"), F.asc("analog_city")], analogs)
+    return join_lookup(latest, ranked, ["target"]).select(
         "city",
         F.date_from_unix_date("day").alias("day"),
         F.col("rank").alias("analog_rank"),
@@ -72,52 +75,63 @@ def analog_days(profiles: DataFrame, analogs: int = ANALOGS, recall: float = WAN
     )
 
 
-def _first(rows: DataFrame, keys: list[str], order: list[Column], count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+def _first(rows: DataFrame, key: str, order: list[Column], count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(size).toArrow()
+    """Up to ``size`` rows, by hash. Thinning first spares the last task the lowest hashes of all others."""
+    lot = F.xxhash64(*rows.columns)
+    thinned = rows.where(F.pmod(lot, max(1, rows.count() // (10 * size))) == 0)
+    return thinned.orderBy(lot).limit(size).toArrow()
 
 
-def _search(targets: DataFrame, candidates: DataFrame, size: int, analogs: int, recall: float) -> DataFrame:
-    spark = targets.sparkSession
+def _search(targets: DataFrame, candidates: DataFrame, analogs: int, recall: float) -> DataFrame:
+    spark, size = targets.sparkSession, candidates.count()
     if size == 0:
         return spark.createDataFrame([], _MATCHES)
-    cells = min(MOST_PIVOTS, math.ceil(math.sqrt(size)))
-    pivots = spark.sparkContext.broadcast(_curves(_sample(candidates.where(F.col("rank") == 1).select("curve"), cells)))
-    filed = checkpoint(_file(candidates.select("city", "day", "curve"), pivots))
+    distinct_curves = candidates.where(F.col("rank") == 1).select("curve")
+    pivots = spark.sparkContext.broadcast(_curves(_sample(distinct_curves, min(MOST_PIVOTS, math.isqrt(size)))))
+    cells = len(pivots.value)
+    filed = checkpoint(_with_cells(candidates.drop("rank"), pivots, np.full(cells, -np.inf), 1))
 
-    earliest = np.full(len(pivots.value), np.iinfo(np.int32).max)
+    earliest = np.full(cells, np.inf)
     for cell, day in filed.groupBy("cell").agg(F.min("day")).collect():
         earliest[cell] = day
     # Only cells with an earlier day are probed, so this many of them always hold enough candidates.
     probes = max(analogs, _probes_needed(targets, filed, pivots.value, earliest, analogs, recall))
+    target_tiles = math.ceil(targets.count() * probes / cells / TILE_ROWS)
+    return _compare(_with_cells(targets, pivots, earliest, probes), filed, target_tiles, analogs)
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _with_cells(rows: DataFrame, pivots: Broadcast, earliest: np.ndarray, count: int) -> DataFrame:
+    """Each row once for each ``cell`` among its ``count`` nearest whose earliest day is before its own."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, cells in _nearest(_curves(batch), _days(batch), pivots.value, earliest, probes):
-                yield batch.take(rows).append_column("cell", pa.array(cells, pa.int32()))
+            for seats, cells in _nearest(_curves(batch), _days(batch), pivots.value, earliest, count):
+                yield batch.take(seats).append_column("cell", pa.array(cells, pa.int32()))
 
-    return (
-        targets.mapInArrow(probe, "day int, curve array<double>, target long, cell int")
-        .groupBy("cell")
-        .cogroup(filed.groupBy("cell"))
-        .applyInArrow(lambda visitors, residents: _matches(visitors, residents, analogs), _MATCHES)
-    )
+    return rows.mapInArrow(assign, "".join(f"{name} {kind}, " for name, kind in rows.dtypes) + "cell int")
 
 
-def _file(candidates: DataFrame, pivots: Broadcast) -> DataFrame:
-    """Add ``cell``, the index of the nearest pivot."""
+def _compare(probes: DataFrame, filed: DataFrame, target_tiles: int, analogs: int) -> DataFrame:
+    """The best matches of each target within each tile of the cells that it probes."""
+    # One row per pivot at most.
+    widths = F.broadcast(filed.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("width")))
+    width, height = F.col("width"), F.lit(target_tiles)
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        always_earlier = np.full(len(pivots.value), -np.inf)
-        for batch in batches:
-            for rows, cells in _nearest(_curves(batch), _days(batch), pivots.value, always_earlier, 1):
-                yield batch.take(rows).append_column("cell", pa.array(cells, pa.int32()))
+    def tiled(rows: DataFrame, across: Column, down: Column) -> GroupedData:
+        placed = rows.join(widths, "cell").select(*rows.columns, across.alias("across"), down.alias("down"))
+        return placed.groupBy("cell", "across", "down")
+
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
 
-    return candidates.mapInArrow(assign, "city string, day int, curve array<double>, cell int")
+    askers = tiled(probes, every(width), F.pmod(F.hash("target"), height))
+    offers = tiled(filed, F.pmod(F.hash("city", "day"), width), every(height))
+    return askers.cogroup(offers).applyInArrow(lambda left, right: _matches(left, right, analogs), _MATCHES)
 
 
 def _probes_needed(
@@ -130,7 +144,7 @@ def _probes_needed(
         for batch in batches:
             yield from _matches(sample, pa.table(batch), analogs).to_batches()
 
-    truth = _first(filed.mapInArrow(scan, _MATCHES), ["target"], [F.asc("distance")], analogs)
+    truth = _first(filed.mapInArrow(scan, _MATCHES), "target", [F.asc("distance")], analogs)
     sampled = dict(zip(sample["target"].to_pylist(), zip(_curves(sample), _days(sample))))
     depths = []
     for target, cell in truth.select("target", "cell").collect():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import local_day, utc_date
+from skyledger.functions.clock import SECONDS_PER_DAY, local_day, utc_date
 from skyledger.functions.display import READER_ZONE, instant_text
 from skyledger.functions.payload import digest
 from skyledger.operators import layers
@@ -36,11 +36,11 @@ def ingestion_counts(payloads: DataFrame) -> DataFrame:
 
 
 def freshest_versions(payloads: DataFrame) -> DataFrame:
-    """Usable versions, the newest among them. Older runs are parsed only if the last one is wholly empty."""
-    micros = payloads.agg(F.max(F.unix_micros("ingestion_time"))).first()[0]
-    last_run = payloads.where(F.col("ingestion_time") == F.timestamp_micros(F.lit(micros).cast("long")))
-    recent = checkpoint(layers.usable_versions(last_run))
-    return layers.usable_versions(payloads) if recent.isEmpty() else recent
+    """Usable versions, the newest among them. Older payloads are parsed only if the last day's are all empty."""
+    latest = payloads.agg(F.max(F.unix_seconds("ingestion_time"))).first()[0] or 0
+    last_day = payloads.where(F.col("ingestion_time") >= F.timestamp_seconds(F.lit(latest - SECONDS_PER_DAY)))
+    recent = checkpoint(layers.usable_versions(last_day))
+    return recent if recent.count() else layers.usable_versions(payloads)
 
 
 def last_ingestion(served: DataFrame, zone: str = READER_ZONE) -> DataFrame:

@@ -43,46 +43,51 @@ PLAUSIBLE_RANGE = dict.fromkeys(MEASURES, (0.0, float("inf"))) | {
 }
 
 
-def repeated_hours(hourly: DataFrame, key: str) -> DataFrame:
-    """The pairs of ``key`` and ``record_time`` that occur more than once. Null times equal each other.
+def _hour_counters(hourly: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """Per ``key`` and day, ``counters`` of its rows at each of the 24 hours from ``hour_zero`` on.
 
-    Grouping by the pair itself would shuffle every row, since nearly all are unique. Rows are
-    grouped by day instead, with a counter per hour, which shuffles one row in 24.
+    Grouping by the time itself would shuffle every row, since nearly all are unique; this shuffles
+    one in 24. Minutes and seconds stay in ``hour_zero``, so times off the hour remain distinct.
     """
-    one_hour = F.expr("INTERVAL 1 HOUR")
     counters = F.array(*[F.expr(f"count_if(hour = {hour})") for hour in range(24)])
     return (
         hourly.withColumn("hour", F.zeroifnull(F.hour("record_time")))
-        # Minutes and seconds stay in the group's key, so times off the hour remain distinct.
-        .groupBy(key, (F.col("record_time") - one_hour * F.col("hour")).alias("hour_zero"))
-        .agg(counters.alias("counters"))
+        .groupBy(key, F.expr("record_time - hour * INTERVAL 1 HOUR").alias("hour_zero"))
+        .agg(counters.alias("counters"), *figures)
+    )
+
+
+def repeated_hours(hourly: DataFrame, key: str) -> DataFrame:
+    """The pairs of ``key`` and ``record_time`` that occur more than once. Null times equal each other."""
+    return (
+        _hour_counters(hourly, key)
         .where(F.array_max("counters") > 1)
         .select(key, "hour_zero", F.posexplode("counters").alias("hour", "total_rows"))
         .where(F.col("total_rows") > 1)
-        .select(key, (F.col("hour_zero") + one_hour * F.col("hour")).alias("record_time"), "total_rows")
+        .select(key, F.expr("hour_zero + hour * INTERVAL 1 HOUR").alias("record_time"), "total_rows")
     )
 
 
 def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
-    """The 16 not-null and 2 uniqueness checks, one row each with its number of ``failures``."""
-
-    def checks(rows: DataFrame, model: str, check_name: str, failures: Mapping[str, str]) -> DataFrame:
-        results = ", ".join(f"('{model}', '{check_name}', '{on}', {count})" for on, count in failures.items())
-        return rows.selectExpr(f"array({results}) AS results")
-
-    not_null = [
-        checks(models[model], model, "not_null", {name: f"count_if({name} IS NULL)" for name in names})
-        for model, names in NOT_NULL_COLUMNS.items()
-    ]
-    unique = [
-        checks(repeated_hours(models[model], key), model, "unique", {f"{key},record_time": "count(*)"})
-        for model, key in HOURS_UNIQUE_PER.items()
+    """The 16 not-null and 2 uniqueness checks, one row each with its number of ``failures``. One pass per model."""
+    results = reduce(DataFrame.union, [_check_model(name, models[name]) for name in NOT_NULL_COLUMNS])
+    checks = results.selectExpr("inline(results) AS (model, check_name, column_name, failures)")
+    return checks.withColumn("passed", F.col("failures") == 0)
+
+
+def _check_model(model: str, rows: DataFrame) -> DataFrame:
+    nulls = {name: f"count_if({name} IS NULL)" for name in NOT_NULL_COLUMNS[model]}
+    repeats = {}
+    if key := HOURS_UNIQUE_PER.get(model):
+        rows = _hour_counters(rows, key, *[F.expr(count).alias(f"null_{name}") for name, count in nulls.items()])
+        nulls = {name: f"sum(null_{name})" for name in nulls}
+        repeats = {f"{key},record_time": "sum(size(filter(counters, copies -> copies > 1)))"}
+    results = [
+        f"('{model}', '{check_name}', '{columns}', zeroifnull({failures}))"
+        for check_name, checks in (("not_null", nulls), ("unique", repeats))
+        for columns, failures in checks.items()
     ]
-    return (
-        reduce(DataFrame.union, not_null + unique)
-        .selectExpr("inline(results) AS (model, check_name, column_name, failures)")
-        .withColumn("passed", F.col("failures") == 0)
-    )
+    return rows.selectExpr(f"array({', '.join(results)}) AS results")
 
 
 def audit_constraints(

@@ -18,7 +18,7 @@ from skyledger.operators.lookup import filter_cities, filter_day, filter_period,
 from skyledger.operators.ordering import running_max
 from skyledger.operators.versions import CITY_DAY, CITY_HOUR, VERSION, dated, newest, newest_days
 from skyledger.schemas import AVG_TEMP, CHARTED_MEASURES, CHARTED_METRICS
-from skyledger.session import checkpoint
+from skyledger.session import checkpoint, spread
 
 DEFAULT_PERIOD_DAYS = 7
 DEFAULT_METRIC = AVG_TEMP
@@ -80,7 +80,9 @@ def select_days(requests: DataFrame, daily: DataFrame) -> DataFrame:
         first_day.isNotNull() & (start <= end),
         F.sequence(F.unix_date(week_start(start)), F.unix_date(end), F.lit(7)),
     )
-    wanted = resolve_requests(requests).withColumn("week", F.explode(weeks)).withColumn("city", F.explode("cities"))
+    # If the days are few enough to broadcast, this partitioning also serves every later step per request.
+    wanted = resolve_requests(spread(requests, "request_id"))
+    wanted = wanted.withColumn("week", F.explode(weeks)).withColumn("city", F.explode("cities"))
     return (
         wanted.join(sized(daily.withColumn("week", F.unix_date(week_start("day")))), ["city", "week"])
         .where(F.col("day").between(F.col("period_start"), F.col("period_end")))

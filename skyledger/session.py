@@ -15,6 +15,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SQL_DEFAULTS = {
     # Inferred not-null filters are pushed below the JSON parse and repeat it, and Spark 4.1 can fail
@@ -41,7 +42,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     by_size = {"spark.sql.files.minPartitionNum": str(3 * cores)}
     if not is_local(spark):
         # Start with plenty of shuffle partitions; adaptive execution merges those that turn out small.
-        by_size["spark.sql.shuffle.partitions"] = str(max(2000, 4 * cores))
+        by_size[_SHUFFLE_PARTITIONS] = str(max(2000, 4 * cores))
     for key, value in (SQL_DEFAULTS | by_size).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -69,6 +70,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Partition small rows that are about to multiply over all cores, by ``key``.
+
+    Left to itself, adaptive execution would go by their present size and give them to one task.
+    """
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if is_local(spark) else int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return rows.repartition(tasks, key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

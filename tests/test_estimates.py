@@ -13,6 +13,7 @@ from skyledger.learning import analogs, anomalies, calibration, clusters, et0
 from skyledger.operators import layers, sketches, versions
 from skyledger.queries import estimates
 from skyledger.schemas import MEASURES, WIND
+from skyledger.sources.inputs import Inputs
 from tests.builders import by_plain_sql, document, frame, hours, march, payload, rows_of
 
 
@@ -79,7 +80,8 @@ def test_analogs_of_sample_days_are_nearly_all_true_ones(spark, sample_tables):
     assert share_of_true_analogs(profiles, estimates.analog_days_approx(spark, sample_tables).collect()) >= 0.9
 
 
-def test_analogs_among_pure_noise_many_copies_and_early_targets(spark):
+def test_analogs_among_pure_noise_many_copies_and_early_targets(spark, monkeypatch):
+    monkeypatch.setattr(analogs, "TILE_ROWS", 40)
     rng = np.random.default_rng(6)
     profiles = {
         (f"city {city}", march(day)): [20.0] * 24 if city % 3 == 0 else rng.normal(20, 3, 24).tolist()
@@ -144,6 +146,14 @@ def test_with_few_distinct_cities_each_is_its_own_cluster(spark):
     assert rows_of(clusters.cluster_cities(days), "city", "cluster_id") == [("a", 0), ("b", 1), ("c", 0)]
 
 
+def test_sample_payloads_in_another_wind_unit_are_flagged_among_few_others(spark, sample_tables):
+    unit = F.get_json_object("raw_json", f"$.hourly_units.{WIND}")
+    converted = {row.id for row in Inputs(spark, sample_tables).payloads.where(unit != "km/h").collect()}
+    scores = estimates.payload_anomaly_scores(spark, sample_tables).collect()
+    flagged = {row.bronze_record_id for row in scores if row.is_anomaly}
+    assert converted <= flagged and len(flagged) <= 0.05 * len(scores)
+
+
 def test_planted_faults_get_the_highest_anomaly_scores(spark):
     rng = random.Random(7)
     faults = {
