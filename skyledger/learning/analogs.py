@@ -81,10 +81,9 @@ def _first(rows: DataFrame, key: str, order: list[Column], count: int) -> DataFr
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:
-    """Up to ``size`` rows, by hash. Thinning first spares the last task the lowest hashes of all others."""
-    lot = F.xxhash64(*rows.columns)
-    thinned = rows.where(F.pmod(lot, max(1, rows.count() // (10 * size))) == 0)
-    return thinned.orderBy(lot).limit(size).toArrow()
+    """The ``size`` rows that draw the lowest lots. Rows with no chance are left where they are read."""
+    lot = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    return rows.where(lot <= 20 * size / rows.count()).orderBy(lot).limit(size).toArrow()
 
 
 def _search(targets: DataFrame, candidates: DataFrame, analogs: int, recall: float) -> DataFrame:

@@ -42,7 +42,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     by_size = {"spark.sql.files.minPartitionNum": str(3 * cores)}
     if not is_local(spark):
         # Start with plenty of shuffle partitions; adaptive execution merges those that turn out small.
-        by_size[_SHUFFLE_PARTITIONS] = str(max(2000, 4 * cores))
+        by_size[_SHUFFLE_PARTITIONS] = str(max(200, 8 * cores))
     for key, value in (SQL_DEFAULTS | by_size).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

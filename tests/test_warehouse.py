@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -84,16 +83,19 @@ def test_a_missing_table_is_an_error(warehouse):
         warehouse.read("nothing")
 
 
-def test_checkpoints_go_to_the_folder_that_the_cluster_names(spark):
-    session.checkpoint(spark.range(1))
-    named = Path(spark.conf.get(session.SHARED_FOLDER_SETTING))
-    assert Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).parent == named
-    assert Path(session.new_folder(spark, "job")).parent == named
+def stand_in_session(master: str, shared_folder: str | None) -> mock.Mock:
+    answers = {"conf.get.return_value": shared_folder, "sparkContext.getCheckpointDir.return_value": None}
+    return mock.Mock(**answers, **{"sparkContext.master": master})
+
+
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_checkpoints_go_to_the_folder_that_the_cluster_names(master):
+    cluster = stand_in_session(master, "hdfs:///shared")
+    assert session.new_folder(cluster, "job").startswith("hdfs:///shared/job-")
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
-    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match=session.SHARED_FOLDER_SETTING):
-        session.shared_folder(cluster)
+        session.shared_folder(stand_in_session(master, None))
