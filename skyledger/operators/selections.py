@@ -108,7 +108,7 @@ def in_chart_order(selected: DataFrame) -> DataFrame:
     """Add ``row_position``, which numbers a request's rows by day and then city.
 
     A request for all cities over years is numbered day by day, and each day is offset by the size
-    of the days before it, so no task holds more than one day of a request.
+    of the days before it, so no window holds more than one day of a request.
     """
     earlier_days = Window.partitionBy("request_id").orderBy("day")
     offsets = (

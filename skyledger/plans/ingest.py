@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import registry
 from skyledger.operators.joins import join_lookup, keep_ids
 from skyledger.operators.ordering import numbered
-from skyledger.operators.runs import CALL, COMMITTED, expected_calls, run_outcomes
+from skyledger.operators.runs import CALL, COMMITTED, NO_RESPONSE, expected_calls, run_outcomes
 from skyledger.schemas import INGESTED_PAYLOADS, RAW
 from skyledger.session import checkpoint
 from skyledger.sources.warehouse import Table, Warehouse
@@ -52,15 +52,21 @@ def accepted_locations(registries: DataFrame, warehouse: Warehouse) -> DataFrame
 def review_runs(registries: DataFrame, runs: DataFrame, responses: DataFrame, warehouse: Warehouse) -> Review:
     """Validate registries and answers, and store the ``refused_registries`` and ``failed_runs`` reports.
 
-    A run that failed for lack of an answer is judged again next time, in case that was only late.
+    A run that failed for lack of an answer is looked at again next time, in case that was only late.
+    Any other failure is final, so editing a registry does not bring old runs back.
     """
-    raw = raw_table(warehouse)
-    if raw.paths:
-        runs = checkpoint(runs.join(raw.read().select("run_id").distinct(), "run_id", "left_anti"))
-        responses = keep_ids(responses, "run_id", runs.select("run_id"))
+    raw, failures = raw_table(warehouse), warehouse.table(FAILED_RUNS)
     locations = accepted_locations(registries, warehouse)
-    review = Review(locations, checkpoint(run_outcomes(runs, locations, responses)), responses)
-    warehouse.table(FAILED_RUNS).replace(review.failed)
+    if failures.exists:
+        final = failures.read().where(F.col("outcome") != NO_RESPONSE)
+        closed = raw.read().select("run_id").union(final.select("run_id")).distinct()
+        runs = checkpoint(runs.join(closed, "run_id", "left_anti"))
+        responses = keep_ids(responses, "run_id", runs.select("run_id"))
+        outcomes = run_outcomes(runs, locations, responses).unionByName(final)
+    else:
+        outcomes = run_outcomes(runs, locations, responses)
+    review = Review(locations, checkpoint(outcomes), responses)
+    failures.replace(review.failed)
     return review
 
 

@@ -38,8 +38,12 @@ SQL_DEFAULTS = {
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply ``SQL_DEFAULTS`` and partition counts wherever the session's owner has not chosen a value."""
     cores = spark.sparkContext.defaultParallelism
-    # Payloads compress unevenly, so splits of equal size are unequal work. A few per core even that out.
-    by_size = {"spark.sql.files.minPartitionNum": str(3 * cores)}
+    by_size = {
+        # Payloads compress unevenly, so splits of equal size are unequal work. A few per core even that out.
+        "spark.sql.files.minPartitionNum": str(3 * cores),
+        # A table is a list of many folders, and by default each would be listed by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
     if not is_local(spark):
         # Start with plenty of shuffle partitions; adaptive execution merges those that turn out small.
         by_size[_SHUFFLE_PARTITIONS] = str(max(200, 8 * cores))
