@@ -6,7 +6,7 @@ spike shows as a peak, trough or jump, and a stuck series has no swing at all.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,11 @@ ANOMALY_SCORE = 4.0
 
 # A city with fewer payloads than this is compared with all cities rather than with itself.
 OWN_BASELINE_PAYLOADS = 5
-# A series shorter than a day has not been through the daily cycle, so only its jumps are judged.
+# A series shorter than a day has not been through the daily cycle, so only its jumps count.
 FULL_CYCLE_HOURS = 24
 
+FEATURES = list(itertools.product(MEASURES, ("level", "peak", "trough", "swing", "jump")))
+
 _NORMAL_RANGE = [0.025, 0.975]
 _NARROWEST_RANGE = 0.05
 _QUANTILE_ACCURACY = 1000
@@ -34,49 +36,39 @@ _LINEAR_MEASURES = (TEMPERATURE, DEW_POINT, HUMIDITY)
 
 
 def payload_features(payloads: DataFrame) -> DataFrame:
-    """One row per usable payload, ``measure`` and ``feature``, with a ``value`` that may be null.
+    """One row per usable payload with ``values``, an array with a number or null for each of ``FEATURES``."""
 
-    The features are read off the payload's arrays, so this needs neither hourly rows nor a shuffle.
-    """
-    one_hour = F.expr("INTERVAL 1 HOUR")
-    adjacent = let(F.transform("times", forecast_time), lambda times: _pairwise(times, lambda a, b: b - a == one_hour))
+    def hourly_steps(times: Column) -> Column:
+        following = F.slice(times, 2, F.size(times))
+        return F.zip_with(times, following, lambda this, after: after - this == F.expr("INTERVAL 1 HOUR"))
 
-    def describe(measure: Column, values: Column, is_adjacent: Column) -> Column:
-        steps = _pairwise(values, lambda a, b: F.abs(b - a))
+    # A payload without hours has no series here. One that only lacks a series keeps its place.
+    series = F.when(F.array_size("times") > 0, F.array(*[F.slice(name, 1, F.size("times")) for name in MEASURES]))
+    readings = (
+        layers.payload_series(payloads)
+        .withColumn("is_hourly", let(F.transform("times", forecast_time), hourly_steps))
+        .select("city", *VERSION, "is_hourly", F.posexplode(series).alias("measure", "series"))
+        .select("*", F.posexplode_outer("series").alias("seat", "reading"))
         # A step across skipped hours is no sign of a fault.
-        steps = F.filter(steps, lambda step, seat: step.isNotNull() & is_adjacent[seat])
-        return F.struct(measure.alias("measure"), F.array_compact(values).alias("readings"), steps.alias("steps"))
-
-    def describe_all(is_adjacent: Column) -> Column:
-        series = F.array(*[F.slice(name, 1, F.size("times")) for name in MEASURES])
-        return F.zip_with(F.lit(list(MEASURES)), series, lambda measure, values: describe(measure, values, is_adjacent))
-
-    def scaled(value: Column) -> Column:
-        return F.when(F.col("measure").isin(*_LINEAR_MEASURES), value).otherwise(F.asinh(value))
-
-    cyclic = {
-        "level": scaled(_mean("readings")),
-        "peak": scaled(F.array_max("readings")),
-        "trough": scaled(F.array_min("readings")),
-        "swing": F.asinh(_mean("steps")),
-    }
-    features = {name: F.when(F.size("readings") >= FULL_CYCLE_HOURS, value) for name, value in cyclic.items()}
-    features["jump"] = F.array_max("steps")
+        .withColumn("step", F.expr("if(is_hourly[seat], abs(get(series, seat + 1) - reading), NULL)"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("measure", "values")))
     return (
-        layers.payload_series(payloads)
-        .select("city", *VERSION, F.inline(F.when(F.size("times") > 0, let(adjacent, describe_all))))
-        .withColumns(features)
-        .unpivot(["city", *VERSION, "measure"], list(features), "feature", "value")
+        readings.groupBy("city", *VERSION, "measure")
+        .agg(_series_features().alias("values"))
+        .groupBy("city", *VERSION)
+        .agg(F.flatten(in_order["values"]).alias("values"))
     )
 
 
-def _pairwise(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """``combine`` of each element and the next; null for the last."""
-    return F.zip_with(values, F.slice(values, 2, F.size(values)), combine)
+def _series_features() -> Column:
+    """Level, peak, trough, swing and jump of one payload's readings of one measure."""
 
+    def scaled(figure: Column) -> Column:
+        return F.when(F.col("measure").isin(*map(MEASURES.index, _LINEAR_MEASURES)), figure).otherwise(F.asinh(figure))
 
-def _mean(values: str) -> Column:
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
+    over_a_cycle = [*[scaled(figure("reading")) for figure in (F.avg, F.max, F.min)], F.asinh(F.avg("step"))]
+    return F.array(*[F.when(F.count("reading") >= FULL_CYCLE_HOURS, figure) for figure in over_a_cycle], F.max("step"))
 
 
 def score_payloads(payloads: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
@@ -86,35 +78,60 @@ def score_payloads(payloads: DataFrame, threshold: float = ANOMALY_SCORE) -> Dat
     forty exceeds on that side. So 1 is the edge of normal, and medians and quantiles keep the
     faults themselves from shifting it. A payload without any values scores 0.
     """
-    kind = ["measure", "feature"]
     features = checkpoint(payload_features(payloads))
-    median = F.percentile_approx("value", 0.5, _QUANTILE_ACCURACY)
-    of_city = (
-        features.groupBy("city", *kind)
-        .agg(F.when(F.count("value") >= OWN_BASELINE_PAYLOADS, median).alias("city_median"))
-        .dropna()
-    )
-    # Both broadcasts hold a row or two per measure and feature.
-    deviations = (
-        join_lookup(features, of_city, ["city", *kind], "left")
-        .join(F.broadcast(features.groupBy(*kind).agg(median.alias("median"))), kind)
-        .withColumns(
-            {"deviation": F.col("value") - F.coalesce("city_median", "median"), "own": F.isnotnull("city_median")}
+    pairs = F.arrays_zip(F.col("values").alias("value"), F.col("medians").alias("city_median"))
+    compared = join_lookup(features, _city_medians(features), ["city"]).withColumn("pairs", pairs)
+
+    worst = F.array_position("scores", F.col("worst_score")).cast("int") - 1
+    measures, names = (F.lit(list(labels)) for labels in zip(*FEATURES))
+    return (
+        compared.withColumn("norms", _norms(compared).scalar())
+        .withColumn("scores", F.zip_with("pairs", "norms", _score))
+        .withColumn("worst_score", F.array_max("scores"))
+        .select(
+            "bronze_record_id",
+            "city",
+            "ingestion_time",
+            F.zeroifnull("worst_score").alias("anomaly_score"),
+            F.get(measures, worst).alias("measure"),
+            F.get(names, worst).alias("feature"),
+            (F.zeroifnull("worst_score") > threshold).alias("is_anomaly"),
         )
     )
-    ranges = deviations.groupBy(*kind).agg(
-        *[
-            F.percentile_approx(F.col("value") - F.col(usual), _NORMAL_RANGE, _QUANTILE_ACCURACY).alias(name)
-            for name, usual in (("own_range", "city_median"), ("overall_range", "median"))
-        ]
+
+
+def _city_medians(features: DataFrame) -> DataFrame:
+    median = f"if(count({{0}}) >= {OWN_BASELINE_PAYLOADS}, percentile_approx({{0}}, 0.5, {_QUANTILE_ACCURACY}), NULL)"
+    medians = [F.expr(median.format(f"values[{seat}]")) for seat in range(len(FEATURES))]
+    return features.groupBy("city").agg(F.array(*medians).alias("medians"))
+
+
+def _norms(compared: DataFrame) -> DataFrame:
+    """One row with one array: per feature, its median and its normal ranges, overall and around a city's median."""
+
+    def quantiles(value: Column, shares: float | list[float]) -> Column:
+        return F.percentile_approx(value, shares, _QUANTILE_ACCURACY)
+
+    value = F.col("pair.value")
+    per_feature = (
+        compared.select(F.posexplode("pairs").alias("seat", "pair"))
+        .groupBy("seat")
+        .agg(
+            quantiles(value, 0.5).alias("median"),
+            quantiles(value, _NORMAL_RANGE).alias("overall"),
+            quantiles(value - F.col("pair.city_median"), _NORMAL_RANGE).alias("own"),
+        )
     )
-    normal = F.when(F.col("own"), F.col("own_range")).otherwise(F.col("overall_range"))
-    edge = F.greatest(F.when(F.col("deviation") < 0, -normal[0]).otherwise(normal[1]), F.lit(_NARROWEST_RANGE))
-    worst = F.max(F.when(F.isnotnull("score"), F.struct("score", *kind)))
-    return (
-        deviations.join(F.broadcast(ranges), kind)
-        .withColumn("score", F.abs("deviation") / edge)
-        .groupBy("bronze_record_id", "city", "ingestion_time")
-        .agg(F.zeroifnull(worst["score"]).alias("anomaly_score"), *[worst[name].alias(name) for name in kind])
-        .withColumn("is_anomaly", F.col("anomaly_score") > threshold)
+    return per_feature.agg(F.array_sort(F.collect_list(F.struct(*per_feature.columns))))
+
+
+def _score(pair: Column, norm: Column) -> Column:
+    def against(usual: Column, lowest: Column, highest: Column) -> Column:
+        deviation = pair["value"] - usual
+        return F.abs(deviation) / F.greatest(F.when(deviation < 0, -lowest).otherwise(highest), F.lit(_NARROWEST_RANGE))
+
+    median, overall = norm["median"], norm["overall"]
+    return F.coalesce(
+        against(pair["city_median"], norm["own"][0], norm["own"][1]),
+        against(median, overall[0] - median, overall[1] - median),
     )

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from skyledger.session import checkpoint
 
@@ -22,7 +23,7 @@ _SIZE_PREFIXES = ("", "k", "m", "g", "t", "p")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, in which one key may dominate, to a flat ``lookup`` that has few rows per key.
+    """Join rows, in which one key may dominate, to a ``lookup`` that has few rows per key.
 
     The lookup is stored and measured. Within the session's broadcast threshold it is broadcast, and
     the rows stay where they are. Beyond it both sides are shuffled afresh into a sort-merge join,
@@ -32,13 +33,24 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def sized(stored: DataFrame) -> DataFrame:
-    """A flat frame that is already stored, with the join hint that its measured size calls for."""
-    text_lengths = [f"zeroifnull(octet_length(`{name}`))" for name, kind in stored.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(stored.columns)), *text_lengths])
+    """A frame that is already stored, with the join hint that its measured size calls for."""
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in stored.schema)
     size = stored.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0]
     return stored.hint("broadcast" if size <= _broadcast_threshold(stored.sparkSession) else "merge")
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    content = []
+    if isinstance(kind, StringType | BinaryType):
+        content = [f"zeroifnull(octet_length({value}))"]
+    elif isinstance(kind, StructType):
+        content = [_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        element = _bytes_of("element", kind.elementType)
+        content = [f"zeroifnull(aggregate({value}, 0L, (total, element) -> total + ({element})))"]
+    return " + ".join([str(_BYTES_PER_VALUE), *content])
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

@@ -26,6 +26,8 @@ ROLLUPS = {
     schemas.TOTAL_ET0: (exact_sum, schemas.ET0),
 }
 
+_BLOCK_HOURS = 24
+
 
 def payload_series(
     payloads: DataFrame, measures: Sequence[str] = MEASURES, keep: Sequence[str] = ()
@@ -46,6 +48,17 @@ def payload_series(
     )
 
 
+def hour_blocks(payloads: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``payload_series`` cut into blocks of 24 positions from ``block_start`` on. A block is usually one day.
+
+    Blocks carry the same values as hourly rows in a 24th of the rows, which makes them cheaper to shuffle.
+    """
+    length = F.array_size("times")
+    starts = F.when(length > 0, F.sequence(F.lit(1), length, F.lit(_BLOCK_HOURS)))
+    cuts = {name: F.expr(f"slice(`{name}`, block_start, {_BLOCK_HOURS})") for name in ("times", *measures)}
+    return payload_series(payloads, measures, keep).withColumn("block_start", F.explode(starts)).withColumns(cuts)
+
+
 def expand_series(series: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per element of ``times``, with its ``position``, ``record_time`` and measures.
 

@@ -117,24 +117,18 @@ def audit_constraints(
     )
 
 
-def judge_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``verdict``, the first rule of the raw or hourly layer that a row breaks, and ``hours`` if none."""
-
-    def judgement(verdict: Column, hours: Column) -> Column:
-        return let(verdict, lambda bound: F.struct(bound.alias("verdict"), F.when(bound == OK, hours).alias("hours")))
+def payload_verdict() -> Column:
+    """The first rule of the raw or the hourly layer that a payload row breaks, or ``ok``."""
 
     def by_content(arrays: Column) -> Column:
         has_bad_time = F.exists(arrays["times"], lambda text: ~is_service_time(text))
-        verdict = F.when(has_bad_time, BAD_TIME).otherwise(F.coalesce(arrays["fault"], F.lit(OK)))
-        return judgement(verdict, F.zeroifnull(F.array_size(arrays["times"])))
+        return F.when(has_bad_time, BAD_TIME).otherwise(F.coalesce(arrays["fault"], F.lit(OK)))
 
-    incomplete = F.greatest(*[F.isnull(name) for name in PAYLOAD_COLUMNS])
-    judged = (
-        F.when(incomplete, judgement(F.lit("missing_field"), F.lit(0)))
-        .when(~is_standard_json("raw_json"), judgement(F.lit("bad_json"), F.lit(0)))
+    return (
+        F.when(F.greatest(*map(F.isnull, PAYLOAD_COLUMNS)), "missing_field")
+        .when(~is_standard_json("raw_json"), "bad_json")
         .otherwise(let(hourly_arrays("raw_json", MEASURES), by_content))
     )
-    return payloads.select("*", F.inline(F.array(judged)))
 
 
 def payload_health(payloads: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import lead_days, local_day
-from skyledger.functions.columns import rows_where
+from skyledger.functions.columns import or_empty, rows_where
 from skyledger.functions.exact import exact_difference, exact_mean, exact_midpoint, exact_sum, settle
 from skyledger.functions.payload import forecast_time
 from skyledger.operators import layers
@@ -18,7 +18,6 @@ from skyledger.operators.joins import join_lookup
 from skyledger.operators.ordering import numbered
 from skyledger.operators.versions import (
     CITY_DAY,
-    CITY_HOUR,
     VERSION,
     best_hourly,
     current_versions,
@@ -26,6 +25,7 @@ from skyledger.operators.versions import (
     newest,
     newest_days,
     newest_first,
+    newest_hours,
 )
 from skyledger.schemas import CHARTED_MEASURES, MAX_TEMP, RAIN, TEMPERATURE, TOTAL_RAIN, WET_DAY_MM
 from skyledger.session import checkpoint
@@ -70,15 +70,33 @@ def rain_forecast_skill(daily: DataFrame) -> DataFrame:
 
 
 def lead_time_error(payloads: DataFrame) -> DataFrame:
-    """Bias, mean absolute error and root mean squared error of hourly forecasts, per measure and lead."""
-    lead = lead_days(local_day())
-    final_values = [F.col(name).alias(f"final_{name}") for name in CHARTED_MEASURES]
-    finals = best_hourly(payloads).where(lead <= 0).select(*CITY_HOUR, *final_values)
-    forecasts = layers.hourly_history(payloads, CHARTED_MEASURES).withColumn("lead_days", lead)
-    pairs = join_lookup(forecasts.where(F.col("lead_days") >= 1), finals, CITY_HOUR)
+    """Bias, mean absolute error and root mean squared error of hourly forecasts, per measure and lead.
+
+    Forecasts meet the final values a day at a time, as arrays, and become hourly rows only afterwards.
+    """
+    blocks = (
+        layers.hour_blocks(payloads, CHARTED_MEASURES)
+        .withColumn("clocks", F.transform("times", forecast_time))
+        .withColumn("day", F.explode(F.array_distinct(F.col("clocks").cast("array<date>"))))
+        .withColumn("lead_days", lead_days())
+    )
+    # A newer version never has a longer lead, so the versions that look ahead need not compete to be final.
+    finals = (
+        newest_hours(blocks.where(F.col("lead_days") <= 0), CHARTED_MEASURES)
+        .where(lead_days(local_day()) <= 0)
+        .groupBy("city", local_day().alias("day"))
+        .agg(F.collect_list(F.struct("record_time", *CHARTED_MEASURES)).alias("hours"))
+        .withColumns({f"final_{name}": F.col("hours")[name] for name in ("record_time", *CHARTED_MEASURES)})
+        .drop("hours")
+    )
+    pairs = (
+        join_lookup(blocks.where(F.col("lead_days") >= 1), finals, CITY_DAY)
+        .select("*", F.posexplode(or_empty("clocks")).alias("seat", "time"))
+        .withColumn("final_seat", F.array_position("final_record_time", F.col("time")).cast("int") - 1)
+    )
 
     def scores(measure: str) -> Column:
-        error = exact_difference(measure, f"final_{measure}")
+        error = exact_difference(F.get(measure, "seat"), F.get(f"final_{measure}", "final_seat"))
         return F.struct(
             F.lit(measure).alias("measure"),
             F.count(error).alias("pairs"),

@@ -26,8 +26,6 @@ VERSION = ("ingestion_time", "bronze_record_id")
 CITY_DAY = ("city", "day")
 CITY_HOUR = ("city", "record_time")
 
-_BLOCK_HOURS = 24
-
 
 def newest_first() -> list[Column]:
     return [F.desc(name) for name in VERSION]
@@ -89,30 +87,21 @@ def best_hourly(
     payloads: DataFrame, measures: Sequence[str] = CHARTED_MEASURES, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The newest known values per city and hour. Of an hour repeated in a payload, the last counts."""
-    return newest_hours(layers.payload_series(payloads, measures, keep), measures)
+    return newest_hours(layers.hour_blocks(payloads, measures, keep), measures)
 
 
-def newest_hours(series: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """``best_hourly`` from payloads that are already parsed into arrays.
+def newest_hours(blocks: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Of the hours in ``layers.hour_blocks``, the newest per city and hour.
 
-    Payloads are first cut into blocks of 24 positions. Where blocks of a city list the very same
-    hours, as overlapping daily runs do, only the newest can win any of them, so the others are
-    dropped before they become rows. Irregular blocks simply go on to the contest per hour.
+    Where blocks of a city list the very same hours, as those of overlapping daily runs do, only the
+    newest can win any of them, so the others are dropped before they become rows. Irregular blocks
+    simply go on to the contest per hour.
     """
-    blocks = _blocks(series.drop("created_at"), measures)
     # The leading hash lets the sort tell blocks apart without comparing their arrays.
     contenders = newest(blocks, [F.xxhash64("city", "times"), "city", "times"], F.desc("block_start"))
     hours = layers.expand_series(contenders, measures).where(F.col("record_time").isNotNull())
     winners = newest(hours, CITY_HOUR, F.desc("block_start"), F.desc("position"))
-    return winners.drop("block_start", "position")
-
-
-def _blocks(series: DataFrame, measures: Sequence[str]) -> DataFrame:
-    length = F.array_size("times")
-    starts = F.when(length > 0, F.sequence(F.lit(1), length, F.lit(_BLOCK_HOURS)))
-    return series.withColumn("block_start", F.explode(starts)).withColumns(
-        {name: F.slice(name, F.col("block_start"), _BLOCK_HOURS) for name in ("times", *measures)}
-    )
+    return winners.drop("block_start", "position", "created_at")
 
 
 def version_ranks(payloads: DataFrame) -> DataFrame:

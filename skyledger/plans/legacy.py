@@ -44,14 +44,11 @@ def migrate_timestamps(legacy: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def quarantine_payloads(payloads: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Split payloads, unchanged and in one pass, into a clean table and a quarantine; return both.
-
-    Clean rows gain their number of ``hours`` and the others their ``verdict``.
-    """
+    """Split payloads, unchanged and in one pass, into a clean table and a quarantine with verdicts; return both."""
     staged = warehouse.stage_split(
-        quality.judge_payloads(payloads),
+        payloads.withColumn("verdict", quality.payload_verdict()),
         F.when(F.col("verdict") == quality.OK, CLEAN).otherwise(QUARANTINE),
-        {CLEAN: [*payloads.columns, "hours"], QUARANTINE: [*payloads.columns, "verdict"]},
+        {CLEAN: payloads.columns, QUARANTINE: [*payloads.columns, "verdict"]},
     )
     clean, quarantined = (warehouse.table(name).replace(staged[name]).read() for name in (CLEAN, QUARANTINE))
     return clean, quarantined

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_clock_in
 from skyledger.functions.display import READER_ZONE
+from skyledger.functions.payload import hour_count
 from skyledger.operators import layers, quality
 from skyledger.operators.versions import CITY_DAY
 from skyledger.plans import archive, incremental, legacy
@@ -36,7 +37,7 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "quarantine")
     clean, quarantined = legacy.quarantine_payloads(Inputs(spark, folder).legacy_payloads, warehouse)
     return (
-        clean.withColumn("verdict", F.lit(quality.OK))
+        clean.withColumns({"verdict": F.lit(quality.OK), "hours": hour_count("raw_json")})
         .unionByName(quarantined, allowMissingColumns=True)
         .select("source_db", "id", "city", "verdict", "hours")
     )

@@ -58,7 +58,7 @@ def test_a_migration_reports_failed_databases_and_can_be_repeated(old_rows, ware
 
 def test_every_row_lands_unchanged_in_either_the_clean_table_or_the_quarantine(old_rows, warehouse):
     clean, quarantined = legacy.quarantine_payloads(old_rows, warehouse)
-    assert_same_rows(clean.drop("hours").union(quarantined.drop("verdict")), old_rows)
+    assert_same_rows(clean.union(quarantined.drop("verdict")), old_rows)
 
 
 def test_a_backfill_gives_new_ids_and_adds_nothing_the_second_time(spark, old_rows, warehouse):
