@@ -65,7 +65,10 @@ def keep_ids(rows: DataFrame, column: str, ids: DataFrame, broadcast_ids: int =
     shuffled join settles the rest.
     """
     wanted = checkpoint(ids.toDF(column))
-    if wanted.count() <= broadcast_ids:
+    count, lowest, highest = wanted.agg(F.count(column), F.min(column), F.max(column)).first()
+    # Ids mostly rise with time, so their range lets the scan skip old files altogether.
+    rows = rows.where(F.col(column).between(lowest, highest))
+    if count <= broadcast_ids:
         return rows.join(F.broadcast(wanted), column, "left_semi").select(*rows.columns)
 
     word, bit = _bit_address(column, broadcast_ids)

@@ -19,6 +19,8 @@ from skyledger.sources.warehouse import Table, Warehouse
 FAILED_RUNS = "failed_runs"
 REFUSED_REGISTRIES = "refused_registries"
 
+LATE_ANSWER_DAYS = 7
+
 _log = logging.getLogger(__name__)
 
 
@@ -52,13 +54,14 @@ def accepted_locations(registries: DataFrame, warehouse: Warehouse) -> DataFrame
 def review_runs(registries: DataFrame, runs: DataFrame, responses: DataFrame, warehouse: Warehouse) -> Review:
     """Validate registries and answers, and store the ``refused_registries`` and ``failed_runs`` reports.
 
-    A run that failed for lack of an answer is looked at again next time, in case that was only late.
-    Any other failure is final, so editing a registry does not bring old runs back.
+    A run that failed for lack of an answer is looked at again for ``LATE_ANSWER_DAYS``, in case that
+    was only late. Other failures are final, so editing a registry does not bring old runs back.
     """
     raw, failures = raw_table(warehouse), warehouse.table(FAILED_RUNS)
     locations = accepted_locations(registries, warehouse)
     if failures.exists:
-        final = failures.read().where(F.col("outcome") != NO_RESPONSE)
+        given_up = F.col("run_date") < F.date_sub(runs.agg(F.max("run_date")).scalar(), LATE_ANSWER_DAYS)
+        final = checkpoint(failures.read().where((F.col("outcome") != NO_RESPONSE) | given_up))
         closed = raw.read().select("run_id").union(final.select("run_id")).distinct()
         runs = checkpoint(runs.join(closed, "run_id", "left_anti"))
         responses = keep_ids(responses, "run_id", runs.select("run_id"))

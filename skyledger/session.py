@@ -59,6 +59,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         map={
             "spark.ui.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Jobs repeat their plans for every date or batch, and have more of them than the default of 100.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # Recording the Python call site of every column costs more than planning a small query.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
+            # Thousands of tiny jobs spend much of their time on loading classes and describing their plans.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     yield session

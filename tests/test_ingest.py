@@ -46,12 +46,12 @@ def test_runs_are_appended_whole_once_and_in_order(spark, warehouse):
 
 
 def test_dropping_a_city_from_its_registry_does_not_revive_the_runs_it_failed(spark, warehouse):
-    runs = frame(spark, [run_row(1, 1, 1)], "fetch_runs")
-    answers = frame(spark, [answer(1, "a"), answer(1, "b", status=400)], "api_responses")
+    runs = frame(spark, [run_row(1, 1, 1), run_row(2, 1, 9)], "fetch_runs")
+    answers = frame(spark, [answer(1, "a"), answer(2, "a"), answer(2, "b", status=400)], "api_responses")
     for cities in ("ab", "a"):
         stored = ingest.ingest(frame(spark, [registry_row(1, *cities)], "registry_configs"), runs, answers, warehouse)
     assert stored.count() == 0
-    assert rows_of(warehouse.read(ingest.FAILED_RUNS), "outcome", "failed_city") == [("http_error", "b")]
+    assert rows_of(warehouse.read(ingest.FAILED_RUNS), "run_id", "outcome") == [(1, "no_response"), (2, "http_error")]
 
 
 def test_a_failed_run_is_fetched_once_more(spark, warehouse, tmp_path):
