@@ -81,8 +81,11 @@ def frame(spark: SparkSession, rows: Sequence[tuple], name: str = RAW) -> DataFr
 def add_rows(folder: Path, **tables: Sequence[tuple]) -> str:
     """Add one file to each of the named input tables."""
     for name, rows in tables.items():
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+        # A running stream skips hidden files, so it never sees one that is half written.
+        hidden = folder / f"{name}.parquet" / ".incoming"
+        hidden.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, rows), hidden)
+        hidden.rename(hidden.with_name(f"{uuid.uuid4().hex}.parquet"))
     return str(folder)
 
 

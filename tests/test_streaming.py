@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,7 +16,17 @@ from skyledger.sources import landing
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import forecasts, monitors, responses
-from tests.builders import add_rows, answer, assert_same_rows, by_plain_sql, frame, registry_row, rows_of, run_row
+from tests.builders import (
+    add_rows,
+    answer,
+    assert_same_rows,
+    by_plain_sql,
+    frame,
+    payload,
+    registry_row,
+    rows_of,
+    run_row,
+)
 from tests.faults import stop_before_commit
 from tests.odd_tables import odd_tables
 
@@ -94,6 +106,26 @@ def test_a_stream_without_files_still_has_its_table(spark, warehouse, tmp_path):
     assert monitors.monitor_quality(Inputs(spark, tmp_path).stream(RAW), warehouse).count() == 0
 
 
+def test_with_an_interval_a_stream_takes_up_new_files_until_it_is_stopped(spark, warehouse, tmp_path):
+    def wait_for(payloads: int) -> None:
+        deadline = time.monotonic() + 90
+        while warehouse.table(monitors.QUALITY_BY_DATE).version < payloads:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    inputs = Inputs(spark, add_rows(tmp_path, bronze_payloads=[payload(1, "a", 1, "{}")]))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitors.monitor_quality, inputs.stream(RAW), warehouse, "1 second")
+        try:
+            wait_for(1)
+            add_rows(tmp_path, bronze_payloads=[payload(2, "a", 1, "{}")])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "payloads") == [(2,)]
+
+
 def test_landing_files_are_loaded_once_and_corrupt_lines_are_set_aside(spark, warehouse, tmp_path):
     folder = tmp_path / "landing"
     body = '{\r\n "name": "são \U0001f327", "hourly": {"time": [1, 2]}}'
