@@ -57,7 +57,11 @@ class Context:
         return stored.read() if stored.exists or self.inputs is None else self.inputs.payloads
 
     def relations(self) -> dict[str, DataFrame]:
-        return {RAW: self.payloads(), **self.warehouse.expose(MODELS)}
+        """The raw table and its models. These are brought up to date first, so that nothing stale goes out."""
+        if self.inputs is None or self.warehouse.table(RAW).exists:
+            return models.catch_up(self.warehouse)[0]
+        payloads = self.inputs.payloads
+        return {RAW: payloads, **models.build_models(payloads, self.warehouse)}
 
 
 def _show(rows: DataFrame) -> None:
@@ -102,21 +106,21 @@ def _test(job: Context) -> bool:
 
 
 def _publish(job: Context) -> bool:
-    """Test the stored models, and refresh the replica only if they pass."""
+    """Test the raw table's models, and refresh the replica only if they pass."""
     report = replica.publish_if_sound(job.relations(), job.warehouse, job.replica, occasion="publish")
     _show(report.checks)
     return report.passed
 
 
 def _refresh_replica(job: Context) -> None:
-    """Copy the raw table and the stored models to the replica, without testing them."""
+    """Copy the raw table and its models to the replica, without testing them."""
     replica.refresh_replica(job.relations(), job.replica)
     if job.args.catalog_database:
         replica.register_in_catalog(job.replica, job.args.catalog_database)
 
 
 def _sync_database(job: Context) -> None:
-    """Copy the raw table and the stored models to a SQL database."""
+    """Copy the raw table and its models to a SQL database."""
     for name, size in replica.sync_database(job.relations(), job.database).items():
         print(f"{name}: {size} rows")
 

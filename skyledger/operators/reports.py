@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.display import change_text, figure_text
+from skyledger.functions.display import NO_VALUE, change_text, figure_text
 from skyledger.schemas import AVG_TEMP, AVG_WIND, ET0, HUMIDITY, MAX_TEMP, RAIN, TEMPERATURE, TOTAL_ET0, TOTAL_RAIN
 
 # Units as the dashboard prints them.
@@ -15,6 +15,9 @@ MILLIMETRES_PER_DAY = "mm/dia"
 KILOMETRES_PER_HOUR = "km/h"
 PERCENT = "%"
 
+# What follows the figure on a bar of the ranking.
+BAR_SUFFIXES = {AVG_TEMP: "°C", MAX_TEMP: "°C", TOTAL_RAIN: " mm", TOTAL_ET0: " mm", AVG_WIND: " km/h"}
+
 # Column headers of the dashboard's two tables.
 SUMMARY_HEADERS = {
     "city_label": "Cidade",
@@ -49,6 +52,16 @@ def overview_report(overview: DataFrame) -> DataFrame:
     )
 
 
+def ranking_report(ranking: DataFrame) -> DataFrame:
+    """The bars of each request's ranking with their captions."""
+    captions = [
+        F.when(F.col("metric") == metric, F.concat(figure_text("metric_value"), F.lit(suffix)))
+        for metric, suffix in BAR_SUFFIXES.items()
+    ]
+    caption = F.when(F.isnull("metric_value"), NO_VALUE).otherwise(F.coalesce(*captions))
+    return ranking.select("request_id", "metric", "city_rank", "city_label", caption.alias("value_text"))
+
+
 def card_report(labelled_cards: DataFrame) -> DataFrame:
     """The city cards with units, a signed change and placeholders for what is missing."""
     return labelled_cards.select(

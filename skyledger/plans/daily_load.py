@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.plans.ingest import append_runs, review_runs
-from skyledger.plans.models import CheckReport, extend_models
+from skyledger.plans.models import CheckReport, catch_up
 from skyledger.plans.replica import Relations, publish_if_sound, size_of, sync_database
 from skyledger.schemas import DAILY_CURRENT, DAILY_HISTORY, HOURLY_CURRENT, HOURLY_HISTORY, RAW
 from skyledger.sources.database import SqlDatabase
 from skyledger.sources.inputs import Inputs
-from skyledger.sources.warehouse import Batch, Table, Warehouse, partition_values
+from skyledger.sources.warehouse import Table, Warehouse, partition_values
 
 LOAD_LOG = "daily_loads"
 
@@ -36,9 +36,7 @@ def model_test_and_publish(
     warehouse: Warehouse, occasion: str, replica: Warehouse | None = None, database: SqlDatabase | None = None
 ) -> tuple[Relations, CheckReport]:
     """The steps after any ingest. The targets that are given are refreshed only if every check passes."""
-    raw = warehouse.table(RAW)
-    payloads, up_to = raw.read(), Batch(warehouse.folder.url(RAW), raw.highest("id"))
-    relations = {RAW: payloads, **extend_models(payloads, warehouse, up_to)}
+    relations, up_to = catch_up(warehouse)
     report = publish_if_sound(relations, warehouse, replica, occasion, up_to)
     if database and report.passed:
         sync_database(relations, database)

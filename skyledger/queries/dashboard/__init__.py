@@ -120,6 +120,11 @@ def city_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return panels.city_ranking(_summary(Inputs(spark, folder)))
 
 
+def ranking_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Caption the bars of each request's ranking with their figure and unit."""
+    return reports.ranking_report(city_ranking(spark, folder))
+
+
 def summary_report(spark: SparkSession, folder: str) -> DataFrame:
     """Format each request's city summary as the table that readers see."""
     return reports.summary_report(_summary(Inputs(spark, folder)))

@@ -20,9 +20,12 @@ def test_ingest_build_publish_and_ask(spark, replica, tmp_path):
 
     assert main(["ingest", "--inputs", folder, *warehouse]) == 0
     assert main(["build-models", *warehouse]) == 0
+    add_rows(tmp_path, registry_configs=[registry_row(2, "c")], fetch_runs=[run_row(2, 2, 2)])
+    add_rows(tmp_path, api_responses=[answer(2, "c", document(hours(2, [0])))])
+    assert main(["ingest", "--inputs", folder, *warehouse]) == 0
     assert main(["publish", *warehouse, "--replica", replica.folder.root]) == 0
     assert main(["sql", text, *warehouse, "--start", "2025-03-02", "--cities", "b", "--output", f"{folder}/out"]) == 0
-    assert replica.read(RAW).count() == 2
+    assert (replica.read(RAW).count(), replica.read(DAILY_CURRENT).count()) == (3, 5)
     assert rows_of(spark.read.parquet(f"{folder}/out"), "city", "total_precipitation") == [("b", 2.0)]
 
 
