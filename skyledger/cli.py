@@ -56,10 +56,10 @@ class Context:
         stored = self.warehouse.table(RAW)
         return stored.read() if stored.exists or self.inputs is None else self.inputs.payloads
 
-    def relations(self) -> dict[str, DataFrame]:
+    def relations(self, rebuild: bool = False) -> dict[str, DataFrame]:
         """The raw table and its models. These are brought up to date first, so that nothing stale goes out."""
         if self.inputs is None or self.warehouse.table(RAW).exists:
-            return models.catch_up(self.warehouse)[0]
+            return models.catch_up(self.warehouse, rebuild)[0]
         payloads = self.inputs.payloads
         return {RAW: payloads, **models.build_models(payloads, self.warehouse)}
 
@@ -94,8 +94,8 @@ def _load_files(job: Context) -> None:
 
 
 def _build_models(job: Context) -> None:
-    """Build the four models from the raw table."""
-    models.build_models(job.payloads(), job.warehouse)
+    """Build the four models afresh from the raw table."""
+    job.relations(rebuild=True)
 
 
 def _test(job: Context) -> bool:

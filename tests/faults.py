@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen point, as a lost machine would."""
+"""What a lost machine does to a job."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from skyledger.sources.files import Folder
 
@@ -23,3 +24,11 @@ def stop_before_commit(table: str, version: int) -> Iterator[None]:
 
     with mock.patch.object(Folder, "create_text", interrupted), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget every shuffle output and cached block, as Spark does for an executor that has gone."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)

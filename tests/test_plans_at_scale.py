@@ -10,7 +10,8 @@ from skyledger.operators import layers, lookup, selections, verification, versio
 from skyledger.queries.catalog import QUERIES
 from skyledger.schemas import DASHBOARD_REQUESTS
 from skyledger.sources.inputs import Inputs
-from tests.builders import instant, march
+from tests.builders import assert_same_rows, instant, march
+from tests.faults import lose_executor_data
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -102,3 +103,11 @@ def test_results_do_not_depend_on_partitioning(spark, sample_tables):
     hourly = layers.hourly_history(Inputs(spark, sample_tables).payloads)
     scattered = layers.roll_up_days(hourly.repartition(7, "record_time"))
     assert set(scattered.collect()) == set(layers.roll_up_days(hourly).collect())
+
+
+@pytest.mark.parametrize("name", ["ingestion_run_ranks", "daily_as_of_request", "rain_systems"])
+def test_results_are_recomputed_alike_after_executors_are_lost(cluster_like, sample_tables, name):
+    result = QUERIES[name](cluster_like, sample_tables)
+    before = result.toArrow()
+    lose_executor_data(cluster_like)
+    assert_same_rows(result, before)
