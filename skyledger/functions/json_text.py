@@ -16,7 +16,10 @@ STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": MISFIT,
 }
 
-DECIMAL_PATTERN = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+DECIMAL_PATTERN = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+# A member that is read as text looks the same whether it is an object or a string that spells one.
+# With these escapes blanked out beforehand, no string can spell an object that has members.
+ESCAPED_QUOTE_OR_BACKSLASH = r'\\(["\\]|u0022)'
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 

@@ -8,7 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, let
-from skyledger.functions.json_text import DECIMAL_PATTERN, MISFIT, STRICT_OPTIONS, last_members, parse
+from skyledger.functions.json_text import (
+    DECIMAL_PATTERN,
+    ESCAPED_QUOTE_OR_BACKSLASH,
+    MISFIT,
+    STRICT_OPTIONS,
+    last_members,
+    parse,
+)
 
 TIME_NOT_ARRAY = "time_not_array"
 BAD_TIME = "bad_time"
@@ -22,8 +29,8 @@ def hourly_arrays(payload: str, measures: Sequence[str]) -> Column:
     """The payload in the named column as ``struct<times, series, fault>``.
 
     ``times`` is the time axis as text, null if there is none. ``series`` holds one array of doubles
-    per measure, null where the payload has no such array. ``fault`` is ``TIME_NOT_ARRAY``,
-    ``BAD_MEASURE`` or null. Series that are not asked for are skipped without being converted.
+    per measure, null where the payload has no such array; positions beyond the time axis mean nothing.
+    ``fault`` is ``TIME_NOT_ARRAY``, ``BAD_MEASURE`` or null. Other series are skipped unconverted.
 
     Nearly all payloads hold plain numbers and are parsed once, straight into doubles. Only those
     that do not fit, such as ones with quoted numbers, are read again element by element.
@@ -39,13 +46,11 @@ def hourly_arrays(payload: str, measures: Sequence[str]) -> Column:
 
 
 def _irregular_arrays(payload: str, measures: Sequence[str]) -> str:
-    # The keys are those of the last member named hourly, and null if that is no object.
-    keys = f"json_object_keys({_parsed(payload, 'hourly string')}.hourly)"
     members = ", ".join(f"loose.`{name}`" for name in ("time", *measures))
     texts = _let(
         "loose",
         _parsed(payload, _hourly_schema("variant", "variant", measures)) + ".hourly",
-        f"""CASE WHEN loose IS NOT NULL AND array_contains({keys}, 'time')
+        f"""CASE WHEN loose IS NOT NULL AND array_contains({_keys_of(payload, "hourly")}, 'time')
                  THEN transform(array({members}), one -> try_variant_get(one, '$', 'array<string>')) END""",
     )
     needed = f"transform(slice(texts, 2, {len(measures)}), one -> slice(one, 1, array_size(texts[0])))"
@@ -56,13 +61,19 @@ def _irregular_arrays(payload: str, measures: Sequence[str]) -> str:
     return _let("texts", texts, _arrays("texts[0]", needed, fault))
 
 
+def _keys_of(payload: str, name: str) -> str:
+    """The keys of the last top-level member of this name; none if that is no object."""
+    blanked = f"regexp_replace({payload}, r'{ESCAPED_QUOTE_OR_BACKSLASH}', '_')"
+    return f"json_object_keys({_parsed(blanked, f'{name} string')}.{name})"
+
+
 def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def _parsed(payload: str, schema: str) -> str:
     options = ", ".join(f"'{option}', '{value}'" for option, value in STRICT_OPTIONS.items())
-    return f"from_json(`{payload}`, '{schema}', map({options}))"
+    return f"from_json({payload}, '{schema}', map({options}))"
 
 
 def _hourly_schema(time_type: str, series_type: str, measures: Sequence[str]) -> str:
@@ -98,9 +109,16 @@ def top_level(payload: ColumnOrName, *names: str) -> Column:
     return parse(payload, ", ".join(f"`{name}` variant" for name in names))
 
 
-def members_of(payload: ColumnOrName, name: str) -> Column:
-    """The members of a top-level object as ``array<struct<key, value>>``, each value a variant."""
-    return let(parse(payload, f"`{name}` map<string, variant>")[name], last_members)
+def members_of(payload: str, *names: str) -> Column:
+    """A struct with the members of each named top-level object, as ``array<struct<key, value variant>>``."""
+
+    def members(parsed: Column, name: str) -> Column:
+        # Spark keeps an earlier member of this name if the last one is no object, and flags a misfit.
+        last_is_object = F.array_size(F.expr(_keys_of(payload, name))) > 0
+        return F.when(parsed[MISFIT].isNull() | last_is_object, last_members(parsed[name])).alias(name)
+
+    schema = "".join(f"`{name}` map<string, variant>, " for name in names) + f"{MISFIT} string"
+    return let(parse(payload, schema), lambda parsed: F.struct(*[members(parsed, name) for name in names]))
 
 
 def member_value(members: Column, key: Column) -> Column:

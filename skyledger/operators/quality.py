@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.clock import utc_date
 from skyledger.functions.columns import let, or_empty
-from skyledger.functions.json_text import has_element, is_array, is_standard_json, json_string
+from skyledger.functions.json_text import element_texts, has_element, is_array, is_standard_json, json_string
 from skyledger.functions.payload import (
     BAD_TIME,
     forecast_time,
-    hour_count,
     hourly_arrays,
     is_service_time,
     member_value,
@@ -177,14 +176,16 @@ def schema_drift(payloads: DataFrame) -> DataFrame:
             .when(has_element(value, hours), "too_long")
             .when((hours > 0) & ~has_element(value, F.greatest(hours - 1, F.lit(0))), "too_short")
         )
-        unit = json_string(member_value(F.col("units"), member["key"]))
+        unit = json_string(member_value(F.col("hourly_units"), member["key"]))
         return F.struct(member["key"].alias("series"), unit.alias("unit"), mismatch.alias("mismatch"))
 
-    members = F.filter(members_of("raw_json", "hourly"), lambda member: member["key"] != "time")
-    # Passing through a generator keeps these two from being evaluated again for every member.
-    context = F.struct(hour_count("raw_json").alias("hours"), members_of("raw_json", "hourly_units").alias("units"))
-    series = payloads.select("*", F.inline(F.array(context))).select(
-        utc_date("ingestion_time").alias("ingestion_date"), F.inline(F.transform(members, describe))
+    hours = F.size(or_empty(element_texts(member_value(F.col("hourly"), F.lit("time")))))
+    others = F.filter("hourly", lambda member: member["key"] != "time")
+    series = (
+        # Passing through generators keeps these from being evaluated again for every member.
+        payloads.select("ingestion_time", F.inline(F.array(members_of("raw_json", "hourly", "hourly_units"))))
+        .withColumn("hours", F.explode(F.array(hours)))
+        .select(utc_date("ingestion_time").alias("ingestion_date"), F.inline(F.transform(others, describe)))
     )
     return series.groupBy("ingestion_date", "series", "unit").agg(
         F.col("series").isin(*MEASURES).alias("modelled"),

@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import let
-from skyledger.functions.json_text import decimal_number, is_standard_json, parse, strip
+from skyledger.functions.json_text import ESCAPED_QUOTE_OR_BACKSLASH, decimal_number, is_standard_json, parse, strip
 from skyledger.schemas import MEASURES
 from skyledger.session import checkpoint
 
 OK = "ok"
 
 _REASON = ("registry_id", "verdict", "offending_city")
-_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(["\\]|u0022)'
 
 
 def _is_accepted() -> Column:
@@ -28,9 +27,7 @@ def _is_unset(name: str) -> Column:
 
 def _members(document: Column) -> Column:
     """Keys and values of a JSON object in document order, repeats included; null if it is no object."""
-    # Values come back as text, so a string that spells an object would pass for one. Without its
-    # escaped quotes it cannot, and no coordinate needs them.
-    values = F.map_values(parse(F.regexp_replace(document, _ESCAPED_QUOTE_OR_BACKSLASH, "_"), "map<string,string>"))
+    values = F.map_values(parse(F.regexp_replace(document, ESCAPED_QUOTE_OR_BACKSLASH, "_"), "map<string,string>"))
     return F.arrays_zip(F.json_object_keys(document).alias("city"), values.alias("place"))
 
 

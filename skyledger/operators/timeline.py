@@ -92,7 +92,7 @@ def extra_series(payloads: DataFrame) -> DataFrame:
         return ~member["key"].isin("time", *MEASURES) & is_array(member["value"])
 
     series = (
-        payloads.withColumns({"bronze_record_id": F.col("id"), "members": members_of("raw_json", "hourly")})
+        payloads.withColumns({"bronze_record_id": F.col("id"), "members": members_of("raw_json", "hourly")["hourly"]})
         .select("*", F.inline(F.filter("members", is_extra)))
         .select(
             "bronze_record_id",

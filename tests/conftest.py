@@ -4,11 +4,18 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
 from skyledger.session import apply_defaults, build_session
 from skyledger.sources.warehouse import Warehouse
 from tests.builders import CLUSTER_LIKE
 
+# Each example is a Spark job over many cases, which is too slow to time or to shrink.
+settings.register_profile(
+    "spark", deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -15,7 +15,7 @@ from skyledger.functions import clock, display, exact
 from tests.builders import rows_of
 
 
-@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@settings(max_examples=10)
 @given(st.lists(st.decimals(-9999, 9999, places=4), min_size=1, max_size=40))
 def test_sums_and_means_are_those_of_decimals(spark, values):
     rows = spark.createDataFrame([(float(value),) for value in values] + [(None,)], "value double")

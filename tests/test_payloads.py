@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from skyledger.functions.json_text import is_standard_json
+from skyledger.functions.payload import hourly_arrays, members_of
 from skyledger.operators import layers, quality, registry, timeline
 from skyledger.schemas import RAIN, TEMPERATURE
 from tests.builders import clock, document, frame, hours, payload, rows_of
@@ -46,13 +47,49 @@ def expanded(spark, text: str) -> list[tuple]:
     return rows_of(layers.hourly_history(frame(spark, [payload(1, "a", 1, text)])), "record_time", TEMPERATURE, RAIN)
 
 
-@settings(max_examples=12, deadline=None, derandomize=True, database=None)
+@settings(max_examples=12)
 @given(st.lists(damaged_json() | st.lists(fragments, max_size=6).map("".join), min_size=60, max_size=120))
 def test_standard_json_is_what_a_strict_parser_accepts(spark, texts):
     judged = spark.createDataFrame([(text,) for text in texts], "text string").select("text", is_standard_json("text"))
     assert dict(judged.collect()) == {text: python_accepts(text) for text in texts}
 
 
+def as_object(members: list[tuple[str, str]]) -> str:
+    return "{" + ", ".join(f'"{key}": {value}' for key, value in members) + "}"
+
+
+cells = st.sampled_from(["1", "-2.50", "3e-2", "null"] * 4 + ['" 4.5"', '"1,5"', '""', "true", "[1]", '{"time": []}'])
+series_texts = st.one_of(cells, *[st.lists(cells, max_size=3).map(lambda texts: f"[{', '.join(texts)}]")] * 3)
+hourly_texts = st.lists(st.tuples(st.sampled_from(["time", "a", "b", "A"]), series_texts), max_size=6).map(as_object)
+payload_texts = st.lists(
+    st.tuples(st.sampled_from(["hourly", "hourly", "time"]), hourly_texts | series_texts), min_size=1, max_size=2
+).map(as_object)
+
+
+def read_with_python(text: str) -> tuple:
+    """The names of the series, the fault if any, and otherwise the needed numbers of series a and b."""
+    hourly = json.loads(text).get("hourly")
+    hourly = hourly if isinstance(hourly, dict) else {}
+    times = hourly.get("time", [])
+    if not isinstance(times, list):
+        return sorted(hourly), "time_not_array"
+    needed = [hourly[name][: len(times)] if isinstance(hourly.get(name), list) else [] for name in "ab"]
+    try:
+        return sorted(hourly), [[None if cell is None else float(str(cell)) for cell in one] for one in needed]
+    except ValueError:
+        return sorted(hourly), "bad_measure"
+
+
+@settings(max_examples=25)
+@given(st.lists(payload_texts, min_size=40, max_size=60))
+def test_any_shape_of_payload_reads_as_it_does_in_python(spark, texts):
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    read = rows.select("text", members_of("text", "hourly")["hourly"]["key"], hourly_arrays("text", ["a", "b"]))
+    for text, names, arrays in read.collect():
+        numbers = [(one or [])[: len(arrays.times or [])] for one in arrays.series or [[], []]]
+        assert (sorted(names or []), arrays.fault or numbers) == read_with_python(text), text
+
+
 def test_the_time_axis_alone_sets_the_rows(spark):
     assert expanded(spark, document([*AXIS, None], temp=[" 1.5"], rain=[0, None, 1e-3, "never read"])) == [
         (None, None, 0.001),
@@ -64,7 +101,7 @@ def test_the_time_axis_alone_sets_the_rows(spark):
 def test_payloads_without_a_time_axis_give_no_rows(spark):
     inner = json.dumps({"time": AXIS})
     texts = ["{}", "[]", "7", f"[{document(AXIS)}]", json.dumps({"hourly": inner}), f'{{"Hourly": {inner}}}']
-    texts += [f'{{"hourly": {inner}, "hourly": {last}}}' for last in ("5", "null", "{}")]
+    texts += [f'{{"hourly": {inner}, "hourly": {last}}}' for last in ("5", "null", "{}", json.dumps(inner))]
     assert layers.hourly_history(frame(spark, [payload(1, "a", 1, text) for text in texts])).collect() == []
 
 

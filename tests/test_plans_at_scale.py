@@ -38,6 +38,10 @@ def session(spark):
         ("measure_quality_profile", 1),
         ("measure_quantiles_approx", 1),
         ("payload_schema_drift", 1),
+        ("extra_variable_series", 0),
+        ("constraint_audit", 2),
+        ("forecast_spread", 3),
+        ("hourly_gap_fill", 3),
         ("rain_events", 3),
     ],
 )
