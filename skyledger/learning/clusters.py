@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import exact_mean, mean_of_means
 from skyledger.schemas import AVG_TEMP, AVG_WIND, TOTAL_ET0, TOTAL_RAIN
-from skyledger.session import checkpoint
+from skyledger.session import checkpoint, concurrently
 
 CLIMATE_METRICS = (AVG_TEMP, TOTAL_RAIN, AVG_WIND, TOTAL_ET0)
 WEATHER_TYPES = 4
 
 _FIGURES = ("mean_temp", "mean_rain", "mean_wind", "mean_et0")
-_RESTARTS = 10
+_STARTS = ("k-means||", "k-means||", "k-means||", "random")
+_ATTEMPTS = 5
 
 
 def cluster_cities(best_daily: DataFrame, clusters: int = WEATHER_TYPES, seed: int = 1) -> DataFrame:
@@ -30,7 +31,8 @@ def cluster_cities(best_daily: DataFrame, clusters: int = WEATHER_TYPES, seed: i
         .dropna()
     )
     points = cities.withColumn("point", _standardised(cities))
-    distinct = checkpoint(points.groupBy("point").count())
+    # Sorted, so that a seed picks the same starting points whatever order the cities came in.
+    distinct = checkpoint(points.groupBy("point").count().orderBy("point"))
 
     few = sorted(row.point for row in distinct.take(clusters + 1))
     if len(few) <= clusters:
@@ -50,10 +52,12 @@ def _standardised(cities: DataFrame) -> Column:
 
 
 def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """Run k-means to convergence, starting afresh in the rare case that a cluster ends up empty."""
+    """The tightest of a few k-means runs that uses all clusters. A single run often wastes one on an outlier."""
     settings = {"k": clusters, "maxIter": 200, "weightCol": "count", "predictionCol": "cluster_id"}
-    for restart in range(_RESTARTS):
-        model = KMeans(initMode="random" if restart else "k-means||", seed=seed + restart, **settings).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model
-    raise RuntimeError(f"k-means left a cluster empty in all of {_RESTARTS} starts.")
+    for attempt in range(_ATTEMPTS):
+        starts = enumerate(_STARTS, start=seed + attempt * len(_STARTS))
+        learners = [KMeans(initMode=mode, seed=own_seed, **settings) for own_seed, mode in starts]
+        fitted = concurrently(points.sparkSession, lambda learner: learner.fit(points), learners)
+        if full := [model for model in fitted if sum(size > 0 for size in model.summary.clusterSizes) == clusters]:
+            return min(full, key=lambda model: model.summary.trainingCost)
+    raise RuntimeError("k-means left a cluster empty from every start.")
