@@ -1,3 +1,10 @@
 """A versioned store of hourly weather forecasts and its analytics, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in tasks travel with their job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SQL_DEFAULTS = {
-    # Inferred not-null filters are pushed below the JSON parse and repeat it, and Spark 4.1 can fail
-    # to plan a union of checkpointed frames that carry such constraints.
+    # Inferred not-null filters are pushed below the JSON parse and repeat it.
     "spark.sql.constraintPropagation.enabled": "false",
     # Split the partitions of a hot join key, even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -34,6 +36,16 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_WHILE_STORING = {
+    # Spark 4.1 can fail to plan a union of checkpointed frames that carry inferred constraints.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # Nothing reads the shuffles behind a stored result again. Free their disk now, not at some garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+_storing_lock = threading.Lock()
+_storing_threads: Counter[SparkSession] = Counter()
+_borrowed: dict[SparkSession, list[str]] = {}
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply ``SQL_DEFAULTS`` and partition counts wherever the session's owner has not chosen a value."""
@@ -107,10 +119,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def storing(spark: SparkSession) -> Iterator[None]:
+    """Apply ``_WHILE_STORING`` to the enclosed jobs, whose results go to durable storage.
+
+    The last of several threads to leave puts the session's own settings back.
+    """
+    with _storing_lock:
+        if not _storing_threads[spark]:
+            _borrowed[spark] = [key for key in _WHILE_STORING if spark.conf.get(key, None) is None]
+            for key in _borrowed[spark]:
+                spark.conf.set(key, _WHILE_STORING[key])
+        _storing_threads[spark] += 1
+    try:
+        yield
+    finally:
+        with _storing_lock:
+            _storing_threads[spark] -= 1
+            if not _storing_threads[spark]:
+                del _storing_threads[spark]
+                for key in _borrowed.pop(spark):
+                    spark.conf.unset(key)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
-    shared_folder(apply_defaults(rows.sparkSession))
-    return rows.checkpoint()
+    shared_folder(rows.sparkSession)
+    with storing(rows.sparkSession):
+        # A frame reads the settings when it is made, so a fresh one is needed.
+        return rows.select("*").checkpoint()
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

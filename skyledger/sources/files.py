@@ -38,15 +38,19 @@ class Folder:
 
     def create_text(self, relative: str, text: str) -> None:
         """Create a file that appears whole or not at all. Raises ``FileExistsError`` if it exists."""
-        target, draft = self._path(relative), self._path(f"{relative}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{relative}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.rename(draft, relative)
+
+    def rename(self, relative: str, target: str) -> None:
+        """Give a file another name. Raises ``FileExistsError`` if that is taken."""
         # HDFS refuses to rename onto an existing file by itself. A local disk has to be asked first.
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(self.url(relative))
+        if self.exists(target) or not self._files.rename(self._path(relative), self._path(target)):
+            raise FileExistsError(self.url(target))
 
     def _path(self, relative: str) -> JavaObject:
         return self._new_path(self.url(relative))
