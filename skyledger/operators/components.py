@@ -3,75 +3,78 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import checkpoint
 
-# A remainder of at most this many edges is cheaper to finish in one task than by further shuffles.
-REMAINDER_EDGES = 500_000
+# A task merges this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 100
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that ``edges``, two long columns, link to another.
 
-    In each step every node moves to the member of its neighbourhood with the lowest hash. That
-    shrinks the graph by a constant factor in expectation, so even a long chain takes a logarithmic
-    number of steps. Neighbours are never gathered: the choice is a partial aggregate.
+    In each step every partition replaces its edges by stars, and every node moves to the centre with
+    the lowest hash that any partition offers it. That shrinks the graph by a constant factor in
+    expectation, so even a long chain takes a logarithmic number of steps. Neighbours are never
+    gathered: the choice is a partial aggregate.
     """
-    edges = checkpoint(_simplified(edges.toDF("a", "b")))
+    edges = _simplified(edges.toDF("a", "b"))
     steps = []
     while True:
-        moves = checkpoint(_moves(edges, seed=len(steps)))
+        stars = checkpoint(_stars(edges, seed=len(steps)))
+        moves = stars.groupBy("node").agg(F.min_by("centre", "priority").alias("target"))
         steps.append(moves)
-        edges = checkpoint(_simplified(_move(_move(edges, "a", moves), "b", moves)))
-        if edges.count() <= remainder_edges:
+        # A node that was offered several centres links the places to which those have moved.
+        edges = checkpoint(_simplified(_move(_move(stars, "node", moves), "centre", moves).select("node", "centre")))
+        if not edges.count():
             break
 
-    labels = _finish(edges)
+    labels = steps.pop()
     for moves in reversed(steps):
         labels = _move(moves, "target", labels)
     return labels.select("node", F.col("target").alias("component"))
 
 
+def lowest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count`` - 1, the lowest node that the edges from ``a`` to ``b`` connect it to."""
+    label = np.arange(count)
+    while len(a):
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := label[label], label):
+            label = jumped
+        apart = label[a] != label[b]
+        a, b = label[a[apart]], label[b[apart]]
+    return label
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    a, b = map(F.col, edges.columns)
+    return edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+def _stars(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node of each partition, the node with the lowest hash that it reaches within the partition."""
 
-    lower_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("end"))
-    return ends.groupBy("node").agg(F.min_by("end", priority("end")).alias("target"))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            a, b, of_a, of_b = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+            # The hash of a long is one to one, so it identifies a node as well as it ranks it.
+            priorities, first, ends = np.unique(np.r_[of_a, of_b], return_index=True, return_inverse=True)
+            nodes = np.r_[a, b][first]
+            centres = lowest_reachable(len(nodes), ends[: len(a)], ends[len(a) :])
+            yield pa.record_batch([nodes, nodes[centres], priorities[centres]], ["node", "centre", "priority"])
+
+    ranked = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"of_{end}") for end in "ab"])
+    return ranked.mapInArrow(merge, "node long, centre long, priority long")
 
 
 def _move(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by its target, if it has one."""
     renamed = moves.select(F.col("node").alias(column), F.col("target").alias("moved"))
     return rows.join(renamed, column, "left").withColumn(column, F.coalesce("moved", column)).drop("moved")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                # The lowest node becomes the root, so a retried task gives the same labels.
-                low, high = sorted((root(a), root(b)))
-                parents[high] = low
-        nodes = list(parents)
-        yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())], ["node", "target"])
-
-    return edges.coalesce(1).mapInArrow(union_find, "node long, target long")

@@ -76,12 +76,13 @@ def grouped(pairs) -> set[frozenset]:
     return set(map(frozenset, members.values()))
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 10_000])
-def test_components_of_a_chain_a_star_and_scattered_edges(spark, remainder_edges):
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_components_of_a_chain_a_star_and_scattered_edges(request, session):
+    spark = request.getfixturevalue(session)
     rng = random.Random(5)
     edges = [(node, node + 1) for node in range(80)] + [(-1, leaf) for leaf in range(1000, 1200)]
     edges += [tuple(rng.sample(range(2000, 2200), 2)) for _ in range(90)]
-    found = connected_components(spark.createDataFrame([*edges, (5, 5), (1, 0)], "a long, b long"), remainder_edges)
+    found = connected_components(spark.createDataFrame([*edges, (5, 5), (1, 0)], "a long, b long"))
     assert grouped(found.collect()) == groups_of(set(itertools.chain(*edges)), edges)
 
 
