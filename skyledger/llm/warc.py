@@ -62,7 +62,7 @@ def write_archives(
     shared = digests.groupBy("digest").agg(first, F.count("*").alias("copies")).where("copies > 1")
     originals = shared.select("digest", F.col("first.name").alias("original"), F.col("first.url").alias("original_url"))
     revisits = salted_join(digests.select("name", "digest"), originals, "digest", "name").where("name != original")
-    rows = named.join(checkpoint(revisits.drop("digest")).hint("shuffle_hash"), "name", "left")
+    rows = named.join(checkpoint(revisits.drop("digest").distinct()).hint("shuffle_hash"), "name", "left")
     date = f"{captured_at.astimezone(datetime.UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def serialize(*columns: pa.Array) -> Sequence:

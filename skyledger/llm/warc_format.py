@@ -40,7 +40,7 @@ def parse_fields(lines: bytes) -> Fields:
     name = None
     for line in lines.decode(errors="replace").split("\n"):
         if line[:1] in (" ", "\t") and name in fields:
-            fields[name] += " " + line.strip()
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
             continue
         name, colon, value = line.partition(":")
         name = name.lower()
