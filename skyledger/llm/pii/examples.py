@@ -55,6 +55,7 @@ _HARMLESS = (
     *("<l4-8>-<l3-8>-<l3-8>-20<d2>", "<l4-9>_<l4-9>_<l4-9><d1>", "<l3-9> at <l3-9>.<l2-8>", "<l6-14>", "<u2><d14-20>"),
     *("https://<l5-9>.<l3>/<l4-9>/<d4>/<l5-12>", "<l5-12>.<l3>", "<u1><l5>-<d1>.<d1>", "<u3>-<d1>-<u1><l5>"),
 )
+_NEIGHBOURS = ("<n1><l2>", "<l3><n1>", "<n1>,", "<n1>.<n1>.<n1>.<n1>")
 _LEADS = ("{} {}", "{}: {}", "{}={}", '{} = "{}"', '"{}": "{}"', "{} is {}", "{} no. {}", "{}='{}'")
 
 
@@ -72,6 +73,10 @@ def planted_examples(snippets: Sequence[str], count: int = EXAMPLES, seed: int =
     for _ in range(count):
         words = rng.choice(snippets or [""]).split()
         seat = rng.randint(0, len(words))
+        if rng.random() < 0.1:
+            # Personal data comes in clusters, so a neighbour that begins or ends with a digit says little.
+            words.insert(seat, _filled(rng, _NEIGHBOURS))
+            seat += rng.randint(0, 1)
         kind, cue, value = _invent(rng)
         lead = rng.choice(_LEADS).format(rng.choice([cue, cue.title(), cue.upper()]), value) if cue else value
         head = " ".join([*words[:seat], lead])

@@ -71,5 +71,5 @@ def _context(before: str, after: str, kind: str) -> list[float]:
         words_since(HARMLESS_CUES),
         before.rstrip(" \"'").endswith(("=", ":")),
         before.endswith(("-", "/", ".", "#", "$")),
-        len(digits_of(before[-6:] + after[:6])),
+        len(digits_of(before[-2:] + after[:2])),
     ]
