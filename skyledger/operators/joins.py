@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from skyledger.session import checkpoint
 
-# Either broadcast in keep_ids has at most this many rows of one or two longs.
+# Either broadcast of an IdSet has at most this many rows of one or two longs.
 BROADCAST_IDS = 4_000_000
 
 _BYTES_PER_VALUE = 12
@@ -57,25 +57,42 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** _SIZE_PREFIXES.index(prefix)
 
 
-def keep_ids(rows: DataFrame, column: str, ids: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
-    """The rows whose ``column`` is among ``ids``, without shuffling the many wide rows that are not.
+class IdSet:
+    """A stored column of longs by which to pick wide rows, without shuffling the many that are not among them.
 
     The ids are counted first and broadcast if they are few enough. Otherwise they are folded into a
-    bit set of fixed size, which discards most other rows where they are read, and an ordinary
+    bit set of fixed size, which settles most other rows where they are read, and an ordinary
     shuffled join settles the rest.
     """
-    wanted = checkpoint(ids.toDF(column))
-    count, lowest, highest = wanted.agg(F.count(column), F.min(column), F.max(column)).first()
-    # Ids mostly rise with time, so their range lets the scan skip old files altogether.
-    rows = rows.where(F.col(column).between(lowest, highest))
-    if count <= broadcast_ids:
-        return rows.join(F.broadcast(wanted), column, "left_semi").select(*rows.columns)
-
-    word, bit = _bit_address(column, broadcast_ids)
-    bit_set = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    likely = rows.join(F.broadcast(bit_set), is_set, "left_semi")
-    return likely.join(wanted.hint("merge"), column, "left_semi").select(*rows.columns)
+
+    def __init__(self, ids: DataFrame, broadcast_ids: int = BROADCAST_IDS):
+        self._ids, self._words = checkpoint(ids.toDF("_id")), broadcast_ids
+        self.size, *self._span = self._ids.agg(F.count("_id"), F.min("_id"), F.max("_id")).first()
+
+    def keep(self, rows: DataFrame, column: str) -> DataFrame:
+        # Ids mostly rise with time, so their range lets the scan skip old files altogether.
+        return self._join(rows.where(F.col(column).between(*self._span)), column, "left_semi")
+
+    def drop(self, rows: DataFrame, column: str) -> DataFrame:
+        others = self._join(rows, column, "left_anti")
+        return others if self.size <= self._words else others.union(self._by_bit_set(rows, column, "left_anti"))
+
+    def _join(self, rows: DataFrame, column: str, how: str) -> DataFrame:
+        if self.size <= self._words:
+            return rows.join(F.broadcast(self._ids), F.col(column) == F.col("_id"), how)
+        likely = self._by_bit_set(rows, column, "left_semi")
+        return likely.join(self._ids.hint("merge"), F.col(column) == F.col("_id"), how)
+
+    def _by_bit_set(self, rows: DataFrame, column: str, how: str) -> DataFrame:
+        word, bit = _bit_address("_id", self._words)
+        bit_set = self._ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        word, bit = _bit_address(column, self._words)
+        return rows.join(F.broadcast(bit_set), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+
+
+def keep_ids(rows: DataFrame, column: str, ids: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """The rows whose ``column`` is among ``ids``."""
+    return IdSet(ids, broadcast_ids).keep(rows, column)
 
 
 def _bit_address(column: str, words: int) -> tuple[Column, Column]:

@@ -7,7 +7,10 @@ a new folder, and takes effect when a small numbered file lists that folder as p
     <warehouse>/<table>/versions/00000007.json
 
 Data files are never changed or deleted. A reader keeps the version that it opened, and the
-leftovers of a failed job are ignored because no version lists them.
+leftovers of a failed job are ignored because no version lists them. The versions of tables that
+change together name one more small file, and count only once that exists::
+
+    <warehouse>/changes/<id>
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ import dataclasses
 import itertools
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +31,11 @@ from pyspark.sql.types import StructType
 from skyledger.session import checkpoint, new_folder
 from skyledger.sources.files import Folder
 
+# So many writes of a feed are merged into one, so many of those again, and so on.
+WRITES_PER_MERGE = 32
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DONE, _ABANDONED = "done", "abandoned"
 
 
 class MissingTableError(LookupError):
@@ -72,9 +80,32 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def snapshot(self, names: Sequence[str]) -> list[Table]:
+        """Open several tables as of one moment, so that none shows a joint change that another lacks."""
+        tables = [self.table(name) for name in names]
+        while any(table.paths != self.table(table.name).paths for table in tables[:-1]):
+            tables = [self.table(name) for name in names]
+        return tables
+
+    @contextmanager
+    def together(self, tables: Iterable[Table]) -> Iterator[None]:
+        """Readers see all that the enclosed code writes to ``tables`` at once when it ends, or none of it."""
+        change, tables = f"changes/{uuid.uuid4().hex}", list(tables)
+        for table in tables:
+            table.change = change
+        try:
+            yield
+        finally:
+            for table in tables:
+                table.change = None
+        try:
+            self.folder.create_text(change, _DONE)
+        except FileExistsError as error:
+            raise ConcurrentWriteError("Another job has written to one of the tables meanwhile.") from error
+
     def expose(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Make tables readable by name in Spark SQL, replacing earlier views of those names."""
-        tables = {name: self.read(name) for name in names}
+        tables = {table.name: table.read() for table in self.snapshot(names)}
         for name, rows in tables.items():
             rows.createOrReplaceTempView(name)
         return tables
@@ -104,7 +135,9 @@ class Table:
         self.name = name
         self._spark, self._folder = warehouse.spark, warehouse.folder
         self.version = self._latest_version()
-        latest = json.loads(self._folder.read_text(self._version_file(self.version))) if self.exists else {}
+        self.change: str | None = None
+        self._unfinished: set[str] = set()
+        latest = next(filter(self._counts, map(self._record, range(self.version, 0, -1))), {})
         self.comment: str = latest.get("comment", "")
         self.schema = StructType.fromJson(latest["schema"]) if latest else None
         self.partition_by: str | None = latest.get("partition_by", partition_by)
@@ -113,7 +146,7 @@ class Table:
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        return self.schema is not None
 
     def position(self, feed: str) -> int | None:
         """The number of the last batch applied from ``feed``."""
@@ -133,23 +166,37 @@ class Table:
         partitioned = reader.option("basePath", self._folder.url(f"{self.name}/data")).parquet(*urls)
         return partitioned.select(*contents.schema.names)
 
+    def read_partitions(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of the non-null partitions whose value, as text, is wanted. No other folder is even listed."""
+        values = {path: path.rpartition("=")[2] for path in self.paths}
+        wanted = [path for path, value in values.items() if value != _NULL_PARTITION and is_wanted(value)]
+        return self.read(Contents(self.schema, tuple(wanted)))
+
     def highest(self, column: str) -> int:
         """The highest serial number given out in a column, 0 if none."""
         return (self.read().agg(F.max(column)).first()[0] or 0) if self.paths else 0
 
-    def stage(self, rows: DataFrame | Contents) -> Contents:
-        """Write rows where no reader sees them yet."""
+    def stage(self, rows: DataFrame | Contents, partition: Column | None = None, merges: int = 0) -> Contents:
+        """Write rows where no reader sees them yet. ``partition`` gives the partition of rows that have no such column."""
         if isinstance(rows, Contents):
             return rows
-        folder = f"{self.name}/data/write=w{uuid.uuid4().hex}"
+        folder = f"{self._write_prefix(merges)}{uuid.uuid4().hex}"
         if not self.partition_by:
             rows.write.parquet(self._folder.url(folder))
             return Contents(rows.schema, (folder,))
+        placed = rows if partition is None else rows.withColumn(self.partition_by, partition)
         # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(self._folder.url(folder))
+        writer = placed.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        writer.parquet(self._folder.url(folder))
         partitions = [name for name in self._folder.names(folder) if name.startswith(f"{self.partition_by}=")]
         return Contents(rows.schema, tuple(f"{folder}/{name}" for name in partitions))
 
+    def widen(self, schema: StructType) -> Table:
+        """Give the table further columns, which are null in the rows that it has. No file is rewritten."""
+        if self.schema.names == schema.names:
+            return self
+        return self._commit(Contents(schema, self.paths), (), self._positions, None)
+
     def create_if_absent(self, schema: StructType, comment: str = "") -> Table:
         if not self.exists:
             self.comment = comment
@@ -189,28 +236,72 @@ class Table:
         if self.has(batch) or not self.paths:
             return self.append(rows, batch)
         file = F.concat(F.lit(f"{self.name}/data/"), F.substring_index("_metadata.file_path", "/", -2))
-        holders = self.read().select(*keys.columns, file.alias("file")).distinct().join(keys, keys.columns, "left_semi")
-        touched = set(partition_values(holders, "file"))
-
-        opened = {path.rpartition("/")[0] for path in touched} & set(self.paths)
-        files = {f"{path}/{name}" for path in opened for name in self._folder.names(path) if name.endswith(".parquet")}
-        kept = sorted((set(self.paths) | files) - opened - touched)
+        holders = self.read().select(*keys.columns, file.alias("file")).distinct()
+        marked = holders.join(keys.withColumn("_doomed", F.lit(True)), keys.columns, "left")
+        # One row per file, of which Spark holds a list anyway.
+        files = dict(marked.groupBy("file").agg(F.count("_doomed") > 0).collect())
+
+        touched = {path for path, is_touched in files.items() if is_touched}
+        opened = {path.rpartition("/")[0] for path in touched}
+        kept = sorted({*self.paths, *(path for path in files if path.rpartition("/")[0] in opened)} - opened - touched)
         survivors = self.read(Contents(self.schema, tuple(touched))).join(keys, keys.columns, "left_anti")
         return self._commit(rows.unionByName(survivors), kept, self._positions, batch)
 
     def compact(self) -> Table:
         """Rewrite the many small files that frequent appends leave into few large ones."""
-        return self._commit(self.read().hint("rebalance"), (), self._positions, None)
+        return self._merge(self.paths, merges=1)
 
     def unused_folders(self) -> list[str]:
         """The data folders that this version does not read, for a retention policy to remove."""
-        used = {"/".join(path.split("/")[:3]) for path in self.paths}
+        used = set(map(_write_of, self.paths))
         written = [f"{self.name}/data/{name}" for name in self._folder.names(f"{self.name}/data")]
         return [self._folder.url(folder) for folder in written if folder not in used]
 
     def _version_file(self, version: int) -> str:
         return f"{self.name}/versions/{version:08d}.json"
 
+    def _write_prefix(self, merges: int) -> str:
+        return f"{self.name}/data/write={'m' * merges}w"
+
+    def _record(self, version: int) -> dict:
+        return json.loads(self._folder.read_text(self._version_file(version)))
+
+    def _counts(self, record: dict) -> bool:
+        change = record.get("change")
+        if change and not self._folder.exists(change):
+            self._unfinished.add(change)
+            return False
+        return not change or self._folder.read_text(change) == _DONE
+
+    def _abandon_unfinished(self) -> None:
+        """Make sure that no joint change that this table has skipped can take effect after all."""
+        for change in self._unfinished:
+            with suppress(FileExistsError):
+                self._folder.create_text(change, _ABANDONED)
+            if self._folder.read_text(change) == _DONE:
+                raise ConcurrentWriteError(f"{self.name} has changed since it was opened.")
+        self._unfinished.clear()
+
+    def _merge(self, paths: Sequence[str], merges: int) -> Table:
+        rows, partition = self.read(Contents(self.schema, tuple(paths))), None
+        if self.partition_by and self.partition_by not in rows.columns:
+            value = F.regexp_extract("_metadata.file_path", r"=([^/=]*)/[^/]*$", 1)
+            partition = F.nullif(value, F.lit(_NULL_PARTITION))
+        merged = self.stage(rows if self.partition_by else rows.hint("rebalance"), partition, merges)
+        return self._commit(merged, sorted(set(self.paths) - set(paths)), self._positions, None)
+
+    def _merge_if_due(self) -> Table:
+        """Keep the number of folders logarithmic in the number of batches, at a logarithmic cost in rewriting."""
+        paths, merges = self.paths, 0
+        while paths:
+            merges += 1
+            larger = f"{self.name}/data/write={'m' * merges}"
+            alike = [path for path in paths if not path.startswith(larger)]
+            if len(set(map(_write_of, alike))) >= WRITES_PER_MERGE:
+                self._merge(alike, merges)
+            paths = [path for path in self.paths if path.startswith(larger)]
+        return self
+
     def _latest_version(self) -> int:
         """Versions count from 1 without gaps, so the last is found without listing a stream's many thousands."""
 
@@ -228,10 +319,12 @@ class Table:
         if kept and rows.schema.simpleString() != self.schema.simpleString():
             raise ValueError(f"{self.name} is {self.schema.simpleString()}, not {rows.schema.simpleString()}.")
         staged = self.stage(rows)
+        self._abandon_unfinished()
         version, paths = self.version + 1, (*kept, *staged.paths)
         positions = positions | ({batch.feed: batch.number} if batch else {})
         record = {
             "version": version,
+            "change": self.change,
             "comment": self.comment,
             "schema": staged.schema.jsonValue(),
             "partition_by": self.partition_by,
@@ -243,7 +336,11 @@ class Table:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.name} has changed since version {self.version}.") from error
         self.version, self.schema, self.paths, self._positions = version, staged.schema, paths, positions
-        return self
+        return self._merge_if_due() if batch else self
+
+
+def _write_of(path: str) -> str:
+    return "/".join(path.split("/")[:3])
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
