@@ -22,7 +22,10 @@ BAD_TIME = "bad_time"
 BAD_MEASURE = "bad_measure"
 
 _SERVICE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d)?\z"
-_DATE_LENGTH = len("yyyy-MM-dd")
+_WHOLE_DATE = r"\d-\d\d?-\d"
+_STRING_LIKE_ARRAY = r':\s*"(?=\[|\\u005[bB])'
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_MEMBER_STRING_OR_OTHER = rf'(:)(\s*")({_REST_OF_STRING})|("{_REST_OF_STRING})'
 
 
 def hourly_arrays(payload: str, measures: Sequence[str]) -> Column:
@@ -47,11 +50,15 @@ def hourly_arrays(payload: str, measures: Sequence[str]) -> Column:
 
 def _irregular_arrays(payload: str, measures: Sequence[str]) -> str:
     members = ", ".join(f"loose.`{name}`" for name in ("time", *measures))
+    # A member that is read as text looks the same whether it is an array or a string that spells one.
+    # With a blank put in front of such strings, only an array starts with a bracket.
+    unambiguous = f"regexp_replace({payload}, r'{_STRING_LIKE_ARRAY}', '$0 ')"
+    elements = f"if(startswith(one, '['), {_parsed('one', 'array<string>')}, NULL)"
     texts = _let(
         "loose",
-        _parsed(payload, _hourly_schema("variant", "variant", measures)) + ".hourly",
+        _parsed(unambiguous, _hourly_schema("string", "string", measures)) + ".hourly",
         f"""CASE WHEN loose IS NOT NULL AND array_contains({_keys_of(payload, "hourly")}, 'time')
-                 THEN transform(array({members}), one -> try_variant_get(one, '$', 'array<string>')) END""",
+                 THEN transform(array({members}), one -> {elements}) END""",
     )
     needed = f"transform(slice(texts, 2, {len(measures)}), one -> slice(one, 1, array_size(texts[0])))"
     fault = f"""
@@ -93,8 +100,9 @@ def hour_count(payload: str) -> Column:
 
 def forecast_time(text: Column) -> Column:
     """An element of the time axis as a wall clock. Null stays null; unreadable text fails the job."""
-    # The cast alone would read a bare number such as 2025 as that year's first hour.
-    parsed = F.when(F.octet_length(text) >= _DATE_LENGTH, text.try_cast("timestamp_ntz"))
+    # The cast alone would read a bare year or month as its first hour. The usual dashes spare the pattern.
+    has_date = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-") | text.rlike(_WHOLE_DATE)
+    parsed = F.when(has_date, text.try_cast("timestamp_ntz"))
     failure = F.raise_error(F.concat(F.lit(f"Unreadable payload: {BAD_TIME} '"), text, F.lit("'")))
     return F.when(text.isNotNull(), F.coalesce(parsed, failure))
 
@@ -115,12 +123,29 @@ def members_of(payload: str, *names: str) -> Column:
     def members(parsed: Column, name: str) -> Column:
         # Spark keeps an earlier member of this name if the last one is no object, and flags a misfit.
         last_is_object = F.array_size(F.expr(_keys_of(payload, name))) > 0
-        return F.when(parsed[MISFIT].isNull() | last_is_object, last_members(parsed[name])).alias(name)
+        found = F.when(parsed[MISFIT].isNull(), parsed[name]).when(last_is_object, _members_by_text(payload, name))
+        return let(found, last_members).alias(name)
 
     schema = "".join(f"`{name}` map<string, variant>, " for name in names) + f"{MISFIT} string"
     return let(parse(payload, schema), lambda parsed: F.struct(*[members(parsed, name) for name in names]))
 
 
+def _members_by_text(payload: str, name: str) -> Column:
+    """The members of a top-level object, even if an object within them repeats a key, which no variant can hold.
+
+    Such an inner object becomes an empty one, or within an array its text. Strings are first given a
+    leading colon, which tells them from the text of any other value.
+    """
+
+    def as_variant(_: Column, text: Column) -> Column:
+        repeating = F.when(text.startswith("["), parse(text, "array<string>").cast("variant"))
+        other = F.coalesce(F.try_parse_json(F.coalesce(text, F.lit("null"))), repeating, F.parse_json(F.lit("{}")))
+        return F.when(text.startswith(":"), F.substr(text, F.lit(2)).cast("variant")).otherwise(other)
+
+    marked = F.regexp_replace(payload, _MEMBER_STRING_OR_OTHER, "$1$2$1$3$4")
+    return F.transform_values(parse(marked, f"`{name}` map<string, string>")[name], as_variant)
+
+
 def member_value(members: Column, key: Column) -> Column:
     """The value under ``key`` in the result of ``members_of``, null if there is none."""
     return F.get(F.filter(members, lambda member: member["key"] == key), 0)["value"]
