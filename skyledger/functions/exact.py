@@ -7,7 +7,8 @@ the true decimal result: 0.1 plus 0.2 is 0.3, and equal means are equal doubles.
 
 The whole numbers are held in doubles. That aggregates about three times as fast as ``DecimalType``
 and cannot overflow on a wild value. Results are exact up to 900,000 with ten decimals and up to
-200 million with two; larger ones keep the sixteen significant digits of a double.
+200 million with two; larger ones keep the sixteen significant digits of a double. Sums over all
+cities can grow beyond that, so ``grand_total`` and ``grand_mean`` add in ``DecimalType`` after all.
 """
 
 from __future__ import annotations
@@ -45,6 +46,23 @@ def exact_mean(value: ColumnOrName) -> Column:
     return F.try_divide(F.sum(to_units(value)), F.count(value) * UNITS_PER_ONE)
 
 
+def grand_total(value: ColumnOrName) -> Column:
+    """Like ``exact_total``, for any number of rows."""
+    total = (_grand_units(value) * F.expr("1e-10BD")).cast("double")
+    return F.coalesce(total, F.sum(value), F.lit(0.0))
+
+
+def grand_mean(value: ColumnOrName) -> Column:
+    """Like ``exact_mean``, for any number of rows."""
+    return F.coalesce(F.try_divide(_grand_units(value).cast("double"), F.count(value) * UNITS_PER_ONE), F.avg(value))
+
+
+def _grand_units(value: ColumnOrName) -> Column:
+    """The sum in units as a decimal, or null if some wild value does not fit into a long."""
+    units = to_units(value).try_cast("long")
+    return F.when(F.count(units) == F.count(value), F.sum(units.cast("decimal(19, 0)")).try_cast("decimal(27, 0)"))
+
+
 def exact_difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     return from_units(to_units(left) - to_units(right))
 

@@ -11,7 +11,14 @@ from skyledger.functions.payload import digest
 from skyledger.operators import layers
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.ordering import numbered
-from skyledger.operators.versions import CITY_DAY, VERSION, best_hourly, current_versions, newest_first
+from skyledger.operators.versions import (
+    CITY_DAY,
+    VERSION,
+    contending_blocks,
+    current_versions,
+    newest_first,
+    newest_hours,
+)
 from skyledger.schemas import MEASURES, PAYLOAD_COLUMNS
 from skyledger.session import checkpoint
 
@@ -139,15 +146,16 @@ def payload_usage(payloads: DataFrame) -> DataFrame:
     """
     # Whoever wins a day also wins an hour of it, so only the winners of hours need to compete for it.
     wins_day = F.row_number().over(Window.partitionBy(*CITY_DAY).orderBy(*newest_first())) == 1
+    blocks = contending_blocks(payloads, ())
     wins = (
-        best_hourly(payloads, ())
+        newest_hours(blocks, ())
         .groupBy("city", local_day().alias("day"), *VERSION)
         .count()
         .withColumn("wins_day", wins_day)
         .groupBy(F.col("bronze_record_id").alias("id"))
         .agg(F.sum("count").alias("hours_won"), F.count_if("wins_day").alias("days_won"))
     )
-    current = current_versions(layers.usable_versions(payloads)).select(
+    current = current_versions(blocks).select(
         F.col("bronze_record_id").alias("id"), F.lit(True).alias("is_current")
     )
     return (

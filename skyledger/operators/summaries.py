@@ -5,14 +5,14 @@ The inputs have one row per city and day, or per city and hour, so the calendar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import local_day, week_start
 from skyledger.functions.display import comparable
-from skyledger.functions.exact import exact_mean, exact_total, mean_of_means
+from skyledger.functions.exact import exact_mean, exact_total, grand_total, mean_of_means
 from skyledger.operators.ordering import numbered
 from skyledger.schemas import (
     AVG_TEMP,
@@ -31,13 +31,13 @@ from skyledger.schemas import (
 TOP_LIST_METRICS = (MAX_TEMP, TOTAL_RAIN, TOTAL_ET0)
 
 
-def period_figures() -> list[Column]:
+def period_figures(total: Callable[[str], Column] = exact_total) -> list[Column]:
     """Aggregates of daily rows. Every day weighs the same, and a total without values is 0."""
     return [
         mean_of_means(AVG_TEMP).alias(AVG_TEMP),
         F.max(MAX_TEMP).alias(MAX_TEMP),
-        exact_total(TOTAL_RAIN).alias(TOTAL_RAIN),
-        exact_total(TOTAL_ET0).alias(TOTAL_ET0),
+        total(TOTAL_RAIN).alias(TOTAL_RAIN),
+        total(TOTAL_ET0).alias(TOTAL_ET0),
         mean_of_means(AVG_WIND).alias(AVG_WIND),
     ]
 
@@ -76,7 +76,7 @@ def weekly_rollup(best_daily: DataFrame) -> DataFrame:
     return (
         best_daily.withColumn("week_start", week_start("day"))
         .cube("city", "week_start")
-        .agg(level.alias("level"), F.count("*").alias("city_days"), *period_figures())
+        .agg(level.alias("level"), F.count("*").alias("city_days"), *period_figures(grand_total))
         .select("level", "city", "week_start", "city_days", *PERIOD_METRICS)
     )
 
@@ -112,3 +112,13 @@ def daily_series(
 def hourly_series(labelled_hourly: DataFrame, measures: Sequence[str] = CHARTED_MEASURES) -> DataFrame:
     """Hourly chart data in long form. A null value keeps its row."""
     return _long_form(labelled_hourly, ["city", "city_label", "record_time"], measures)
+
+
+def drill_down_series(selected_hours: DataFrame) -> DataFrame:
+    """Each request's hourly chart in long form. ``point_position`` counts the hours of each series from 1."""
+    position = F.row_number().over(Window.partitionBy("request_id").orderBy("record_time"))
+    keys = ["request_id", "city", "city_label"]
+    points = selected_hours.withColumn("point_position", position)
+    return _long_form(points, [*keys, "point_position", "record_time"], CHARTED_MEASURES).select(
+        *keys, "metric", "point_position", "record_time", "metric_value"
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import lead_days, local_day
 from skyledger.functions.columns import or_empty, rows_where
-from skyledger.functions.exact import exact_difference, exact_mean, exact_midpoint, exact_sum, settle
+from skyledger.functions.exact import exact_difference, exact_mean, exact_midpoint, exact_sum, grand_mean, settle
 from skyledger.functions.payload import forecast_time
 from skyledger.operators import layers
 from skyledger.operators.joins import join_lookup
@@ -19,11 +19,11 @@ from skyledger.operators.ordering import numbered
 from skyledger.operators.versions import (
     CITY_DAY,
     VERSION,
-    best_hourly,
+    contending_blocks,
     current_versions,
     dated,
-    newest,
     newest_days,
+    newest_days_of,
     newest_first,
     newest_hours,
 )
@@ -72,10 +72,11 @@ def rain_forecast_skill(daily: DataFrame) -> DataFrame:
 def lead_time_error(payloads: DataFrame) -> DataFrame:
     """Bias, mean absolute error and root mean squared error of hourly forecasts, per measure and lead.
 
-    Forecasts meet the final values a day at a time, as arrays, and become hourly rows only afterwards.
+    Payloads are parsed once. Forecasts meet the final values a day at a time, as arrays, and become
+    hourly rows only afterwards.
     """
     blocks = (
-        layers.hour_blocks(payloads, CHARTED_MEASURES)
+        checkpoint(layers.hour_blocks(payloads, CHARTED_MEASURES).drop("created_at"))
         .withColumn("clocks", F.transform("times", forecast_time))
         .withColumn("day", F.explode(F.array_distinct(F.col("clocks").cast("array<date>"))))
         .withColumn("lead_days", lead_days())
@@ -100,8 +101,8 @@ def lead_time_error(payloads: DataFrame) -> DataFrame:
         return F.struct(
             F.lit(measure).alias("measure"),
             F.count(error).alias("pairs"),
-            exact_mean(error).alias("bias"),
-            exact_mean(F.abs(error)).alias("mae"),
+            grand_mean(error).alias("bias"),
+            grand_mean(F.abs(error)).alias("mae"),
             settle(F.sqrt(F.avg(error * error))).alias("rmse"),
         )
 
@@ -191,10 +192,10 @@ def forecast_revisions(payloads: DataFrame) -> DataFrame:
 
 def compare_latest_rules(payloads: DataFrame) -> DataFrame:
     """Each city-day's rain under the three meanings of "latest": per city, per day and per hour."""
-    # With its null day kept, this also names a current payload whose times are all null.
-    daily = checkpoint(newest(layers.daily_history(payloads, [TOTAL_RAIN]), CITY_DAY))
+    blocks = contending_blocks(payloads, [RAIN])
+    daily = checkpoint(newest_days_of(blocks, [RAIN], [TOTAL_RAIN]))
     by_hour = (
-        best_hourly(payloads, [RAIN])
+        newest_hours(blocks, [RAIN])
         .groupBy("city", local_day().alias("day"))
         .agg(
             exact_sum(RAIN).alias("hourly_rule_rain"),

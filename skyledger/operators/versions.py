@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName
+from skyledger.functions.payload import hour_count
 from skyledger.operators import layers
 from skyledger.operators.joins import keep_ids
 from skyledger.operators.ordering import numbered
@@ -52,10 +53,24 @@ def current_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def leading_ids(payloads: DataFrame) -> DataFrame:
+    """The id of each city's newest payload, whatever it holds. No payload text is read."""
+    return current_versions(payloads.withColumnRenamed("id", "bronze_record_id")).select("bronze_record_id")
+
+
 def current_payloads(payloads: DataFrame) -> DataFrame:
-    """Each city's newest payload that has any hour. Winners are chosen on keys alone."""
-    winners = current_versions(layers.usable_versions(payloads))
-    return keep_ids(payloads, "id", winners.select("bronze_record_id"))
+    """Each city's newest payload that has any hour.
+
+    Only each city's very newest payload is parsed. The older ones are parsed just for the cities where that is empty.
+    """
+    leaders = keep_ids(payloads, "id", leading_ids(payloads))
+    leaders = checkpoint(leaders.withColumn("_has_hours", hour_count("raw_json") > 0))
+    winners, empty = leaders.where("_has_hours").drop("_has_hours"), leaders.where("NOT _has_hours").select("city")
+    if not empty.count():
+        return winners
+    others = keep_ids(payloads, "id", payloads.join(empty, "city", "left_semi").select("id"))
+    usable = others.where(hour_count("raw_json") > 0).withColumn("bronze_record_id", F.col("id"))
+    return winners.union(checkpoint(newest(usable, ["city"]).select(*payloads.columns)))
 
 
 def hourly_current(payloads: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -78,6 +93,12 @@ def newest_days(daily: DataFrame) -> DataFrame:
     return newest(dated(daily), CITY_DAY)
 
 
+def mark_current(days: DataFrame, current: DataFrame) -> DataFrame:
+    """Add ``is_current``: whether the ``current`` daily model holds the row's city and day."""
+    held = current.select(*CITY_DAY, F.lit(True).alias("is_current"))
+    return days.join(held, list(CITY_DAY), "left").fillna({"is_current": False})
+
+
 def best_daily(payloads: DataFrame, metrics: Sequence[str] = DAILY_METRICS) -> DataFrame:
     """The newest known figures per city and day. A payload wins a whole day even with one hour of it."""
     return newest_days(layers.daily_history(payloads, metrics))
@@ -104,6 +125,22 @@ def newest_hours(blocks: DataFrame, measures: Sequence[str]) -> DataFrame:
     return winners.drop("block_start", "position", "created_at")
 
 
+def contending_blocks(payloads: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The ``layers.hour_blocks`` whose hours no newer payload lists alike, stored after one parse of the payloads.
+
+    A payload that wins an hour, a day or its city keeps all the blocks concerned. So ``newest_hours``
+    and ``newest_days_of`` give the same winners from these as from all payloads.
+    """
+    alike = Window.partitionBy(F.xxhash64("city", "times"), "city", "times").orderBy(*newest_first())
+    ranked = layers.hour_blocks(payloads, measures).withColumn("_rank", F.rank().over(alike))
+    return checkpoint(ranked.where("_rank = 1").drop("_rank"))
+
+
+def newest_days_of(blocks: DataFrame, measures: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """The newest daily row per city and day of some blocks. The null day stays, as its payload may be current."""
+    return newest(layers.roll_up_days(layers.expand_series(blocks, measures), metrics), CITY_DAY)
+
+
 def version_ranks(payloads: DataFrame) -> DataFrame:
     """Each city's usable versions, ranked from the newest, which is the current one."""
     versions = checkpoint(layers.usable_versions(payloads))

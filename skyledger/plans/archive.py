@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators import audits
+from skyledger.operators.joins import IdSet
 from skyledger.sources.warehouse import Warehouse
 
 LIVE_PAYLOADS = "live_payloads"
@@ -20,13 +21,9 @@ def archive_superseded(payloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     usage = warehouse.table(PAYLOAD_USAGE).replace(audits.payload_usage(payloads)).read()
     # In a daily feed nearly every payload wins its first day, so the archived ids are the short list.
-    archived = usage.where(F.col("tier") == audits.ARCHIVE).select("id", "tier")
-    staged = warehouse.stage_split(
-        payloads.join(archived, "id", "left"),
-        F.when(F.isnull("tier"), LIVE_PAYLOADS).otherwise(ARCHIVED_PAYLOADS),
-        {LIVE_PAYLOADS: payloads.columns, ARCHIVED_PAYLOADS: payloads.columns},
-    )
-    # The archive goes first, so that a stop in between leaves no payload in neither table.
-    for name in (ARCHIVED_PAYLOADS, LIVE_PAYLOADS):
-        warehouse.table(name).replace(staged[name])
+    archived = IdSet(usage.where(F.col("tier") == audits.ARCHIVE).select("id"))
+    live, archive = tables = warehouse.table(LIVE_PAYLOADS), warehouse.table(ARCHIVED_PAYLOADS)
+    with warehouse.together(tables):
+        live.replace(archived.drop(payloads, "id"))
+        archive.replace(archived.keep(payloads, "id"))
     return usage
