@@ -8,12 +8,11 @@ targets is searched exactly, and the number is chosen to find the wanted share o
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +34,6 @@ _HOURS = 24
 _DISTANCES_AT_ONCE = 4_000_000
 _MATCHES = "target string, analog_city string, analog_day int, cell int, distance double"
 
-# Tasks get this module's NumPy helpers along with their code, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def day_profiles(best_hourly: DataFrame) -> DataFrame:
     """``city``, ``day`` and the ``curve`` of every day that has a temperature at all 24 whole hours."""
@@ -52,10 +48,14 @@ def day_profiles(best_hourly: DataFrame) -> DataFrame:
     )
 
 
-def analog_days(profiles: DataFrame, analogs: int = ANALOGS, recall: float = WANTED_RECALL) -> DataFrame:
+def analog_days(
+    profiles: DataFrame, analogs: int = ANALOGS, recall: float = WANTED_RECALL, most_pivots: int = MOST_PIVOTS
+) -> DataFrame:
     """For each city's latest profile, the nearest earlier profiles found, with their true distances.
 
-    Every target gets ``analogs`` rows, or all its candidates if it has fewer.
+    Every target gets ``analogs`` rows, or all its candidates if it has fewer. There are as many cells as
+    the root of the number of curves, up to ``most_pivots``, which bounds a broadcast. Beyond four billion
+    curves it pays to raise that, or the cells grow with the data.
     """
     profiles = checkpoint(profiles.withColumn("day", F.unix_date("day")))
     # However many cities share a curve, it is searched for once and only its earliest copies are filed.
@@ -63,7 +63,7 @@ def analog_days(profiles: DataFrame, analogs: int = ANALOGS, recall: float = WAN
     latest = checkpoint(_first(profiles, "city", [F.desc("day")], 1).select("city", "day", "curve", question))
     candidates = checkpoint(_first(profiles, "curve", [F.asc("day"), F.asc("city")], analogs))
 
-    matches = _search(checkpoint(latest.drop("city").distinct()), candidates, analogs, recall)
+    matches = _search(checkpoint(latest.drop("city").distinct()), candidates, analogs, recall, most_pivots)
     ranked = _first(matches, "target", [F.asc("distance"), F.asc("analog_day"), F.asc("analog_city")], analogs)
     return join_lookup(latest, ranked, ["target"]).select(
         "city",
@@ -86,12 +86,12 @@ def _sample(rows: DataFrame, size: int) -> pa.Table:
     return rows.where(lot <= 20 * size / rows.count()).orderBy(lot).limit(size).toArrow()
 
 
-def _search(targets: DataFrame, candidates: DataFrame, analogs: int, recall: float) -> DataFrame:
+def _search(targets: DataFrame, candidates: DataFrame, analogs: int, recall: float, most_pivots: int) -> DataFrame:
     spark, size = targets.sparkSession, candidates.count()
     if size == 0:
         return spark.createDataFrame([], _MATCHES)
     distinct_curves = candidates.where(F.col("rank") == 1).select("curve")
-    pivots = spark.sparkContext.broadcast(_curves(_sample(distinct_curves, min(MOST_PIVOTS, math.isqrt(size)))))
+    pivots = spark.sparkContext.broadcast(_curves(_sample(distinct_curves, min(most_pivots, math.isqrt(size)))))
     cells = len(pivots.value)
     filed = checkpoint(_with_cells(candidates.drop("rank"), pivots, np.full(cells, -np.inf), 1))
 

@@ -1,137 +1,133 @@
 """Scoring payloads against what their city's forecasts normally look like.
 
 The fixed checks only see nulls and repeats. A change of unit moves a series' level and swing, a
-spike shows as a peak, trough or jump, and a stuck series has no swing at all.
+spike shows as a peak, trough or jump, and a stuck series has no swing at all. What is normal is
+learned per hour of the day, so a series of any length is compared with just the hours that it covers.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import let
 from skyledger.functions.payload import forecast_time
 from skyledger.operators import layers
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import sized
 from skyledger.operators.versions import VERSION
 from skyledger.schemas import DEW_POINT, HUMIDITY, MEASURES, TEMPERATURE
 from skyledger.session import checkpoint
 
 ANOMALY_SCORE = 4.0
 
-# A city with fewer payloads than this is compared with all cities rather than with itself.
-OWN_BASELINE_PAYLOADS = 5
-# A series shorter than a day has not been through the daily cycle, so only its jumps count.
-FULL_CYCLE_HOURS = 24
+# With this many other payloads, a city's own baseline and that of all cities weigh the same.
+HALF_WEIGHT_PAYLOADS = 2
 
-FEATURES = list(itertools.product(MEASURES, ("level", "peak", "trough", "swing", "jump")))
+FEATURES = ("level", "peak", "trough", "swing", "jump")
 
 _NORMAL_RANGE = [0.025, 0.975]
 _NARROWEST_RANGE = 0.05
 _QUANTILE_ACCURACY = 1000
 # The other measures have a true zero, and faults tend to multiply them, so they are compared on a log scale.
 _LINEAR_MEASURES = (TEMPERATURE, DEW_POINT, HUMIDITY)
+_SLOT = ["measure", "hour"]
 
 
-def payload_features(payloads: DataFrame) -> DataFrame:
-    """One row per usable payload with ``values``, an array with a number or null for each of ``FEATURES``."""
+def hourly_features(payloads: DataFrame) -> DataFrame:
+    """``FEATURES`` per usable payload, ``measure`` and ``hour`` of the day, with the number of ``readings``."""
 
     def hourly_steps(times: Column) -> Column:
         following = F.slice(times, 2, F.size(times))
-        return F.zip_with(times, following, lambda this, after: after - this == F.expr("INTERVAL 1 HOUR"))
+        is_hourly = F.zip_with(times, following, lambda this, after: after - this == F.expr("INTERVAL 1 HOUR"))
+        return F.struct(F.transform(times, lambda time: F.hour(time)).alias("hours"), is_hourly.alias("is_hourly"))
 
     # A payload without hours has no series here. One that only lacks a series keeps its place.
     series = F.when(F.array_size("times") > 0, F.array(*[F.slice(name, 1, F.size("times")) for name in MEASURES]))
     readings = (
         layers.payload_series(payloads)
-        .withColumn("is_hourly", let(F.transform("times", forecast_time), hourly_steps))
-        .select("city", *VERSION, "is_hourly", F.posexplode(series).alias("measure", "series"))
+        .withColumn("axis", let(F.transform("times", forecast_time), hourly_steps))
+        .select("city", *VERSION, "axis.*", F.posexplode(series).alias("measure", "series"))
         .select("*", F.posexplode_outer("series").alias("seat", "reading"))
         # A step across skipped hours is no sign of a fault.
         .withColumn("step", F.expr("if(is_hourly[seat], abs(get(series, seat + 1) - reading), NULL)"))
+        # Readings without a time form an hour of their own.
+        .withColumn("hour", F.expr("coalesce(hours[seat], 24)"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("measure", "values")))
-    return (
-        readings.groupBy("city", *VERSION, "measure")
-        .agg(_series_features().alias("values"))
-        .groupBy("city", *VERSION)
-        .agg(F.flatten(in_order["values"]).alias("values"))
+    figures = F.avg("reading"), F.max("reading"), F.min("reading"), F.avg("step"), F.max("step")
+    return readings.groupBy("city", *VERSION, *_SLOT).agg(
+        F.count("reading").alias("readings"), *[figure.alias(name) for name, figure in zip(FEATURES, figures)]
     )
 
 
-def _series_features() -> Column:
-    """Level, peak, trough, swing and jump of one payload's readings of one measure."""
-
-    def scaled(figure: Column) -> Column:
-        return F.when(F.col("measure").isin(*map(MEASURES.index, _LINEAR_MEASURES)), figure).otherwise(F.asinh(figure))
-
-    over_a_cycle = [*[scaled(figure("reading")) for figure in (F.avg, F.max, F.min)], F.asinh(F.avg("step"))]
-    return F.array(*[F.when(F.count("reading") >= FULL_CYCLE_HOURS, figure) for figure in over_a_cycle], F.max("step"))
-
-
 def score_payloads(payloads: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """Per usable payload, its ``anomaly_score`` and the ``measure`` and ``feature`` that stand out most.
 
     A feature's deviation from its usual value is divided by the deviation that only one payload in
     forty exceeds on that side. So 1 is the edge of normal, and medians and quantiles keep the
-    faults themselves from shifting it. A payload without any values scores 0.
+    faults themselves from shifting it. The more payloads a city has, the more it is compared with
+    itself rather than with all cities. A payload without any values scores 0.
     """
-    features = checkpoint(payload_features(payloads))
-    pairs = F.arrays_zip(F.col("values").alias("value"), F.col("medians").alias("city_median"))
-    compared = join_lookup(features, _city_medians(features), ["city"]).withColumn("pairs", pairs)
+    deviations = checkpoint(_deviations(checkpoint(hourly_features(payloads))))
+
+    def normal_range(deviation: Column) -> Column:
+        return F.percentile_approx(deviation, _NORMAL_RANGE, _QUANTILE_ACCURACY)
 
-    worst = F.array_position("scores", F.col("worst_score")).cast("int") - 1
-    measures, names = (F.lit(list(labels)) for labels in zip(*FEATURES))
+    def blended(own: Column, overall: Column) -> Column:
+        return F.col("weight") * F.zeroifnull(own) + (1 - F.col("weight")) * overall
+
+    # One row per measure and feature.
+    norms = deviations.groupBy("measure", "feature").agg(
+        normal_range(F.when(F.col("weight") > 0, F.col("own"))).alias("own_range"),
+        normal_range(F.col("overall")).alias("overall_range"),
+    )
+    deviation = blended(F.col("own"), F.col("overall"))
+    lowest, highest = (blended(F.col("own_range")[side], F.col("overall_range")[side]) for side in (0, 1))
+    score = F.abs(deviation) / F.greatest(F.when(deviation < 0, -lowest).otherwise(highest), F.lit(_NARROWEST_RANGE))
+    worst = F.max(F.when(score.isNotNull(), F.struct(score.alias("score"), "measure", "feature"))).alias("worst")
     return (
-        compared.withColumn("norms", _norms(compared).scalar())
-        .withColumn("scores", F.zip_with("pairs", "norms", _score))
-        .withColumn("worst_score", F.array_max("scores"))
-        .select(
-            "bronze_record_id",
-            "city",
-            "ingestion_time",
-            F.zeroifnull("worst_score").alias("anomaly_score"),
-            F.get(measures, worst).alias("measure"),
-            F.get(names, worst).alias("feature"),
-            (F.zeroifnull("worst_score") > threshold).alias("is_anomaly"),
+        deviations.join(F.broadcast(norms), ["measure", "feature"])
+        .groupBy("bronze_record_id", "city", "ingestion_time")
+        .agg(worst)
+        .withColumns(
+            {
+                "anomaly_score": F.zeroifnull("worst.score"),
+                "measure": F.get(F.lit(list(MEASURES)), "worst.measure"),
+                "feature": F.col("worst.feature"),
+                "is_anomaly": F.zeroifnull("worst.score") > threshold,
+            }
         )
+        .drop("worst")
     )
 
 
-def _city_medians(features: DataFrame) -> DataFrame:
-    median = f"if(count({{0}}) >= {OWN_BASELINE_PAYLOADS}, percentile_approx({{0}}, 0.5, {_QUANTILE_ACCURACY}), NULL)"
-    medians = [F.expr(median.format(f"values[{seat}]")) for seat in range(len(FEATURES))]
-    return features.groupBy("city").agg(F.array(*medians).alias("medians"))
+def _deviations(hourly: DataFrame) -> DataFrame:
+    """Per payload, measure and ``feature``, how far it lies from the city's ``own`` and the ``overall`` baseline."""
 
+    def medians(of: str) -> Column:
+        return F.struct(*[F.percentile_approx(of + name, 0.5, _QUANTILE_ACCURACY).alias(name) for name in FEATURES])
 
-def _norms(compared: DataFrame) -> DataFrame:
-    """One row with one array: per feature, its median and its normal ranges, overall and around a city's median."""
+    others = (F.count("level") - 1).alias("others")
+    by_city = checkpoint(hourly.groupBy("city", *_SLOT).agg(medians("").alias("own"), others))
+    # One row per measure and hour of the day.
+    overall = F.broadcast(by_city.groupBy(*_SLOT).agg(medians("own.").alias("overall")))
 
-    def quantiles(value: Column, shares: float | list[float]) -> Column:
-        return F.percentile_approx(value, shares, _QUANTILE_ACCURACY)
-
-    value = F.col("pair.value")
-    per_feature = (
-        compared.select(F.posexplode("pairs").alias("seat", "pair"))
-        .groupBy("seat")
-        .agg(
-            quantiles(value, 0.5).alias("median"),
-            quantiles(value, _NORMAL_RANGE).alias("overall"),
-            quantiles(value - F.col("pair.city_median"), _NORMAL_RANGE).alias("own"),
-        )
+    evidence = F.min(F.when(F.col("readings") > 0, F.col("others"))) ** 2
+    compared = [
+        F.struct(F.lit(name).alias("feature"), (seen - own).alias("own"), (seen - usual).alias("overall"))
+        for name, seen, own, usual in zip(FEATURES, *map(_series_features, ("", "own.", "overall.")))
+    ]
+    return (
+        hourly.join(sized(by_city), ["city", *_SLOT])
+        .join(overall, _SLOT)
+        .groupBy("city", *VERSION, "measure")
+        .agg((evidence / (evidence + HALF_WEIGHT_PAYLOADS**2)).alias("weight"), F.array(*compared).alias("compared"))
+        .select("city", *VERSION, "measure", "weight", F.inline("compared"))
     )
-    return per_feature.agg(F.array_sort(F.collect_list(F.struct(*per_feature.columns))))
-
 
-def _score(pair: Column, norm: Column) -> Column:
-    def against(usual: Column, lowest: Column, highest: Column) -> Column:
-        deviation = pair["value"] - usual
-        return F.abs(deviation) / F.greatest(F.when(deviation < 0, -lowest).otherwise(highest), F.lit(_NARROWEST_RANGE))
 
-    median, overall = norm["median"], norm["overall"]
-    return F.coalesce(
-        against(pair["city_median"], norm["own"][0], norm["own"][1]),
-        against(median, overall[0] - median, overall[1] - median),
-    )
+def _series_features(of: str) -> list[Column]:
+    """``FEATURES`` of a whole series, from its own hourly ones or a baseline's for the hours that the series has."""
+    level, peak, trough, swing, jump = (F.when(F.isnotnull(name), F.col(of + name)) for name in FEATURES)
+    is_linear = F.col("measure").isin(*map(MEASURES.index, _LINEAR_MEASURES))
+    sizes = [F.when(is_linear, one).otherwise(F.asinh(one)) for one in (F.avg(level), F.max(peak), F.min(trough))]
+    return [*sizes, F.asinh(F.avg(swing)), F.max(jump)]

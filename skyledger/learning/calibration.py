@@ -63,11 +63,17 @@ def _rain_features() -> list[Column]:
     return [*signals, lead, *[signal * lead for signal in signals]]
 
 
-def rain_probability(daily: DataFrame, test_from: datetime.date) -> DataFrame:
+def rain_probability(
+    daily: DataFrame,
+    test_from: datetime.date,
+    heaviest_rain_mm: float = HEAVIEST_RAIN_MM,
+    longest_lead_days: int = LONGEST_LEAD_DAYS,
+) -> DataFrame:
     """For each forecast of a later day, the probability that the day's final version is wet.
 
-    The model is a logistic regression on the forecast rain and its lead. Rain is taken to a tenth
-    of a millimetre and equal examples are counted, so the solver iterates over at most 32,032
+    The model is a logistic regression on the forecast rain and its lead. It sees more rain than
+    ``heaviest_rain_mm`` and a longer lead than ``longest_lead_days`` as those. Rain is taken to a tenth
+    of a millimetre and equal examples are counted, so by default the solver iterates over at most 32,032
     weighted rows however long the history is. Without train rows the probability is null.
     """
     final_wet = is_wet("final")
@@ -75,8 +81,8 @@ def rain_probability(daily: DataFrame, test_from: datetime.date) -> DataFrame:
         {
             "final_wet": final_wet,
             "split": split_by_day(F.col("day"), final_wet, test_from, "score"),
-            "rain": F.floor(clamp(TOTAL_RAIN, 0.0, HEAVIEST_RAIN_MM) * 10) / 10,
-            "lead": F.least("lead_days", F.lit(LONGEST_LEAD_DAYS)),
+            "rain": F.floor(clamp(TOTAL_RAIN, 0.0, heaviest_rain_mm) * 10) / 10,
+            "lead": F.least("lead_days", F.lit(longest_lead_days)),
         }
     )
     tallies = checkpoint(forecasts.where(F.col("split") == TRAIN).groupBy("rain", "lead", "final_wet").count())

@@ -40,11 +40,14 @@ def _time_of_day() -> dict[str, Column]:
     return {f"{wave.__name__}_{order}": wave(angle * order) for order in (1, 2) for wave in (F.sin, F.cos)}
 
 
-def estimate_et0(best_hourly: DataFrame, test_from: datetime.date) -> DataFrame:
+def estimate_et0(
+    best_hourly: DataFrame, test_from: datetime.date, highest_label_mm: float = HIGHEST_HOURLY_ET0_MM
+) -> DataFrame:
     """Per hour with temperature and humidity: its ``split``, ``et0_actual`` and ``et0_estimate``.
 
     The model is a ridge regression on the conditions, the time of day and their products, solved
     from the normal equations in one pass over the train rows. Without those, estimates are null.
+    It learns negative labels as 0 and those above ``highest_label_mm`` as that, which may be infinite.
     """
     conditions, waves = _conditions(), _time_of_day()
     inputs = conditions | waves
@@ -55,7 +58,7 @@ def estimate_et0(best_hourly: DataFrame, test_from: datetime.date) -> DataFrame:
     train = hours.where(F.col("split") == TRAIN)
     estimate = F.lit(None).cast("double")
     if not train.isEmpty():
-        examples = train.select(feature_vector(features), clamp(ET0, 0.0, HIGHEST_HOURLY_ET0_MM).alias("label"))
+        examples = train.select(feature_vector(features), clamp(ET0, 0.0, highest_label_mm).alias("label"))
         model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
         estimate = F.greatest(linear_score(features, model.coefficients, model.intercept), F.lit(0.0))
     return hours.select("city", "record_time", "split", F.col(ET0).alias("et0_actual"), estimate.alias("et0_estimate"))
