@@ -1,9 +1,10 @@
 """Which cities lie within a radius of each other, without listing every such pair.
 
 Cities at the same spot form one *site*. Sites are placed in a grid with cells as wide as the
-radius, so a site only meets the cells around its own. A crowded cell that lies wholly within a
-site's radius is taken in one piece, as a *patch*; one that straddles the edge is divided and judged
-again. Distances between single sites are measured only in cells with few of them.
+radius, so a site only meets the cells around its own. A cell that lies wholly within a site's
+radius is taken in one piece, as a *patch*; a crowded one that straddles the edge is divided and judged
+again. Distances between single sites are measured only along the edge, in cells with a handful of them.
+So a site's patches grow with the root of the number of its neighbours.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ from skyledger.operators.versions import current_payloads
 from skyledger.session import checkpoint
 
 NEIGHBOUR_RADIUS_KM = 50.0
-CROWD = 64
+CROWD = 8
 
-_DIVISIONS = 4
-_LEVELS = 16
+_DIVISIONS = 3
+_LEVELS = 20
 
 
 @dataclass(frozen=True)
@@ -72,17 +73,16 @@ def find_neighbourhoods(
         met = checkpoint(_meet(open_cells, _summarise(located, level), radius, is_sparse))
 
         reach.append(_sites_in_reach(met.where(F.col("kind") == "sparse"), located, radius))
-        crowded = met.where(F.col("kind") != "sparse")
-        if crowded.isEmpty():
-            break
-        whole = crowded.where(F.col("kind") == "whole")
+        whole = met.where(F.col("kind") == "whole")
         reach.append(whole.select("site", "patch"))
         members.append(located.join(whole.select("cell", "patch").distinct(), "cell").select("patch", "site"))
-        open_cells = crowded.where(F.col("kind") == "straddling").select("site", "point", F.col("cell").alias("parent"))
+        open_cells = met.where(F.col("kind") == "straddling").select("site", "point", F.col("cell").alias("parent"))
+        if not open_cells.count():
+            break
 
     return Neighbourhoods(
         sites=positions.join(points, ["lat", "lon"]).select("city", "site"),
-        members=reduce(DataFrame.union, members),
+        members=checkpoint(reduce(DataFrame.union, members)),
         reach=reduce(DataFrame.union, reach),
     )
 
@@ -108,7 +108,8 @@ def _summarise(located: DataFrame, level: int) -> DataFrame:
 
 def _meet(open_cells: DataFrame, cells: DataFrame, radius: float, is_sparse: Column) -> DataFrame:
     box = F.col("point"), F.col("low"), F.col("high")
-    kind = F.when(is_sparse, "sparse").when(geo.farthest_in_box(*box) <= radius, "whole").otherwise("straddling")
+    is_whole = (F.col("size") > 1) & (geo.farthest_in_box(*box) <= radius)
+    kind = F.when(is_whole, "whole").when(is_sparse, "sparse").otherwise("straddling")
     return (
         open_cells.join(cells, "parent")
         .where(geo.nearest_in_box(*box) <= radius)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import week_start
 from skyledger.functions.exact import exact_difference, exact_midpoint
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import join_lookup
@@ -12,7 +13,7 @@ from skyledger.operators.neighbourhoods import Neighbourhoods
 from skyledger.operators.verification import is_wet
 from skyledger.operators.water import with_spell
 from skyledger.schemas import MAX_TEMP
-from skyledger.session import checkpoint
+from skyledger.session import checkpoint, spread
 
 
 def neighbour_deviation(best_daily: DataFrame, near: Neighbourhoods, metric: str = MAX_TEMP) -> DataFrame:
@@ -26,7 +27,11 @@ def neighbour_deviation(best_daily: DataFrame, near: Neighbourhoods, metric: str
     weight = F.sum("weight").alias("weight")
     per_site = values.groupBy("site", "day", metric).agg(F.count("*").alias("weight"))
     per_patch = per_site.join(near.members, "site").groupBy("patch", "day", metric).agg(weight)
-    around = near.reach.join(per_patch, "patch").groupBy("site", "day", metric).agg(weight)
+    # A patch's histograms of a week travel as one row, and unfold only where their site's are summed up.
+    histograms = F.collect_list(F.struct("day", metric, "weight")).alias("histograms")
+    weekly = per_patch.groupBy("patch", week_start("day").alias("week")).agg(histograms)
+    reached = spread(near.reach.join(weekly, "patch"), "site")
+    around = reached.select("site", F.inline("histograms")).groupBy("site", "day", metric).agg(weight)
 
     ascending = Window.partitionBy("site", "day").orderBy(metric)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -92,7 +97,7 @@ def _links(wet: DataFrame, near: Neighbourhoods) -> DataFrame:
     """
     inside = wet.join(near.members, "site")
     hubs = checkpoint(inside.groupBy("patch", "day").agg(F.min("node").alias("hub")))
-    reached = hubs.toDF("site", "day", "node").join(near.reach, "site").join(hubs, ["patch", "day"])
+    reached = spread(hubs.toDF("site", "day", "node"), "site").join(near.reach, "site").join(hubs, ["patch", "day"])
     is_site = F.col("patch") >= 0
     connected = hubs.where(is_site).union(reached.where(~is_site).select(*hubs.columns).distinct())
     return reached.select("node", "hub").union(inside.join(connected, ["patch", "day"]).select("node", "hub"))
