@@ -10,13 +10,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import archive, daily_load, dashboard, fetch, ingest, legacy, models, replica
+from skyledger.plans import archive, daily_load, dashboard, fetch, ingest, legacy, models, replica, withdrawal
 from skyledger.queries.catalog import QUERIES
 from skyledger.schemas import MODELS, RAW
 from skyledger.session import build_session
 from skyledger.sources.database import SqlDatabase
+from skyledger.sources.files import Folder
 from skyledger.sources.inputs import Inputs
-from skyledger.sources.service import ForecastService
+from skyledger.sources.service import ForecastService, RecordedService
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import forecasts, monitors, responses
 
@@ -51,17 +52,15 @@ class Context:
         self.replica = Warehouse(spark, args.replica) if given.get("replica") else None
         self.database = SqlDatabase(spark, args.database) if given.get("database") else None
 
-    def payloads(self) -> DataFrame:
-        """The warehouse's own raw table or, if it has none, the one among the inputs."""
-        stored = self.warehouse.table(RAW)
-        return stored.read() if stored.exists or self.inputs is None else self.inputs.payloads
+    def adopt(self) -> Warehouse:
+        """The warehouse, after it has taken over the raw table among the inputs, if there is one."""
+        if self.inputs and Folder(self.spark, self.inputs.folder).exists(f"{RAW}.parquet"):
+            ingest.adopt(self.inputs.payloads, self.warehouse)
+        return self.warehouse
 
     def relations(self, rebuild: bool = False) -> dict[str, DataFrame]:
         """The raw table and its models. These are brought up to date first, so that nothing stale goes out."""
-        if self.inputs is None or self.warehouse.table(RAW).exists:
-            return models.catch_up(self.warehouse, rebuild)[0]
-        payloads = self.inputs.payloads
-        return {RAW: payloads, **models.build_models(payloads, self.warehouse)}
+        return models.catch_up(self.adopt(), rebuild)[0]
 
 
 def _show(rows: DataFrame) -> None:
@@ -70,14 +69,17 @@ def _show(rows: DataFrame) -> None:
 
 def _ingest(job: Context) -> None:
     """Append the logged runs that are complete to the raw table, and show those that are not."""
-    ingest.ingest(job.inputs.registries, job.inputs.runs, job.inputs.responses, job.warehouse)
+    ingest.ingest(job.inputs.registries, job.inputs.runs, job.inputs.responses, job.adopt())
     _show(job.warehouse.read(ingest.FAILED_RUNS))
 
 
 def _fetch(job: Context) -> None:
     """Call the forecast service for every registered city and ingest the answers."""
-    service = ForecastService(job.args.url, job.args.timeout, job.args.tasks)
-    _show(fetch.fetch_and_ingest(job.inputs.registries, service, job.warehouse, job.args.retry_delay))
+    if job.args.replay:
+        service = RecordedService(job.inputs.recordings, job.args.timeout)
+    else:
+        service = ForecastService(job.args.url, job.args.timeout, job.args.tasks)
+    _show(fetch.fetch_and_ingest(job.inputs.registries, service, job.adopt(), job.args.retry_delay))
 
 
 def _live_load(job: Context) -> bool:
@@ -112,6 +114,13 @@ def _publish(job: Context) -> bool:
     return report.passed
 
 
+def _withdraw(job: Context) -> bool:
+    """Take the payloads with null or repeated hours out of the models, test these, and publish them if they pass."""
+    relations = job.relations() | withdrawal.withdraw_faulty_payloads(job.warehouse)
+    _show(job.warehouse.read(models.WITHDRAWN))
+    return replica.publish_if_sound(relations, job.warehouse, job.replica, occasion="after withdrawal").passed
+
+
 def _refresh_replica(job: Context) -> None:
     """Copy the raw table and its models to the replica, without testing them."""
     replica.refresh_replica(job.relations(), job.replica)
@@ -127,15 +136,19 @@ def _sync_database(job: Context) -> None:
 
 def _daily_load(job: Context) -> bool:
     """Ingest, model, test and publish every open run date."""
-    log = daily_load.run_daily_load(job.inputs, job.warehouse, job.replica, job.database)
+    log = daily_load.run_daily_load(job.inputs, job.adopt(), job.replica, job.database)
     latest_first = log.orderBy("run_date", ascending=False)
     _show(latest_first)
     return all(latest.failed_checks == 0 for latest in latest_first.take(1))
 
 
 def _dashboard(job: Context) -> None:
-    """Store every dashboard panel for all requests."""
-    _show(dashboard.refresh_dashboard(job.payloads(), job.inputs.labels, job.inputs.requests, job.warehouse))
+    """Store every dashboard panel for all requests: from the replica if one is given, else from the raw table."""
+    labels, requests = job.inputs.labels, job.inputs.requests
+    if job.replica:
+        _show(dashboard.refresh_from_replica(job.replica, labels, requests, job.warehouse))
+    else:
+        _show(dashboard.refresh_dashboard(job.adopt().read(RAW), labels, requests, job.warehouse))
 
 
 def _migrate(job: Context) -> None:
@@ -146,20 +159,20 @@ def _migrate(job: Context) -> None:
 
 def _backfill(job: Context) -> None:
     """Import the sound legacy payloads into the raw table."""
-    legacy.backfill(job.inputs.legacy_payloads, job.warehouse)
+    legacy.backfill(job.inputs.legacy_payloads, job.adopt())
 
 
 def _archive(job: Context) -> None:
     """Split the raw table into live and superseded payloads."""
-    _show(archive.archive_superseded(job.payloads(), job.warehouse).groupBy("tier").count())
+    _show(archive.archive_superseded(job.adopt().read(RAW), job.warehouse).groupBy("tier").count())
 
 
 def _stream(job: Context) -> None:
     """Run a streaming job until it has caught up or, with an interval, until it is stopped."""
     inputs, name, interval = job.inputs, job.args.name, job.args.interval
     rows = inputs.stream(RAW if name in _PAYLOAD_STREAMS else "api_responses", job.args.files_per_batch)
-    if name == "run-commit":
-        responses.commit_runs(rows, inputs, job.warehouse, interval)
+    if name in ("run-commit", "models"):
+        responses.commit_runs(rows, inputs, job.adopt(), interval, with_models=name == "models")
     elif name == "service-health":
         responses.monitor_service(rows, job.warehouse, interval)
     else:
@@ -197,8 +210,10 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{name}", required=name in needed, help=_PLACES[name])
         return sub
 
-    for run in (_ingest, _dashboard, _migrate, _backfill):
+    for run in (_ingest, _migrate, _backfill):
         command(run, "inputs", "warehouse")
+    command(_dashboard, "inputs", "warehouse", optional=["replica"])
+    command(_withdraw, "warehouse", optional=["inputs", "replica"])
     for run in (_build_models, _archive):
         command(run, "warehouse", optional=["inputs"])
     command(_daily_load, "inputs", "warehouse", optional=["replica", "database"])
@@ -211,13 +226,15 @@ def _parser() -> argparse.ArgumentParser:
 
     live_load = command(_live_load, "inputs", "warehouse", optional=["replica", "database"])
     for sub in (live_load, command(_fetch, "inputs", "warehouse")):
-        sub.add_argument("--url", required=True, help="address of the forecast service")
+        source = sub.add_mutually_exclusive_group(required=True)
+        source.add_argument("--url", help="address of the forecast service")
+        source.add_argument("--replay", action="store_true", help="answer from the recordings among the inputs")
         sub.add_argument("--timeout", type=float, default=ForecastService.timeout_seconds, help="seconds per call")
         sub.add_argument("--tasks", type=int, default=ForecastService.tasks, help="tasks that call at the same time")
         sub.add_argument("--retry-delay", type=float, default=fetch.RETRY_DELAY_SECONDS, help="seconds before a retry")
 
     stream = command(_stream, "inputs", "warehouse")
-    stream.add_argument("name", choices=[*_PAYLOAD_STREAMS, "run-commit", "service-health"])
+    stream.add_argument("name", choices=[*_PAYLOAD_STREAMS, "run-commit", "models", "service-health"])
     stream.add_argument("--files-per-batch", type=int)
     for sub in (stream, command(_load_files, "landing", "warehouse")):
         sub.add_argument("--interval", help="keep running and look for new files this often, such as '1 minute'")

@@ -21,6 +21,7 @@ from skyledger.functions.payload import (
     members_of,
 )
 from skyledger.operators import layers
+from skyledger.operators.versions import current_rows
 from skyledger.schemas import MEASURES, PAYLOAD_COLUMNS
 
 OK = "ok"
@@ -33,6 +34,7 @@ NOT_NULL_COLUMNS = {
     schemas.DAILY_CURRENT: (*_LINEAGE_KEYS, "day"),
 }
 HOURS_UNIQUE_PER = {schemas.HOURLY_HISTORY: "bronze_record_id", schemas.HOURLY_CURRENT: "city"}
+_REPEATS = "sum(size(filter(counters, copies -> copies > 1)))"
 
 # Inclusive physical bounds of each measure, in the units that the service is asked for.
 PLAUSIBLE_RANGE = dict.fromkeys(MEASURES, (0.0, float("inf"))) | {
@@ -42,8 +44,8 @@ PLAUSIBLE_RANGE = dict.fromkeys(MEASURES, (0.0, float("inf"))) | {
 }
 
 
-def _hour_counters(hourly: DataFrame, key: str, *figures: Column) -> DataFrame:
-    """Per ``key`` and day, ``counters`` of its rows at each of the 24 hours from ``hour_zero`` on.
+def _hour_counters(hourly: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Per ``keys`` and day, ``counters`` of its rows at each of the 24 hours from ``hour_zero`` on.
 
     Grouping by the time itself would shuffle every row, since nearly all are unique; this shuffles
     one in 24. Minutes and seconds stay in ``hour_zero``, so times off the hour remain distinct.
@@ -51,7 +53,7 @@ def _hour_counters(hourly: DataFrame, key: str, *figures: Column) -> DataFrame:
     counters = F.array(*[F.expr(f"count_if(hour = {hour})") for hour in range(24)])
     return (
         hourly.withColumn("hour", F.zeroifnull(F.hour("record_time")))
-        .groupBy(key, F.expr("record_time - hour * INTERVAL 1 HOUR").alias("hour_zero"))
+        .groupBy(*keys, F.expr("record_time - hour * INTERVAL 1 HOUR").alias("hour_zero"))
         .agg(counters.alias("counters"), *figures)
     )
 
@@ -59,7 +61,7 @@ def _hour_counters(hourly: DataFrame, key: str, *figures: Column) -> DataFrame:
 def repeated_hours(hourly: DataFrame, key: str) -> DataFrame:
     """The pairs of ``key`` and ``record_time`` that occur more than once. Null times equal each other."""
     return (
-        _hour_counters(hourly, key)
+        _hour_counters(hourly, [key])
         .where(F.array_max("counters") > 1)
         .select(key, "hour_zero", F.posexplode("counters").alias("hour", "total_rows"))
         .where(F.col("total_rows") > 1)
@@ -69,26 +71,60 @@ def repeated_hours(hourly: DataFrame, key: str) -> DataFrame:
 
 def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
     """The 16 not-null and 2 uniqueness checks, one row each with its number of ``failures``. One pass per model."""
-    results = reduce(DataFrame.union, [_check_model(name, models[name]) for name in NOT_NULL_COLUMNS])
-    checks = results.selectExpr("inline(results) AS (model, check_name, column_name, failures)")
-    return checks.withColumn("passed", F.col("failures") == 0)
+    return _as_checks([_check_model(name, models[name]) for name in NOT_NULL_COLUMNS])
+
+
+def payload_counts(hourly: DataFrame) -> DataFrame:
+    """Per payload of an hourly history, its ``hours``, ``null_times``, ``repeated_hours`` and ``days``, null included."""
+    null_times = F.zeroifnull(F.sum(F.when(F.isnull("hour_zero"), F.col("hours"))))
+    return (
+        _hour_counters(hourly, _LINEAGE_KEYS, F.count("*").alias("hours"))
+        .groupBy(*_LINEAGE_KEYS)
+        .agg(
+            F.sum("hours").alias("hours"),
+            null_times.alias("null_times"),
+            F.expr(_REPEATS).alias("repeated_hours"),
+            (F.size(F.collect_set(F.to_date("hour_zero"))) + F.least(null_times, F.lit(1))).alias("days"),
+        )
+    )
+
+
+def check_counts(counts: DataFrame) -> DataFrame:
+    """What ``check_models`` finds in the four models of an hourly history, from its stored ``payload_counts``."""
+
+    def check(model: str, payloads: DataFrame) -> DataFrame:
+        key, time = HOURS_UNIQUE_PER.get(model), NOT_NULL_COLUMNS[model][-1]
+        nulls = {name: f"sum(if({name} IS NULL, {'hours' if key else 'days'}, 0))" for name in _LINEAGE_KEYS}
+        nulls[time] = "sum(null_times)" if key else "count_if(null_times > 0)"
+        return _results(model, payloads, nulls, "sum(repeated_hours)")
+
+    is_current = (schemas.HOURLY_CURRENT, schemas.DAILY_CURRENT)
+    return _as_checks([check(name, current_rows(counts) if name in is_current else counts) for name in NOT_NULL_COLUMNS])
 
 
 def _check_model(model: str, rows: DataFrame) -> DataFrame:
     nulls = {name: f"count_if({name} IS NULL)" for name in NOT_NULL_COLUMNS[model]}
-    repeats = {}
     if key := HOURS_UNIQUE_PER.get(model):
-        rows = _hour_counters(rows, key, *[F.expr(count).alias(f"null_{name}") for name, count in nulls.items()])
+        rows = _hour_counters(rows, [key], *[F.expr(count).alias(f"null_{name}") for name, count in nulls.items()])
         nulls = {name: f"sum(null_{name})" for name in nulls}
-        repeats = {f"{key},record_time": "sum(size(filter(counters, copies -> copies > 1)))"}
+    return _results(model, rows, nulls, _REPEATS)
+
+
+def _results(model: str, rows: DataFrame, nulls: Mapping[str, str], repeats: str) -> DataFrame:
+    unique = {f"{HOURS_UNIQUE_PER[model]},record_time": repeats} if model in HOURS_UNIQUE_PER else {}
     results = [
         f"('{model}', '{check_name}', '{columns}', zeroifnull({failures}))"
-        for check_name, checks in (("not_null", nulls), ("unique", repeats))
+        for check_name, checks in (("not_null", nulls), ("unique", unique))
         for columns, failures in checks.items()
     ]
     return rows.selectExpr(f"array({', '.join(results)}) AS results")
 
 
+def _as_checks(results: Sequence[DataFrame]) -> DataFrame:
+    checks = reduce(DataFrame.union, results).selectExpr("inline(results) AS (model, check_name, column_name, failures)")
+    return checks.withColumn("passed", F.col("failures") == 0)
+
+
 def audit_constraints(
     rows: DataFrame,
     per: Sequence[str] = (),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.json_text import is_standard_json
-from skyledger.operators.joins import join_lookup, sized
+from skyledger.operators.joins import join_lookup
 from skyledger.session import checkpoint
 
 ACCEPTED = "accepted"
@@ -31,30 +31,39 @@ def response_verdict() -> Column:
     )
 
 
-def expected_calls(runs: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per run and city that it has to ask for, with its ``ordinal``. ``locations`` must be stored."""
-    return runs.join(sized(locations.select("registry_id", "ordinal", "city")), "registry_id", how)
+def with_cities(runs: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add to each run the ``cities`` that it has to ask for, in order; null if its registry has no locations."""
+    in_order = F.array_sort(F.collect_list(F.struct("ordinal", "city")))["city"]
+    listed = locations.groupBy("registry_id").agg(in_order.alias("cities"))
+    return runs.join(listed.hint("merge"), "registry_id", "left").select(*runs.columns, "cities")
 
 
-def run_outcomes(runs: DataFrame, locations: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add to each run its ``outcome``, the first ``failed_city`` and the number of ``cities_expected``.
+def expected_calls(runs: DataFrame) -> DataFrame:
+    """One row per run and each of its ``cities``, with its ``ordinal``. A run without any keeps one row."""
+    return runs.select(*runs.drop("cities").columns, F.posexplode_outer("cities").alias("ordinal", "city"))
+
+
+def run_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add to each run ``with_cities`` its ``outcome``, the first ``failed_city`` and the number of ``cities_expected``.
 
     Bodies are judged where they are read, and only the verdicts are shuffled.
     """
     verdicts = responses.select(*CALL, response_verdict().alias("verdict")).distinct()
     verdict = F.when(F.isnull("city"), BAD_CONFIG).otherwise(F.coalesce("verdict", F.lit(NO_RESPONSE)))
-    calls = expected_calls(runs, locations, "left").join(verdicts, list(CALL), "left").withColumn("verdict", verdict)
-    first_failure = F.min(F.when(F.col("verdict") != ACCEPTED, F.struct("ordinal", "city", "verdict")))
-    return calls.groupBy(*runs.columns).agg(
+    calls = expected_calls(runs).join(verdicts, list(CALL), "left").withColumn("verdict", verdict)
+    in_order = F.array_sort(F.collect_list(F.struct("ordinal", "city", "verdict")))
+    first_failure = F.get(F.filter(in_order, lambda call: call["verdict"] != ACCEPTED), 0)
+    return calls.groupBy(*runs.drop("cities").columns).agg(
         F.coalesce(first_failure["verdict"], F.lit(COMMITTED)).alias("outcome"),
         first_failure["city"].alias("failed_city"),
         (F.max("ordinal") + 1).alias("cities_expected"),
+        F.when(F.count("city") > 0, in_order["city"]).alias("cities"),
     )
 
 
 def with_recovery(outcomes: DataFrame) -> DataFrame:
     """Add ``recovered``: the run failed, but a later attempt for its registry and day succeeded."""
-    outcomes = checkpoint(outcomes)
+    outcomes = checkpoint(outcomes.drop("cities"))
     succeeded = F.col("outcome") == COMMITTED
     successes = outcomes.where(succeeded).groupBy("registry_id", "run_date").agg(F.max("attempt").alias("saved_by"))
     recovered = ~succeeded & (F.col("saved_by") > F.col("attempt")).eqNullSafe(True)

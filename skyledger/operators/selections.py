@@ -33,12 +33,16 @@ def daily_weather(
 
 
 def hourly_weather(hourly: DataFrame, labels: DataFrame, cities: Iterable[str], day: datetime.date) -> DataFrame:
-    """A single drill-down from the hourly history: the newest hours of some cities on one day, by city and time.
+    """A single drill-down from the hourly history: the newest hours of some cities on one day, by city and time."""
+    return label_cities(newest_stored_hours(filter_day(filter_cities(hourly, cities), day)), labels).orderBy(*CITY_HOUR)
+
+
+def newest_stored_hours(hourly: DataFrame) -> DataFrame:
+    """The charted measures of the newest hourly history row per city and hour.
 
     Stored rows no longer know their place in the payload, so of a repeated hour the highest values count.
     """
-    chosen = filter_day(filter_cities(hourly, cities), day).select(*CITY_HOUR, *VERSION, *CHARTED_MEASURES)
-    return label_cities(newest(chosen, CITY_HOUR, *map(F.desc, CHARTED_MEASURES)), labels).orderBy(*CITY_HOUR)
+    return newest(hourly.select(*CITY_HOUR, *VERSION, *CHARTED_MEASURES), CITY_HOUR, *map(F.desc, CHARTED_MEASURES))
 
 
 def resolve_requests(requests: DataFrame) -> DataFrame:
@@ -90,18 +94,22 @@ def select_days(requests: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def select_hours(requests: DataFrame, hourly: DataFrame) -> DataFrame:
-    """The rows of ``hourly`` for each request's drill-down, if that lies within its selection."""
-    drill_downs = (
+def drill_downs(requests: DataFrame) -> DataFrame:
+    """``request_id``, ``city`` and ``day`` of each drill-down that lies within its request's selection."""
+    return (
         resolve_requests(requests)
         .where(F.array_contains("cities", F.col("hourly_city")))
         .where(F.col("hourly_day").between(F.col("period_start"), F.col("period_end")))
         .select("request_id", F.col("hourly_city").alias("city"), F.col("hourly_day").alias("day"))
     )
-    hours = hourly.withColumn("day", local_day())
+
+
+def select_hours(requests: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The rows of ``hourly`` for each of the requests' ``drill_downs``."""
+    wanted, hours = drill_downs(requests), hourly.withColumn("day", local_day())
     # Only the days that someone asked for are kept for the lookup.
-    asked_for = hours.join(drill_downs.select(*CITY_DAY).distinct(), list(CITY_DAY), "left_semi")
-    return join_lookup(drill_downs, asked_for, CITY_DAY).select("request_id", *hourly.columns)
+    asked_for = hours.join(wanted.select(*CITY_DAY).distinct(), list(CITY_DAY), "left_semi")
+    return join_lookup(wanted, asked_for, CITY_DAY).select("request_id", *hourly.columns)
 
 
 def in_chart_order(selected: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.plans.ingest import append_runs, review_runs
+from skyledger.plans.ingest import Review, append_runs, review_runs
 from skyledger.plans.models import CheckReport, catch_up
 from skyledger.plans.replica import Relations, publish_if_sound, size_of, sync_database
 from skyledger.schemas import DAILY_CURRENT, DAILY_HISTORY, HOURLY_CURRENT, HOURLY_HISTORY, RAW
 from skyledger.sources.database import SqlDatabase
 from skyledger.sources.inputs import Inputs
-from skyledger.sources.warehouse import Table, Warehouse, partition_values
+from skyledger.sources.warehouse import Table, Warehouse
 
 LOAD_LOG = "daily_loads"
 
@@ -50,18 +50,18 @@ def run_daily_load(
 
     A failed run holds back no other. A failed check keeps the replica as it is but never undoes the
     raw table. A date's log row is written last and every step before it can be repeated, so after a
-    stop the job simply takes that date up again.
+    stop the job simply takes that date up again. So it does when runs or answers of a date arrive late;
+    the row then has the sizes of that moment, later dates included.
     """
     runs = inputs.runs
     log = warehouse.table(LOAD_LOG, partition_by="run_date").create_if_absent(StructType.fromDDL(_LOG_COLUMNS))
     review = review_runs(inputs.registries, runs, inputs.responses, warehouse)
 
-    for run_date in _open_dates(runs, log):
-        # Earlier dates are included for the sake of runs whose answers came in late.
-        append_runs(review, warehouse, only=F.col("run_date") <= run_date)
+    for run_date in _open_dates(runs, review, log):
+        of_this_date = F.col("run_date") == run_date
+        append_runs(review, warehouse, only=of_this_date)
         relations, report = model_test_and_publish(warehouse, run_date.isoformat(), replica, database)
 
-        of_this_date = F.col("run_date") == run_date
         failed = size_of(review.failed.where(of_this_date))
         figures = {
             "run_date": F.lit(run_date),
@@ -82,10 +82,11 @@ def _served_payloads(replica: Warehouse | None) -> DataFrame | None:
     return served.read() if served and served.exists else None
 
 
-def _open_dates(runs: DataFrame, log: Table) -> list[datetime.date]:
-    """The dates after the last one logged. If there are none, the last again: it may have gained a retry."""
-    dates = sorted(partition_values(runs, "run_date"))
-    last_logged = log.read().agg(F.max("run_date")).first()[0] if log.paths else None
-    if last_logged is None:
-        return dates
-    return [date for date in dates if date > last_logged] or [last_logged]
+def _open_dates(runs: DataFrame, review: Review, log: Table) -> list[datetime.date]:
+    """The dates whose runs differ from their log row, and the last date, which takes in what other jobs appended."""
+    judged = runs.join(review.failed.select("run_id", "outcome"), "run_id", "left")
+    tallies = judged.groupBy("run_date").agg(F.count_if(F.isnull("outcome")), F.count("outcome"))
+    # One row per date each.
+    due = sorted(map(tuple, tallies.collect()))
+    logged = set(map(tuple, log.read().select("run_date", "runs_committed", "runs_failed").collect()))
+    return [tally[0] for tally in due if tally not in logged or tally == due[-1]]

@@ -2,27 +2,40 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import datetime
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, layers, panels, reports, selections, versions
+from skyledger.operators import audits, layers, panels, reports, selections, summaries, versions
 from skyledger.operators.lookup import label_cities
-from skyledger.schemas import DAILY_METRICS
+from skyledger.schemas import (
+    CHARTED_MEASURES,
+    DAILY_CURRENT,
+    DAILY_HISTORY,
+    DAILY_METRICS,
+    HOURLY_HISTORY,
+    MEASURES,
+    PAYLOADS,
+)
 from skyledger.session import checkpoint, concurrently
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Table, Warehouse
 
-# Each stored panel with the column of the refresh report that counts its rows.
+HOURLY_SERIES = "selection_hourly_series"
+OVERVIEW = "overview_kpis"
+# The stored panels, other than the hourly series, with the column of the refresh report that counts their rows.
 PANELS = {
     "selection_daily": "daily_rows",
-    "overview_kpis": "overview_rows",
+    OVERVIEW: "overview_rows",
     "city_period_summary": "summary_rows",
     "city_ranking": "ranking_rows",
     "city_cards": "card_rows",
     "hourly_report": "hourly_rows",
 }
 
+_EPOCH = datetime.date(1970, 1, 1)
+
 
 def daily_panel(selected: DataFrame) -> DataFrame:
     """The selected days as the charts take them."""
@@ -30,37 +43,84 @@ def daily_panel(selected: DataFrame) -> DataFrame:
     return ordered.select("request_id", "row_position", "city", "city_label", "day", *DAILY_METRICS)
 
 
+def refresh_from_replica(replica: Warehouse, labels: DataFrame, requests: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Like ``refresh_dashboard``, from one state of the published models, so that nothing unpublished shows.
+
+    No raw payload is read, and of the histories only the days that some request covers. Before the
+    first publication the panels are empty.
+    """
+    hourly, daily, current = replica.snapshot([HOURLY_HISTORY, DAILY_HISTORY, DAILY_CURRENT])
+    if current.exists:
+        periods = selections.resolve_requests(requests).where("size(cities) > 0").select("period_start", "period_end")
+        hours = _days_of(hourly, selections.drill_downs(requests).select("day", "day"))
+        days, served = _days_of(daily, periods), current.read()
+    else:
+        hours = layers.hourly_history(replica.spark.createDataFrame([], PAYLOADS))
+        days = served = layers.roll_up_days(hours)
+    _store_panels(versions.newest_days(days), selections.newest_stored_hours(hours), labels, requests, warehouse)
+    return _refresh_report(requests, warehouse, audits.last_ingestion(served))
+
+
 def refresh_dashboard(payloads: DataFrame, labels: DataFrame, requests: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the stored panels, and return per request its status and the rows stored for it.
+    """Replace the stored panels from one parse of raw payloads, and return per request its status and rows stored.
 
     The panels are sorted by ``request_id`` within each file, so reading one request skips the rest.
-    They are swapped in only when all six are complete.
+    They are swapped in together, when all are complete.
     """
-    # The null day is kept here because a payload whose times are all null still counts for freshness.
-    newest_days = checkpoint(versions.newest(layers.daily_history(payloads), versions.CITY_DAY))
-    selected = checkpoint(selections.select_days(requests, label_cities(versions.dated(newest_days), labels)))
+    blocks = versions.contending_blocks(payloads, MEASURES)
+    days = checkpoint(versions.newest_days_of(blocks, MEASURES, DAILY_METRICS))
+    hours = versions.newest_hours(blocks.drop(*set(MEASURES) - set(CHARTED_MEASURES)), CHARTED_MEASURES)
+    _store_panels(versions.dated(days), hours, labels, requests, warehouse)
+    return _refresh_report(requests, warehouse, audits.last_ingestion(days))
+
+
+def read_panel(warehouse: Warehouse, panel: str, request_id: int) -> DataFrame:
+    """One request's rows of a stored panel."""
+    return warehouse.read(panel).where(F.col("request_id") == request_id)
+
+
+def _days_of(history: Table, periods: DataFrame) -> DataFrame:
+    """A published history without the days that lie in none of the ``periods``, two columns of dates."""
+    if not history.partition_by:
+        return history.read()
+    numbers = periods.toDF("start", "end").select(F.unix_date("start").alias("start"), F.unix_date("end").alias("end"))
+    # One row per first day, so the calendar bounds them.
+    longest = numbers.groupBy("start").max("end").collect()
+
+    @cache
+    def is_covered(day: str) -> bool:
+        try:
+            number = (datetime.date.fromisoformat(day) - _EPOCH).days
+        except ValueError:
+            # Spark's calendar is longer than Python's. The joins decide about such a day.
+            return True
+        return any(start <= number <= end for start, end in longest)
+
+    return history.read_partitions(is_covered)
+
+
+def _store_panels(
+    days: DataFrame, hours: DataFrame, labels: DataFrame, requests: DataFrame, warehouse: Warehouse
+) -> None:
+    selected = checkpoint(selections.select_days(requests, label_cities(days, labels)))
+    drilled = selections.select_hours(requests, label_cities(hours, labels))
     summary = panels.city_period_summary(selected)
     content = {
         "selection_daily": daily_panel(selected),
-        "overview_kpis": panels.overview_kpis(selected),
+        OVERVIEW: panels.overview_kpis(selected),
         "city_period_summary": summary.drop("metric"),
         "city_ranking": panels.city_ranking(summary),
         "city_cards": panels.city_cards(selected, selections.selected_cities(requests)),
-        "hourly_report": reports.hourly_report(selections.select_hours(requests, versions.best_hourly(payloads))),
+        "hourly_report": reports.hourly_report(drilled),
+        HOURLY_SERIES: summaries.drill_down_series(drilled),
     }
-
-    tables = [warehouse.table(name) for name in PANELS]
+    tables = [warehouse.table(name) for name in content]
     staged = concurrently(
         warehouse.spark, lambda table: table.stage(content[table.name].sortWithinPartitions("request_id")), tables
     )
-    for table, rows in zip(tables, staged):
-        table.replace(rows)
-    return _refresh_report(requests, warehouse, audits.last_ingestion(newest_days))
-
-
-def read_panel(warehouse: Warehouse, panel: str, request_id: int) -> DataFrame:
-    """One request's rows of a stored panel."""
-    return warehouse.read(panel).where(F.col("request_id") == request_id)
+    with warehouse.together(tables):
+        for table, rows in zip(tables, staged):
+            table.replace(rows)
 
 
 def _refresh_report(requests: DataFrame, warehouse: Warehouse, freshness: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import registry
 from skyledger.operators.ordering import numbered
-from skyledger.operators.runs import BAD_CONFIG, COMMITTED, run_outcomes, with_recovery
-from skyledger.plans.ingest import ingest, raw_table
+from skyledger.operators.runs import BAD_CONFIG, COMMITTED, run_outcomes, with_cities, with_recovery
+from skyledger.plans.ingest import FAILED_RUNS, STORED_RUNS, ingest
 from skyledger.schemas import RUNS
 from skyledger.session import checkpoint
-from skyledger.sources.service import ForecastService
+from skyledger.sources.service import ForecastService, RecordedService
 from skyledger.sources.warehouse import Warehouse
 
 RUN_LOG = "fetch_runs"
@@ -24,7 +24,7 @@ RETRY_DELAY_SECONDS = 300.0
 
 def fetch_and_ingest(
     registries: DataFrame,
-    service: ForecastService,
+    service: ForecastService | RecordedService,
     warehouse: Warehouse,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> DataFrame:
@@ -38,8 +38,9 @@ def fetch_and_ingest(
 
     def attempt(number: int, registry_ids: DataFrame) -> DataFrame:
         run_log, response_log = warehouse.table(RUN_LOG), warehouse.table(RESPONSE_LOG)
+        last_run = max(warehouse.table(name).highest("run_id") for name in (RUN_LOG, STORED_RUNS, FAILED_RUNS))
         stamps = {
-            "run_id": F.col("serial") + max(run_log.highest("run_id"), raw_table(warehouse).highest("run_id")),
+            "run_id": F.col("serial") + last_run,
             "run_date": F.lit(today),
             "attempt": F.lit(number),
             "started_at": F.lit(datetime.datetime.now(datetime.UTC)),
@@ -49,7 +50,7 @@ def fetch_and_ingest(
         runs = run_log.append(started).read(started)
         answers = response_log.stage(service.fetch(requests.join(runs, "registry_id")))
         response_log.append(answers)
-        return checkpoint(run_outcomes(runs, requests, response_log.read(answers)))
+        return checkpoint(run_outcomes(with_cities(runs, requests), response_log.read(answers)))
 
     outcomes = attempt(1, registries)
     worth_retrying = outcomes.where(~F.col("outcome").isin(COMMITTED, BAD_CONFIG))

@@ -14,22 +14,27 @@ from skyledger.functions.clock import local_day, week_start
 from skyledger.operators import layers, versions
 from skyledger.operators.joins import keep_ids
 from skyledger.session import checkpoint
-from skyledger.sources.warehouse import Batch, Table, Warehouse
+from skyledger.sources.warehouse import Batch, Table, Warehouse, partition_values
 
 HOURS_BY_DAY = "hourly_history_by_day"
 BEST_DAILY = "best_daily"
 CURRENT_FORECAST = "current_forecast"
+CURRENT_VERSIONS = "current_versions"
+
+CITY_BUCKETS = 32
 
 
 def unseen_payloads(payloads: DataFrame, history: Table) -> DataFrame:
-    """The payloads that have no rows in a history table yet.
+    """The payloads that have no rows in a history table yet, once each.
 
     The table is searched only within the batch's range of ids. Ids mostly rise, so Parquet's
     statistics rule out nearly all of it, and usually nothing is found and nothing needs joining.
     """
+    lowest, highest, repeats = payloads.agg(F.min("id"), F.max("id"), F.count("id") - F.count_distinct("id")).first()
+    if repeats:
+        payloads = payloads.dropDuplicates(["id"])
     if not history.paths:
         return payloads
-    lowest, highest = payloads.agg(F.min("id"), F.max("id")).first()
     seen = history.read().select(F.col("bronze_record_id").alias("id")).where(F.col("id").between(lowest, highest))
     if seen.isEmpty():
         return payloads
@@ -62,15 +67,39 @@ def upsert_best_daily(payloads: DataFrame, warehouse: Warehouse, batch: Batch |
     return table.merge(updates, versions.newest_days, batch).read().drop("week")
 
 
-def upsert_current_forecast(payloads: DataFrame, warehouse: Warehouse, batch: Batch | None = None) -> DataFrame:
-    """Replace all stored hours of each city for which there is a newer usable payload; return the table."""
+def upsert_current_forecast(
+    payloads: DataFrame, warehouse: Warehouse, batch: Batch | None = None, buckets: int = CITY_BUCKETS
+) -> None:
+    """Replace all stored hours of each city for which there is a newer usable payload.
+
+    Cities are spread over ``buckets`` partitions, a number that only the first call can choose. Winners
+    are found in a table with one row per city, and only the buckets of cities that change are read.
+    """
+    hourly, leaders = (warehouse.table(name, f"bucket_of_{buckets}") for name in (CURRENT_FORECAST, CURRENT_VERSIONS))
+    if hourly.has(batch):
+        return
+    bucket = hourly.partition_by
+    of_city = F.pmod(F.xxhash64("city"), int(bucket.rpartition("_")[2]))
+
+    def stored(table: Table, wanted: list[int]) -> DataFrame:
+        return table.read_partitions(set(map(str, wanted)).__contains__)
+
+    winners = checkpoint(versions.newest(layers.usable_versions(payloads), ["city"]).withColumn(bucket, of_city))
+    if leaders.paths:
+        known = stored(leaders, partition_values(winners, bucket)).withColumn("is_stored", F.lit(True))
+        # A payload that is delivered again ties with its stored self, and loses.
+        contest = versions.newest(winners.unionByName(known, allowMissingColumns=True), ["city"], F.desc("is_stored"))
+        winners = checkpoint(contest.where(F.isnull("is_stored")).drop("is_stored"))
+
+    touched = partition_values(winners, bucket)
+    chosen = keep_ids(payloads, "id", winners.select("bronze_record_id")).dropDuplicates(["id"])
+    with warehouse.together([hourly, leaders]):
+        for table, rows in ((hourly, layers.hourly_history(chosen).withColumn(bucket, of_city)), (leaders, winners)):
+            if table.paths:
+                rows = rows.unionByName(stored(table, touched).join(winners.select("city"), "city", "left_anti"))
+            table.replace_partitions(rows, touched, batch)
+
+
+def read_current_forecast(warehouse: Warehouse) -> DataFrame:
     table = warehouse.table(CURRENT_FORECAST)
-    if table.has(batch):
-        return table.read()
-    contenders = layers.usable_versions(payloads).select("city", *versions.VERSION, F.lit(False).alias("stored"))
-    if table.exists:
-        contenders = contenders.union(table.read().select("city", *versions.VERSION, F.lit(True)).distinct())
-    # A payload that is delivered again ties with its stored self, and loses.
-    winners = checkpoint(versions.newest(contenders, ["city"], F.desc("stored")).where(~F.col("stored")))
-    hours = layers.hourly_history(keep_ids(payloads, "id", winners.select("bronze_record_id")))
-    return table.replace_keys(hours, winners.select("city"), batch).read()
+    return table.read().drop(table.partition_by)

@@ -11,30 +11,50 @@ from pyspark.sql import functions as F
 from skyledger.operators import registry
 from skyledger.operators.joins import join_lookup, keep_ids
 from skyledger.operators.ordering import numbered
-from skyledger.operators.runs import CALL, COMMITTED, NO_RESPONSE, expected_calls, run_outcomes
-from skyledger.schemas import INGESTED_PAYLOADS, RAW
+from skyledger.operators.runs import BAD_CONFIG, CALL, COMMITTED, NO_RESPONSE, expected_calls, run_outcomes, with_cities
+from skyledger.schemas import INGESTED_PAYLOADS, PAYLOAD_COLUMNS, RAW
 from skyledger.session import checkpoint
-from skyledger.sources.warehouse import Table, Warehouse
+from skyledger.sources.warehouse import Batch, Table, Warehouse
 
 FAILED_RUNS = "failed_runs"
+STORED_RUNS = "stored_runs"
 REFUSED_REGISTRIES = "refused_registries"
 
-LATE_ANSWER_DAYS = 7
-
+_ADOPTED = "adopted"
 _log = logging.getLogger(__name__)
 
 
+class IdClashError(ValueError):
+    """Payloads cannot be adopted under their own ids, because the raw table has given out ids of its own."""
+
+
 def raw_table(warehouse: Warehouse) -> Table:
     """The raw table, created with its comments if it is absent."""
     comment = "One forecast per city and run, as the service sent it. Rows are only ever added."
     return warehouse.table(RAW).create_if_absent(INGESTED_PAYLOADS, comment)
 
 
+def adopt(payloads: DataFrame, warehouse: Warehouse) -> Table:
+    """Start the raw table from an existing one, with ids, texts and times unchanged and no ``run_id``.
+
+    A second call takes only the payloads with higher ids than the first saw. If other jobs have
+    appended since, those ids may be taken, so it then fails rather than leave the payloads out.
+    """
+    raw = raw_table(warehouse).widen(INGESTED_PAYLOADS)
+    mark, highest = raw.position(_ADOPTED), payloads.agg(F.max("id")).first()[0]
+    if highest is None or raw.has(Batch(_ADOPTED, highest)):
+        return raw
+    is_later = F.lit(True) if mark is None else F.col("id") > mark
+    if raw.paths and not raw.read().where(is_later).isEmpty():
+        raise IdClashError(f"{RAW} has given out ids of its own. Import the other payloads with a backfill.")
+    rows = payloads.where(is_later).select(*PAYLOAD_COLUMNS, F.lit(None).cast("long").alias("run_id"))
+    return raw.append(rows.to(INGESTED_PAYLOADS), Batch(_ADOPTED, highest))
+
+
 @dataclass(frozen=True)
 class Review:
     """The verdict on the runs that are not in the raw table yet."""
 
-    locations: DataFrame
     outcomes: DataFrame
     responses: DataFrame
 
@@ -54,36 +74,50 @@ def accepted_locations(registries: DataFrame, warehouse: Warehouse) -> DataFrame
 def review_runs(registries: DataFrame, runs: DataFrame, responses: DataFrame, warehouse: Warehouse) -> Review:
     """Validate registries and answers, and store the ``refused_registries`` and ``failed_runs`` reports.
 
-    A run that failed for lack of an answer is looked at again for ``LATE_ANSWER_DAYS``, in case that
-    was only late. Other failures are final, so editing a registry does not bring old runs back.
+    A failed run is judged again as soon as the answer or the registry that it lacked is there, however
+    late. It is held to the cities that it was first judged by, so editing a registry revives no old run.
     """
-    raw, failures = raw_table(warehouse), warehouse.table(FAILED_RUNS)
+    failures = warehouse.table(FAILED_RUNS)
     locations = accepted_locations(registries, warehouse)
+    runs = not_stored(runs, warehouse)
     if failures.exists:
-        given_up = F.col("run_date") < F.date_sub(runs.agg(F.max("run_date")).scalar(), LATE_ANSWER_DAYS)
-        final = checkpoint(failures.read().where((F.col("outcome") != NO_RESPONSE) | given_up))
-        closed = raw.read().select("run_id").union(final.select("run_id")).distinct()
-        runs = checkpoint(runs.join(closed, "run_id", "left_anti"))
-        responses = keep_ids(responses, "run_id", runs.select("run_id"))
-        outcomes = run_outcomes(runs, locations, responses).unionByName(final)
+        failed = not_stored(failures.read(), warehouse)
+        configured = failed.where(F.col("outcome") == BAD_CONFIG).join(locations, "registry_id", "left_semi")
+        new = runs.join(failed, "run_id", "left_anti").unionByName(configured.select(*runs.columns))
+        answered = responses.where(F.isnotnull("http_status")).select("run_id", F.col("city").alias("failed_city"))
+        resumed = failed.where(F.col("outcome") == NO_RESPONSE).join(answered, answered.columns, "left_semi")
+        open_runs = checkpoint(with_cities(new, locations).unionByName(resumed.select(*runs.columns, "cities")))
+        responses = keep_ids(responses, "run_id", open_runs.select("run_id"))
+        outcomes = run_outcomes(open_runs, responses).unionByName(failed.join(open_runs, "run_id", "left_anti"))
     else:
-        outcomes = run_outcomes(runs, locations, responses)
-    review = Review(locations, checkpoint(outcomes), responses)
+        outcomes = run_outcomes(with_cities(runs, locations), responses)
+    review = Review(checkpoint(outcomes), responses)
     failures.replace(review.failed)
     return review
 
 
+def not_stored(runs: DataFrame, warehouse: Warehouse) -> DataFrame:
+    stored = warehouse.table(STORED_RUNS)
+    return runs.join(stored.read().select("run_id"), "run_id", "left_anti") if stored.paths else runs
+
+
 def append_runs(review: Review, warehouse: Warehouse, only: Column | None = None) -> Table:
     """Append the review's good runs that are not stored yet, or ``only`` some of them, in one commit.
 
     Ids carry on from the highest stored, in order of start time, run and position in the registry.
     """
-    raw = raw_table(warehouse)
     good = review.outcomes.where(F.col("outcome") == COMMITTED).where(F.lit(True) if only is None else only)
-    if raw.paths:
-        good = good.join(raw.read().select("run_id").distinct(), "run_id", "left_anti")
-    calls = expected_calls(good.select("run_id", "registry_id", "started_at"), review.locations)
-    return raw.append(as_payloads(calls, review.responses, raw.highest("id")).to(INGESTED_PAYLOADS))
+    raw, stored = raw_table(warehouse), warehouse.table(STORED_RUNS)
+    with warehouse.together([raw, stored]):
+        store_runs(not_stored(good, warehouse), review.responses, raw, stored)
+    return raw
+
+
+def store_runs(runs: DataFrame, answers: DataFrame, raw: Table, stored: Table, batch: Batch | None = None) -> None:
+    """Append the payloads of complete runs to the raw table, and the runs to the short list of those that it holds."""
+    calls = expected_calls(runs.select("run_id", "started_at", "cities"))
+    raw.widen(INGESTED_PAYLOADS).append(as_payloads(calls, answers, raw.highest("id")).to(INGESTED_PAYLOADS), batch)
+    stored.append(runs.select("run_id", "registry_id"), batch)
 
 
 def as_payloads(calls: DataFrame, responses: DataFrame, last_id: int) -> DataFrame:

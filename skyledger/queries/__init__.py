@@ -3,3 +3,15 @@
 Those that write tables do so in a fresh warehouse under the cluster's shared folder and return what
 they read back. To keep a warehouse from run to run, call ``plans`` or ``streaming`` directly.
 """
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from skyledger.session import apply_defaults
+from skyledger.sources.inputs import Inputs
+
+
+def open_inputs(spark: SparkSession, folder: str) -> Inputs:
+    """How every ready-made query starts. As a whole job, it gives the session the defaults that it lacks."""
+    return Inputs(apply_defaults(spark), folder)

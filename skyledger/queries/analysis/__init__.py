@@ -6,79 +6,79 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import layers, regional, timeline, verification, versions, water
 from skyledger.operators.neighbourhoods import city_positions, find_neighbourhoods
+from skyledger.queries import open_inputs
 from skyledger.schemas import MAX_TEMP, RAIN, TEMPERATURE, TOTAL_RAIN
-from skyledger.sources.inputs import Inputs
 
 
 def extra_variable_series(spark: SparkSession, folder: str) -> DataFrame:
     """Recover the hourly series that were requested but that the models leave out."""
-    return timeline.extra_series(Inputs(spark, folder).payloads)
+    return timeline.extra_series(open_inputs(spark, folder).payloads)
 
 
 def hourly_utc_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """Put cities from different time zones on one time axis."""
-    return timeline.align_to_utc(Inputs(spark, folder).payloads)
+    return timeline.align_to_utc(open_inputs(spark, folder).payloads)
 
 
 def hourly_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Give every city an unbroken hourly temperature axis, bridging short gaps by straight lines."""
-    return timeline.fill_gaps(versions.best_hourly(Inputs(spark, folder).payloads, [TEMPERATURE]))
+    return timeline.fill_gaps(versions.best_hourly(open_inputs(spark, folder).payloads, [TEMPERATURE]))
 
 
 def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how much each new forecast changed the hours it shares with the city's previous one."""
-    return verification.forecast_revisions(Inputs(spark, folder).payloads)
+    return verification.forecast_revisions(open_inputs(spark, folder).payloads)
 
 
 def lead_time_error(spark: SparkSession, folder: str) -> DataFrame:
     """Show how hourly forecast error grows with lead time."""
-    return verification.lead_time_error(Inputs(spark, folder).payloads)
+    return verification.lead_time_error(open_inputs(spark, folder).payloads)
 
 
 def rain_forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
     """Score by lead time how well earlier forecasts told wet days from dry ones."""
-    return verification.rain_forecast_skill(layers.daily_history(Inputs(spark, folder).payloads, [TOTAL_RAIN]))
+    return verification.rain_forecast_skill(layers.daily_history(open_inputs(spark, folder).payloads, [TOTAL_RAIN]))
 
 
 def forecast_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Show how far all versions of a city-day's forecast disagree."""
-    return verification.forecast_spread(layers.daily_history(Inputs(spark, folder).payloads, [MAX_TEMP, TOTAL_RAIN]))
+    return verification.forecast_spread(layers.daily_history(open_inputs(spark, folder).payloads, [MAX_TEMP, TOTAL_RAIN]))
 
 
 def latest_rules_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Show where the three meanings of "latest" give different rain for the same day."""
-    return verification.compare_latest_rules(Inputs(spark, folder).payloads)
+    return verification.compare_latest_rules(open_inputs(spark, folder).payloads)
 
 
 def water_balance_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Track each city's rain minus ET0 by day, over seven days and to date."""
-    return water.water_balance(versions.best_daily(Inputs(spark, folder).payloads, water.WATER_METRICS))
+    return water.water_balance(versions.best_daily(open_inputs(spark, folder).payloads, water.WATER_METRICS))
 
 
 def high_demand_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Find each city's unbroken spells of high water demand."""
-    return water.high_demand_spells(versions.best_daily(Inputs(spark, folder).payloads, water.WATER_METRICS))
+    return water.high_demand_spells(versions.best_daily(open_inputs(spark, folder).payloads, water.WATER_METRICS))
 
 
 def irrigation_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Carry each city's soil water deficit from day to day and say when and how much to irrigate."""
-    return water.irrigation_schedule(versions.best_daily(Inputs(spark, folder).payloads, water.WATER_METRICS))
+    return water.irrigation_schedule(versions.best_daily(open_inputs(spark, folder).payloads, water.WATER_METRICS))
 
 
 def rain_events(spark: SparkSession, folder: str) -> DataFrame:
     """Group each city's rainy hours into events with their amount and peak."""
-    return water.rain_events(versions.best_hourly(Inputs(spark, folder).payloads, [RAIN]))
+    return water.rain_events(versions.best_hourly(open_inputs(spark, folder).payloads, [RAIN]))
 
 
 def neighbour_temperature_check(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each city's daily peak temperature with the median of the cities within 50 km."""
-    payloads = Inputs(spark, folder).payloads
+    payloads = open_inputs(spark, folder).payloads
     near = find_neighbourhoods(city_positions(payloads))
     return regional.neighbour_deviation(versions.best_daily(payloads, [MAX_TEMP]), near)
 
 
 def rain_systems(spark: SparkSession, folder: str) -> DataFrame:
     """Trace rain systems across neighbouring cities and consecutive days."""
-    payloads = Inputs(spark, folder).payloads
+    payloads = open_inputs(spark, folder).payloads
     near = find_neighbourhoods(city_positions(payloads))
     return regional.rain_systems(versions.best_daily(payloads, [TOTAL_RAIN]), near)

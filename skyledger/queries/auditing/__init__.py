@@ -5,45 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import audits, layers, quality, versions
-from skyledger.sources.inputs import Inputs
+from skyledger.queries import open_inputs
 
 
 def city_ingestion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each city's stored payloads and those that produced hourly data."""
-    return audits.ingestion_counts(Inputs(spark, folder).payloads)
+    return audits.ingestion_counts(open_inputs(spark, folder).payloads)
 
 
 def duplicate_city_hours(spark: SparkSession, folder: str) -> DataFrame:
     """List the hours that occur more than once in a city's current forecast."""
-    return quality.repeated_hours(versions.hourly_current(Inputs(spark, folder).payloads, measures=()), "city")
+    return quality.repeated_hours(versions.hourly_current(open_inputs(spark, folder).payloads, measures=()), "city")
 
 
 def duplicate_run_hours(spark: SparkSession, folder: str) -> DataFrame:
     """List the hours that are repeated inside any one payload."""
-    hourly = layers.hourly_history(Inputs(spark, folder).payloads, measures=())
+    hourly = layers.hourly_history(open_inputs(spark, folder).payloads, measures=())
     return quality.repeated_hours(hourly, "bronze_record_id")
 
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Check each dumped database against the raw layer's key, not-null and JSON rules."""
-    return quality.audit_constraints(Inputs(spark, folder).legacy_payloads, per=["source_db"])
+    return quality.audit_constraints(open_inputs(spark, folder).legacy_payloads, per=["source_db"])
 
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Track the series and units delivered each day, and how often a series missed the time axis."""
-    return quality.schema_drift(Inputs(spark, folder).payloads)
+    return quality.schema_drift(open_inputs(spark, folder).payloads)
 
 
 def measure_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every city's measures for missing and physically implausible values."""
-    return quality.measure_profile(layers.hourly_history(Inputs(spark, folder).payloads))
+    return quality.measure_profile(layers.hourly_history(open_inputs(spark, folder).payloads))
 
 
 def ingestion_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Find the stretches of days on which a city got no usable forecast."""
-    return audits.ingestion_gaps(Inputs(spark, folder).payloads)
+    return audits.ingestion_gaps(open_inputs(spark, folder).payloads)
 
 
 def redundant_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Find the payloads that only repeat a forecast already stored for the same city."""
-    return audits.redundant_payloads(Inputs(spark, folder).payloads)
+    return audits.redundant_payloads(open_inputs(spark, folder).payloads)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import audits, layers, panels, reports, selections, summaries, versions, water
 from skyledger.operators.lookup import label_cities
 from skyledger.plans import dashboard
+from skyledger.queries import open_inputs
 from skyledger.schemas import CHARTED_METRICS, DAILY_METRICS, HUMIDITY, PERIOD_METRICS, RAIN, TEMPERATURE, TOTAL_ET0
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Warehouse
@@ -35,74 +36,74 @@ def _summary(inputs: Inputs) -> DataFrame:
 
 def last_ingestion(spark: SparkSession, folder: str) -> DataFrame:
     """Show how fresh the served data is: the time of the newest payload that has any hour."""
-    return audits.last_ingestion(audits.freshest_versions(Inputs(spark, folder).payloads))
+    return audits.last_ingestion(audits.freshest_versions(open_inputs(spark, folder).payloads))
 
 
 def daily_listing(spark: SparkSession, folder: str) -> DataFrame:
     """List the current daily forecasts of all cities in one total order, newest ingestion first."""
-    return summaries.daily_listing(versions.daily_current(Inputs(spark, folder).payloads, CHARTED_METRICS))
+    return summaries.daily_listing(versions.daily_current(open_inputs(spark, folder).payloads, CHARTED_METRICS))
 
 
 def hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Give each city-day's temperature range, rain and humidity from the newest version of every hour."""
-    return summaries.hourly_kpis(versions.best_hourly(Inputs(spark, folder).payloads, _KPI_MEASURES))
+    return summaries.hourly_kpis(versions.best_hourly(open_inputs(spark, folder).payloads, _KPI_MEASURES))
 
 
 def daily_series(spark: SparkSession, folder: str) -> DataFrame:
     """Give every city's daily chart data in long form."""
-    return summaries.daily_series(_labelled_days(Inputs(spark, folder), CHARTED_METRICS))
+    return summaries.daily_series(_labelled_days(open_inputs(spark, folder), CHARTED_METRICS))
 
 
 def hourly_series(spark: SparkSession, folder: str) -> DataFrame:
     """Give every city's hourly chart data in long form."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     return summaries.hourly_series(label_cities(versions.best_hourly(inputs.payloads), inputs.labels))
 
 
 def high_demand_days(spark: SparkSession, folder: str) -> DataFrame:
     """Flag the days of high water demand: ET0 strictly above 5 mm."""
-    return _labelled_days(Inputs(spark, folder), [TOTAL_ET0]).withColumn("high_demand", water.is_high_demand())
+    return _labelled_days(open_inputs(spark, folder), [TOTAL_ET0]).withColumn("high_demand", water.is_high_demand())
 
 
 def all_cities_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Rank all cities on each of the five period metrics over the whole history."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     best = versions.best_daily(inputs.payloads, PERIOD_METRICS)
     return label_cities(summaries.all_cities_ranking(best), inputs.labels)
 
 
 def daily_top_cities(spark: SparkSession, folder: str) -> DataFrame:
     """List each day's ten hottest cities, ten wettest, and ten with the highest water demand."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     best = versions.best_daily(inputs.payloads, summaries.TOP_LIST_METRICS)
     return label_cities(summaries.daily_top_cities(best), inputs.labels)
 
 
 def weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise the newest daily weather by city and week, with subtotals."""
-    return summaries.weekly_rollup(versions.best_daily(Inputs(spark, folder).payloads, PERIOD_METRICS))
+    return summaries.weekly_rollup(versions.best_daily(open_inputs(spark, folder).payloads, PERIOD_METRICS))
 
 
 def selection_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every request's cities and period with the newest daily weather, in chart order."""
-    return dashboard.daily_panel(_selected_with_labels(Inputs(spark, folder), DAILY_METRICS))
+    return dashboard.daily_panel(_selected_with_labels(open_inputs(spark, folder), DAILY_METRICS))
 
 
 def selection_series(spark: SparkSession, folder: str) -> DataFrame:
     """Give the points of every request's temperature, rain and ET0 charts in long form."""
-    selected = _selected_with_labels(Inputs(spark, folder), CHARTED_METRICS).drop("metric")
+    selected = _selected_with_labels(open_inputs(spark, folder), CHARTED_METRICS).drop("metric")
     return summaries.daily_series(selected, keys=["request_id", "city"])
 
 
 def latest_day_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Show each request's cities side by side on the last day for which it has data."""
-    selected = _selected_with_labels(Inputs(spark, folder), DAILY_METRICS)
+    selected = _selected_with_labels(open_inputs(spark, folder), DAILY_METRICS)
     return panels.latest_day_rows(selected).drop("requested_at", "metric")
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Give each request's four headline figures."""
-    return panels.overview_kpis(_selected(Inputs(spark, folder), PERIOD_METRICS))
+    return panels.overview_kpis(_selected(open_inputs(spark, folder), PERIOD_METRICS))
 
 
 def overview_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,12 +113,12 @@ def overview_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_period_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise each selected city over the request's period."""
-    return _summary(Inputs(spark, folder)).drop("metric")
+    return _summary(open_inputs(spark, folder)).drop("metric")
 
 
 def city_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each request's cities by the metric that the reader chose."""
-    return panels.city_ranking(_summary(Inputs(spark, folder)))
+    return panels.city_ranking(_summary(open_inputs(spark, folder)))
 
 
 def ranking_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,42 +128,49 @@ def ranking_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_report(spark: SparkSession, folder: str) -> DataFrame:
     """Format each request's city summary as the table that readers see."""
-    return reports.summary_report(_summary(Inputs(spark, folder)))
+    return reports.summary_report(_summary(open_inputs(spark, folder)))
 
 
 def city_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Give each selected city's card: its last day, the change in temperature, and the period's rain."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     return panels.city_cards(_selected(inputs, CHARTED_METRICS), selections.selected_cities(inputs.requests))
 
 
 def card_report(spark: SparkSession, folder: str) -> DataFrame:
     """Format the city cards with units, a signed change and placeholders."""
-    return reports.card_report(label_cities(city_cards(spark, folder), Inputs(spark, folder).labels))
+    return reports.card_report(label_cities(city_cards(spark, folder), open_inputs(spark, folder).labels))
 
 
 def hourly_report(spark: SparkSession, folder: str) -> DataFrame:
     """Format the newest hours of each request's drill-down city and day as a table."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     return reports.hourly_report(selections.select_hours(inputs.requests, versions.best_hourly(inputs.payloads)))
 
 
+def selection_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the points of each request's hourly chart of temperature, humidity, rain and ET0 in long form."""
+    inputs = open_inputs(spark, folder)
+    hours = label_cities(versions.best_hourly(inputs.payloads), inputs.labels)
+    return summaries.drill_down_series(selections.select_hours(inputs.requests, hours))
+
+
 def drill_down_report(spark: SparkSession, folder: str) -> DataFrame:
     """Format the temperature range, rain and humidity of each request's drill-down with their units."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     hours = selections.select_hours(inputs.requests, versions.best_hourly(inputs.payloads, _KPI_MEASURES))
     return reports.drill_down_report(summaries.hourly_kpis(hours, keys=["request_id", "city"]))
 
 
 def daily_as_of_request(spark: SparkSession, folder: str) -> DataFrame:
     """Reconstruct what each reader saw at the time, and whether a newer forecast has replaced it."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     daily = layers.daily_history(inputs.payloads, CHARTED_METRICS, keep=["created_at"])
     return selections.as_of_request(inputs.requests, daily)
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store every panel for all requests, and report what each request got."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     warehouse = Warehouse.scratch(spark, "dashboard")
     return dashboard.refresh_dashboard(inputs.payloads, inputs.labels, inputs.requests, warehouse)

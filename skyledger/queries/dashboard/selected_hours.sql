@@ -1,4 +1,4 @@
-SELECT request_id, newest_hours.*
+SELECT request_id, hours.*
 FROM resolved_requests
-JOIN newest_hours ON city = drill_city AND record_time::DATE = drill_day
+JOIN newest_hours AS hours ON city = drill_city AND record_time::DATE = drill_day
 WHERE list_contains(chosen, drill_city) AND drill_day BETWEEN period_start AND period_end

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.learning import analogs, anomalies, calibration, clusters, et0
 from skyledger.operators import layers, sketches, versions
+from skyledger.queries import open_inputs
 from skyledger.schemas import AVG_TEMP, TEMPERATURE, TOTAL_RAIN
-from skyledger.sources.inputs import Inputs
 
 # Unless told otherwise, models learn from the days before this one and are tested on the rest.
 HELD_OUT_FROM = datetime.date(2025, 3, 22)
@@ -17,40 +17,40 @@ HELD_OUT_FROM = datetime.date(2025, 3, 22)
 
 def measure_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the daily distribution of every measure over all cities and versions."""
-    return sketches.daily_quantiles(layers.hourly_history(Inputs(spark, folder).payloads))
+    return sketches.daily_quantiles(layers.hourly_history(open_inputs(spark, folder).payloads))
 
 
 def distinct_coverage_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how many distinct city-hours each day's loads covered, and how the total grew."""
-    return sketches.distinct_coverage(layers.hourly_history(Inputs(spark, folder).payloads, measures=()))
+    return sketches.distinct_coverage(layers.hourly_history(open_inputs(spark, folder).payloads, measures=()))
 
 
 def analog_days_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Find, for each city's furthest forecast day, the five earlier city-days with the most similar curve."""
-    hourly = versions.best_hourly(Inputs(spark, folder).payloads, [TEMPERATURE])
+    hourly = versions.best_hourly(open_inputs(spark, folder).payloads, [TEMPERATURE])
     return analogs.analog_days(analogs.day_profiles(hourly))
 
 
 def et0_gap_model(spark: SparkSession, folder: str, test_from: datetime.date = HELD_OUT_FROM) -> DataFrame:
     """Learn hourly ET0 from temperature, humidity and rain, and estimate it where it was not collected."""
-    return et0.estimate_et0(versions.best_hourly(Inputs(spark, folder).payloads), test_from)
+    return et0.estimate_et0(versions.best_hourly(open_inputs(spark, folder).payloads), test_from)
 
 
 def temperature_bias_correction(spark: SparkSession, folder: str) -> DataFrame:
     """Learn how each city's temperature forecasts drift with lead time, and correct its current one."""
-    return calibration.correct_temperature_bias(layers.daily_history(Inputs(spark, folder).payloads, [AVG_TEMP]))
+    return calibration.correct_temperature_bias(layers.daily_history(open_inputs(spark, folder).payloads, [AVG_TEMP]))
 
 
 def rain_probability_model(spark: SparkSession, folder: str, test_from: datetime.date = HELD_OUT_FROM) -> DataFrame:
     """Learn from past versions the probability that a forecast day really turns out wet."""
-    return calibration.rain_probability(layers.daily_history(Inputs(spark, folder).payloads, [TOTAL_RAIN]), test_from)
+    return calibration.rain_probability(layers.daily_history(open_inputs(spark, folder).payloads, [TOTAL_RAIN]), test_from)
 
 
 def city_weather_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Group cities into four weather types by their usual temperature, rain, wind and ET0."""
-    return clusters.cluster_cities(versions.best_daily(Inputs(spark, folder).payloads, clusters.CLIMATE_METRICS))
+    return clusters.cluster_cities(versions.best_daily(open_inputs(spark, folder).payloads, clusters.CLIMATE_METRICS))
 
 
 def payload_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score each payload against its city's normal forecasts, to catch unit changes and spikes."""
-    return anomalies.score_payloads(Inputs(spark, folder).payloads)
+    return anomalies.score_payloads(open_inputs(spark, folder).payloads)

@@ -5,46 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import registry, runs
-from skyledger.plans import daily_load, ingest
+from skyledger.functions.clock import local_day
+from skyledger.functions.payload import hour_count
+from skyledger.operators import registry, runs, versions
+from skyledger.operators.versions import CITY_DAY
+from skyledger.plans import daily_load, fetch, ingest, models
+from skyledger.queries import open_inputs
+from skyledger.schemas import DAILY_CURRENT, DAILY_HISTORY, DAILY_METRICS, HOURLY_HISTORY, RAW
 from skyledger.sources import landing
-from skyledger.sources.inputs import Inputs
+from skyledger.sources.service import RecordedService
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import responses
 
 
 def registry_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Check every city registry and its settings, and say why one is refused."""
-    return registry.validate_registries(Inputs(spark, folder).registries)
+    return registry.validate_registries(open_inputs(spark, folder).registries)
 
 
 def location_registry(spark: SparkSession, folder: str) -> DataFrame:
     """List the cities of the valid registries in order, and store why the others were refused."""
-    return ingest.accepted_locations(Inputs(spark, folder).registries, Warehouse.scratch(spark, "locations"))
+    return ingest.accepted_locations(open_inputs(spark, folder).registries, Warehouse.scratch(spark, "locations"))
 
 
 def forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Prepare the service call for each registered city, always asking for the required series."""
-    return registry.forecast_requests(Inputs(spark, folder).registries)
+    return registry.forecast_requests(open_inputs(spark, folder).registries)
 
 
 def fetch_run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each run whether it can be stored, where it first failed, and whether a retry saved the day."""
-    inputs = Inputs(spark, folder)
-    outcomes = runs.run_outcomes(inputs.runs, registry.check_registries(inputs.registries).locations, inputs.responses)
+    inputs = open_inputs(spark, folder)
+    locations = registry.check_registries(inputs.registries).locations
+    outcomes = runs.run_outcomes(runs.with_cities(inputs.runs, locations), inputs.responses)
     return runs.with_recovery(outcomes).drop("run_date", "attempt", "started_at")
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append every complete run to an empty raw table, and return that table."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     return ingest.ingest(inputs.registries, inputs.runs, inputs.responses, Warehouse.scratch(spark, "ingest"))
 
 
 def daily_load_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, model, test and publish each run date in turn, and report on each."""
     return daily_load.run_daily_load(
-        Inputs(spark, folder), Warehouse.scratch(spark, "daily-load"), Warehouse.scratch(spark, "replica")
+        open_inputs(spark, folder), Warehouse.scratch(spark, "daily-load"), Warehouse.scratch(spark, "replica")
     )
 
 
@@ -52,10 +58,47 @@ def response_files_load(spark: SparkSession, folder: str) -> DataFrame:
     """Save the answers to a landing folder, load them from there, and give each call's verdict."""
     warehouse = Warehouse.scratch(spark, "landing")
     landing_folder = warehouse.folder.url("landing")
-    landing.save_responses(Inputs(spark, folder).responses, landing_folder)
+    landing.save_responses(open_inputs(spark, folder).responses, landing_folder)
     accepted, quarantined = responses.load_landing_folder(landing_folder, warehouse)
     return (
         accepted.withColumn("verdict", F.lit(runs.ACCEPTED))
         .unionByName(quarantined, allowMissingColumns=True)
         .select(*runs.CALL, "verdict", F.length("body").alias("body_chars"), "hours")
     )
+
+
+def live_forecast_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch every registered city from the recorded service, retry failed runs once, ingest, and report on each run."""
+    inputs, warehouse = open_inputs(spark, folder), Warehouse.scratch(spark, "fetch")
+    service = RecordedService(inputs.recordings)
+    outcomes = fetch.fetch_and_ingest(inputs.registries, service, warehouse, retry_delay_seconds=0)
+    sizes = F.count("*").alias("payloads"), F.sum(hour_count("raw_json")).alias("hours")
+    stored = warehouse.read(RAW).groupBy("run_id").agg(*sizes)
+    return outcomes.drop("run_date", "started_at").join(stored, "run_id", "left").fillna(0, ["payloads", "hours"])
+
+
+def raw_table_continuation(spark: SparkSession, folder: str) -> DataFrame:
+    """Adopt the raw table, append the logged runs, extend the models, and give the newest weather of every day."""
+    inputs, warehouse = open_inputs(spark, folder), Warehouse.scratch(spark, "continuation")
+    ingest.adopt(inputs.payloads, warehouse)
+    models.catch_up(warehouse)
+    ingest.ingest(inputs.registries, inputs.runs, inputs.responses, warehouse)
+    stored, _ = models.catch_up(warehouse)
+
+    daily = stored[DAILY_HISTORY]
+    sizes = [
+        daily.groupBy(*CITY_DAY).agg(F.count("*").alias("versions")),
+        stored[HOURLY_HISTORY].groupBy("city", local_day().alias("day")).agg(F.count("*").alias("hourly_rows")),
+    ]
+    best = versions.newest_days(daily).join(sizes[0], list(CITY_DAY)).join(sizes[1], list(CITY_DAY))
+    collected = stored[RAW].where(F.isnotnull("run_id")).select(F.col("id").alias("bronze_record_id"), "run_id")
+    return (
+        versions.mark_current(best, stored[DAILY_CURRENT])
+        .join(collected, "bronze_record_id", "left")
+        .select(
+            *CITY_DAY,
+            *("bronze_record_id", "run_id", "ingestion_time"),
+            *DAILY_METRICS,
+            *("versions", "hourly_rows", "is_current"),
+        )
+    )

@@ -13,8 +13,8 @@ from skyledger.functions.payload import hour_count
 from skyledger.operators import layers, quality
 from skyledger.operators.versions import CITY_DAY
 from skyledger.plans import archive, incremental, legacy
+from skyledger.queries import open_inputs
 from skyledger.schemas import RAW
-from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Warehouse
 
 # Queries that replay the raw table as two loads divide it here unless told otherwise.
@@ -27,7 +27,7 @@ def _two_loads(payloads: DataFrame, cutoff: datetime.datetime) -> tuple[DataFram
 
 def legacy_timestamp_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate old databases' zoneless UTC times to true instants, each database wholly or not at all."""
-    migrated = legacy.migrate_timestamps(Inputs(spark, folder).legacy_payloads, Warehouse.scratch(spark, "migration"))
+    migrated = legacy.migrate_timestamps(open_inputs(spark, folder).legacy_payloads, Warehouse.scratch(spark, "migration"))
     local = wall_clock_in("ingestion_time", READER_ZONE).alias("ingestion_local")
     return migrated.select("source_db", *migrated.drop("source_db").columns, local)
 
@@ -35,7 +35,7 @@ def legacy_timestamp_migration(spark: SparkSession, folder: str) -> DataFrame:
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the legacy payloads that would break the raw or hourly layer, and give every row's verdict."""
     warehouse = Warehouse.scratch(spark, "quarantine")
-    clean, quarantined = legacy.quarantine_payloads(Inputs(spark, folder).legacy_payloads, warehouse)
+    clean, quarantined = legacy.quarantine_payloads(open_inputs(spark, folder).legacy_payloads, warehouse)
     return (
         clean.withColumns({"verdict": F.lit(quality.OK), "hours": hour_count("raw_json")})
         .unionByName(quarantined, allowMissingColumns=True)
@@ -45,7 +45,7 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def legacy_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Import the sound legacy payloads into a copy of the raw table, and show what each city gains."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     warehouse = Warehouse.scratch(spark, "backfill")
     last_old_id = warehouse.table(RAW).replace(inputs.payloads).highest("id")
     merged = legacy.backfill(inputs.legacy_payloads, warehouse)
@@ -71,7 +71,7 @@ def legacy_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
 def best_daily_upsert(spark: SparkSession, folder: str, cutoff: datetime.datetime = SECOND_LOAD_FROM) -> DataFrame:
     """Store the newest daily weather up to ``cutoff``, merge the later payloads in, and say what changed."""
     warehouse = Warehouse.scratch(spark, "upsert")
-    loads = _two_loads(Inputs(spark, folder).payloads, cutoff)
+    loads = _two_loads(open_inputs(spark, folder).payloads, cutoff)
     before, after = (incremental.upsert_best_daily(load, warehouse) for load in loads)
     earlier = before.select(*CITY_DAY, F.col("bronze_record_id").alias("earlier_id"))
     action = (
@@ -87,7 +87,7 @@ def history_incremental_refresh(
 ) -> DataFrame:
     """Store the hourly history by day up to ``cutoff``, add the later payloads, and say which days grew."""
     warehouse = Warehouse.scratch(spark, "history")
-    loads = _two_loads(Inputs(spark, folder).payloads, cutoff)
+    loads = _two_loads(open_inputs(spark, folder).payloads, cutoff)
     before, after = (incremental.add_hours_by_day(load, warehouse) for load in loads)
     is_after = F.isnotnull("bronze_record_id")
     return (
@@ -105,4 +105,4 @@ def history_incremental_refresh(
 
 def superseded_payload_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Split the raw table into the payloads that readers still see and an archive of the rest."""
-    return archive.archive_superseded(Inputs(spark, folder).payloads, Warehouse.scratch(spark, "archive"))
+    return archive.archive_superseded(open_inputs(spark, folder).payloads, Warehouse.scratch(spark, "archive"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import layers, versions
 from skyledger.operators.lookup import label_cities
 from skyledger.plans import models
+from skyledger.queries import open_inputs
 from skyledger.schemas import (
     CHARTED_MEASURES,
     DAILY_CURRENT,
@@ -15,7 +16,6 @@ from skyledger.schemas import (
     HOURLY_CURRENT,
     HOURLY_HISTORY,
 )
-from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -26,56 +26,56 @@ def _named(model: DataFrame, name: str) -> DataFrame:
 
 def silver_hourly_history(spark: SparkSession, folder: str) -> DataFrame:
     """Expand every payload into typed hourly rows, keeping all versions. Also a view of this name."""
-    return _named(layers.hourly_history(Inputs(spark, folder).payloads), HOURLY_HISTORY)
+    return _named(layers.hourly_history(open_inputs(spark, folder).payloads), HOURLY_HISTORY)
 
 
 def silver_hourly_current(spark: SparkSession, folder: str) -> DataFrame:
     """Give the hourly rows of each city's newest usable payload. Also a view of this name."""
-    return _named(versions.hourly_current(Inputs(spark, folder).payloads), HOURLY_CURRENT)
+    return _named(versions.hourly_current(open_inputs(spark, folder).payloads), HOURLY_CURRENT)
 
 
 def gold_daily_history(spark: SparkSession, folder: str) -> DataFrame:
     """Roll every version up to daily figures. Also a view of this name."""
-    return _named(layers.daily_history(Inputs(spark, folder).payloads), DAILY_HISTORY)
+    return _named(layers.daily_history(open_inputs(spark, folder).payloads), DAILY_HISTORY)
 
 
 def gold_daily_current(spark: SparkSession, folder: str) -> DataFrame:
     """Give the daily figures of each city's newest usable payload. Also a view of this name."""
-    return _named(versions.daily_current(Inputs(spark, folder).payloads), DAILY_CURRENT)
+    return _named(versions.daily_current(open_inputs(spark, folder).payloads), DAILY_CURRENT)
 
 
 def model_layers_build(spark: SparkSession, folder: str) -> DataFrame:
     """Store all four models, and report through their names what each holds per city."""
-    models.build_models(Inputs(spark, folder).payloads, Warehouse.scratch(spark, "models"))
+    models.build_models(open_inputs(spark, folder).payloads, Warehouse.scratch(spark, "models"))
     return models.model_coverage(spark)
 
 
 def quality_test_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Run the 18 not-null and uniqueness checks on the four models of the raw table."""
-    keys = models.model_keys(Inputs(spark, folder).payloads)
-    return models.run_checks(keys, Warehouse.scratch(spark, "checks"), occasion="on demand").checks
+    payloads = open_inputs(spark, folder).payloads
+    return models.check_payloads(payloads, Warehouse.scratch(spark, "checks"), occasion="on demand").checks
 
 
 def best_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Give the newest known weather for every city and day, past days included."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     best = versions.best_daily(inputs.payloads).select(*versions.CITY_DAY, "bronze_record_id", *DAILY_METRICS)
     return label_cities(best, inputs.labels)
 
 
 def best_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Give the newest known temperature, humidity, rain and ET0 for every city and hour."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     best = versions.best_hourly(inputs.payloads).select(*versions.CITY_HOUR, "bronze_record_id", *CHARTED_MEASURES)
     return label_cities(best, inputs.labels)
 
 
 def ingestion_run_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """List each city's usable versions from newest to oldest and mark the current one."""
-    return versions.version_ranks(Inputs(spark, folder).payloads)
+    return versions.version_ranks(open_inputs(spark, folder).payloads)
 
 
 def daily_version_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Store from when to when each daily version was the newest, and return that table."""
-    intervals = versions.version_intervals(layers.daily_history(Inputs(spark, folder).payloads))
+    intervals = versions.version_intervals(layers.daily_history(open_inputs(spark, folder).payloads))
     return Warehouse.scratch(spark, "intervals").table("daily_version_intervals").replace(intervals).read()

@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries return, which the tests compare them with.
 
 Each ``<name>.sql`` lies beside the query of that name. A file may select from another file by its
-name; ``statement`` puts the files that it needs in front of it as common table expressions.
+name; ``statement`` puts the files that it needs in front of it as common table expressions. The name
+``a__of__b`` stands for the file ``a`` with the file ``b`` wherever ``payloads`` would be read.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ import re
 from functools import cache
 from pathlib import Path
 
+_OF = "__of__"
+
 
 @cache
 def _files() -> dict[str, str]:
@@ -20,12 +23,25 @@ def exists(name: str) -> bool:
     return name in _files()
 
 
-def _with_needs(name: str) -> list[str]:
-    needs = [other for other in re.findall(r"\b(?:FROM|JOIN|UNPIVOT) (\w+)", _files()[name]) if exists(other)]
-    return [*(step for other in needs for step in _with_needs(other)), name]
+def _steps(name: str) -> dict[str, str]:
+    """The text of ``name``, after that of everything that it needs."""
+    file, _, source = name.partition(_OF)
+    if source and file == "payloads":
+        return _steps(source) | {name: f"SELECT * FROM {source}\n"}
+    steps = {}
+
+    def resolved(mention: re.Match) -> str:
+        if not exists(mention[2].partition(_OF)[0]):
+            return mention[0]
+        other = mention[2] + (_OF + source if source else "")
+        steps.update(_steps(other))
+        return f"{mention[1]} {other}"
+
+    text = re.sub(r"\b(FROM|JOIN|UNPIVOT) (\w+)", resolved, _files()[file])
+    return steps | {name: text}
 
 
 def statement(name: str) -> str:
     """One self-contained statement over views named after the input tables. Instants come out in UTC."""
-    steps = ",\n".join(f"{step} AS (\n{_files()[step]})" for step in dict.fromkeys(_with_needs(name)))
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -8,12 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits
-from skyledger.plans import models, replica
+from skyledger.operators import audits, versions
+from skyledger.operators.versions import CITY_DAY
+from skyledger.plans import dashboard, models, replica, withdrawal
+from skyledger.queries import open_inputs
 from skyledger.queries.maintenance import SECOND_LOAD_FROM
-from skyledger.schemas import PUBLISHED_RELATIONS, RAW
+from skyledger.schemas import DAILY_CURRENT, DAILY_HISTORY, DAILY_METRICS, PUBLISHED_RELATIONS, RAW
 from skyledger.sources.database import configured_database
-from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -23,7 +24,7 @@ def _with_models(payloads: DataFrame, warehouse: Warehouse) -> dict[str, DataFra
 
 def replica_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replace a stale replica with full copies of the raw table and the models, and describe each copy."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     target = Warehouse.scratch(spark, "replica")
     target.table(RAW).replace(inputs.replica_payloads)
     before = replica.published_relations(target)
@@ -46,7 +47,7 @@ def replica_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def gated_publish(spark: SparkSession, folder: str, cutoff: datetime.datetime = SECOND_LOAD_FROM) -> DataFrame:
     """Try to publish the payloads stored before ``cutoff`` and then all; only a sound attempt goes out."""
-    payloads = Inputs(spark, folder).payloads
+    payloads = open_inputs(spark, folder).payloads
     warehouse, target = Warehouse.scratch(spark, "models"), Warehouse.scratch(spark, "replica")
 
     def attempt(number: int, raw: DataFrame) -> DataFrame:
@@ -70,9 +71,53 @@ def gated_publish(spark: SparkSession, folder: str, cutoff: datetime.datetime =
     return attempt(1, payloads.where(F.col("created_at") < cutoff)).union(attempt(2, payloads))
 
 
+def published_dashboard(spark: SparkSession, folder: str, cutoff: datetime.datetime = SECOND_LOAD_FROM) -> DataFrame:
+    """Make the two attempts of ``gated_publish``, and serve every reader's panels from what the replica then holds."""
+    inputs = open_inputs(spark, folder)
+    warehouse, target = Warehouse.scratch(spark, "models"), Warehouse.scratch(spark, "replica")
+    published = None
+    for attempt, raw in enumerate([inputs.payloads.where(F.col("created_at") < cutoff), inputs.payloads], start=1):
+        if replica.publish_if_sound(_with_models(raw, warehouse), warehouse, target, f"attempt {attempt}").passed:
+            published = attempt
+
+    report = dashboard.refresh_from_replica(target, inputs.labels, inputs.requests, warehouse)
+    points = warehouse.read(dashboard.HOURLY_SERIES).where(F.isnotnull("metric_value")).groupBy("request_id").count()
+    overview = warehouse.read(dashboard.OVERVIEW).drop("last_day_text")
+    return (
+        report.join(points, "request_id", "left")
+        .join(overview, "request_id", "left")
+        .select(
+            "request_id",
+            F.lit(published).cast("int").alias("published_attempt"),
+            "status",
+            *[size for panel, size in dashboard.PANELS.items() if panel != dashboard.OVERVIEW],
+            F.zeroifnull("count").alias("hourly_points"),
+            *overview.drop("request_id").columns,
+            "last_ingestion_text",
+        )
+    )
+
+
+def faulty_payload_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdraw the payloads that fail the checks, publish the rest, and show what changes on each city's days."""
+    payloads = open_inputs(spark, folder).payloads
+    warehouse, target = Warehouse.scratch(spark, "models"), Warehouse.scratch(spark, "replica")
+    before = versions.newest_days(models.build_models(payloads, warehouse)[DAILY_HISTORY])
+    repaired = {RAW: payloads, **withdrawal.withdraw_faulty_payloads(warehouse)}
+    if not replica.publish_if_sound(repaired, warehouse, target, occasion="after withdrawal").passed:
+        raise replica.ConstraintError("The models fail checks that no withdrawal can mend.")
+
+    served = replica.published_relations(target)
+    after = versions.newest_days(served[DAILY_HISTORY]).select(*CITY_DAY, "bronze_record_id", *DAILY_METRICS)
+    winner = F.col("bronze_record_id")
+    action = F.when(winner.isNull(), "lost").when(winner == F.col("old_record_id"), "kept").otherwise("restored")
+    changes = before.select(*CITY_DAY, winner.alias("old_record_id")).join(after, list(CITY_DAY), "left")
+    return versions.mark_current(changes.withColumn("action", action), served[DAILY_CURRENT])
+
+
 def replica_database_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the five relations in the session's SQL database, and describe what it then holds."""
-    source = _with_models(Inputs(spark, folder).payloads, Warehouse.scratch(spark, "models"))
+    source = _with_models(open_inputs(spark, folder).payloads, Warehouse.scratch(spark, "models"))
     with configured_database(spark) as database:
         copies = [
             source[name].agg(
@@ -90,13 +135,13 @@ def replica_database_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 def replica_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """List every raw row that is missing from the replica, extra in it, or changed."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     return audits.reconcile(inputs.payloads, inputs.replica_payloads)
 
 
 def replica_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Bring a stale copy of the raw table in line by changing only what differs, and say what happened to each id."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     copy = Warehouse.scratch(spark, "replica").table(RAW).replace(inputs.replica_payloads)
     changes = replica.merge_raw_copy(inputs.payloads, copy).select("id", F.col("status").alias("action"))
     merged = copy.read().withColumn("payload_chars", F.length("raw_json")).drop("raw_json")

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import local_day
 from skyledger.operators.lookup import label_cities
 from skyledger.operators.versions import CITY_DAY
-from skyledger.schemas import DAILY_METRICS, RAW
-from skyledger.sources.inputs import Inputs
+from skyledger.plans import ingest
+from skyledger.queries import open_inputs
+from skyledger.schemas import DAILY_CURRENT, DAILY_HISTORY, DAILY_METRICS, RAW
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import forecasts, monitors, responses
 
 
 def stream_history_append(spark: SparkSession, folder: str) -> DataFrame:
     """Stream payloads into the hourly and daily history, and return the daily rows with their stored hours."""
-    hourly, daily = forecasts.append_history(Inputs(spark, folder).stream(RAW), Warehouse.scratch(spark, "history"))
+    hourly, daily = forecasts.append_history(open_inputs(spark, folder).stream(RAW), Warehouse.scratch(spark, "history"))
     hours = hourly.groupBy(F.col("bronze_record_id").alias("id"), local_day().alias("date")).count()
     same_day = (F.col("id") == F.col("bronze_record_id")) & F.col("date").eqNullSafe(F.col("day"))
     return daily.join(hours, same_day, "left").select(*daily.columns, F.zeroifnull("count").alias("hours"))
@@ -24,38 +25,55 @@ def stream_history_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_current_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each city's newest usable hourly forecast up to date as payloads arrive."""
-    return forecasts.track_current_forecast(Inputs(spark, folder).stream(RAW), Warehouse.scratch(spark, "current"))
+    return forecasts.track_current_forecast(open_inputs(spark, folder).stream(RAW), Warehouse.scratch(spark, "current"))
 
 
 def stream_best_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the table of the newest daily weather up to date as payloads arrive."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     best = forecasts.track_best_daily(inputs.stream(RAW), Warehouse.scratch(spark, "best-daily"))
     return label_cities(best.select(*CITY_DAY, "bronze_record_id", *DAILY_METRICS), inputs.labels)
 
 
 def stream_run_commit(spark: SparkSession, folder: str) -> DataFrame:
     """Store each run once all its cities have answered well, and describe the stored runs."""
-    inputs = Inputs(spark, folder)
+    inputs = open_inputs(spark, folder)
     warehouse = Warehouse.scratch(spark, "run-commit")
     stored = responses.commit_runs(inputs.stream("api_responses"), inputs, warehouse)
-    return stored.groupBy("run_id", "registry_id", "ingestion_time").agg(
-        F.count("*").alias("payloads"),
-        F.sum(F.length("raw_json")).alias("payload_chars"),
-        F.max("received_at").alias("completed_at"),
+    sizes = stored.groupBy("run_id", "ingestion_time").agg(
+        F.count("*").alias("payloads"), F.sum(F.length("raw_json")).alias("payload_chars")
+    )
+    return sizes.join(warehouse.read(responses.SETTLED_RUNS), "run_id").select(
+        "run_id", "registry_id", "ingestion_time", "payloads", "payload_chars", "completed_at"
+    )
+
+
+def stream_answers_to_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream complete runs into the adopted raw table and on through the models, and give the current days."""
+    inputs, warehouse = open_inputs(spark, folder), Warehouse.scratch(spark, "answers")
+    ingest.adopt(inputs.payloads, warehouse)
+    raw = responses.commit_runs(inputs.stream("api_responses"), inputs, warehouse, with_models=True)
+
+    origins = raw.select(F.col("id").alias("bronze_record_id"), F.isnotnull("run_id").alias("streamed"))
+    # Inside a struct, null days equal each other.
+    city_day = F.struct(*CITY_DAY).alias("city_day")
+    counts = warehouse.read(DAILY_HISTORY).groupBy(city_day).agg(F.count("*").alias("versions"))
+    current = warehouse.read(DAILY_CURRENT).select("*", city_day).join(counts, "city_day")
+    return current.join(origins, "bronze_record_id").select(
+        *CITY_DAY, "ingestion_time", "streamed", *DAILY_METRICS, "versions"
     )
 
 
 def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the service's error rate and latency per quarter of an hour."""
-    return responses.monitor_service(Inputs(spark, folder).stream("api_responses"), Warehouse.scratch(spark, "health"))
+    return responses.monitor_service(open_inputs(spark, folder).stream("api_responses"), Warehouse.scratch(spark, "health"))
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Test payloads for null and repeated hours as they arrive, per ingestion date."""
-    return monitors.monitor_quality(Inputs(spark, folder).stream(RAW), Warehouse.scratch(spark, "quality"))
+    return monitors.monitor_quality(open_inputs(spark, folder).stream(RAW), Warehouse.scratch(spark, "quality"))
 
 
 def stream_demand_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise one alert per city and day of high water demand, and withdraw it when a newer forecast is lower."""
-    return monitors.raise_demand_alerts(Inputs(spark, folder).stream(RAW), Warehouse.scratch(spark, "alerts"))
+    return monitors.raise_demand_alerts(open_inputs(spark, folder).stream(RAW), Warehouse.scratch(spark, "alerts"))

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -131,6 +132,18 @@ DASHBOARD_REQUESTS = _table(
     ("hourly_day", DateType(), "Day of the drill-down."),
 )
 
+RECORDINGS = _table(
+    ("recording_id", LongType(), "Serial number; of several recordings of one call, the highest counts."),
+    ("latitude", DoubleType(), "The latitude that was asked for."),
+    ("longitude", DoubleType(), "The longitude that was asked for."),
+    ("hourly", StringType(), "The series that were asked for, separated by commas."),
+    ("time_zone", StringType(), "The zone that was asked for."),
+    ("attempt", IntegerType(), "1, or higher for a retry."),
+    ("http_status", IntegerType(), "Null after a timeout."),
+    ("body", StringType(), "The answer's text."),
+    ("elapsed_ms", IntegerType(), "How long the call took."),
+)
+
 INPUT_TABLES = {
     "bronze_payloads": PAYLOADS,
     "replica_payloads": PAYLOADS,
@@ -140,4 +153,5 @@ INPUT_TABLES = {
     "fetch_runs": RUNS,
     "api_responses": RESPONSES,
     "dashboard_requests": DASHBOARD_REQUESTS,
+    "service_recordings": RECORDINGS,
 }

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import INPUT_TABLES
-from skyledger.session import apply_defaults
 
 # A stream works off a larger backlog in several batches, so that a failure loses only one of them.
 BYTES_PER_BATCH = 1 << 40
@@ -15,7 +14,7 @@ class Inputs:
     """Reads the input tables with their declared schemas; nothing is inferred."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def read(self, table: str) -> DataFrame:
@@ -59,3 +58,7 @@ class Inputs:
     @property
     def requests(self) -> DataFrame:
         return self.read("dashboard_requests")
+
+    @property
+    def recordings(self) -> DataFrame:
+        return self.read("service_recordings")

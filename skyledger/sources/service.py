@@ -1,4 +1,4 @@
-"""Calls to the remote forecast service, made by the executors."""
+"""Calls to the remote forecast service, made by the executors or replayed from recordings."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -24,7 +24,7 @@ _CALLS_PER_BATCH = 256
 
 
 def http_transport() -> Transport:
-    """A plain HTTP GET. It is a closure so that executors can run it without this package installed."""
+    """A plain HTTP GET."""
 
     def get(url: str, timeout: float) -> tuple[int, bytes]:
         try:
@@ -86,3 +86,26 @@ class ForecastService:
 
         calls = requests.select("run_id", "city", self.request_url().alias("url"))
         return calls.repartition(self.tasks, "run_id", "city").mapInArrow(call_all, RESPONSES)
+
+
+@dataclass(frozen=True)
+class RecordedService:
+    """Answers calls from a table of recordings, for reruns and rehearsals without a network."""
+
+    recordings: DataFrame
+    timeout_seconds: float = ForecastService.timeout_seconds
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """Like ``ForecastService.fetch``, for requests that also carry their run's ``attempt`` and ``started_at``.
+
+        The latest recording of the same request and attempt counts. A call that has none, or one that
+        took longer than the timeout, gets no answer.
+        """
+        call = ["latitude", "longitude", "hourly", "time_zone", "attempt"]
+        age = F.row_number().over(Window.partitionBy(*call).orderBy(F.desc("recording_id")))
+        latest = self.recordings.withColumn("age", age).where("age = 1")
+        timeout_ms = round(1000 * self.timeout_seconds)
+        answers = requests.join(latest.where(F.zeroifnull("elapsed_ms") <= timeout_ms), call, "left")
+        elapsed = F.when(F.isnull("recording_id"), timeout_ms).otherwise(F.col("elapsed_ms"))
+        received = F.timestamp_micros(F.unix_micros("started_at") + F.zeroifnull(elapsed).cast("long") * 1000)
+        return answers.withColumns({"elapsed_ms": elapsed, "received_at": received}).to(RESPONSES)

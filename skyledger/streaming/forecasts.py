@@ -20,26 +20,28 @@ def append_history(
 
     def apply_batch(arrived: DataFrame, batch: Batch | None) -> None:
         hourly, daily = warehouse.table(STREAMED_HOURS), warehouse.table(STREAMED_DAYS)
-        # The daily table is committed last, so it alone says which payloads are done with.
         if daily.has(batch):
             return
         hours = hourly.stage(layers.hourly_history(incremental.unseen_payloads(arrived, daily)))
         days = daily.stage(layers.roll_up_days(hourly.read(hours)))
-        hourly.append(hours, batch)
-        daily.append(days, batch)
+        with warehouse.together([hourly, daily]):
+            hourly.append(hours, batch)
+            daily.append(days, batch)
 
     run_stream(payloads, warehouse, "history", apply_batch, interval)
     return warehouse.read(STREAMED_HOURS), warehouse.read(STREAMED_DAYS)
 
 
-def track_current_forecast(payloads: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
+def track_current_forecast(
+    payloads: DataFrame, warehouse: Warehouse, interval: str | None = None, buckets: int = incremental.CITY_BUCKETS
+) -> DataFrame:
     """Keep the hours of each city's newest usable payload, and return that table."""
 
     def apply_batch(arrived: DataFrame, batch: Batch | None) -> None:
-        incremental.upsert_current_forecast(arrived, warehouse, batch)
+        incremental.upsert_current_forecast(arrived, warehouse, batch, buckets)
 
     run_stream(payloads, warehouse, "current_forecast", apply_batch, interval)
-    return warehouse.read(incremental.CURRENT_FORECAST)
+    return incremental.read_current_forecast(warehouse)
 
 
 def track_best_daily(payloads: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from skyledger.functions.clock import week_start
 from skyledger.operators import layers, quality
 from skyledger.operators.versions import CITY_DAY, VERSION, dated
 from skyledger.operators.water import is_high_demand
+from skyledger.plans.incremental import unseen_payloads
 from skyledger.schemas import TOTAL_ET0
 from skyledger.session import checkpoint
 from skyledger.sources.warehouse import Batch, Warehouse
@@ -17,6 +18,9 @@ from skyledger.streaming.runner import run_stream
 QUALITY_BY_DATE = "quality_by_date"
 FAILING_PAYLOADS = "failing_payloads"
 DEMAND_ALERTS = "demand_alerts"
+# The ids that each monitor has counted, so that a payload that is delivered again counts once.
+TESTED_PAYLOADS = "tested_payloads"
+ALERTED_PAYLOADS = "alerted_payloads"
 
 _TALLIES = ("payloads", "empty_payloads", "hourly_rows", "null_times", "repeated_hours")
 
@@ -29,18 +33,19 @@ def monitor_quality(payloads: DataFrame, warehouse: Warehouse, interval: str | N
     is_sound = (F.col("null_times") == 0) & (F.col("repeated_hours") == 0)
 
     def apply_batch(arrived: DataFrame, batch: Batch | None) -> None:
-        report = warehouse.table(QUALITY_BY_DATE)
+        report, failing, seen = tables = warehouse.snapshot([QUALITY_BY_DATE, FAILING_PAYLOADS, TESTED_PAYLOADS])
         if report.has(batch):
             return
-        health = checkpoint(quality.payload_health(arrived))
-        warehouse.table(FAILING_PAYLOADS).append(health.where(~is_sound), batch)
-
+        health = checkpoint(quality.payload_health(unseen_payloads(arrived, seen)))
         counts = {"payloads": F.lit(1), "empty_payloads": (F.col("hourly_rows") == 0).cast("int")}
         tallies = health.withColumns(counts).select("ingestion_date", *_TALLIES)
         if report.exists:
             tallies = tallies.unionByName(report.read().drop("passed"))
         totals = tallies.groupBy("ingestion_date").agg(*[F.sum(name).alias(name) for name in _TALLIES])
-        report.replace(totals.withColumn("passed", is_sound), batch)
+        with warehouse.together(tables):
+            failing.append(health.where(~is_sound), batch)
+            seen.append(health.select("bronze_record_id"), batch)
+            report.replace(totals.withColumn("passed", is_sound), batch)
 
     run_stream(payloads, warehouse, "quality", apply_batch, interval)
     return warehouse.read(QUALITY_BY_DATE)
@@ -53,8 +58,11 @@ def raise_demand_alerts(payloads: DataFrame, warehouse: Warehouse, interval: str
     """
 
     def apply_batch(arrived: DataFrame, batch: Batch | None) -> None:
-        high = is_high_demand()
-        single_versions = dated(layers.daily_history(arrived, [TOTAL_ET0])).select(
+        alerts, seen = warehouse.table(DEMAND_ALERTS, partition_by="week"), warehouse.table(ALERTED_PAYLOADS)
+        if alerts.has(batch):
+            return
+        fresh, high = unseen_payloads(arrived, seen), is_high_demand()
+        single_versions = dated(layers.daily_history(fresh, [TOTAL_ET0])).select(
             *CITY_DAY,
             week_start("day").alias("week"),
             F.when(high, F.struct(*VERSION)).alias("first_high"),
@@ -62,8 +70,9 @@ def raise_demand_alerts(payloads: DataFrame, warehouse: Warehouse, interval: str
             F.when(high, F.col(TOTAL_ET0)).alias("peak_et0"),
             F.struct(*VERSION, TOTAL_ET0).alias("latest"),
         )
-        alerts = warehouse.table(DEMAND_ALERTS, partition_by="week")
-        alerts.merge(_fold_versions(single_versions), _fold_versions, batch)
+        with warehouse.together([alerts, seen]):
+            alerts.merge(_fold_versions(single_versions), _fold_versions, batch)
+            seen.append(fresh.select(F.col("id").alias("bronze_record_id")), batch)
 
     run_stream(payloads, warehouse, "demand_alerts", apply_batch, interval)
     return read_demand_alerts(warehouse)

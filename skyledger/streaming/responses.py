@@ -6,68 +6,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_date
-from skyledger.functions.payload import hour_count
+from skyledger.functions.payload import digest, hour_count
 from skyledger.operators import registry
-from skyledger.operators.joins import join_lookup
-from skyledger.operators.runs import ACCEPTED, CALL, expected_calls, fetch_health, response_verdict
-from skyledger.plans.ingest import as_payloads
-from skyledger.schemas import INGESTED_PAYLOADS, RESPONSES
+from skyledger.operators.joins import IdSet, join_lookup, keep_ids
+from skyledger.operators.runs import ACCEPTED, CALL, expected_calls, fetch_health, response_verdict, with_cities
+from skyledger.plans.ingest import STORED_RUNS, raw_table, store_runs
+from skyledger.plans.models import catch_up
+from skyledger.schemas import RAW, RESPONSES
 from skyledger.session import checkpoint
 from skyledger.sources import landing
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Batch, Warehouse, partition_values
 from skyledger.streaming.runner import run_stream
 
-STREAMED_PAYLOADS = "streamed_payloads"
 WAITING_ANSWERS = "waiting_answers"
 SETTLED_RUNS = "settled_runs"
 SERVICE_CALLS = "service_calls"
 SERVICE_HEALTH = "service_health"
 ACCEPTED_ANSWERS = "accepted_answers"
 QUARANTINED_ANSWERS = "quarantined_answers"
+LOADED_ANSWERS = "loaded_answers"
 
 
-def commit_runs(responses: DataFrame, inputs: Inputs, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
-    """Store each run's payloads together, once all its cities have answered well; return the raw table.
+def commit_runs(
+    responses: DataFrame, inputs: Inputs, warehouse: Warehouse, interval: str | None = None, with_models: bool = False
+) -> DataFrame:
+    """Append each run to the raw table, whole and once, when all its cities have answered well; return that table.
 
     Answers of incomplete runs wait in a table. A call has only one answer, so a bad one settles its
-    run as failed, and the answers that were waiting for it are let go. Runs and registries are read
-    from ``inputs`` afresh for each batch, so runs that start while the stream is up are known.
+    run as failed, and the answers that were waiting for it are let go. A batch reads only the runs and
+    registries that it has answers for, afresh from ``inputs``, so runs that start meanwhile are known.
+
+    ``with_models`` makes the four models follow the raw table after each batch, whichever job appended to it.
     """
 
     def apply_batch(arrived: DataFrame, batch: Batch | None) -> None:
-        raw, settled, waiting = map(warehouse.table, (STREAMED_PAYLOADS, SETTLED_RUNS, WAITING_ANSWERS))
-        if waiting.has(batch):
-            return
-        fresh = arrived.select(*CALL, "body", "received_at")
-        answers, verdicts = fresh, arrived.select(*CALL, response_verdict().alias("verdict"))
-        runs = inputs.runs.select("run_id", "registry_id", "started_at")
-        if settled.exists:
-            runs = runs.join(settled.read(), "run_id", "left_anti")
-        if waiting.exists:
-            answers = answers.union(waiting.read())
-            verdicts = verdicts.union(waiting.read().select(*CALL, F.lit(ACCEPTED)))
-
-        expected = expected_calls(runs, registry.check_registries(inputs.registries).locations)
-        calls = checkpoint(expected.join(verdicts.distinct(), list(CALL), "left"))
-        states = checkpoint(_run_states(calls))
-        complete, still_open = states.where("committed"), states.where(F.isnull("committed"))
-
-        payloads = as_payloads(calls.join(complete, "run_id", "left_semi"), answers, raw.highest("id"))
-        raw.append(payloads.select(*INGESTED_PAYLOADS.names, "registry_id", "received_at"), batch)
-        settled.append(states.dropna(), batch)
-        to_wait = join_lookup(fresh, calls.join(still_open, "run_id").select(*CALL), CALL, "left_semi")
-        waited_for = (waiting.read() if waiting.exists else to_wait).select("run_id").distinct()
-        waiting.replace_keys(to_wait, waited_for.join(still_open, "run_id", "left_anti"), batch)
+        _commit_batch(arrived, batch, inputs, warehouse)
+        if with_models:
+            catch_up(warehouse)
 
     run_stream(responses, warehouse, "run_commit", apply_batch, interval)
-    return warehouse.read(STREAMED_PAYLOADS)
+    return catch_up(warehouse)[0][RAW] if with_models else warehouse.read(RAW)
+
+
+def _commit_batch(arrived: DataFrame, batch: Batch | None, inputs: Inputs, warehouse: Warehouse) -> None:
+    raw = raw_table(warehouse)
+    stored, settled, waiting = warehouse.snapshot([STORED_RUNS, SETTLED_RUNS, WAITING_ANSWERS])
+    if waiting.has(batch):
+        return
+    touched = IdSet(arrived.select("run_id").distinct())
+    runs = touched.keep(inputs.runs, "run_id").select("run_id", "registry_id", "started_at")
+    for closed in (stored, settled):
+        if closed.paths:
+            runs = runs.join(touched.keep(closed.read(), "run_id").select("run_id"), "run_id", "left_anti")
+    registries = keep_ids(inputs.registries, "registry_id", runs.select("registry_id"))
+    runs = with_cities(runs, registry.check_registries(registries).locations).where(F.isnotnull("cities"))
+
+    answers = fresh = arrived.select(*CALL, "body", "received_at")
+    verdicts = arrived.select(*CALL, "received_at", response_verdict().alias("verdict"))
+    if waiting.paths:
+        earlier = touched.keep(waiting.read(), "run_id")
+        answers, verdicts = fresh.union(earlier), verdicts.union(earlier.select(*CALL, "received_at", F.lit(ACCEPTED)))
+    states = checkpoint(_run_states(expected_calls(runs).join(verdicts.distinct(), list(CALL), "left")))
+
+    done = states.where(F.isnotnull("committed"))
+    awaited = expected_calls(states.where(F.isnull("committed"))).select(*CALL)
+    with warehouse.together([raw, stored, settled, waiting]):
+        store_runs(states.where("committed"), answers, raw, stored, batch)
+        settled.append(done.select("run_id", "registry_id", "committed", "completed_at"), batch)
+        waiting.replace_keys(join_lookup(fresh, awaited, CALL, "left_semi"), done.select("run_id"), batch)
 
 
 def _run_states(calls: DataFrame) -> DataFrame:
     """Per run, ``committed``: true if all calls were accepted, false if one was not, and null until then."""
     committed = F.when(~F.bool_and(F.col("verdict") == ACCEPTED), False).when(F.count("verdict") == F.count("*"), True)
-    return calls.groupBy("run_id").agg(committed.alias("committed"))
+    return calls.groupBy("run_id", "registry_id", "started_at").agg(
+        committed.alias("committed"),
+        F.max("received_at").alias("completed_at"),
+        F.array_sort(F.collect_set(F.struct("ordinal", "city")))["city"].alias("cities"),
+    )
 
 
 def monitor_service(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
@@ -97,21 +114,26 @@ def monitor_service(responses: DataFrame, warehouse: Warehouse, interval: str |
 def load_landing_folder(folder: str, warehouse: Warehouse, interval: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Load the files not loaded yet, one row per call, and return the accepted and quarantined tables.
 
-    A line that is no answer at all is quarantined too, with its text as the body.
+    A line that is no answer at all is quarantined too, with its text as the body. A repeated delivery
+    carries the time of its original, so it is looked for only among the keys loaded for that date.
     """
     is_corrupt = F.isnotnull(landing.CORRUPT_LINE) | F.isnull("run_id") | F.isnull("city")
     line_text = F.coalesce(landing.CORRUPT_LINE, F.to_json(F.struct(*RESPONSES.names)))
     columns = {ACCEPTED_ANSWERS: [*RESPONSES.names, "hours"], QUARANTINED_ANSWERS: [*RESPONSES.names, "verdict"]}
 
     def apply_batch(lines: DataFrame, batch: Batch | None) -> None:
-        tables = [warehouse.table(name) for name in columns]
+        tables, loaded = warehouse.snapshot(list(columns)), warehouse.table(LOADED_ANSWERS, partition_by="date")
+        if loaded.has(batch):
+            return
         answers = lines.select(
             *[F.when(~is_corrupt, F.col(name)).alias(name) for name in RESPONSES.names],
             F.when(is_corrupt, line_text).alias("line"),
-        ).dropDuplicates([*CALL, "line"])
-        for table in tables:
-            if table.paths:
-                answers = answers.join(table.read().select(*CALL), list(CALL), "left_anti")
+        ).withColumns({"key": F.struct(*CALL, digest("line").alias("line")), "date": utc_date("received_at")})
+        answers = checkpoint(answers.dropDuplicates(["key"]))
+        if loaded.paths:
+            touched = F.col("date").isin(partition_values(answers, "date")) | F.isnull("date")
+            repeats = loaded.read().where(touched).join(answers, "key", "left_semi").select("key")
+            answers = join_lookup(answers, repeats, ["key"], "left_anti")
         accepted = F.col("verdict") == ACCEPTED
         judged = answers.withColumns(
             {
@@ -120,9 +142,11 @@ def load_landing_folder(folder: str, warehouse: Warehouse, interval: str | None
             }
         ).withColumn("hours", F.when(accepted, hour_count("body")))
         route = F.when(accepted, ACCEPTED_ANSWERS).otherwise(QUARANTINED_ANSWERS)
-        staged = warehouse.stage_split(judged, route, columns)
-        for table in tables:
-            table.append(staged[table.name], batch)
+        staged = warehouse.stage_split(judged.drop("key", "date", "line"), route, columns)
+        with warehouse.together([*tables, loaded]):
+            for table in tables:
+                table.append(staged[table.name], batch)
+            loaded.append(answers.select("key", "date"), batch)
 
     run_stream(landing.stream_responses(warehouse.spark, folder), warehouse, "landing", apply_batch, interval)
     return warehouse.read(ACCEPTED_ANSWERS), warehouse.read(QUARANTINED_ANSWERS)

@@ -4,10 +4,14 @@ A forecast counts however late it arrives, so no watermark could ever expire sta
 therefore keep their state in the partitioned tables that they serve, not in the executors, and a
 batch reads back only the partitions that it touches. Spark's checkpoint remembers which files make
 up each batch, and each table remembers the last batch that it applied, so a replay changes nothing.
+
+A new checkpoint numbers its batches from zero again, so it counts as a new feed. It delivers every
+file once more, and the jobs skip the rows that they already have.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -29,8 +33,13 @@ def run_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     progress = f"streams/{name}"
+
+    def apply(arrived: DataFrame, number: int) -> None:
+        query_id = json.loads(warehouse.folder.read_text(f"{progress}/metadata"))["id"]
+        apply_batch(arrived, Batch(f"{name}/{query_id}", number))
+
     query = (
-        rows.writeStream.foreachBatch(lambda batch, number: apply_batch(batch, Batch(name, number)))
+        rows.writeStream.foreachBatch(apply)
         .option("checkpointLocation", warehouse.folder.url(progress))
         .trigger(**trigger)
         .start()

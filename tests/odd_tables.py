@@ -152,6 +152,17 @@ def _requests(rng: random.Random) -> list[tuple]:
     return [(request_id, *row) for request_id, row in enumerate(rows)]
 
 
+def _recordings() -> list[tuple]:
+    series = ",".join(["cloud_cover", *MEASURES])
+    calls = [
+        (-20.0, 1, 500, "recorded again below", 5),
+        (-20.0, 1, 200, document(hours(34, [0, 1])), 30_000),
+        (-21.0, 1, 200, "{}", 30_001),
+        *[(latitude, 2, 200, "{}", None) for latitude in (-20.0, -21.0, -22.0)],
+    ]
+    return [(seat, latitude, -47.5, series, "America/Sao_Paulo", *rest) for seat, (latitude, *rest) in enumerate(calls)]
+
+
 def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     payloads = _payloads(rng)
@@ -167,4 +178,5 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "fetch_runs": runs,
         "api_responses": answers,
         "dashboard_requests": _requests(rng),
+        "service_recordings": _recordings(),
     }

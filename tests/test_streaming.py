@@ -87,7 +87,7 @@ def test_a_call_that_is_delivered_again_counts_once(deliver_in_parts):
 
 def test_runs_are_committed_once(warehouse, deliver_in_parts):
     deliver_in_parts(streams.stream_run_commit, "api_responses", responses.WAITING_ANSWERS)
-    assert rows_of(warehouse.read(responses.STREAMED_PAYLOADS), "id") == [(id_,) for id_ in range(1, 6)]
+    assert rows_of(warehouse.read(RAW), "id") == [(id_,) for id_ in range(1, 6)]
 
 
 def test_an_incomplete_run_waits_for_its_last_answer(spark, warehouse, tmp_path):
