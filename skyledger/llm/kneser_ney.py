@@ -120,7 +120,7 @@ def train(
 
 
 def cross_entropies(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each ``doc_key`` of ``texts``, the number of its ``tokens``, ends included, and their mean cost in ``nats``."""
+    """Per ``doc_key`` of ``texts``, the number of ``tokens``, ends included, and their mean cost in ``nats``."""
     vocabulary, shards, unigram = model.vocabulary, model.shards, model.unigram
     bigram_discounts, trigram_discounts = model.bigram_discounts, model.trigram_discounts
 
@@ -149,8 +149,9 @@ def cross_entropies(texts: DataFrame, model: LanguageModel) -> DataFrame:
     lanes = math.ceil(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
     counted = map_slices(model.counts, _PACKETS, count_packets)
     asking = map_slices(texts.select("doc_key", text_or_empty()), _PACKETS, text_packets)
+    # Lanes go by partition, not by packet, so a retried task that cuts its packets elsewhere still feeds the same ones.
     packets = counted.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).unionByName(
-        asking.withColumn("lane", F.pmod(F.hash("shard", "doc_keys"), lanes))
+        asking.withColumn("lane", F.spark_partition_id() % lanes)
     )
     # A partition is one lane of one shard: first the shard's counts, then a stream of the packets that ask for them.
     joined = packets.repartitionById(shards * lanes, F.col("lane") * shards + F.col("shard"))
