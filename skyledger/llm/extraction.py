@@ -103,7 +103,8 @@ def _shared_lines(rows: DataFrame) -> DataFrame:
     pairs = numbered(distinct, ["host"], ["path", "content"], "place", following).where("next_content IS NOT NULL")
     aligned = map_rows(pairs.select(*own, *following), "content long, nearness long, shared array<int>", _difference)
     nearest = aligned.groupBy("content").agg(F.max_by("shared", "nearness").alias("shared"))
-    return salted_join(outlines.select("page_key", "content").distinct(), nearest, "content", "page_key").drop("content")
+    pages = outlines.select("page_key", "content").distinct()
+    return salted_join(pages, nearest, "content", "page_key").drop("content")
 
 
 def _outline(page_key: int, host: str, path: str, html: str) -> list[tuple]:

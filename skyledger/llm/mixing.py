@@ -2,7 +2,7 @@
 
 Blocks are apportioned to the sources by their targets, and each source's blocks to its shards by
 their sizes. A shard lays its documents out on a ring in a seeded order and takes its quota of
-consecutive blocks from a seeded first block on, going round again if it must. So the words of a
+consecutive blocks from a seeded first block on, for several laps if it must. So the words of a
 shard are all used equally often, give or take one time, and at most two of its documents are cut.
 """
 
@@ -120,7 +120,8 @@ def plan_mix(
     sharded = sizes.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("planned"))).withColumns(
         {"lot": lot, "shard": F.pmod(F.xxhash64(lot), "shards")}
     )
-    selected = _select_blocks(sharded.join(_quotas(sharded, block, max_epochs), ["seat", "shard"]), block, max_epochs, seed)
+    with_quotas = sharded.join(_quotas(sharded, block, max_epochs), ["seat", "shard"])
+    selected = _select_blocks(with_quotas, block, max_epochs, seed)
     return selected.select("doc_id", "source", "size", "source_size", "target", "taken", "ranges")
 
 
@@ -135,7 +136,8 @@ def mix_documents(docs: DataFrame, weights: Weights, **options: float) -> DataFr
         return keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(tie_break)))
 
     uses = identified(plan_mix(docs, weights, **options).where("taken > 0"), F.col("size"), "ranges", F.col("ranges"))
-    uses = checkpoint(uses.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("copy", "ranges"))).alias("uses")))
+    by_copy = F.map_from_entries(F.collect_list(F.struct("copy", "ranges")))
+    uses = checkpoint(uses.groupBy("key").agg(by_copy.alias("uses")))
     rows = identified(docs, _size(), "row.text", F.struct("*").alias("row")).join(uses, "key")
     used = rows.select("row", "key.size", F.inline(F.try_element_at("uses", "copy")))
 

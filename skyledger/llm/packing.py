@@ -75,7 +75,7 @@ def pack_pieces(
     # There are a few slot ranges per pattern and a few patterns per width, however many pieces there are.
     slots = F.broadcast(_slot_ranges(items, widths))
     seated = ranked.join(slots, "width").where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-    # Dealing a range's pieces round its sequences keeps the copies of a repeated document apart.
+    # Dealing a range's pieces to its sequences in turn keeps the copies of a repeated document apart.
     placed = seated.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) % sequences"))
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("width"), "rank"))
     places = placed.select("serial", "sequence_id", (filled - F.col("length")).alias("offset"))
@@ -83,7 +83,7 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
-    """One row per sequence of ``pack_pieces``: its ``doc_ids``, their ``offsets``, its ``tokens`` and padded ``ids``."""
+    """One row per sequence of ``pack_pieces``: ``doc_ids``, their ``offsets``, its ``tokens`` and padded ``ids``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     gathered = placed.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("tokens"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))

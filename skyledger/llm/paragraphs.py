@@ -151,7 +151,8 @@ def _links(nodes: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
 
 def _repeated_passages(sketches: DataFrame, settings: Settings) -> DataFrame:
     """The anchors that a document with a lower id has too."""
-    anchors = sketches.select("doc_id", "version", F.inline(F.arrays_zip("anchors", "anchor_keys")).alias("start", "key"))
+    each = F.inline(F.arrays_zip("anchors", "anchor_keys")).alias("start", "key")
+    anchors = sketches.select("doc_id", "version", each)
     ends = anchors.groupBy("key").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("copies"))
     repeated = linking.join_splitting(anchors, ends.where("copies > 1").drop("copies"), "key")
     later = repeated.where("doc_id > kept_in").drop("key")

@@ -1,4 +1,4 @@
-"""A quality filter: a document goes if a model of trusted text finds it far more surprising than its language's usual."""
+"""A quality filter: a document goes if a model of trusted text finds it unusually surprising for its language."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import extraction, kneser_ney, mixing, packing, paragraphs, quality, simhash, topk, warc
+from skyledger.llm import extraction, kneser_ney, minhash, mixing, packing, paragraphs, quality, simhash, topk, warc
 from skyledger.llm.pii import redaction
 from skyledger.llm.pii.candidates import CERTAIN_KINDS
 from skyledger.session import apply_defaults, new_folder
@@ -105,6 +105,11 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "shared_lines")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's packed MinHash fingerprint."""
+    return minhash.add_fingerprints(read_table(spark, folder, "documents")).select("doc_id", "fingerprint")
+
+
 def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the lowest id of its class of near duplicates."""
     classes = simhash.near_duplicate_classes(read_table(spark, folder, "documents"))
@@ -119,3 +124,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def trusted_model(docs: DataFrame, labels: DataFrame) -> kneser_ney.LanguageModel:
     return kneser_ney.train(quality.trusted_documents(docs, labels))
+
+
+JOBS = (
+    archived_captures,
+    main_texts,
+    quality_verdicts,
+    document_fingerprints,
+    simhash_classes,
+    texts_without_repeats,
+    personal_data_report,
+    highest_inner_products,
+    source_mix,
+    packed_pieces,
+)

@@ -40,7 +40,7 @@ def test_the_alignment_is_a_longest_common_subsequence(one, other):
         ("<header>h</header><nav>n</nav><p>a<aside>s</aside><form><p>f</form>b<footer>f", "a\nb"),
         ("<div class='x ad-top'><div>1</div>2</div><div id=comments><article>c</article></div><p class=read>a", "a"),
         ("<div class=has-sidebar><p>a<span class=ad>x</span><p hidden>x<p style='display: none'>x</div>", "a"),
-        ("x<article><header><h1>Title</h1><p>by</header><ul><li>a<li>b</ul><footer>f</footer></article>y", "Title\na\nb"),
+        ("x<article><header><h1>Top</h1><p>by</header><ul><li>a<li>b</ul><footer>f</footer></article>y", "Top\na\nb"),
         ("<div><a href=/>Home</a> | <a href=/b>News</a></div><p>see <a href=/c>this</a>", "see this"),
         ("<form><main><table><tr><td>a<td>b<tr><td>c</table></div></main></form><script>unclosed", "a\nb\nc"),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep"),

@@ -8,6 +8,7 @@ import statistics
 import pytest
 import xxhash
 
+from skyledger.llm.__main__ import main
 from skyledger.llm.minhash import MinHasher, add_fingerprints
 from tests.builders import rows_of
 from tests.llm.builders import documents, odd_documents, prose
@@ -69,3 +70,9 @@ def test_the_plan_has_no_python_and_no_shuffle(spark, sample_tables, capsys):
     add_fingerprints(spark.read.parquet(f"{sample_tables}/documents.parquet")).explain()
     plan = capsys.readouterr().out
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
+
+
+def test_the_job_runs_from_the_command_line(spark, tmp_path):
+    documents(spark, [(1, "some words")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["document-fingerprints", "--inputs", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(1, plain_fingerprint("some words"))]

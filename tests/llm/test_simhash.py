@@ -75,7 +75,8 @@ def test_a_cloud_of_fingerprints_gets_the_same_classes_however_it_is_tiled(clust
 
 def corpus() -> list[tuple]:
     long_text = prose("copied", 3000)
-    texts = [long_text, edited(long_text, 7), long_text.replace("ka", "KA"), "two words", "É", "é", prose("other", 300)]
+    copies = [long_text, edited(long_text, 7), long_text.replace("ka", "KA")]
+    texts = [*copies, "two words", "É", "é", prose("other", 300)]
     return [*enumerate(texts), *odd_documents()]
 
 

@@ -26,8 +26,8 @@ def digest(html: str | None) -> str:
 
 def captures_of(spark, folder) -> list:
     captures = warc.assemble_captures(warc.read_records(spark, str(folder)))
-    page_id, original = (warc.metadata_field(name, "page-id").cast("long") for name in ("metadata", "original.metadata"))
-    return captures.withColumns({"page_id": page_id, "first": original}).orderBy("page_id", "record_id").collect()
+    page_id, first = (warc.metadata_field(name, "page-id").cast("long") for name in ("metadata", "original.metadata"))
+    return captures.withColumns({"page_id": page_id, "first": first}).orderBy("page_id", "record_id").collect()
 
 
 def test_odd_pages_come_back_with_their_payloads(cluster_like, tmp_path):
