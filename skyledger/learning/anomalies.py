@@ -28,6 +28,8 @@ FEATURES = ("level", "peak", "trough", "swing", "jump")
 _NORMAL_RANGE = [0.025, 0.975]
 _NARROWEST_RANGE = 0.05
 _QUANTILE_ACCURACY = 1000
+# With this many readings, chance moves a feature as much as the weather does.
+_NOISY_READINGS = 12
 # The other measures have a true zero, and faults tend to multiply them, so they are compared on a log scale.
 _LINEAR_MEASURES = (TEMPERATURE, DEW_POINT, HUMIDITY)
 _SLOT = ["measure", "hour"]
@@ -112,8 +114,9 @@ def _deviations(hourly: DataFrame) -> DataFrame:
     overall = F.broadcast(by_city.groupBy(*_SLOT).agg(medians("own.").alias("overall")))
 
     evidence = F.min(F.when(F.col("readings") > 0, F.col("others"))) ** 2
+    trust = F.sqrt(F.sum("readings") / (F.sum("readings") + _NOISY_READINGS))
     compared = [
-        F.struct(F.lit(name).alias("feature"), (seen - own).alias("own"), (seen - usual).alias("overall"))
+        F.struct(F.lit(name), trust * (seen - own), trust * (seen - usual))
         for name, seen, own, usual in zip(FEATURES, *map(_series_features, ("", "own.", "overall.")))
     ]
     return (
@@ -121,7 +124,7 @@ def _deviations(hourly: DataFrame) -> DataFrame:
         .join(overall, _SLOT)
         .groupBy("city", *VERSION, "measure")
         .agg((evidence / (evidence + HALF_WEIGHT_PAYLOADS**2)).alias("weight"), F.array(*compared).alias("compared"))
-        .select("city", *VERSION, "measure", "weight", F.inline("compared"))
+        .select("city", *VERSION, "measure", "weight", F.inline("compared").alias("feature", "own", "overall"))
     )
 
 

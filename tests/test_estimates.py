@@ -179,3 +179,21 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     assert {row.bronze_record_id: row.measure for row in scores if row.is_anomaly} == {
         id_: name for id_, (name, _) in faults.items()
     }
+
+
+def test_a_short_series_in_another_unit_is_flagged_and_a_sound_one_is_not(spark):
+    rng = random.Random(8)
+
+    def forecast(id_: int, city: int, offsets: range, convert=float) -> tuple:
+        level = 10 + city + rng.gauss(0, 1)
+        values = [convert(level + 8 * math.sin(hour * math.tau / 24) + rng.gauss(0, 0.3)) for hour in offsets]
+        return payload(id_, f"city {city}", 1, document(hours(1, offsets), temp=values))
+
+    rows = [forecast(-id_, id_ % 10, range(72)) for id_ in range(800)]
+    for seat, offsets in enumerate([range(1), range(3, 9), range(15, 21), range(23)]):
+        rows.append(forecast(300 + seat, seat, offsets))
+        rows.append(forecast(400 + seat, seat, offsets, lambda celsius: celsius + 273.15))
+        rows.append(forecast(500 + seat, seat + 5, offsets, lambda celsius: celsius * 1.8 + 32))
+    rows += [forecast(399, 11, range(6)), forecast(600, 12, range(6), lambda celsius: celsius + 273.15)]
+    flagged = anomalies.score_payloads(frame(spark, rows)).where("is_anomaly")
+    assert rows_of(flagged, "bronze_record_id") == sorted((row[0],) for row in rows if row[0] >= 400)
