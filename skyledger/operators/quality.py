@@ -75,7 +75,7 @@ def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def payload_counts(hourly: DataFrame) -> DataFrame:
-    """Per payload of an hourly history, its ``hours``, ``null_times``, ``repeated_hours`` and ``days``, null included."""
+    """Per payload, its ``hours``, ``null_times``, ``repeated_hours`` and ``days``, the null day included."""
     null_times = F.zeroifnull(F.sum(F.when(F.isnull("hour_zero"), F.col("hours"))))
     return (
         _hour_counters(hourly, _LINEAGE_KEYS, F.count("*").alias("hours"))
@@ -98,8 +98,8 @@ def check_counts(counts: DataFrame) -> DataFrame:
         nulls[time] = "sum(null_times)" if key else "count_if(null_times > 0)"
         return _results(model, payloads, nulls, "sum(repeated_hours)")
 
-    is_current = (schemas.HOURLY_CURRENT, schemas.DAILY_CURRENT)
-    return _as_checks([check(name, current_rows(counts) if name in is_current else counts) for name in NOT_NULL_COLUMNS])
+    current = dict.fromkeys((schemas.HOURLY_CURRENT, schemas.DAILY_CURRENT), current_rows(counts))
+    return _as_checks([check(name, current.get(name, counts)) for name in NOT_NULL_COLUMNS])
 
 
 def _check_model(model: str, rows: DataFrame) -> DataFrame:
@@ -121,8 +121,8 @@ def _results(model: str, rows: DataFrame, nulls: Mapping[str, str], repeats: str
 
 
 def _as_checks(results: Sequence[DataFrame]) -> DataFrame:
-    checks = reduce(DataFrame.union, results).selectExpr("inline(results) AS (model, check_name, column_name, failures)")
-    return checks.withColumn("passed", F.col("failures") == 0)
+    each = "inline(results) AS (model, check_name, column_name, failures)"
+    return reduce(DataFrame.union, results).selectExpr(each).withColumn("passed", F.col("failures") == 0)
 
 
 def audit_constraints(

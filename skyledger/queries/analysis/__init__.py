@@ -42,7 +42,8 @@ def rain_forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Show how far all versions of a city-day's forecast disagree."""
-    return verification.forecast_spread(layers.daily_history(open_inputs(spark, folder).payloads, [MAX_TEMP, TOTAL_RAIN]))
+    daily = layers.daily_history(open_inputs(spark, folder).payloads, [MAX_TEMP, TOTAL_RAIN])
+    return verification.forecast_spread(daily)
 
 
 def latest_rules_comparison(spark: SparkSession, folder: str) -> DataFrame:

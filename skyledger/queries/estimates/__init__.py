@@ -43,7 +43,8 @@ def temperature_bias_correction(spark: SparkSession, folder: str) -> DataFrame:
 
 def rain_probability_model(spark: SparkSession, folder: str, test_from: datetime.date = HELD_OUT_FROM) -> DataFrame:
     """Learn from past versions the probability that a forecast day really turns out wet."""
-    return calibration.rain_probability(layers.daily_history(open_inputs(spark, folder).payloads, [TOTAL_RAIN]), test_from)
+    daily = layers.daily_history(open_inputs(spark, folder).payloads, [TOTAL_RAIN])
+    return calibration.rain_probability(daily, test_from)
 
 
 def city_weather_clusters(spark: SparkSession, folder: str) -> DataFrame:

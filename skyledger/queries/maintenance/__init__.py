@@ -27,7 +27,8 @@ def _two_loads(payloads: DataFrame, cutoff: datetime.datetime) -> tuple[DataFram
 
 def legacy_timestamp_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate old databases' zoneless UTC times to true instants, each database wholly or not at all."""
-    migrated = legacy.migrate_timestamps(open_inputs(spark, folder).legacy_payloads, Warehouse.scratch(spark, "migration"))
+    warehouse = Warehouse.scratch(spark, "migration")
+    migrated = legacy.migrate_timestamps(open_inputs(spark, folder).legacy_payloads, warehouse)
     local = wall_clock_in("ingestion_time", READER_ZONE).alias("ingestion_local")
     return migrated.select("source_db", *migrated.drop("source_db").columns, local)
 

@@ -17,7 +17,8 @@ from skyledger.streaming import forecasts, monitors, responses
 
 def stream_history_append(spark: SparkSession, folder: str) -> DataFrame:
     """Stream payloads into the hourly and daily history, and return the daily rows with their stored hours."""
-    hourly, daily = forecasts.append_history(open_inputs(spark, folder).stream(RAW), Warehouse.scratch(spark, "history"))
+    payloads = open_inputs(spark, folder).stream(RAW)
+    hourly, daily = forecasts.append_history(payloads, Warehouse.scratch(spark, "history"))
     hours = hourly.groupBy(F.col("bronze_record_id").alias("id"), local_day().alias("date")).count()
     same_day = (F.col("id") == F.col("bronze_record_id")) & F.col("date").eqNullSafe(F.col("day"))
     return daily.join(hours, same_day, "left").select(*daily.columns, F.zeroifnull("count").alias("hours"))
@@ -76,4 +77,5 @@ def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_demand_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise one alert per city and day of high water demand, and withdraw it when a newer forecast is lower."""
-    return monitors.raise_demand_alerts(open_inputs(spark, folder).stream(RAW), Warehouse.scratch(spark, "alerts"))
+    payloads = open_inputs(spark, folder).stream(RAW)
+    return monitors.raise_demand_alerts(payloads, Warehouse.scratch(spark, "alerts"))

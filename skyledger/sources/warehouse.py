@@ -177,7 +177,7 @@ class Table:
         return (self.read().agg(F.max(column)).first()[0] or 0) if self.paths else 0
 
     def stage(self, rows: DataFrame | Contents, partition: Column | None = None, merges: int = 0) -> Contents:
-        """Write rows where no reader sees them yet. ``partition`` gives the partition of rows that have no such column."""
+        """Write rows where no reader sees them yet. ``partition`` stands in for a partition column that they lack."""
         if isinstance(rows, Contents):
             return rows
         folder = f"{self._write_prefix(merges)}{uuid.uuid4().hex}"

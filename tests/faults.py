@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote, urlsplit
 
 import pytest
 from pyspark.sql import SparkSession
@@ -26,6 +28,20 @@ def stop_before_commit(table: str, version: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unreadable(urls: Iterable[str]) -> Iterator[None]:
+    """Deliberately corrupt some of a test's own files for a while, so that a job that opens them fails."""
+    contents = {path: path.read_bytes() for path in (Path(unquote(urlsplit(url).path)) for url in urls)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def lose_executor_data(spark: SparkSession) -> None:
     """Forget every shuffle output and cached block, as Spark does for an executor that has gone."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

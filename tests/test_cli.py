@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from skyledger.cli import main
-from skyledger.schemas import DAILY_CURRENT, RAW
+from skyledger.schemas import DAILY_CURRENT, DAILY_HISTORY, RAW
 from skyledger.sources import service
 from skyledger.sources.database import SqlDatabase, configured_database
-from tests.builders import add_rows, answer, document, hours, payload, registry_row, rows_of, run_row
+from tests.builders import add_rows, answer, clock, document, hours, payload, registry_row, rows_of, run_row
 
 
 def test_ingest_build_publish_and_ask(spark, replica, tmp_path):
@@ -29,6 +29,27 @@ def test_ingest_build_publish_and_ask(spark, replica, tmp_path):
     assert rows_of(spark.read.parquet(f"{folder}/out"), "city", "total_precipitation") == [("b", 2.0)]
 
 
+def test_every_command_carries_on_the_same_raw_table(spark, warehouse, tmp_path):
+    folder = add_rows(
+        tmp_path,
+        bronze_payloads=[payload(50, "a", 2, document(hours(2, [0])))],
+        legacy_payloads=[(1, "old", "a", document(hours(1, [0])), clock(1), clock(1))],
+        registry_configs=[registry_row(1, "a")],
+        fetch_runs=[run_row(1, 1, 3), run_row(2, 1, 4)],
+        api_responses=[answer(1, "a", document(hours(3, [0])))],
+    )
+
+    def days_after(*commands: str) -> list[int]:
+        for command in commands:
+            assert main([*command.split(), "--inputs", folder, "--warehouse", warehouse.folder.root]) == 0
+        return [day.day for (day,) in rows_of(warehouse.read(DAILY_HISTORY), "day")]
+
+    assert days_after("build-models", "ingest", "build-models") == [2, 3]
+    add_rows(tmp_path, api_responses=[answer(2, "a", document(hours(4, [0])))])
+    assert days_after("backfill", "stream models", "ingest") == [1, 2, 3, 4]
+    assert rows_of(warehouse.read(RAW), "id", "run_id") == [(50, None), (51, 1), (52, None), (53, 2)]
+
+
 def test_a_live_load_reaches_the_database_only_while_the_checks_pass(spark, tmp_path, monkeypatch):
     folder = add_rows(tmp_path, registry_configs=[registry_row(1, "a", "b")])
 
@@ -50,6 +71,7 @@ def test_a_failed_check_sets_the_exit_status(spark, tmp_path, capsys):
     assert main(["build-models", "--inputs", folder, *warehouse]) == 0
     assert main(["test", *warehouse]) == 1
     assert capsys.readouterr().out.count("false") == 4
+    assert (main(["withdraw", *warehouse]), main(["test", *warehouse])) == (0, 0)
 
 
 def test_queries_are_listed_and_run_by_name(spark, sample_tables, capsys):

@@ -23,6 +23,15 @@ def test_sums_and_means_are_those_of_decimals(spark, values):
     assert (total, mean) == (float(sum(values)), float(Fraction(sum(values)) / len(values)))
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_grand_totals_stay_exact_where_doubles_run_out_of_digits(spark, partitions):
+    rows = spark.range(100_000, numPartitions=partitions).select(((F.col("id") * 7919 + 1) / 10**6).alias("value"))
+    total = sum(Fraction(id_ * 7919 + 1, 10**6) for id_ in range(100_000))
+    assert rows.agg(exact.grand_total("value")).first()[0] == float(total)
+    wild = spark.createDataFrame([(1e36,), (None,), (1.0,)], "value double")
+    assert tuple(wild.agg(exact.grand_total("value"), exact.grand_mean("value")).first()) == (1e36, 5e35)
+
+
 def test_without_values_only_a_total_is_zero(spark):
     rows = spark.createDataFrame([(None,)], "value double")
     figures = rows.agg(exact.exact_sum("value"), exact.exact_mean("value"), exact.exact_total("value"))

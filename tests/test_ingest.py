@@ -7,11 +7,14 @@ import urllib.error
 from unittest import mock
 from urllib.parse import parse_qsl, urlsplit
 
-from skyledger.operators import layers, versions
+import pytest
+
+from skyledger.operators import layers, quality, versions
 from skyledger.plans import daily_load, fetch, ingest, models
-from skyledger.schemas import DAILY_HISTORY, HOURLY_CURRENT, MEASURES, RAW
+from skyledger.schemas import DAILY_HISTORY, HOURLY_CURRENT, HOURLY_HISTORY, MEASURES, MODELS, RAW
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.service import ForecastService, http_transport
+from skyledger.sources.warehouse import Warehouse
 from tests.builders import (
     add_rows,
     answer,
@@ -20,6 +23,7 @@ from tests.builders import (
     frame,
     hours,
     march,
+    payload,
     registry_row,
     rows_of,
     run_row,
@@ -87,6 +91,59 @@ def test_an_http_refusal_is_an_answer_with_its_status():
     opened.assert_called_once_with("https://service.invalid", timeout=3)
 
 
+def test_an_http_answer_comes_with_its_status_and_a_timeout_is_raised():
+    with mock.patch("urllib.request.urlopen") as opened:
+        opened.return_value.__enter__.return_value = mock.Mock(status=200, read=lambda: b"{}")
+        assert http_transport()("https://service.invalid", 3) == (200, b"{}")
+    with mock.patch("urllib.request.urlopen", side_effect=TimeoutError), pytest.raises(OSError):
+        http_transport()("https://service.invalid", 3)
+
+
+def test_an_existing_raw_table_is_adopted_once_and_carried_on(spark, warehouse):
+    old = [payload(7, "c", 1, "{}"), payload(40, "c", 1, "[]")]
+    for count in (1, 2, 2):
+        ingest.adopt(frame(spark, old[:count]), warehouse)
+    logged = frame(spark, [run_row(1, 2, 2)], "fetch_runs"), frame(spark, [answer(1, "c")], "api_responses")
+    ingest.ingest(frame(spark, REGISTRIES, "registry_configs"), *logged, warehouse)
+    stored = ingest.adopt(frame(spark, old), warehouse).read()
+    assert rows_of(stored, "id", "run_id") == [(7, None), (40, None), (41, 1)]
+    assert_same_rows(stored.where("run_id IS NULL").drop("run_id"), frame(spark, old))
+    with pytest.raises(ingest.IdClashError):
+        ingest.adopt(frame(spark, [*old, payload(41, "c", 3, "{}")]), warehouse)
+
+
+def test_a_plain_copy_of_a_raw_table_takes_new_runs_too(spark, warehouse):
+    warehouse.table(RAW).replace(frame(spark, [payload(7, "c", 1, "{}")]))
+    logged = frame(spark, [run_row(1, 2, 2)], "fetch_runs"), frame(spark, [answer(1, "c")], "api_responses")
+    stored = ingest.ingest(frame(spark, REGISTRIES, "registry_configs"), *logged, warehouse)
+    assert rows_of(stored, "id", "run_id") == [(7, None), (8, 1)]
+
+
+def test_late_answers_registries_and_dates_end_as_a_single_load_would(spark, warehouse, tmp_path):
+    def answered(run_id: int, city: str, *offsets: int) -> tuple:
+        return answer(run_id, city, document(hours(run_id, offsets)))
+
+    deliveries = [
+        ([REGISTRIES[0]], [run_row(1, 1, 2), run_row(2, 2, 2), run_row(3, 1, 400)], [answered(1, "a", 0, 0)]),
+        ([], [], [answered(3, "a", 0), answered(3, "b", 1, 1)]),
+        ([REGISTRIES[1]], [run_row(4, 2, 1)], [answered(1, "b", 0), answered(2, "c", 0), answered(4, "c", 0)]),
+    ]
+    inputs = Inputs(spark, tmp_path)
+    for registries, runs, answers in deliveries:
+        add_rows(tmp_path, registry_configs=registries, fetch_runs=runs, api_responses=answers)
+        log = daily_load.run_daily_load(inputs, warehouse)
+
+    at_once = ingest.ingest(inputs.registries, inputs.runs, inputs.responses, Warehouse(spark, tmp_path / "fresh"))
+    assert_same_rows(warehouse.read(RAW).drop("id"), at_once.drop("id"))
+    assert [row[:3] for row in rows_of(log)] == [(march(1), 1, 0), (march(2), 2, 0), (march(400), 1, 0)]
+    assert rows_of(log)[-1][3] == 6 and warehouse.read(ingest.FAILED_RUNS).count() == 0
+
+    logged = warehouse.table(models.CHECKS)
+    latest = logged.read().where(f"check_run = {logged.version}").drop("occasion", "check_run")
+    assert_same_rows(latest, quality.check_models(warehouse.expose(MODELS)))
+    assert rows_of(latest.where(f"model = '{HOURLY_HISTORY}' AND NOT passed"), "failures") == [(2,)]
+
+
 def test_the_daily_job_resumes_after_a_stop_at_any_step(spark, warehouse, replica, tmp_path):
     answers = [answer(1, city, document(hours(1, [0, 24]), temp=[1, 2])) for city in "ab"]
     answers += [answer(2, "a", document(hours(2, [0, 0]))), answer(2, "b"), answer(3, "c", status=503)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import regional
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import join_lookup, keep_ids
+from skyledger.operators.joins import IdSet, join_lookup, keep_ids
 from skyledger.operators.neighbourhoods import find_neighbourhoods
 from skyledger.operators.ordering import numbered, running_max
 from tests.builders import assert_same_rows, march, rows_of
@@ -50,6 +50,8 @@ def test_a_hot_group_is_numbered_by_several_tasks(skewed):
 def test_ids_are_kept_exactly_whether_or_not_they_fit_a_broadcast(spark, broadcast_ids):
     kept = keep_ids(spark.range(-500, 500), "id", spark.range(-90, 900, 9), broadcast_ids)
     assert rows_of(kept) == [(id_,) for id_ in range(-90, 500, 9)]
+    dropped = IdSet(spark.range(-90, 900, 9), broadcast_ids).drop(spark.range(-500, 500), "id")
+    assert_same_rows(kept.union(dropped), spark.range(-500, 500))
 
 
 @pytest.mark.parametrize(("threshold", "strategy"), [("1m", "BroadcastHashJoin"), ("2KB", "SortMergeJoin")])
@@ -111,6 +113,15 @@ def test_a_dense_town_is_reached_as_a_few_patches(region):
     assert near.reach.count() < sum(map(len, around.values())) / 4
 
 
+def test_twice_as_many_evenly_spread_cities_give_far_less_than_four_times_the_patches(spark):
+    def patches(cities: int) -> int:
+        rng = random.Random(3)
+        spots = [(str(city), rng.uniform(-21, -19), rng.uniform(-48, -46)) for city in range(cities)]
+        return find_neighbourhoods(spark.createDataFrame(spots, ["city", "lat", "lon"])).reach.count()
+
+    assert patches(8000) < 3.2 * patches(4000)
+
+
 def test_neighbour_medians_equal_those_over_all_pairs(spark, region):
     around, near = region
     rng = random.Random(1)

@@ -58,7 +58,9 @@ def as_object(members: list[tuple[str, str]]) -> str:
     return "{" + ", ".join(f'"{key}": {value}' for key, value in members) + "}"
 
 
-cells = st.sampled_from(["1", "-2.50", "3e-2", "null"] * 4 + ['" 4.5"', '"1,5"', '""', "true", "[1]", '{"time": []}'])
+REPEATING = '{"a": 1, "a": 2}'
+odd_cells = ['" 4.5"', '"1,5"', '""', '":"', '"[1]"', r'"\u005b1]"', "true", "[1]", '{"time": []}', REPEATING]
+cells = st.sampled_from(["1", "-2.50", "3e-2", "null"] * 6 + odd_cells)
 series_texts = st.one_of(cells, *[st.lists(cells, max_size=3).map(lambda texts: f"[{', '.join(texts)}]")] * 3)
 hourly_texts = st.lists(st.tuples(st.sampled_from(["time", "a", "b", "A"]), series_texts), max_size=6).map(as_object)
 payload_texts = st.lists(
@@ -118,6 +120,25 @@ def test_the_last_of_two_equal_keys_counts_for_unknown_series_and_units(spark):
     assert rows_of(quality.schema_drift(payloads), "unit", "payloads", "not_array") == [("b", 1, 0)]
 
 
+def test_an_inner_object_that_repeats_a_key_is_just_an_unreadable_value(spark):
+    def with_temperatures(cells: str) -> str:
+        members = f'"time": ["{AXIS[0]}"], "{TEMPERATURE}": {cells}, "uv:": [3, {REPEATING}], "odd": {REPEATING}'
+        units = f'"uv:": "[x]", "odd": {REPEATING}, "text": 5'
+        return f'{{"hourly": {{{members}, "text": "[1]"}}, "hourly_units": {{{units}}}}}'
+
+    surplus, needed = with_temperatures(f"[7, {REPEATING}]"), with_temperatures(f"[{REPEATING}]")
+    assert expanded(spark, surplus) == [(clock(1, 0), 7.0, None)]
+    payloads = frame(spark, [payload(1, "a", 1, surplus), payload(2, "a", 1, needed)])
+    assert rows_of(payloads.select("id", quality.payload_verdict())) == [(1, "ok"), (2, "bad_measure")]
+    assert rows_of(timeline.extra_series(payloads), "variable", "variable_value") == [("uv:", 3.0)] * 2
+    assert rows_of(quality.schema_drift(payloads), "series", "unit", "payloads", "not_array", "too_long") == [
+        ("odd", None, 2, 2, 0),
+        (TEMPERATURE, None, 2, 0, 1),
+        ("text", None, 2, 2, 0),
+        ("uv:", "[x]", 2, 0, 2),
+    ]
+
+
 def test_the_last_of_two_equal_coordinates_counts(spark):
     registries = frame(spark, [(1, '{"a": {"lat": "x", "lon": 2, "lat": 3}}', " ", "GMT")], "registry_configs")
     assert rows_of(registry.check_registries(registries).locations) == [(1, 0, "a", 3.0, 2.0)]
@@ -130,6 +151,8 @@ def test_the_last_of_two_equal_coordinates_counts(spark):
         (document("[]"), "time_not_array"),
         (document(["2025-02-30T00:00"]), "bad_time"),
         (document([2025]), "bad_time"),
+        (document(["    2025    "]), "bad_time"),
+        (document(["   2025-03   "]), "bad_time"),
         (document(AXIS, temp=[1, "21,4"]), "bad_measure"),
         (document(AXIS, temp=["NaN"]), "bad_measure"),
         (document(AXIS, et0=[True]), "bad_measure"),

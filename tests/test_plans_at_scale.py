@@ -10,7 +10,7 @@ from skyledger.operators import layers, lookup, selections, verification, versio
 from skyledger.queries.catalog import QUERIES
 from skyledger.schemas import DASHBOARD_REQUESTS
 from skyledger.sources.inputs import Inputs
-from tests.builders import assert_same_rows, instant, march
+from tests.builders import assert_same_rows, document, frame, hours, instant, march, payload, rows_of
 from tests.faults import lose_executor_data
 
 
@@ -67,6 +67,33 @@ def test_current_payloads_are_not_shuffled(cluster_like, sample_tables):
     assert "hashpartitioning" not in plan_of(versions.hourly_current(Inputs(cluster_like, sample_tables).payloads))
 
 
+def test_leaders_are_ranked_without_reading_any_payload_text(session, sample_tables):
+    assert "raw_json" not in plan_of(versions.leading_ids(Inputs(session, sample_tables).payloads))
+
+
+def test_older_payloads_are_parsed_only_behind_empty_leaders_but_to_any_depth(spark):
+    usable, unreadable = document(hours(1, [0])), document("no array")
+    rows = [payload(1, "deep", 1, usable), payload(2, "deep", 2, usable), payload(3, "never", 2, "{}")]
+    rows += [payload(10 + day, "deep", day, "{}") for day in range(3, 53)]
+    rows += [payload(4, "plain", 1, unreadable), payload(5, "plain", 2, usable)]
+    assert rows_of(versions.current_payloads(frame(spark, rows)), "id") == [(2,), (5,)]
+
+
+@pytest.mark.parametrize(
+    "name", ["lead_time_error", "latest_rules_comparison", "dashboard_refresh", "superseded_payload_archive"]
+)
+def test_jobs_that_need_several_winners_parse_the_payloads_once(session, sample_tables, monkeypatch, name):
+    parsed, parse = session.sparkContext.accumulator(0), layers.payload_series
+    counting = F.udf(lambda text: parsed.add(1) or text, "string").asNondeterministic()
+
+    def counted_parse(payloads: DataFrame, *more) -> DataFrame:
+        return parse(payloads.withColumn("raw_json", counting("raw_json")), *more)
+
+    monkeypatch.setattr(layers, "payload_series", counted_parse)
+    QUERIES[name](session, sample_tables).toArrow()
+    assert parsed.value == Inputs(session, sample_tables).payloads.count()
+
+
 @pytest.fixture
 def eager_to_split(cluster_like):
     cluster_like.conf.set("spark.sql.shuffle.partitions", "40")

@@ -10,8 +10,9 @@ from pathlib import Path
 import pytest
 
 from skyledger.operators import layers
+from skyledger.plans import incremental
 from skyledger.queries import streams
-from skyledger.schemas import DAILY_HISTORY, RAW
+from skyledger.schemas import DAILY_CURRENT, DAILY_HISTORY, RAW
 from skyledger.sources import landing
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Warehouse
@@ -21,13 +22,15 @@ from tests.builders import (
     answer,
     assert_same_rows,
     by_plain_sql,
+    document,
     frame,
+    hours,
     payload,
     registry_row,
     rows_of,
     run_row,
 )
-from tests.faults import stop_before_commit
+from tests.faults import stop_before_commit, unreadable
 from tests.odd_tables import odd_tables
 
 
@@ -101,6 +104,64 @@ def test_an_incomplete_run_waits_for_its_last_answer(spark, warehouse, tmp_path)
     assert sizes == [(0, 1), (2, 0)]
 
 
+def test_the_models_catch_up_after_a_stop_behind_the_raw_table(spark, warehouse, tmp_path):
+    add_rows(tmp_path, registry_configs=[registry_row(1, "a")], fetch_runs=[run_row(1, 1, 1), run_row(2, 1, 2)])
+    inputs = Inputs(spark, add_rows(tmp_path, api_responses=[answer(2, "a", document(hours(2, [0])))]))
+    with stop_before_commit(DAILY_CURRENT, 1):
+        responses.commit_runs(inputs.stream("api_responses"), inputs, warehouse, with_models=True)
+    assert warehouse.read(RAW).count() == 1 and not warehouse.table(DAILY_HISTORY).exists
+
+    add_rows(tmp_path, api_responses=[answer(1, "a", document(hours(1, [0])))])
+    responses.commit_runs(inputs.stream("api_responses"), inputs, warehouse, with_models=True)
+    assert rows_of(warehouse.read(DAILY_HISTORY), "bronze_record_id") == [(1,), (2,)]
+    assert rows_of(warehouse.read(DAILY_CURRENT), "bronze_record_id") == [(1,)]
+
+
+@pytest.mark.parametrize("name", ["history_append", "current_forecast", "quality_monitor", "demand_alerts"])
+def test_a_new_checkpoint_neither_drops_nor_doubles_payloads(spark, warehouse, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(Warehouse, "scratch", lambda *_: warehouse)
+    query, tables = getattr(streams, f"stream_{name}"), odd_tables()
+    old, new = (payload(id_, city, 1, document(hours(1, [0]), et0=[6])) for id_, city in enumerate("ab"))
+    query(spark, add_rows(tmp_path / "in", **{RAW: [old]}))
+    (tmp_path / "warehouse" / "streams").rename(tmp_path / "earlier checkpoints")
+    found = query(spark, add_rows(tmp_path / "in", **{RAW: [new, new]}))
+    assert_same_rows(found, by_plain_sql(query.__name__, add_rows(tmp_path / "once", **tables | {RAW: [old, new]})))
+
+
+def test_a_new_forecast_leaves_the_files_of_other_cities_unread(spark, warehouse):
+    def upsert(day: int, cities: str) -> None:
+        rows = [payload(100 * day + ord(city), city, day, document(hours(day, [0]))) for city in cities]
+        incremental.upsert_current_forecast(frame(spark, rows), warehouse, buckets=1000 * day)
+
+    upsert(1, "abc")
+    tables = map(warehouse.read, (incremental.CURRENT_FORECAST, incremental.CURRENT_VERSIONS))
+    others = [rows.where("city <> 'a'").select("_metadata.file_path").collect() for rows in tables]
+    with unreadable(file for (file,) in others[0] + others[1]):
+        upsert(2, "a")
+    assert rows_of(incremental.read_current_forecast(warehouse), "bronze_record_id") == [(198,), (199,), (297,)]
+
+
+def test_a_batch_of_answers_parses_only_its_own_registries(spark, warehouse, tmp_path, monkeypatch):
+    parsed, check = [], responses.registry.check_registries
+    monkeypatch.setattr(responses.registry, "check_registries", lambda rows: parsed.append(rows) or check(rows))
+    registries, runs = [registry_row(id_, "a") for id_ in range(5)], [run_row(10 + id_, id_, 1) for id_ in range(5)]
+    add_rows(tmp_path, registry_configs=registries, fetch_runs=runs, api_responses=[answer(11, "a"), answer(13, "a")])
+    inputs = Inputs(spark, tmp_path)
+    assert responses.commit_runs(inputs.stream("api_responses"), inputs, warehouse).count() == 2
+    assert [rows_of(rows, "registry_id") for rows in parsed] == [[(1,), (3,)]]
+
+
+def test_landing_files_of_a_new_date_leave_all_that_was_loaded_unread(spark, warehouse, tmp_path):
+    def load(*answers: tuple):
+        landing.save_responses(frame(spark, answers, "api_responses"), str(tmp_path / "landing"))
+        return responses.load_landing_folder(str(tmp_path / "landing"), warehouse)
+
+    earlier = [*load(answer(1, "a"), answer(1, "b", "")), warehouse.read(responses.LOADED_ANSWERS)]
+    with unreadable(file for rows in earlier for file in rows.inputFiles()):
+        accepted, _ = load(answer(2, "a", minute=24 * 60))
+    assert rows_of(accepted, "run_id") == [(1,), (2,)]
+
+
 def test_a_stream_without_files_still_has_its_table(spark, warehouse, tmp_path):
     (tmp_path / f"{RAW}.parquet").mkdir()
     assert monitors.monitor_quality(Inputs(spark, tmp_path).stream(RAW), warehouse).count() == 0

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from skyledger import session
+from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Batch, ConcurrentWriteError, MissingTableError
 from tests.builders import rows_of
 
@@ -72,6 +73,38 @@ def test_compacting_keeps_the_rows_and_the_batches_applied(spark, warehouse):
     assert len(compacted.unused_folders()) == 3
 
 
+@pytest.mark.parametrize("partition_by", [None, "hidden"])
+def test_a_feeds_writes_are_merged_as_they_pile_up(spark, warehouse, monkeypatch, partition_by):
+    monkeypatch.setattr("skyledger.sources.warehouse.WRITES_PER_MERGE", 3)
+    for number in range(10):
+        table, rows = warehouse.table("t", partition_by), spark.range(number, number + 1, numPartitions=1)
+        table.append(table.stage(rows, rows.id % 2), Batch("feed", number))
+    assert ids(warehouse.read("t")) == list(range(10)) and len(table.paths) == 2 + bool(partition_by)
+    assert not partition_by or ids(table.read_partitions("1".__eq__)) == [1, 3, 5, 7, 9]
+
+
+def test_a_joint_change_shows_at_its_end_and_fails_if_another_writer_gets_in_first(spark, warehouse):
+    def change(size: int, meanwhile) -> None:
+        tables = warehouse.snapshot("ab")
+        with warehouse.together(tables):
+            for table in tables:
+                table.replace(spark.range(size))
+            meanwhile()
+
+    seen = []
+    change(1, lambda: seen.append(warehouse.table("a").exists))
+    with pytest.raises(ConcurrentWriteError):
+        change(3, lambda: warehouse.table("a").append(spark.range(7, 8)))
+    assert (seen, ids(warehouse.read("a")), ids(warehouse.read("b"))) == ([False], [0, 7], [0])
+
+
+def test_reading_and_checkpointing_leave_the_callers_settings_alone(spark, sample_tables):
+    own = spark.newSession()
+    before = own.conf.getAll
+    session.checkpoint(Inputs(own, sample_tables).labels)
+    assert own.conf.getAll == before
+
+
 def test_appended_rows_must_have_the_columns_of_the_table(spark, warehouse):
     table = warehouse.table("t").append(spark.range(1))
     with pytest.raises(ValueError, match="struct<id:bigint>"):
