@@ -29,6 +29,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(relative)))
 
+    def size(self, relative: str) -> int:
+        """The bytes of all files in or below a folder."""
+        return self._files.getContentSummary(self._path(relative)).getLength()
+
     def read_text(self, relative: str) -> str:
         stream = self._files.open(self._path(relative))
         try:

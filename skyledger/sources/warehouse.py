@@ -31,8 +31,9 @@ from pyspark.sql.types import StructType
 from skyledger.session import checkpoint, new_folder
 from skyledger.sources.files import Folder
 
-# So many writes of a feed are merged into one, so many of those again, and so on.
+# So many small writes of a feed are merged into one, so many of those again, until they are no longer small.
 WRITES_PER_MERGE = 32
+SMALL_WRITE_BYTES = 1 << 30
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DONE, _ABANDONED = "done", "abandoned"
@@ -143,6 +144,8 @@ class Table:
         self.partition_by: str | None = latest.get("partition_by", partition_by)
         self.paths: tuple[str, ...] = tuple(latest.get("paths", ()))
         self._positions: dict[str, int] = latest.get("positions", {})
+        # How often the rows of each small write have been merged so far.
+        self._small: dict[str, int] = latest.get("small", {})
 
     @property
     def exists(self) -> bool:
@@ -176,11 +179,11 @@ class Table:
         """The highest serial number given out in a column, 0 if none."""
         return (self.read().agg(F.max(column)).first()[0] or 0) if self.paths else 0
 
-    def stage(self, rows: DataFrame | Contents, partition: Column | None = None, merges: int = 0) -> Contents:
+    def stage(self, rows: DataFrame | Contents, partition: Column | None = None) -> Contents:
         """Write rows where no reader sees them yet. ``partition`` stands in for a partition column that they lack."""
         if isinstance(rows, Contents):
             return rows
-        folder = f"{self._write_prefix(merges)}{uuid.uuid4().hex}"
+        folder = f"{self.name}/data/write=w{uuid.uuid4().hex}"
         if not self.partition_by:
             rows.write.parquet(self._folder.url(folder))
             return Contents(rows.schema, (folder,))
@@ -260,9 +263,6 @@ class Table:
     def _version_file(self, version: int) -> str:
         return f"{self.name}/versions/{version:08d}.json"
 
-    def _write_prefix(self, merges: int) -> str:
-        return f"{self.name}/data/write={'m' * merges}w"
-
     def _record(self, version: int) -> dict:
         return json.loads(self._folder.read_text(self._version_file(version)))
 
@@ -287,19 +287,15 @@ class Table:
         if self.partition_by and self.partition_by not in rows.columns:
             value = F.regexp_extract("_metadata.file_path", r"=([^/=]*)/[^/]*$", 1)
             partition = F.nullif(value, F.lit(_NULL_PARTITION))
-        merged = self.stage(rows if self.partition_by else rows.hint("rebalance"), partition, merges)
-        return self._commit(merged, sorted(set(self.paths) - set(paths)), self._positions, None)
+        merged = self.stage(rows if self.partition_by else rows.hint("rebalance"), partition)
+        return self._commit(merged, sorted(set(self.paths) - set(paths)), self._positions, None, merges)
 
     def _merge_if_due(self) -> Table:
-        """Keep the number of folders logarithmic in the number of batches, at a logarithmic cost in rewriting."""
-        paths, merges = self.paths, 0
-        while paths:
-            merges += 1
-            larger = f"{self.name}/data/write={'m' * merges}"
-            alike = [path for path in paths if not path.startswith(larger)]
-            if len(set(map(_write_of, alike))) >= WRITES_PER_MERGE:
-                self._merge(alike, merges)
-            paths = [path for path in self.paths if path.startswith(larger)]
+        """Keep the number of small folders logarithmic in the number of batches. Large ones are never rewritten."""
+        for merges in range(max(self._small.values(), default=0) + 1):
+            alike = {write for write, merged in self._small.items() if merged == merges}
+            if len(alike) >= WRITES_PER_MERGE:
+                self._merge([path for path in self.paths if _write_of(path) in alike], merges + 1)
         return self
 
     def _latest_version(self) -> int:
@@ -312,7 +308,12 @@ class Table:
         return bisect.bisect_left(range(1, beyond), True, key=is_unused)
 
     def _commit(
-        self, rows: DataFrame | Contents, kept: Sequence[str], positions: dict[str, int], batch: Batch | None
+        self,
+        rows: DataFrame | Contents,
+        kept: Sequence[str],
+        positions: dict[str, int],
+        batch: Batch | None,
+        merges: int = 0,
     ) -> Table:
         if self.has(batch):
             return self
@@ -322,6 +323,10 @@ class Table:
         self._abandon_unfinished()
         version, paths = self.version + 1, (*kept, *staged.paths)
         positions = positions | ({batch.feed: batch.number} if batch else {})
+        small = {write: self._small[write] for write in map(_write_of, paths) if write in self._small}
+        if batch or merges:
+            written = set(map(_write_of, staged.paths))
+            small |= {write: merges for write in written if self._folder.size(write) < SMALL_WRITE_BYTES}
         record = {
             "version": version,
             "change": self.change,
@@ -330,12 +335,14 @@ class Table:
             "partition_by": self.partition_by,
             "positions": positions,
             "paths": paths,
+            "small": small,
         }
         try:
             self._folder.create_text(self._version_file(version), json.dumps(record))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.name} has changed since version {self.version}.") from error
-        self.version, self.schema, self.paths, self._positions = version, staged.schema, paths, positions
+        self.version, self.schema, self.paths = version, staged.schema, paths
+        self._positions, self._small = positions, small
         return self._merge_if_due() if batch else self
 
 

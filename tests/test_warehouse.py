@@ -83,6 +83,15 @@ def test_a_feeds_writes_are_merged_as_they_pile_up(spark, warehouse, monkeypatch
     assert not partition_by or ids(table.read_partitions("1".__eq__)) == [1, 3, 5, 7, 9]
 
 
+def test_large_writes_are_never_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.warehouse.WRITES_PER_MERGE", 2)
+    monkeypatch.setattr("skyledger.sources.warehouse.SMALL_WRITE_BYTES", 5000)
+    [large] = warehouse.table("t").append(spark.range(9000), Batch("feed", 0)).paths
+    for number in (1, 2):
+        table = warehouse.table("t").append(spark.range(1, numPartitions=1), Batch("feed", number))
+    assert large in table.paths and (len(table.paths), table.read().count()) == (2, 9002)
+
+
 def test_a_joint_change_shows_at_its_end_and_fails_if_another_writer_gets_in_first(spark, warehouse):
     def change(size: int, meanwhile) -> None:
         tables = warehouse.snapshot("ab")
