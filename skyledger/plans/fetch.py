@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import registry
 from skyledger.operators.ordering import numbered
 from skyledger.operators.runs import BAD_CONFIG, COMMITTED, run_outcomes, with_cities, with_recovery
-from skyledger.plans.ingest import FAILED_RUNS, STORED_RUNS, ingest
+from skyledger.plans.ingest import FAILED_RUNS, ingest, stored_runs
 from skyledger.schemas import RUNS
 from skyledger.session import checkpoint
 from skyledger.sources.service import ForecastService, RecordedService
@@ -38,9 +38,9 @@ def fetch_and_ingest(
 
     def attempt(number: int, registry_ids: DataFrame) -> DataFrame:
         run_log, response_log = warehouse.table(RUN_LOG), warehouse.table(RESPONSE_LOG)
-        last_run = max(warehouse.table(name).highest("run_id") for name in (RUN_LOG, STORED_RUNS, FAILED_RUNS))
+        known = run_log, stored_runs(warehouse), warehouse.table(FAILED_RUNS)
         stamps = {
-            "run_id": F.col("serial") + last_run,
+            "run_id": F.col("serial") + max(table.highest("run_id") for table in known),
             "run_date": F.lit(today),
             "attempt": F.lit(number),
             "started_at": F.lit(datetime.datetime.now(datetime.UTC)),

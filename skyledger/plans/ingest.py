@@ -34,6 +34,14 @@ def raw_table(warehouse: Warehouse) -> Table:
     return warehouse.table(RAW).create_if_absent(INGESTED_PAYLOADS, comment)
 
 
+def stored_runs(warehouse: Warehouse) -> Table:
+    """The runs that the raw table holds, kept beside it so that no load has to search it for them."""
+    stored = warehouse.table(STORED_RUNS)
+    if not stored.exists and (raw := warehouse.table(RAW)).paths and "run_id" in raw.schema.names:
+        stored.append(raw.read().select("run_id").dropna().distinct())
+    return stored
+
+
 def adopt(payloads: DataFrame, warehouse: Warehouse) -> Table:
     """Start the raw table from an existing one, with ids, texts and times unchanged and no ``run_id``.
 
@@ -97,8 +105,8 @@ def review_runs(registries: DataFrame, runs: DataFrame, responses: DataFrame, wa
 
 
 def not_stored(runs: DataFrame, warehouse: Warehouse) -> DataFrame:
-    stored = warehouse.table(STORED_RUNS)
-    return runs.join(stored.read().select("run_id"), "run_id", "left_anti") if stored.paths else runs
+    stored = stored_runs(warehouse)
+    return runs.join(stored.read(), "run_id", "left_anti") if stored.paths else runs
 
 
 def append_runs(review: Review, warehouse: Warehouse, only: Column | None = None) -> Table:
@@ -107,17 +115,17 @@ def append_runs(review: Review, warehouse: Warehouse, only: Column | None = None
     Ids carry on from the highest stored, in order of start time, run and position in the registry.
     """
     good = review.outcomes.where(F.col("outcome") == COMMITTED).where(F.lit(True) if only is None else only)
-    raw, stored = raw_table(warehouse), warehouse.table(STORED_RUNS)
+    raw, stored = raw_table(warehouse), stored_runs(warehouse)
     with warehouse.together([raw, stored]):
         store_runs(not_stored(good, warehouse), review.responses, raw, stored)
     return raw
 
 
 def store_runs(runs: DataFrame, answers: DataFrame, raw: Table, stored: Table, batch: Batch | None = None) -> None:
-    """Append the payloads of complete runs to the raw table, and the runs to the short list of those that it holds."""
+    """Append the payloads of complete runs to the raw table, and the runs to ``stored_runs``."""
     calls = expected_calls(runs.select("run_id", "started_at", "cities"))
     raw.widen(INGESTED_PAYLOADS).append(as_payloads(calls, answers, raw.highest("id")).to(INGESTED_PAYLOADS), batch)
-    stored.append(runs.select("run_id", "registry_id"), batch)
+    stored.append(runs.select("run_id"), batch)
 
 
 def as_payloads(calls: DataFrame, responses: DataFrame, last_id: int) -> DataFrame:

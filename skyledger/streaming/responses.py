@@ -10,7 +10,7 @@ from skyledger.functions.payload import digest, hour_count
 from skyledger.operators import registry
 from skyledger.operators.joins import IdSet, join_lookup, keep_ids
 from skyledger.operators.runs import ACCEPTED, CALL, expected_calls, fetch_health, response_verdict, with_cities
-from skyledger.plans.ingest import STORED_RUNS, raw_table, store_runs
+from skyledger.plans.ingest import raw_table, store_runs, stored_runs
 from skyledger.plans.models import catch_up
 from skyledger.schemas import RAW, RESPONSES
 from skyledger.session import checkpoint
@@ -50,8 +50,8 @@ def commit_runs(
 
 
 def _commit_batch(arrived: DataFrame, batch: Batch | None, inputs: Inputs, warehouse: Warehouse) -> None:
-    raw = raw_table(warehouse)
-    stored, settled, waiting = warehouse.snapshot([STORED_RUNS, SETTLED_RUNS, WAITING_ANSWERS])
+    raw, stored = raw_table(warehouse), stored_runs(warehouse)
+    settled, waiting = warehouse.table(SETTLED_RUNS), warehouse.table(WAITING_ANSWERS)
     if waiting.has(batch):
         return
     touched = IdSet(arrived.select("run_id").distinct())
