@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import lead_days, local_day
+from skyledger.functions.clock import SECONDS_PER_HOUR, lead_days, local_day
 from skyledger.functions.columns import or_empty, rows_where
 from skyledger.functions.exact import exact_difference, exact_mean, exact_midpoint, exact_sum, grand_mean, settle
 from skyledger.functions.payload import forecast_time
@@ -163,13 +163,19 @@ def forecast_revisions(payloads: DataFrame) -> DataFrame:
     chain = numbered(
         series.drop("arrays"), ["city"], newest_first(), "age", following={"previous_id": "bronze_record_id"}
     )
-    by_id = series.select("bronze_record_id", "arrays").hint("merge")
+    times, hour = F.col("arrays.times"), F.expr("INTERVAL 1 HOUR")
+    is_regular = F.size(F.filter(times, lambda time, seat: time == times[0] - hour * seat)) == F.size(times)
+    by_id = series.select("bronze_record_id", F.col("arrays").withField("is_regular", is_regular)).hint("merge")
     pairs = chain.join(by_id.toDF("previous_id", "old"), "previous_id").join(
         by_id.toDF("bronze_record_id", "new"), "bronze_record_id"
     )
 
     def seat_in(side: str) -> Column:
-        return (F.nullifzero(F.array_position(f"{side}.times", F.col("time"))) - 1).cast("int")
+        # On an unbroken hourly axis the seat follows from the time. Only other axes are searched.
+        axis, time = F.col(f"{side}.times"), F.col("time")
+        counted = ((axis[0] - time) / SECONDS_PER_HOUR).cast("int")
+        searched = (F.nullifzero(F.array_position(axis, time)) - 1).cast("int")
+        return F.when(F.col(f"{side}.is_regular"), F.when(F.get(axis, counted) == time, counted)).otherwise(searched)
 
     def value(side: str, measure: str, seat: str) -> Column:
         return F.get(f"{side}.{measure}", F.size(f"{side}.times") - 1 - F.col(seat))
