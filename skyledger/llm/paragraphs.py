@@ -30,7 +30,10 @@ _SKETCHES = """
     doc_id long, version int, starts array<int>, sizes array<int>, nodes array<long>, bands array<array<long>>,
     anchors array<int>, anchor_keys array<long>
 """
-_RESULT = "doc_id long, text string, removed_chars long, removed array<struct<start: long, end: long, kept_in: long>>"
+_RESULT = """
+    doc_id long, text string, has_repeats boolean, removed_chars long,
+    removed array<struct<start: long, end: long, kept_in: long>>
+"""
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,8 @@ def remove_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFram
 
     Earlier means in a document with a lower id or, for paragraphs, further up in the same one. Case and
     spacing are ignored. ``removed`` lists the cuts as code-point spans of the old text, each with a
-    document that has the words first, and ``removed_chars`` is their total length.
+    document that has the words first, and ``removed_chars`` is their total length. ``has_repeats`` also
+    holds for the documents that keep what others lose.
 
     A null text comes out empty and a text without repeats unchanged, whatever its length. Rows with the
     same id are not repeats of each other, rows without an id are left alone, and other columns are ignored.
@@ -150,26 +154,25 @@ def _links(nodes: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _repeated_passages(sketches: DataFrame, settings: Settings) -> DataFrame:
-    """The anchors that a document with a lower id has too."""
+    """All occurrences of the anchors that several documents have, with the first of those."""
     each = F.inline(F.arrays_zip("anchors", "anchor_keys")).alias("start", "key")
     anchors = sketches.select("doc_id", "version", each)
-    ends = anchors.groupBy("key").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("copies"))
-    repeated = linking.join_splitting(anchors, ends.where("copies > 1").drop("copies"), "key")
-    later = repeated.where("doc_id > kept_in").drop("key")
-    return checkpoint(later.withColumn("size", F.lit(settings.anchor_words)))
+    ends = anchors.groupBy("key").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
+    repeated = linking.join_splitting(anchors, ends.where("kept_in < last").drop("last"), "key")
+    return checkpoint(repeated.drop("key").withColumn("size", F.lit(settings.anchor_words)))
 
 
 def _cut(doc_id: int | None, text: str, repeats: list[dict] | None) -> list[tuple]:
     runs, met = [], set()
     for one in sorted(repeats or [], key=lambda one: (one["start"], one["kept_in"])):
-        if one["kept_in"] == doc_id and one["component"] not in met:
+        if one["kept_in"] == doc_id and (one["component"] is None or one["component"] not in met):
             met.add(one["component"])
         elif runs and one["start"] <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], one["start"] + one["size"])
         else:
             runs.append([one["start"], one["start"] + one["size"], one["kept_in"]])
     if not runs:
-        return [(doc_id, text, 0, [])]
+        return [(doc_id, text, bool(repeats), 0, [])]
 
     words = [found.span() for found in _WORD.finditer(text)]
     spans = [(words[first][0], words[after - 1][1], kept_in) for first, after, kept_in in runs]
@@ -180,4 +183,4 @@ def _cut(doc_id: int | None, text: str, repeats: list[dict] | None) -> list[tupl
             begins = text.index(kept[0], start)
             parts += ["\n" if "\n" in text[reached:begins] else " ", kept]
             reached = begins + len(kept)
-    return [(doc_id, "".join(parts[1:]), sum(end - start for start, end, _ in spans), spans)]
+    return [(doc_id, "".join(parts[1:]), True, sum(end - start for start, end, _ in spans), spans)]

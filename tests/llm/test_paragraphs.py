@@ -77,7 +77,7 @@ def test_a_passage_of_fifty_words_is_found_inside_any_paragraph(spark):
     for row in remove_repeats(documents(spark, enumerate(texts))).collect():
         before = texts[row.doc_id]
         if row.doc_id < 40:
-            assert (row.text, row.removed) == (before, [])
+            assert (row.text, row.has_repeats, row.removed) == (before, True, [])
         else:
             [(start, end, kept_in)] = row.removed
             assert kept_in == row.doc_id - 40 and before[start:end] in copies[row.doc_id]
