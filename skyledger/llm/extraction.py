@@ -11,6 +11,7 @@ paragraph that two articles both quote. Where the markup names furniture or an a
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from os.path import commonprefix
 
@@ -65,7 +66,25 @@ def main_text(lines: Sequence[Line], shared: Collection[int]) -> str:
         kind = line.parent, line.tag
         return line.is_prose and (landmark > 0 or first_own.get(kind, at) < at < last_own.get(kind, at))
 
-    return "\n".join(line.text for at, line in body.items() if at not in shared or is_quoted(at, line))
+    slots = [[]]
+    for at, line in body.items():
+        if at not in shared or is_quoted(at, line):
+            slots[-1].append(line)
+        else:
+            slots.append([])
+    return "\n".join(line.text for slot in (slots if landmark else _article_slots(slots)) for line in slot)
+
+
+def _article_slots(slots: list[list[Line]]) -> list[list[Line]]:
+    """Of the runs of lines between pieces of template, those with a headline or nested like the largest body of text.
+
+    The others are what a template fills in apart from the article, such as reader comments under a fixed heading.
+    """
+    sizes = Counter()
+    for line in (line for slot in slots for line in slot):
+        sizes[line.parent, line.path] += len(line.text)
+    _, path = max(sizes, key=sizes.get, default=(None, None))
+    return [slot for slot in slots if any(line.path == path or line.tag == "h1" for line in slot)]
 
 
 def common_subsequence(one: Sequence[int], other: Sequence[int]) -> list[tuple[int, int]]:

@@ -43,9 +43,10 @@ _NAME_WORD = re.compile(r"[a-z]+")
 
 class Line(NamedTuple):
     text: str
-    # The block element that holds the text, and a number that its siblings share.
+    # The block element that holds the text, a number that its siblings share, and one for its chain of tags.
     tag: str
     parent: int
+    path: int
     is_furniture: bool
     # 2 inside an article element, 1 elsewhere inside a main element, otherwise 0.
     landmark: int
@@ -61,6 +62,7 @@ class _Open(NamedTuple):
     serial: int = 0
     block: str = ""
     parent: int = 0
+    path: int = 0
     is_furniture: bool = False
     is_header: bool = False
     is_unseen: bool = False
@@ -110,7 +112,7 @@ class _Page:
 
     def add_title(self, text: str) -> None:
         if text := " ".join(unescape(text).split()):
-            self.lines.append(Line(text, "title", 0, True, 0, False))
+            self.lines.append(Line(text, "title", parent=0, path=0, is_furniture=True, landmark=0, is_links=False))
 
     def end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
@@ -118,7 +120,7 @@ class _Page:
             # An article's own header is furniture too, all but its headline.
             is_furniture = top.is_furniture or top.is_header and top.block not in _HEADINGS
             is_links = not self._has_plain_words and any(map(str.isalnum, text))
-            self.lines.append(Line(text, top.block, top.parent, is_furniture, top.landmark, is_links))
+            self.lines.append(Line(text, top.block, top.parent, top.path, is_furniture, top.landmark, is_links))
         self._parts, self._has_plain_words = [], False
 
     def open(self, name: str, attributes: str, serial: int) -> None:
@@ -137,14 +139,15 @@ class _Page:
         self._stack.append(
             _Open(
                 name,
-                serial if is_block else above.serial,
-                name if is_block else above.block,
-                above.serial if is_block else above.parent,
-                is_marked and is_block or above.is_furniture and name != "main",
-                is_header and is_block or above.is_header,
-                is_marked and not is_block or is_hidden or name in _UNSEEN or above.is_unseen,
-                name == "a" or above.is_link,
-                max(above.landmark, 2 if name == "article" else int(name == "main")),
+                serial=serial if is_block else above.serial,
+                block=name if is_block else above.block,
+                parent=above.serial if is_block else above.parent,
+                path=hash((above.path, name, words)) if is_block else above.path,
+                is_furniture=is_marked and is_block or above.is_furniture and name != "main",
+                is_header=is_header and is_block or above.is_header,
+                is_unseen=is_marked and not is_block or is_hidden or name in _UNSEEN or above.is_unseen,
+                is_link=name == "a" or above.is_link,
+                landmark=max(above.landmark, 2 if name == "article" else int(name == "main")),
             )
         )
         self._open_names[name] += 1

@@ -73,6 +73,17 @@ def test_each_section_loses_its_own_template_and_copies_keep_their_text(cluster_
     assert rows_of(found, "page_id", "text") == list(enumerate(map("\n".join, articles)))
 
 
+def test_unmarked_comments_go_while_an_article_in_sections_stays_whole(spark):
+    def page(number: int) -> tuple:
+        title, first, _, second = article(number)
+        sections = f"<section><p>{first}</section><div>Our partners</div><section><p>{second}</section>"
+        comments = "".join(f"<div><p>{prose((number, reader, 'says'), 15)}</div>" for reader in range(9))
+        return number, f"http://a.example/{number}", f"<h1>{title}</h1>By us<div>{sections}</div>You say{comments}"
+
+    found = extraction.extract_main_text(table(spark, [page(0), page(1)], PAGES))
+    assert rows_of(found, "page_id", "text") == [(n, "\n".join(article(n)[:2] + article(n)[3:])) for n in (0, 1)]
+
+
 def test_a_marked_article_keeps_shared_prose_but_not_shared_widgets(spark):
     pages = [(n, f"http://a.example/{n}", f"<article><p>Same.<p>Own {n}.<div>Tell a friend</div>") for n in (1, 2)]
     found = extraction.extract_main_text(table(spark, pages, PAGES))
