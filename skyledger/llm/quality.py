@@ -13,6 +13,9 @@ from skyledger.llm.linking import salted_join
 from skyledger.operators.joins import keep_ids
 from skyledger.session import checkpoint
 
+# Up to this many trusted ids are broadcast, and beyond it a bit set of as many words: some 30 MB either way.
+_BROADCAST_IDS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -33,7 +36,7 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
     hashed = docs.where(F.col("text") != "").select("doc_id", F.xxhash64("text").alias("content"))
     firsts = hashed.join(good, "doc_id", "left_semi").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    return keep_ids(docs.select("doc_id", "text"), "doc_id", firsts.select("doc_id"))
+    return keep_ids(docs.select("doc_id", "text"), "doc_id", firsts.select("doc_id"), _BROADCAST_IDS)
 
 
 def judge_documents(docs: DataFrame, model: LanguageModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
