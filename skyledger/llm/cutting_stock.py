@@ -1,7 +1,7 @@
 """The cutting-stock problem by column generation (Gilmore and Gomory, Operations Research, 1961).
 
 The input is a histogram: ``demand[w]`` items are ``w`` units wide, and a bin holds ``len(demand) - 1``
-units. A pattern is such a histogram for one bin. The cost depends on the number of widths alone.
+units. A pattern is such a histogram for one bin. The cost does not depend on the number of items.
 """
 
 from __future__ import annotations
@@ -15,6 +15,26 @@ GAP = 5e-4
 _PIVOTS_PER_WIDTH = 50
 
 
+def rounded_widths(demand: np.ndarray, kinds: int) -> np.ndarray:
+    """The width to treat each width as, so that at most ``kinds`` are left.
+
+    An even grid makes the easiest linear program. Where that wastes over 1%, as with many narrow items,
+    the widths that waste least are merged into the next instead.
+    """
+    every, widths = np.arange(len(demand)), np.flatnonzero(demand)
+    step = -(-every[-1] // kinds)
+    on_grid = np.minimum(-(-every // step) * step, every[-1])
+    if len(widths) > kinds and demand @ on_grid <= 1.01 * (demand @ every):
+        return on_grid
+
+    counts = demand[widths].astype(float)
+    while len(widths) > kinds:
+        cheapest = (counts[:-1] * np.diff(widths)).argmin()
+        counts[cheapest + 1] += counts[cheapest]
+        widths, counts = np.delete(widths, cheapest), np.delete(counts, cheapest)
+    return np.append(widths, every[-1])[np.searchsorted(widths, every)]
+
+
 def plan_patterns(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
     """Patterns and how often to use each, so that together they hold exactly ``demand`` in few bins.
 
@@ -65,19 +85,20 @@ def relax(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def most_valuable_pattern(prices: np.ndarray) -> np.ndarray:
     """The unbounded knapsack: the pattern of highest value if an item of width ``w`` is worth ``prices[w]``."""
+    # An item is of use only if it is worth more than every narrower one.
+    widths = np.flatnonzero(prices[1:] > np.maximum.accumulate(np.maximum(prices[:-1], 0)) + _EPSILON) + 1
     best = np.zeros(len(prices))
-    last_item = np.zeros(len(prices), np.int64)
-    worth = np.where(prices > _EPSILON, prices, 0)
-    for room in range(1, len(prices)):
-        options = best[:room] + worth[room:0:-1]
-        rest = options.argmax()
-        best[room], last_item[room] = options[rest], room - rest
+    for width, worth in zip(widths.tolist(), prices[widths].tolist()):
+        # Bundles of 1, 2, 4 and more items add up to any number of them.
+        while width < len(best) and worth > best[width] - _EPSILON:
+            np.maximum(best[width:], best[:-width] + worth, out=best[width:])
+            width, worth = 2 * width, 2 * worth
 
     pattern, room = np.zeros(len(prices), np.int64), len(prices) - 1
-    while room:
-        # An item without worth stands for unused room.
-        pattern[last_item[room]] += worth[last_item[room]] > 0
-        room -= last_item[room]
+    while len(fitting := widths[widths <= room]):
+        width = fitting[(best[room - fitting] + prices[fitting]).argmax()]
+        pattern[width] += 1
+        room -= width
     return pattern
 
 

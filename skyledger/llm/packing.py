@@ -1,13 +1,13 @@
 """Packing tokenized documents into sequences of a fixed length, with little padding and few cuts.
 
-Only a document that is longer than a sequence is cut. Spark reduces the pieces to a histogram of
-lengths, a linear program over that histogram chooses the patterns, and the pieces of each length
-take the patterns' slots in the order of their rank.
+Spark reduces the documents' pieces to a histogram of lengths, a linear program over that histogram
+chooses the patterns, and the pieces of each length take the patterns' slots in the order of their
+rank. A document is cut only if it is longer than a sequence, or if no patterns fit well otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import tokens
 from skyledger.llm.batches import binaries, map_slices, offsets_of, text_or_empty
-from skyledger.llm.cutting_stock import plan_patterns
+from skyledger.llm.cutting_stock import plan_patterns, rounded_widths
 from skyledger.operators.ordering import numbered
 from skyledger.session import checkpoint
 
@@ -24,6 +24,27 @@ SEQUENCE_LENGTH = 2048
 END_ID = 1
 # Lengths are rounded up to at most this many widths. At 2,048 tokens that pads a document by 3.5 on average.
 WIDTHS = 256
+MAX_PADDING = 0.02
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    sequence_length: int = SEQUENCE_LENGTH,
+    max_padding: float = MAX_PADDING,
+    seed: int = 0,
+    carry: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
+    """``pack_pieces`` of ``tokenize_pieces``. ``carry`` may add or drop columns of the pieces before they are stored.
+
+    If more than a share of ``max_padding`` and one sequence would be padding, as when all documents are a
+    little over half a sequence long, the packing starts over with ``split_pieces``.
+    """
+    pieces = tokenize_pieces(docs, tokenizer_path, sequence_length)
+    layout = _Layout(carry(pieces), sequence_length, WIDTHS)
+    if layout.padding > sequence_length * (1 + max_padding * layout.sequences):
+        layout = _Layout(carry(split_pieces(pieces, sequence_length, seed)), sequence_length, WIDTHS)
+    return layout.placed(seed)
 
 
 def tokenize_pieces(
@@ -53,6 +74,17 @@ def tokenize_pieces(
     return map_slices(texts, "doc_id long, start long, length long, doc_tokens long, ids binary", cut)
 
 
+def split_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, seed: int = 0) -> DataFrame:
+    """Cut each piece that is shorter than a sequence in two at a seeded point, which gives lengths of every size."""
+    length = F.col("length")
+    head = F.when(length < sequence_length, F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), length)).otherwise(0)
+    halves = F.array(F.struct(F.lit(0), head), F.struct(head, length - head))
+    parts = pieces.select("*", F.inline(halves).alias("_skipped", "_taken")).where("_taken > 0")
+    skipped, taken, size = F.col("_skipped"), F.col("_taken"), tokens.TOKEN.itemsize
+    ids = F.substring("ids", (skipped * size + 1).cast("int"), (taken * size).cast("int"))
+    return parts.withColumns({"start": F.col("start") + skipped, "length": taken, "ids": ids}).select(*pieces.columns)
+
+
 def pack_pieces(
     pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, widths: int = WIDTHS, seed: int = 0
 ) -> DataFrame:
@@ -62,24 +94,7 @@ def pack_pieces(
     one width are ranked by a seeded hash; equal pieces each get a place of their own. Other columns
     pass through, unless they have the name of an added one. No pieces give no rows.
     """
-    given = pieces.drop("sequence_id", "offset")
-    stored = checkpoint(given.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("serial")))
-    widths = min(widths, sequence_length)
-    items = stored.select(
-        "serial",
-        "piece.length",
-        F.expr(f"(piece.length * {widths} + {sequence_length - 1}) DIV {sequence_length}").alias("width"),
-        F.xxhash64(F.lit(seed), "piece.doc_id", "piece.start").alias("lot"),
-    )
-    ranked = numbered(items, ["width"], ["lot", "length", "serial"], "rank")
-    # There are a few slot ranges per pattern and a few patterns per width, however many pieces there are.
-    slots = F.broadcast(_slot_ranges(items, widths))
-    seated = ranked.join(slots, "width").where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-    # Dealing a range's pieces to its sequences in turn keeps the copies of a repeated document apart.
-    placed = seated.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) % sequences"))
-    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("width"), "rank"))
-    places = placed.select("serial", "sequence_id", (filled - F.col("length")).alias("offset"))
-    return stored.join(places.hint("shuffle_hash"), "serial").select("piece.*", "sequence_id", "offset")
+    return _Layout(pieces, sequence_length, widths).placed(seed)
 
 
 def assemble_sequences(placed: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
@@ -97,20 +112,49 @@ def assemble_sequences(placed: DataFrame, sequence_length: int = SEQUENCE_LENGTH
     )
 
 
-def _slot_ranges(items: DataFrame, widths: int) -> DataFrame:
-    """Which ranks of each width go to which run of sequences."""
-    demand = np.zeros(widths + 1, np.int64)
-    checked = F.when(F.col("width").between(1, widths), F.col("width"))
-    for width, count in items.groupBy(checked).count().collect():
-        if width is None:
-            raise ValueError("Every piece must be between one token and one sequence long.")
-        demand[width] = count
-
-    ranges, seated, first_sequence = [], np.zeros_like(demand), 0
-    for pattern, sequences in plan_patterns(demand):
-        after = seated + sequences * pattern
-        ranges += [(one, seated[one] + 1, after[one], first_sequence, sequences) for one in np.flatnonzero(pattern)]
-        seated, first_sequence = after, first_sequence + sequences
-    names = ["width", "first_rank", "last_rank", "first_sequence", "sequences"]
-    columns = np.array(ranges, np.int64).reshape(-1, len(names)).T
-    return items.sparkSession.createDataFrame(pa.table(list(columns), names))
+class _Layout:
+    """Stored pieces, and the patterns that their histogram of lengths calls for."""
+
+    def __init__(self, pieces: DataFrame, sequence_length: int, widths: int):
+        whole = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("serial")
+        self._stored = checkpoint(pieces.drop("sequence_id", "offset").select(*whole))
+        lengths, length = np.zeros(sequence_length + 1, np.int64), F.col("piece.length")
+        for size, count in self._stored.groupBy(F.when(length.between(1, sequence_length), length)).count().collect():
+            if size is None:
+                raise ValueError("Every piece must be between one token and one sequence long.")
+            lengths[size] = count
+
+        self._width_of = rounded_widths(lengths, widths)
+        demand = np.zeros_like(lengths)
+        np.add.at(demand, self._width_of, lengths)
+        self._patterns = plan_patterns(demand)
+        self.sequences = sum(repeats for _, repeats in self._patterns)
+        self.padding = self.sequences * sequence_length - int(lengths @ np.arange(len(lengths)))
+
+    def placed(self, seed: int) -> DataFrame:
+        width_of = F.from_json(F.lit(str(self._width_of.tolist())), "array<long>")
+        items = self._stored.select(
+            "serial",
+            "piece.length",
+            F.get(width_of, F.col("piece.length").cast("int")).alias("width"),
+            F.xxhash64(F.lit(seed), "piece.doc_id", "piece.start").alias("lot"),
+        )
+        ranked = numbered(items, ["width"], ["lot", "length", "serial"], "rank")
+        # There are a few slot ranges per pattern and a few patterns per width, however many pieces there are.
+        seated = ranked.join(F.broadcast(self._slot_ranges()), "width").where("rank BETWEEN first_rank AND last_rank")
+        # Dealing a range's pieces to its sequences in turn keeps the copies of a repeated document apart.
+        placed = seated.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) % sequences"))
+        filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("width"), "rank"))
+        places = placed.select("serial", "sequence_id", (filled - F.col("length")).alias("offset"))
+        return self._stored.join(places.hint("shuffle_hash"), "serial").select("piece.*", "sequence_id", "offset")
+
+    def _slot_ranges(self) -> DataFrame:
+        """Which ranks of each width go to which run of sequences."""
+        ranges, seated, first_sequence = [], np.zeros_like(self._width_of), 0
+        for pattern, sequences in self._patterns:
+            after = seated + sequences * pattern
+            ranges += [(one, seated[one] + 1, after[one], first_sequence, sequences) for one in np.flatnonzero(pattern)]
+            seated, first_sequence = after, first_sequence + sequences
+        names = ["width", "first_rank", "last_rank", "first_sequence", "sequences"]
+        columns = np.array(ranges, np.int64).reshape(-1, len(names)).T
+        return self._stored.sparkSession.createDataFrame(pa.table(list(columns), names))

@@ -75,8 +75,8 @@ def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences, and give each piece's place with a checksum of its ids."""
-    pieces = with_checksum(packing.tokenize_pieces(read_table(spark, folder, "documents")))
-    return packing.pack_pieces(pieces.drop("ids"))
+    docs = read_table(spark, folder, "documents")
+    return packing.pack_documents(docs, carry=lambda pieces: with_checksum(pieces).drop("ids"))
 
 
 def with_checksum(pieces: DataFrame) -> DataFrame:

@@ -64,6 +64,11 @@ def test_patterns_are_perfect_where_widest_first_wastes_two_bins_in_eleven(scale
     assert 9 * scale <= sum(repeats for _, repeats in plan) <= 9 * scale + (scale > 1)
 
 
+def test_the_widths_that_waste_least_are_rounded_up():
+    rounded = cutting_stock.rounded_widths(histogram(9, {1: 50, 2: 1, 4: 9, 5: 9, 8: 1}), 3)
+    assert rounded[[1, 2, 4, 5, 8]].tolist() == [1, 5, 5, 5, 8]
+
+
 def test_patterns_hold_exactly_the_demand():
     for demand in np.random.default_rng(2).integers(0, 40, (20, 33)) * (np.arange(33) > 0):
         plan = cutting_stock.plan_patterns(demand)
@@ -104,6 +109,18 @@ def test_odd_rows_come_back_from_their_sequences(cluster_like, tokenizer):
         assert sequences[sequence_id] == content + b"\7\0\0\0" * (100 - len(content) // 4)
 
 
+@pytest.mark.parametrize(("words", "copies"), [(1100, 300), (0, 9000)])
+def test_documents_of_one_awkward_length_still_fill_their_sequences(spark, tokenizer, words, copies):
+    placed = packing.pack_documents(documents(spark, [(doc_id, " a" * words) for doc_id in range(copies)])).toArrow()
+    assert padding_of(placed, 2048) < 0.01 + 2048 / (copies * (words + 1))
+    rebuilt = defaultdict(bytes)
+    for doc_id, start, length, ids in rows_of(placed, "doc_id", "start", "length", "ids"):
+        assert (4 * start, 4 * length) == (len(rebuilt[doc_id]), len(ids))
+        rebuilt[doc_id] += ids
+    whole = np.array([*tokenizer.encode(" a" * words).ids, 1], "<u4").tobytes()
+    assert rebuilt == dict.fromkeys(range(copies), whole)
+
+
 def test_no_rows_and_a_piece_that_cannot_fit(spark):
     assert packing.pack_pieces(packing.tokenize_pieces(documents(spark, []))).count() == 0
     with pytest.raises(ValueError, match="one sequence"):
