@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and give its pieces their places, ready for ``packing.assemble_sequences``."""
-    placed = packing.pack_pieces(queries.with_checksum(packing.tokenize_pieces(docs)))
+    placed = packing.pack_documents(docs, carry=queries.with_checksum)
     return placed.select(*placed.drop("ids").columns, "ids")
 
 
