@@ -38,6 +38,7 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for name in _RAW}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 _NAME_WORD = re.compile(r"[a-z]+")
 
 
@@ -71,7 +72,7 @@ class _Open(NamedTuple):
 
 
 def text_lines(html: str) -> list[Line]:
-    """One line per run of text between block tags, with references decoded and white space collapsed.
+    """One line per run of text between block tags, with entities decoded and white space collapsed.
 
     The title is a line of furniture. Unclosed and stray tags are tolerated, and the time is linear in the page.
     """
@@ -107,11 +108,11 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].is_unseen:
-            self._parts.append(text := unescape(text))
+            self._parts.append(text := _decoded(text))
             self._has_plain_words |= not self._stack[-1].is_link and any(map(str.isalnum, text))
 
     def add_title(self, text: str) -> None:
-        if text := " ".join(unescape(text).split()):
+        if text := " ".join(_decoded(text).split()):
             self.lines.append(Line(text, "title", parent=0, path=0, is_furniture=True, landmark=0, is_links=False))
 
     def end_line(self) -> None:
@@ -164,6 +165,11 @@ class _Page:
                 break
 
 
+def _decoded(text: str) -> str:
+    # Python refuses to convert a number of thousands of digits, which names no character anyway.
+    return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 def _described(attributes: str) -> tuple[frozenset[str], bool]:
     """The words of an element's class, id and role, and whether it is hidden."""
     words, is_hidden = set(), False

@@ -44,8 +44,9 @@ def test_the_alignment_is_a_longest_common_subsequence(one, other):
         ("<div><a href=/>Home</a> | <a href=/b>News</a></div><p>see <a href=/c>this</a>", "see this"),
         ("<form><main><table><tr><td>a<td>b<tr><td>c</table></div></main></form><script>unclosed", "a\nb\nc"),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep"),
+        ("a&#" + "9" * 5000 + ";b", "a\N{REPLACEMENT CHARACTER}b"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_what_markup_alone_tells(page, text):
     assert extraction.main_text(text_lines(page), ()) == text
