@@ -88,11 +88,12 @@ def plan_mix(
     sources in code-point order with null last. No word is taken more than ``max_epochs`` times.
 
     Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``, ``ranges``
-    of word positions, one per use, and ``taken``, their total length. A null source is a source of its
-    own, a null or empty text has size 0, and a repeated row or one without an id counts like any other.
+    of word positions, one per use, their total length ``taken``, and ``text_hash``. A null source is a
+    source of its own, a null or empty text has size 0, and a repeated or nameless row counts like any other.
     Other columns are ignored, and no rows give no rows. Equal input and ``seed`` give equal results.
     """
-    sizes = checkpoint(docs.select("doc_id", F.col("source").cast("string"), _size().alias("size")))
+    size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long").alias("size")
+    sizes = checkpoint(docs.select(*_identity(), size))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     sources = sorted(totals.take(MOST_SOURCES + 1), key=lambda row: (row.source is None, row.source))
     if len(sources) > MOST_SOURCES:
@@ -122,24 +123,20 @@ def plan_mix(
     )
     with_quotas = sharded.join(_quotas(sharded, block, max_epochs), ["seat", "shard"])
     selected = _select_blocks(with_quotas, block, max_epochs, seed)
-    return selected.select("doc_id", "source", "size", "source_size", "target", "taken", "ranges")
+    return selected.select("doc_id", "source", "size", "source_size", "target", "taken", "ranges", "text_hash")
 
 
 def mix_documents(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:
     """The mix of ``plan_mix`` with the columns of ``docs``: a row per use of a document, cut if it is used in part.
 
-    Documents without words are never used. A column ``n_chars`` follows the cut text.
+    Documents without words are never used. A column ``n_chars`` follows the cut text. Of rows that agree in
+    id, source and text, one stands in for the uses of all.
     """
-    # Rows that agree in all three are interchangeable to the plan, so any pairing of them with its rows is right.
-    def identified(rows: DataFrame, size: Column, tie_break: str, value: Column) -> DataFrame:
-        keyed = rows.select(F.struct("doc_id", F.col("source").cast("string"), size.alias("size")).alias("key"), value)
-        return keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(tie_break)))
-
-    uses = identified(plan_mix(docs, weights, **options).where("taken > 0"), F.col("size"), "ranges", F.col("ranges"))
-    by_copy = F.map_from_entries(F.collect_list(F.struct("copy", "ranges")))
-    uses = checkpoint(uses.groupBy("key").agg(by_copy.alias("uses")))
-    rows = identified(docs, _size(), "row.text", F.struct("*").alias("row")).join(uses, "key")
-    used = rows.select("row", "key.size", F.inline(F.try_element_at("uses", "copy")))
+    plan = plan_mix(docs, weights, **options)
+    uses = checkpoint(plan.select(F.struct("doc_id", "source", "text_hash").alias("key"), "size", F.inline("ranges")))
+    rows = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    used = rows.withColumn("copy", copy).where("copy = 1").join(uses, "key")
 
     is_cut = F.col("end") - F.col("start") < F.col("size")
     words = F.split(F.regexp_replace("row.text", r"^[\x20\x09-\x0D]+", ""), _BEFORE_WORD)
@@ -153,8 +150,8 @@ def _with_text(row: Column, text: Column, columns: Sequence[str]) -> Column:
     return row.withField("n_chars", F.length(text).cast("long")) if "n_chars" in columns else row
 
 
-def _size() -> Column:
-    return F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
+def _identity() -> list[Column]:
+    return [F.col("doc_id"), F.col("source").cast("string").alias("source"), F.xxhash64("text").alias("text_hash")]
 
 
 def _quotas(sharded: DataFrame, block: int, max_epochs: int) -> DataFrame:
