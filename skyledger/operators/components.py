@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     while True:
         stars = checkpoint(_stars(edges, seed=len(steps)))
-        moves = stars.groupBy("node").agg(F.min_by("centre", "priority").alias("target"))
+        # Once stored, the moves are shuffled afresh into each join, which lets adaptive execution split a hub.
+        moves = checkpoint(stars.groupBy("node").agg(F.min_by("centre", "priority").alias("target")))
         steps.append(moves)
         # A node that was offered several centres links the places to which those have moved.
         edges = checkpoint(_simplified(_move(_move(stars, "node", moves), "centre", moves).select("node", "centre")))
