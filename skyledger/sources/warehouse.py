@@ -146,6 +146,8 @@ class Table:
         self._positions: dict[str, int] = latest.get("positions", {})
         # How often the rows of each small write have been merged so far.
         self._small: dict[str, int] = latest.get("small", {})
+        # Per column, the highest value that has been looked up, and the writes that came after that.
+        self._highest: dict[str, tuple[int | None, list[str]]] = latest.get("highest", {})
 
     @property
     def exists(self) -> bool:
@@ -176,8 +178,13 @@ class Table:
         return self.read(Contents(self.schema, tuple(wanted)))
 
     def highest(self, column: str) -> int:
-        """The highest serial number given out in a column, 0 if none."""
-        return (self.read().agg(F.max(column)).first()[0] or 0) if self.paths else 0
+        """The highest serial number given out in a column, 0 if none. The next version remembers the answer."""
+        known, later = self._highest.get(column, (None, set(map(_write_of, self.paths))))
+        if unsearched := tuple(path for path in self.paths if _write_of(path) in later):
+            rows = self.read(Contents(self.schema, unsearched))
+            known = rows.agg(F.greatest(F.max(column), F.lit(known))).first()[0]
+        self._highest[column] = known, []
+        return known or 0
 
     def stage(self, rows: DataFrame | Contents, partition: Column | None = None) -> Contents:
         """Write rows where no reader sees them yet. ``partition`` stands in for a partition column that they lack."""
@@ -324,8 +331,13 @@ class Table:
         version, paths = self.version + 1, (*kept, *staged.paths)
         positions = positions | ({batch.feed: batch.number} if batch else {})
         small = {write: self._small[write] for write in map(_write_of, paths) if write in self._small}
+        written = set(map(_write_of, staged.paths))
+        highest = {
+            column: (known, sorted({*later, *written} & set(map(_write_of, paths))))
+            for column, (known, later) in self._highest.items()
+            if kept
+        }
         if batch or merges:
-            written = set(map(_write_of, staged.paths))
             small |= {write: merges for write in written if self._folder.size(write) < SMALL_WRITE_BYTES}
         record = {
             "version": version,
@@ -336,13 +348,14 @@ class Table:
             "positions": positions,
             "paths": paths,
             "small": small,
+            "highest": highest,
         }
         try:
             self._folder.create_text(self._version_file(version), json.dumps(record))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.name} has changed since version {self.version}.") from error
         self.version, self.schema, self.paths = version, staged.schema, paths
-        self._positions, self._small = positions, small
+        self._positions, self._small, self._highest = positions, small, highest
         return self._merge_if_due() if batch else self
 
 

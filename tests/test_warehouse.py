@@ -11,6 +11,7 @@ from skyledger import session
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Batch, ConcurrentWriteError, MissingTableError
 from tests.builders import rows_of
+from tests.faults import unreadable
 
 
 def ids(rows) -> list[int]:
@@ -83,6 +84,17 @@ def test_a_feeds_writes_are_merged_as_they_pile_up(spark, warehouse, monkeypatch
     assert not partition_by or ids(table.read_partitions("1".__eq__)) == [1, 3, 5, 7, 9]
 
 
+def test_the_highest_id_is_searched_for_only_in_new_writes(spark, warehouse):
+    table = warehouse.table("t").append(spark.range(50, 52))
+    searched = table.read().inputFiles()
+    assert table.highest("id") == 51
+    table.append(spark.range(3))
+    with unreadable(searched):
+        assert warehouse.table("t").highest("id") == 51
+        assert warehouse.table("t").append(spark.range(70, 71)).highest("id") == 70
+    assert warehouse.table("t").replace(spark.range(2)).highest("id") == 1
+
+
 def test_large_writes_are_never_merged(spark, warehouse, monkeypatch):
     monkeypatch.setattr("skyledger.sources.warehouse.WRITES_PER_MERGE", 2)
     monkeypatch.setattr("skyledger.sources.warehouse.SMALL_WRITE_BYTES", 5000)
