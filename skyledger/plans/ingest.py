@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.operators import registry
@@ -25,7 +25,7 @@ _log = logging.getLogger(__name__)
 
 
 class IdClashError(ValueError):
-    """Payloads cannot be adopted under their own ids, because the raw table has given out ids of its own."""
+    """Payloads cannot be adopted under their own ids, because the raw table's ids may only rise."""
 
 
 def raw_table(warehouse: Warehouse) -> Table:
@@ -45,16 +45,22 @@ def stored_runs(warehouse: Warehouse) -> Table:
 def adopt(payloads: DataFrame, warehouse: Warehouse) -> Table:
     """Start the raw table from an existing one, with ids, texts and times unchanged and no ``run_id``.
 
-    A second call takes only the payloads with higher ids than the first saw. If other jobs have
-    appended since, those ids may be taken, so it then fails rather than leave the payloads out.
+    A second call takes only the payloads with higher ids than the first saw. It fails, rather than
+    leave payloads out, if lower ids have turned up or other jobs have given out the higher ones since.
     """
     raw = raw_table(warehouse).widen(INGESTED_PAYLOADS)
-    mark, highest = raw.position(_ADOPTED), payloads.agg(F.max("id")).first()[0]
-    if highest is None or raw.has(Batch(_ADOPTED, highest)):
-        return raw
+    mark = raw.position(_ADOPTED)
     is_later = F.lit(True) if mark is None else F.col("id") > mark
-    if raw.paths and not raw.read().where(is_later).isEmpty():
-        raise IdClashError(f"{RAW} has given out ids of its own. Import the other payloads with a backfill.")
+
+    def around_mark(rows: DataFrame) -> Row:
+        return rows.agg(F.count_if(~is_later), F.max(F.when(is_later, F.col("id")))).first()
+
+    offered, highest = around_mark(payloads)
+    adopted, highest_own = around_mark(raw.read()) if raw.paths else (0, None)
+    if offered > adopted or None not in (highest, highest_own):
+        raise IdClashError(f"{RAW} has moved on from the ids of some payloads. Import those with a backfill.")
+    if highest is None:
+        return raw
     rows = payloads.where(is_later).select(*PAYLOAD_COLUMNS, F.lit(None).cast("long").alias("run_id"))
     return raw.append(rows.to(INGESTED_PAYLOADS), Batch(_ADOPTED, highest))
 

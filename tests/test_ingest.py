@@ -108,8 +108,9 @@ def test_an_existing_raw_table_is_adopted_once_and_carried_on(spark, warehouse):
     stored = ingest.adopt(frame(spark, old), warehouse).read()
     assert rows_of(stored, "id", "run_id") == [(7, None), (40, None), (41, 1)]
     assert_same_rows(stored.where("run_id IS NULL").drop("run_id"), frame(spark, old))
-    with pytest.raises(ingest.IdClashError):
-        ingest.adopt(frame(spark, [*old, payload(41, "c", 3, "{}")]), warehouse)
+    for id_ in (8, 41):
+        with pytest.raises(ingest.IdClashError):
+            ingest.adopt(frame(spark, [*old, payload(id_, "c", 3, "{}")]), warehouse)
 
 
 def test_a_plain_copy_of_a_raw_table_takes_new_runs_too(spark, warehouse):
