@@ -170,7 +170,10 @@ def _archive(job: Context) -> None:
 def _stream(job: Context) -> None:
     """Run a streaming job until it has caught up or, with an interval, until it is stopped."""
     inputs, name, interval = job.inputs, job.args.name, job.args.interval
-    rows = inputs.stream(RAW if name in _PAYLOAD_STREAMS else "api_responses", job.args.files_per_batch)
+    if not (inputs or name in _PAYLOAD_STREAMS):
+        raise SystemExit(f"The stream {name} needs --inputs.")
+    table = RAW if name in _PAYLOAD_STREAMS else "api_responses"
+    rows = inputs.stream(table, job.args.files_per_batch) if inputs else job.warehouse
     if name in ("run-commit", "models"):
         responses.commit_runs(rows, inputs, job.adopt(), interval, with_models=name == "models")
     elif name == "service-health":
@@ -233,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--tasks", type=int, default=ForecastService.tasks, help="tasks that call at the same time")
         sub.add_argument("--retry-delay", type=float, default=fetch.RETRY_DELAY_SECONDS, help="seconds before a retry")
 
-    stream = command(_stream, "inputs", "warehouse")
+    stream = command(_stream, "warehouse", optional=["inputs"])
     stream.add_argument("name", choices=[*_PAYLOAD_STREAMS, "run-commit", "models", "service-health"])
     stream.add_argument("--files-per-batch", type=int)
     for sub in (stream, command(_load_files, "landing", "warehouse")):

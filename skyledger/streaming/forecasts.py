@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame
 from skyledger.operators import layers
 from skyledger.plans import incremental
 from skyledger.sources.warehouse import Batch, Warehouse
-from skyledger.streaming.runner import run_stream
+from skyledger.streaming.runner import Source, run_stream
 
 STREAMED_HOURS = "streamed_hourly_history"
 STREAMED_DAYS = "streamed_daily_history"
 
 
-def append_history(
-    payloads: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> tuple[DataFrame, DataFrame]:
+def append_history(payloads: Source, warehouse: Warehouse, interval: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Add each payload's rows once to the stored hourly and daily history, and return both tables."""
 
     def apply_batch(arrived: DataFrame, batch: Batch | None) -> None:
@@ -33,7 +31,7 @@ def append_history(
 
 
 def track_current_forecast(
-    payloads: DataFrame, warehouse: Warehouse, interval: str | None = None, buckets: int = incremental.CITY_BUCKETS
+    payloads: Source, warehouse: Warehouse, interval: str | None = None, buckets: int = incremental.CITY_BUCKETS
 ) -> DataFrame:
     """Keep the hours of each city's newest usable payload, and return that table."""
 
@@ -44,7 +42,7 @@ def track_current_forecast(
     return incremental.read_current_forecast(warehouse)
 
 
-def track_best_daily(payloads: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
+def track_best_daily(payloads: Source, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
     """Keep the newest figures per city and day, and return that table."""
 
     def apply_batch(arrived: DataFrame, batch: Batch | None) -> None:

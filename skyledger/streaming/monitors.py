@@ -13,7 +13,7 @@ from skyledger.plans.incremental import unseen_payloads
 from skyledger.schemas import TOTAL_ET0
 from skyledger.session import checkpoint
 from skyledger.sources.warehouse import Batch, Warehouse
-from skyledger.streaming.runner import run_stream
+from skyledger.streaming.runner import Source, run_stream
 
 QUALITY_BY_DATE = "quality_by_date"
 FAILING_PAYLOADS = "failing_payloads"
@@ -25,7 +25,7 @@ ALERTED_PAYLOADS = "alerted_payloads"
 _TALLIES = ("payloads", "empty_payloads", "hourly_rows", "null_times", "repeated_hours")
 
 
-def monitor_quality(payloads: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
+def monitor_quality(payloads: Source, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
     """Count null and repeated hours per ingestion date as payloads arrive, and return that report.
 
     Each payload that would block publishing is recorded once in ``failing_payloads``.
@@ -51,7 +51,7 @@ def monitor_quality(payloads: DataFrame, warehouse: Warehouse, interval: str | N
     return warehouse.read(QUALITY_BY_DATE)
 
 
-def raise_demand_alerts(payloads: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
+def raise_demand_alerts(payloads: Source, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
     """Keep one alert per city and day that any version showed with high water demand; return them.
 
     An alert is ``active`` while the newest version is high and ``withdrawn`` otherwise.

@@ -15,39 +15,58 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.sources.warehouse import Batch, Warehouse
+from skyledger.schemas import PAYLOADS, RAW
+from skyledger.sources.warehouse import Batch, Contents, Warehouse
 
+Source = DataFrame | Warehouse
+"""A stream, or a warehouse whose raw table is followed by its rising ids, whichever job appends to it."""
 
-def run_stream(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply_batch: Callable[[DataFrame, Batch | None], object],
-    interval: str | None = None,
-) -> None:
+BatchJob = Callable[[DataFrame, Batch | None], object]
+
+
+def run_stream(rows: Source, warehouse: Warehouse, name: str, apply_batch: BatchJob, interval: str | None) -> None:
     """Hand each micro-batch to ``apply_batch``, resuming from the checkpoint kept in the warehouse.
 
     Without an ``interval`` this returns when it has caught up. With one, such as ``"1 minute"``,
     it runs until it is stopped.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     progress = f"streams/{name}"
 
     def apply(arrived: DataFrame, number: int) -> None:
         query_id = json.loads(warehouse.folder.read_text(f"{progress}/metadata"))["id"]
         apply_batch(arrived, Batch(f"{name}/{query_id}", number))
 
-    query = (
-        rows.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", warehouse.folder.url(progress))
-        .trigger(**trigger)
-        .start()
-    )
+    def follow(*_: object) -> None:
+        _apply_new_payloads(rows, warehouse, f"followed/{name}", apply_batch)
+
+    if isinstance(rows, DataFrame):
+        _run(rows, apply, warehouse.folder.url(progress), interval)
+        if not warehouse.folder.names(f"{progress}/commits"):
+            # No file has arrived yet. An empty batch creates the tables, so that readers find them.
+            apply_batch(warehouse.spark.createDataFrame([], rows.schema), None)
+    elif interval:
+        ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        _run(ticks, follow, warehouse.folder.url(f"{progress}_ticks"), interval)
+    else:
+        follow()
+
+
+def _run(rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None) -> None:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    query = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not warehouse.folder.names(f"{progress}/commits"):
-        # No file has arrived yet. An empty batch creates the tables, so that readers find them.
-        apply_batch(warehouse.spark.createDataFrame([], rows.schema), None)
+
+
+def _apply_new_payloads(source: Warehouse, warehouse: Warehouse, bookmark: str, apply_batch: BatchJob) -> None:
+    """A file stream would also see the raw table's unfinished and merged writes, so its ids are followed instead."""
+    raw, reached = source.table(RAW), warehouse.table(bookmark)
+    up_to = Batch(source.folder.url(RAW), raw.highest("id"))
+    if not reached.has(up_to):
+        payloads, mark = raw.read().to(PAYLOADS), reached.position(up_to.feed)
+        apply_batch(payloads if mark is None else payloads.where(F.col("id") > mark), up_to)
+        reached.replace(Contents(PAYLOADS), up_to)

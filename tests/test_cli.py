@@ -8,6 +8,7 @@ from skyledger.cli import main
 from skyledger.schemas import DAILY_CURRENT, DAILY_HISTORY, RAW
 from skyledger.sources import service
 from skyledger.sources.database import SqlDatabase, configured_database
+from skyledger.streaming.forecasts import STREAMED_DAYS
 from tests.builders import add_rows, answer, clock, document, hours, payload, registry_row, rows_of, run_row
 
 
@@ -44,9 +45,13 @@ def test_every_command_carries_on_the_same_raw_table(spark, warehouse, tmp_path)
             assert main([*command.split(), "--inputs", folder, "--warehouse", warehouse.folder.root]) == 0
         return [day.day for (day,) in rows_of(warehouse.read(DAILY_HISTORY), "day")]
 
-    assert days_after("build-models", "ingest", "build-models") == [2, 3]
+    def days_followed() -> list[int]:
+        assert main(["stream", "history", "--warehouse", warehouse.folder.root]) == 0
+        return [day.day for (day,) in rows_of(warehouse.read(STREAMED_DAYS), "day")]
+
+    assert days_after("build-models", "ingest", "build-models") == days_followed() == [2, 3]
     add_rows(tmp_path, api_responses=[answer(2, "a", document(hours(4, [0])))])
-    assert days_after("backfill", "stream models", "ingest") == [1, 2, 3, 4]
+    assert days_after("backfill", "stream models", "ingest") == days_followed() == [1, 2, 3, 4]
     assert rows_of(warehouse.read(RAW), "id", "run_id") == [(50, None), (51, 1), (52, None), (53, 2)]
 
 

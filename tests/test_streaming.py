@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from skyledger.operators import layers
-from skyledger.plans import incremental
+from skyledger.plans import incremental, ingest
 from skyledger.queries import streams
 from skyledger.schemas import DAILY_CURRENT, DAILY_HISTORY, RAW
 from skyledger.sources import landing
@@ -167,7 +167,8 @@ def test_a_stream_without_files_still_has_its_table(spark, warehouse, tmp_path):
     assert monitors.monitor_quality(Inputs(spark, tmp_path).stream(RAW), warehouse).count() == 0
 
 
-def test_with_an_interval_a_stream_takes_up_new_files_until_it_is_stopped(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("of_files", [True, False])
+def test_with_an_interval_a_stream_takes_up_new_payloads_until_it_is_stopped(spark, warehouse, tmp_path, of_files):
     def wait_for(payloads: int) -> None:
         deadline = time.monotonic() + 90
         while warehouse.table(monitors.QUALITY_BY_DATE).version < payloads:
@@ -175,11 +176,14 @@ def test_with_an_interval_a_stream_takes_up_new_files_until_it_is_stopped(spark,
             time.sleep(0.2)
 
     inputs = Inputs(spark, add_rows(tmp_path, bronze_payloads=[payload(1, "a", 1, "{}")]))
+    ingest.adopt(inputs.payloads, warehouse)
+    source = inputs.stream(RAW) if of_files else warehouse
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(monitors.monitor_quality, inputs.stream(RAW), warehouse, "1 second")
+        running = pool.submit(monitors.monitor_quality, source, warehouse, "1 second")
         try:
             wait_for(1)
             add_rows(tmp_path, bronze_payloads=[payload(2, "a", 1, "{}")])
+            ingest.adopt(inputs.payloads, warehouse)
             wait_for(2)
         finally:
             for query in spark.streams.active:
