@@ -62,7 +62,9 @@ _LEADS = ("{} {}", "{}: {}", "{}={}", '{} = "{}"', '"{}": "{}"', "{} is {}", "{}
 def corpus_snippets(docs: DataFrame, count: int = SNIPPETS, seed: int = 0) -> list[str]:
     """A short piece from the middle of each of at most ``count`` documents, drawn by a seeded hash."""
     piece = F.substring("text", (F.length("text") / 2).cast("int"), 120).alias("piece")
-    drawn = docs.where(F.col("text") != "").select(F.xxhash64(F.lit(seed), "doc_id").alias("lot"), piece)
+    lot = (F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5).alias("lot")
+    # Rows with no real chance are left where they are read. Otherwise every partition would send its own best.
+    drawn = docs.where((lot * docs.count() <= 2 * count) & (F.col("text") != "")).select(lot, piece)
     pieces = (" ".join(row.piece.split()) for row in drawn.orderBy("lot", "piece").take(count))
     return [piece for piece in pieces if not any(proposals(piece))]
 
