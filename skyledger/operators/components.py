@@ -14,6 +14,7 @@ from skyledger.session import checkpoint
 
 # A task merges this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
+_EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,17 +25,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     expectation, so even a long chain takes a logarithmic number of steps. Neighbours are never
     gathered: the choice is a partial aggregate.
     """
-    edges = _simplified(edges.toDF("a", "b"))
-    steps = []
-    while True:
-        stars = checkpoint(_stars(edges, seed=len(steps)))
+    edges = checkpoint(_simplified(edges.toDF("a", "b")))
+    remaining, steps = edges.count(), []
+    while remaining or not steps:
+        # The more edges a task sees together, the more it merges. So tasks get fewer as the graph shrinks.
+        tasks = max(edges.sparkSession.sparkContext.defaultParallelism, remaining // _EDGES_PER_TASK)
+        stars = checkpoint(_stars(edges.coalesce(tasks), seed=len(steps)))
         # Once stored, the moves are shuffled afresh into each join, which lets adaptive execution split a hub.
-        moves = checkpoint(stars.groupBy("node").agg(F.min_by("centre", "priority").alias("target")))
+        moves = checkpoint(stars.groupBy("node").agg(F.min_by("centre", "priority").alias("target")).coalesce(tasks))
         steps.append(moves)
         # A node that was offered several centres links the places to which those have moved.
-        edges = checkpoint(_simplified(_move(_move(stars, "node", moves), "centre", moves).select("node", "centre")))
-        if not edges.count():
-            break
+        moved = _move(_move(stars, "node", moves), "centre", moves).select("node", "centre")
+        edges = checkpoint(_simplified(moved).coalesce(tasks))
+        remaining = edges.count()
 
     labels = steps.pop()
     for moves in reversed(steps):
