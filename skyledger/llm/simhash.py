@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import golay, linking
 from skyledger.llm.batches import map_slices, text_or_empty
 from skyledger.operators.components import connected_components
-from skyledger.session import checkpoint
+from skyledger.session import checkpoint, spread
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -90,7 +90,7 @@ def fingerprint_classes(
 ) -> DataFrame:
     """Add ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``. Copies count as one node."""
     nodes = checkpoint(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("lowest")))
-    members = checkpoint(linking.collision_groups(_keys(nodes.select("node"), max_distance)))
+    members = checkpoint(linking.collision_groups(_keys(spread(nodes.select("node"), "node"), max_distance)))
 
     def within_distance(values: list[int]) -> np.ndarray:
         bits = np.array(values, np.int64).view(np.uint64)
