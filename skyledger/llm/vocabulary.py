@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_slices, offsets_of, text_or_empty
+from skyledger.session import checkpoint
 
 ID_BITS = 16
 # A word that repeats the two before it becomes STUTTER. Models never learn that token, so repetition is never cheap.
@@ -51,7 +52,9 @@ def most_frequent_words(docs: DataFrame, count: int) -> Vocabulary:
 
     counted = map_slices(docs.select(text_or_empty()), "word string, uses long", tally)
     totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return Vocabulary(tuple(row.word for row in totals.orderBy(F.desc("uses"), "word").take(count)))
+    # Storing the top merges the partitions' candidates on an executor, so that only the winners are collected.
+    top = checkpoint(totals.orderBy(F.desc("uses"), "word").limit(count)).collect()
+    return Vocabulary(tuple(row.word for row in sorted(top, key=lambda row: (-row.uses, row.word))))
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
