@@ -67,7 +67,8 @@ def stream_answers_to_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the service's error rate and latency per quarter of an hour."""
-    return responses.monitor_service(open_inputs(spark, folder).stream("api_responses"), Warehouse.scratch(spark, "health"))
+    answers = open_inputs(spark, folder).stream("api_responses")
+    return responses.monitor_service(answers, Warehouse.scratch(spark, "health"))
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
