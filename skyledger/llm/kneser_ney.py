@@ -1,12 +1,14 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998), scored by sharded count joins.
 
-Everything that the probability of a trigram needs beyond the unigrams has the trigram's middle word in
-it. So counts and text are both sharded by that word and meet shard by shard. They travel as compressed
-packets, at about three bytes per trigram, and each shard is salted into several lanes.
+The vocabulary is open: every word is counted as itself, and below the unigrams lies a distribution over
+word shapes. Each order multiplies the probability of the one below it by what its context leaves over,
+and by a gain if it knows the n-gram. So a text's log probability is a sum with one term per n-gram,
+and the terms can be looked up apart: frequent words in place, all else in the shard of its first two words.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -14,202 +16,261 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_partitions, map_slices, offsets_of, text_or_empty
-from skyledger.llm.vocabulary import FIRST_WORD, ID_BITS, START, STUTTER, Vocabulary, most_frequent_words
-from skyledger.session import checkpoint, storing
-
-VOCABULARY_WORDS = 512
-SHARD_TRIGRAMS = 2_000_000
+from skyledger.llm.ngrams import count_ngrams
+from skyledger.llm.packets import SHORT_VALUES, by_shard, hashed, look_up, pack, tally, unpack
+from skyledger.llm.vocabulary import HASH_BITS, NOTHING, SHAPES, START, Codebook, Tokens, build_codebook
+from skyledger.session import checkpoint, new_folder, storing
+
+SHARD_TOKENS = 2_000_000
+LANE_BYTES = 32 << 20
+WAVES = 4
 # A shape stands for this many words, all equally likely.
-WORDS_PER_SHAPE = 10_000
+WORDS_PER_SHAPE = 1_000_000
 
-_LEAST_SHARDS = 8
-_ID_MASK = (1 << ID_BITS) - 1
-_TRIGRAM_BITS = 3 * ID_BITS
+_LEAST_SHARDS = 32
 # For counts of 0, 1, 2 and more, where too little text leaves the estimate undefined.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # Costs are summed as whole numbers, so that the order of summing cannot change a score.
 _UNITS_PER_NAT = 1_000_000
-_PACKETS = "shard int, trigrams binary, uses binary, doc_keys binary"
-
-
-@dataclass(frozen=True)
-class Order:
-    """One order of the model: its n-grams' discounted probabilities, and the mass that each context passes down."""
-
-    grams: np.ndarray
-    probabilities: np.ndarray
-    contexts: np.ndarray
-    left_over: np.ndarray
-
-    @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray, discounts: Sequence[float]) -> Order:
-        """From n-grams whose lowest bits are the predicted word. The counts of a repeated n-gram add up."""
-        grams, which = np.unique(grams, return_inverse=True)
-        counts = np.bincount(which, counts)
-        withheld = np.array(discounts)[np.minimum(counts, 3).astype(int)]
-        contexts, which = np.unique(grams >> ID_BITS, return_inverse=True)
-        totals = np.bincount(which, counts)
-        return cls(grams, (counts - withheld) / totals[which], contexts, np.bincount(which, withheld) / totals)
-
-    def interpolate(self, grams: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:
-        own = _look_up(self.grams, self.probabilities, grams, 0.0)
-        return own + _look_up(self.contexts, self.left_over, grams >> ID_BITS, 1.0) * lower_order
+# A packet holds the model's costs, a text's trigrams that ask for them, or the sums that needed no shard.
+_COSTS, _TRIGRAMS, _SUMS = range(3)
+_PACKETS = "shard int, kind int, entries binary, doc_keys binary"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Stored trigram counts, with the few statistics of them that every shard needs."""
+    """Stored ``packets`` of the costs of n-grams, with the tables of fixed size that every task needs."""
 
-    vocabulary: Vocabulary
-    counts: DataFrame
-    shards: int
-    unigram: np.ndarray
-    bigram_discounts: Sequence[float]
-    trigram_discounts: Sequence[float]
+    packets: DataFrame
+    codebook: Codebook
+    cost_by_code: np.ndarray
+    cost_by_shape: np.ndarray
+    share_by_shard: np.ndarray
 
 
-def modified_discounts(count_of_counts: Mapping[int, int]) -> Sequence[float]:
+def modified_discounts(count_of_counts: Mapping[int, int], drop_singletons: bool = False) -> Sequence[float]:
     """The discounts for counts of 0, 1, 2 and more, from how many n-grams occur one to four times."""
-    n = [count_of_counts.get(count, 0) for count in range(5)]
-    if not all(n[1:]):
-        return _FALLBACK_DISCOUNTS
-    found = [count - (count + 1) * n[1] / (n[1] + 2 * n[2]) * n[count + 1] / n[count] for count in (1, 2, 3)]
-    return (0.0, *found) if min(found) > 0 else _FALLBACK_DISCOUNTS
+    n, discounts = [count_of_counts.get(count, 0) for count in range(5)], _FALLBACK_DISCOUNTS
+    if all(n[1:]):
+        found = [count - (count + 1) * n[1] / (n[1] + 2 * n[2]) * n[count + 1] / n[count] for count in (1, 2, 3)]
+        discounts = (0.0, *found) if min(found) > 0 else discounts
+    return (0.0, 1.0, *discounts[2:]) if drop_singletons else discounts
 
 
 def train(
-    trusted: DataFrame, vocabulary_words: int = VOCABULARY_WORDS, shard_trigrams: int = SHARD_TRIGRAMS
+    trusted: DataFrame, drop_singletons: bool = True, shard_tokens: int = SHARD_TOKENS, coded_words: int = SHORT_VALUES
 ) -> LanguageModel:
-    """Count every trigram of every ``text`` of ``trusted``. Without any text the model is uniform."""
-    vocabulary = most_frequent_words(trusted, vocabulary_words)
-
-    def tally(texts: pa.Array) -> Sequence:
-        trigrams, _ = _trigrams(vocabulary, texts)
-        return np.unique(trigrams[trigrams & _ID_MASK != STUTTER], return_counts=True)
-
-    tallied = map_slices(trusted.select(text_or_empty()), "trigram long, uses long", tally)
-    counts = checkpoint(tallied.groupBy("trigram").agg(F.sum("uses").alias("uses")))
-
-    # A bigram counts the different words that precede it. Nothing precedes the start, so there it counts its uses.
-    middle, last = F.shiftright("trigram", 2 * ID_BITS), F.col("trigram").bitwiseAND(_ID_MASK).alias("last")
-    bigrams = counts.groupBy(middle, last).agg(F.sum(F.when(middle == START, F.col("uses")).otherwise(1)).alias("uses"))
-    up_to_five = F.least("uses", F.lit(5))
-    with storing(trusted.sparkSession):
-        of_trigrams = dict(counts.groupBy(up_to_five).count().collect())
-        by_last_word = bigrams.groupBy("last", up_to_five).count().collect()
-
-    of_bigrams, predecessors = Counter(), Counter()
-    for word, uses, kinds in by_last_word:
-        of_bigrams[uses] += kinds
-        predecessors[word] += kinds
-    words, continuations = (np.fromiter(part, np.int64) for part in (predecessors, predecessors.values()))
-    unigrams = Order.estimate(words, continuations, modified_discounts(Counter(predecessors.values())))
-    return LanguageModel(
-        vocabulary,
-        counts,
-        shards=max(_LEAST_SHARDS, math.ceil(sum(of_trigrams.values()) / shard_trigrams)),
-        unigram=unigrams.interpolate(np.arange(len(vocabulary)), 1 / len(vocabulary)),
-        bigram_discounts=modified_discounts(of_bigrams),
-        trigram_discounts=modified_discounts(of_trigrams),
+    """Count every word, bigram and trigram of every ``text`` of ``trusted``. Without any text the model is uniform.
+
+    With ``drop_singletons``, an n-gram whose count is one passes all its mass to the order below. Otherwise
+    the model knows its own texts by heart, and their scores cannot be compared with those of other texts.
+    ``shard_tokens`` and ``coded_words`` only arrange the work and change no score.
+    """
+    texts = trusted.select(text_or_empty())
+    codebook, tokens = build_codebook(texts, coded_words)
+    partitions = int(trusted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(min(_LEAST_SHARDS, partitions), math.ceil(tokens / shard_tokens))
+    counts = _written(count_ngrams(texts, codebook, shards, drop_singletons))
+
+    load, kinds = np.ones(shards), {2: Counter(), 3: Counter()}
+    summary = counts.where("n != 1 AND uses < 5").groupBy("n", F.expr("if(n = 0, last, uses)"))
+    for n, key, amount in summary.agg(F.expr("sum(if(n = 0, total, kinds))")).collect():
+        (kinds[n] if n else load)[key] += amount
+    bigrams, trigrams = (
+        _discounted(counts.where(f"n = {n} AND last != {NOTHING}"), modified_discounts(kinds[n], drop_singletons))
+        for n in (2, 3)
     )
 
+    words = counts.where("n = 1").groupBy(F.col("last").alias("middle"))
+    words = words.agg(F.sum("uses").alias("uses"), F.sum("total").alias("total"))
+    words = _written(_with_left_over(words, bigrams, ["middle"], "left"))
+    discounts, word_uses, by_shape = _lowest_order(words, drop_singletons)
+    words = _discounted(words, discounts).withColumn("own", F.col("kept") / word_uses).where("own > 0 OR left_over < 1")
+    word_factor = F.col("left_over") * (1 + F.col("own") / _unknown(by_shape, "middle"))
+    word_costs = _costs(words, [F.lit(NOTHING), "middle", F.lit(NOTHING)], word_factor)
+
+    costs = word_costs.union(_upper_orders(words, bigrams, trigrams, by_shape))
+    cost_by_shape = np.rint(-np.log(by_shape) * _UNITS_PER_NAT).astype(np.int64)
+    cost_by_shape[START >> HASH_BITS] = 0
+    packets = _written(_cost_packets(costs, codebook, shards))
+    return LanguageModel(packets, codebook, _cost_by_code(word_costs, codebook), cost_by_shape, load / load.sum())
+
+
+def cross_entropies(
+    texts: DataFrame, model: LanguageModel, waves: int = WAVES, lane_bytes: int = LANE_BYTES
+) -> DataFrame:
+    """Per ``doc_key`` of ``texts``, the number of ``tokens``, ends included, and their mean cost in ``nats``.
+
+    The texts pass in ``waves``, so that only a part of their trigrams is on the shuffle disks at a time.
+    A shard is copied into a lane for every ``lane_bytes`` of text that it can expect, a hot one into more.
+    """
+    texts = texts.select("doc_key", text_or_empty())
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    lanes = np.ceil(model.share_by_shard * size / waves / lane_bytes).astype(int)
+    wave_of = F.pmod(F.xxhash64("doc_key"), waves)
+    sums = [checkpoint(_summed_costs(texts.where(wave_of == wave), model, lanes)) for wave in range(waves)]
+    nats = F.col("cost") / F.col("tokens") / _UNITS_PER_NAT
+    return functools.reduce(DataFrame.union, sums).select("doc_key", "tokens", nats.alias("nats"))
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder, where columns of numbers take a third of a checkpoint's space."""
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "ngrams")
+    with storing(spark):
+        rows.select("*").write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _element(values: Sequence[float] | np.ndarray, kind: str, position: Column) -> Column:
+    return F.get(F.from_json(F.lit(str(np.asarray(values).tolist())), f"array<{kind}>"), position.cast("int"))
+
+
+def _unknown(by_shape: np.ndarray, word: str) -> Column:
+    return _element(by_shape, "double", F.shiftright(word, HASH_BITS))
+
+
+def _discounted(grams: DataFrame, discounts: Sequence[float]) -> DataFrame:
+    return grams.withColumn("kept", F.col("uses") - _element(discounts, "double", F.least("uses", F.lit(3))))
+
+
+def _with_left_over(contexts: DataFrame, grams: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Add ``left_over``: the share of a context's ``total`` that the ``grams`` that continue it do not keep."""
+    # Decimals add up alike in any order.
+    kept = grams.where("kept > 0").groupBy(*keys).agg(F.sum(F.col("kept").cast("decimal(24, 8)")).alias("all_kept"))
+    left_over = 1 - F.coalesce(F.try_divide(F.col("all_kept").cast("double"), "total"), F.lit(0.0))
+    return contexts.join(kept.hint("merge"), keys, how).withColumn("left_over", left_over).drop("all_kept")
+
+
+def _lowest_order(words: DataFrame, drop_singletons: bool) -> tuple[Sequence[float], int, np.ndarray]:
+    """The discounts and the sum of the words' counts, and the probability of an unknown word of each shape."""
+    groups = words.where("uses > 0").groupBy(F.shiftright("middle", HASH_BITS), F.least("uses", F.lit(5)))
+    kinds, by_shape, total = Counter(), np.ones(SHAPES), 0
+    for shape, count, members, uses in groups.agg(F.count("*"), F.sum("uses")).collect():
+        kinds[count] += members
+        by_shape[shape] += members
+        total += uses
+    discounts = modified_discounts(kinds, drop_singletons)
+    left_over = sum(discounts[min(count, 3)] * kinds[count] for count in sorted(kinds)) / total if total else 1
+    return discounts, total or 1, left_over * by_shape / by_shape.sum() / WORDS_PER_SHAPE
+
+
+def _upper_orders(words: DataFrame, bigrams: DataFrame, trigrams: DataFrame, by_shape: np.ndarray) -> DataFrame:
+    """The costs of bigrams, of bigrams as contexts, and of trigrams."""
+
+    def interpolated(grams: DataFrame) -> DataFrame:
+        passed_down = F.coalesce("left_over", F.lit(1.0)) * F.col("lower")
+        probability = F.coalesce(F.col("kept") / F.col("context_total"), F.lit(0.0)) + passed_down
+        return grams.withColumns({"probability": probability, "gain": probability / passed_down})
+
+    leading = words.where("left_over < 1").selectExpr("middle", "total AS context_total", "left_over")
+    predicted = words.where("own > 0").selectExpr("middle AS last", "own")
+    pairs = bigrams.join(leading.hint("merge"), "middle", "left").join(predicted.hint("merge"), "last", "left")
+    pairs = interpolated(pairs.withColumn("lower", F.coalesce("own", F.lit(0.0)) + _unknown(by_shape, "last")))
+    pairs = _written(pairs.select("middle", "last", "total", "probability", "gain"))
+
+    contexts = pairs.selectExpr("middle AS first", "last AS middle", "total")
+    contexts = _with_left_over(contexts, trigrams, ["first", "middle"], "inner")
+    endings = pairs.selectExpr("middle", "last", "probability AS lower")
+    triples = trigrams.join(endings.hint("merge"), ["middle", "last"])
+    triples = triples.join(contexts.withColumnRenamed("total", "context_total").hint("merge"), ["first", "middle"])
+    return (
+        _costs(pairs, ["middle", "last", F.lit(NOTHING)], F.col("gain"))
+        .union(_costs(contexts, ["first", "middle", F.lit(NOTHING)], F.col("left_over")))
+        .union(_costs(interpolated(triples), ["first", "middle", "last"], F.col("gain")))
+    )
 
-def cross_entropies(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per ``doc_key`` of ``texts``, the number of ``tokens``, ends included, and their mean cost in ``nats``."""
-    vocabulary, shards, unigram = model.vocabulary, model.shards, model.unigram
-    bigram_discounts, trigram_discounts = model.bigram_discounts, model.trigram_discounts
-
-    def count_packets(trigrams: pa.Array, uses: pa.Array) -> Sequence:
-        order = np.argsort(trigrams.to_numpy())
-        return _packets(trigrams.to_numpy()[order], uses.to_numpy()[order], shards, None)
 
-    def text_packets(doc_keys: pa.Array, some: pa.Array) -> Sequence:
-        trigrams, owners = _trigrams(vocabulary, some)
-        entries, uses = np.unique(owners << _TRIGRAM_BITS | trigrams, return_counts=True)
-        return _packets(entries, uses, shards, _pack(doc_keys.to_numpy()))
+def _costs(grams: DataFrame, words: list[Column | str], factor: Column) -> DataFrame:
+    cost = F.rint(-F.log(factor) * _UNITS_PER_NAT).cast("long")
+    return grams.select(*words, cost).toDF("first", "middle", "last", "cost").where("cost != 0")
+
+
+def _cost_packets(costs: DataFrame, codebook: Codebook, shards: int) -> DataFrame:
+    def packets_of(*columns: pa.Array) -> Sequence:
+        *words, cost = (column.to_numpy() for column in columns)
+        entries = np.stack([*map(codebook.encode, words), cost])
+        parts = by_shard(hashed(*entries[:2]), shards)
+        return list(zip(*[(shard, _COSTS, pack(*entries[:, at]), None) for shard, at in parts]))
+
+    return map_slices(costs, _PACKETS, packets_of)
+
+
+def _cost_by_code(word_costs: DataFrame, codebook: Codebook) -> np.ndarray:
+    def coded(words: pa.Array, costs: pa.Array) -> Sequence:
+        codes = codebook.encode(words.to_numpy())
+        return codes[codes < SHORT_VALUES], costs.to_numpy()[codes < SHORT_VALUES]
+
+    found = map_slices(word_costs.select("middle", "cost"), "code long, cost long", coded).toArrow()
+    costs = np.zeros(SHORT_VALUES + 1, np.int32)
+    costs[found["code"].to_numpy()] = found["cost"].to_numpy()
+    return costs
+
+
+def _summed_costs(texts: DataFrame, model: LanguageModel, lanes: np.ndarray) -> DataFrame:
+    codebook, cost_by_code, cost_by_shape, shards = model.codebook, model.cost_by_code, model.cost_by_shape, len(lanes)
+    nothing, start = codebook.encode(np.array([NOTHING, START]))
+
+    def packets_of(keys: pa.Array, some: pa.Array) -> Sequence:
+        doc_keys, tokens = keys.to_numpy(), Tokens.of(some)
+        owners = np.repeat(np.arange(len(some)), tokens.sizes)
+        first, middle, last = tokens.trigrams(codebook)
+        in_place = cost_by_shape[tokens.ids >> HASH_BITS][tokens.seats] + cost_by_code[np.minimum(last, SHORT_VALUES)]
+        sums = np.stack([tokens.sizes - 1, np.add.reduceat(in_place, offsets_of(tokens.sizes)[:-1])])
+        homes = by_shard(hashed(doc_keys), shards)
+        made = [(shard, _SUMS, pack(*sums[:, at]), doc_keys[at].tobytes()) for shard, at in homes]
+
+        # A rare word asks for its own cost in the form of a trigram that cannot occur.
+        rare = np.flatnonzero(last >= SHORT_VALUES)
+        added = zip((first, middle, last, owners), (nothing, last[rare], start, owners[rare]))
+        first, middle, last, owners = (np.insert(column, rare, values) for column, values in added)
+        contexts, uses = hashed(first, middle), np.zeros_like(last)
+        at, counted = tally(hashed(last, owners, onto=contexts), np.ones_like(last))
+        uses[at] = counted
+        distinct = np.flatnonzero(uses)
+        for shard, part in by_shard(contexts[distinct], shards):
+            at = distinct[part]
+            opens = np.diff(owners[at], prepend=-1) > 0
+            entries = pack(first[at], middle[at], last[at], uses[at], opens)
+            made.append((shard, _TRIGRAMS, entries, doc_keys[owners[at[opens]]].tobytes()))
+        return list(zip(*made))
 
     def score_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        held, orders = [np.zeros((2, 0), np.int64)], None
-        for packet in (row for batch in batches for row in batch.to_pylist()):
-            entries, uses = _unpack(packet["trigrams"]), _unpack(packet["uses"])
-            if packet["doc_keys"] is None:
-                held.append(np.stack([entries, uses]))
-                continue
-            orders = orders or _upper_orders(*np.hstack(held), bigram_discounts, trigram_discounts)
-            trigrams, which = np.unique(entries & (1 << _TRIGRAM_BITS) - 1, return_inverse=True)
-            costs = _costs(trigrams, unigram, *orders)[which] * uses
-            owners, starts = np.unique(entries >> _TRIGRAM_BITS, return_index=True)
-            yield _unpack(packet["doc_keys"])[owners], np.add.reduceat(uses, starts), np.add.reduceat(costs, starts)
-
-    lanes = math.ceil(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
-    counted = map_slices(model.counts, _PACKETS, count_packets)
-    asking = map_slices(texts.select("doc_key", text_or_empty()), _PACKETS, text_packets)
+        held, table = [np.zeros((2, 0), np.int64)], None
+        for batch in batches:
+            answers = []
+            for packet in batch.to_pylist():
+                entries, doc_keys = unpack(packet["entries"]), np.frombuffer(packet["doc_keys"] or b"", np.int64)
+                if packet["kind"] == _COSTS:
+                    held.append(np.stack([hashed(*entries[:3]), entries[3]]))
+                elif packet["kind"] == _SUMS:
+                    answers.append(np.vstack([doc_keys, entries]))
+                else:
+                    table = table or _cost_table(*np.hstack(held))
+                    answers.append(np.stack([doc_keys, np.zeros_like(doc_keys), _answer(table, nothing, *entries)]))
+            yield list(np.hstack(answers)) if answers else []
+
+    first_lane, lane_count = (_element(values, "int", F.col("shard")) for values in (offsets_of(lanes), lanes))
     # Lanes go by partition, not by packet, so a retried task that cuts its packets elsewhere still feeds the same ones.
-    packets = counted.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).unionByName(
-        asking.withColumn("lane", F.spark_partition_id() % lanes)
-    )
-    # A partition is one lane of one shard: first the shard's counts, then a stream of the packets that ask for them.
-    joined = packets.repartitionById(shards * lanes, F.col("lane") * shards + F.col("shard"))
-    in_turn = joined.sortWithinPartitions(F.isnotnull("doc_keys"))
+    asking = map_slices(texts, _PACKETS, packets_of).withColumn("lane", F.spark_partition_id() % lane_count)
+    packets = model.packets.withColumn("lane", F.explode(F.sequence(F.lit(0), lane_count - 1))).union(asking)
+    # A partition is one lane of one shard: first the shard's costs, then a stream of the packets that ask for them.
+    in_turn = packets.repartitionById(int(lanes.sum()), first_lane + F.col("lane")).sortWithinPartitions("kind")
     parts = map_partitions(in_turn, "doc_key long, tokens long, cost long", score_lane)
-    nats = F.sum("cost") / F.sum("tokens") / _UNITS_PER_NAT
-    return parts.groupBy("doc_key").agg(F.sum("tokens").alias("tokens"), nats.alias("nats"))
-
-
-def _trigrams(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at each token, as middle, first and last id in one long, and the token's text."""
-    last, sizes = vocabulary.encode(texts)
-    starts = offsets_of(sizes)[:-1]
-    middle = np.roll(last, 1)
-    middle[starts] = START
-    first = np.roll(middle, 1)
-    first[starts] = START
-    return (middle << ID_BITS | first) << ID_BITS | last, np.repeat(np.arange(len(sizes)), sizes)
-
-
-def _bigrams(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * ID_BITS << ID_BITS | trigrams & _ID_MASK
-
-
-def _upper_orders(
-    trigrams: np.ndarray, uses: np.ndarray, bigram_discounts: Sequence[float], trigram_discounts: Sequence[float]
-) -> tuple[Order, Order]:
-    continuations = np.where(trigrams >> 2 * ID_BITS == START, uses, 1)
-    bigram = Order.estimate(_bigrams(trigrams), continuations, bigram_discounts)
-    return bigram, Order.estimate(trigrams, uses, trigram_discounts)
-
-
-def _costs(trigrams: np.ndarray, unigram: np.ndarray, bigram: Order, trigram: Order) -> np.ndarray:
-    last = trigrams & _ID_MASK
-    probabilities = trigram.interpolate(trigrams, bigram.interpolate(_bigrams(trigrams), unigram[last]))
-    probabilities[(last >= STUTTER) & (last < FIRST_WORD)] /= WORDS_PER_SHAPE
-    return np.rint(-np.log(probabilities) * _UNITS_PER_NAT).astype(np.int64)
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
-
-
-def _packets(entries: np.ndarray, uses: np.ndarray, shards: int, doc_keys: bytes | None) -> Sequence:
-    shard_of = (entries >> 2 * ID_BITS & _ID_MASK) % shards
-    order = np.argsort(shard_of.astype(np.uint16), kind="stable")
-    parts = np.split(order, np.flatnonzero(np.diff(shard_of[order])) + 1)
-    return list(zip(*[(shard_of[part[0]], _pack(entries[part]), _pack(uses[part]), doc_keys) for part in parts]))
+    return parts.groupBy("doc_key").agg(F.sum("tokens").alias("tokens"), F.sum("cost").alias("cost"))
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Longs compressed byte plane by byte plane, in which order their high zeros cost nothing."""
-    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(values).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
+def _cost_table(keys: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at, summed = tally(keys, costs)
+    return keys[at], summed
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = pa.decompress(packed[4:], 8 * int.from_bytes(packed[:4]), "zstd")
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+def _answer(table: tuple[np.ndarray, np.ndarray], nothing: int, *entries: np.ndarray) -> np.ndarray:
+    """For each document of a packet, the costs of its trigrams and of their first two words."""
+    first, middle, last, uses, opens = entries
+    contexts = hashed(first, middle)
+    costs = sum(look_up(*table, hashed(word, onto=contexts), 0) for word in (nothing, last))
+    return np.add.reduceat(costs * uses, np.flatnonzero(opens))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,16 +20,19 @@ _BROADCAST_IDS = 1_000_000
 
 @dataclass(frozen=True)
 class Thresholds:
-    """A document may be ``tolerance`` times as perplexing as the ``quantile`` of all documents of its language.
+    """A document may be ``tolerance`` times as perplexing as the ``quantile`` of the distinct texts of its language.
 
     The mean over a few tokens is noisy, so ``noise_nats`` over the root of their number is allowed on top.
     A language with fewer than ``least_documents`` takes the quantile of all languages together.
+    A text below ``familiar_perplexity`` is one that the model has learned by heart from its near copies.
+    It passes, but says nothing about what is usual for a new text.
     """
 
     quantile: float = 0.6
-    tolerance: float = 4.0
-    noise_nats: float = 16.0
+    tolerance: float = 8.0
+    noise_nats: float = 20.0
     least_documents: int = 20
+    familiar_perplexity: float = 50.0
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def judge_documents(docs: DataFrame, model: LanguageModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """``doc_id``, ``lang``, ``n_words``, ``perplexity``, its ``threshold`` and whether to ``keep``, for every row.
 
-    Whole texts are scored and all of them count towards the quantiles. A null, empty or blank text has
+    Whole texts are scored, and the quantiles are exact over the corpus. A null, empty or blank text has
     no perplexity and is not kept, and a null language is a language of its own. A perplexity equal to
     the threshold passes. Ids may be null, repeated rows get the same answer, and other columns are ignored.
     """
@@ -61,14 +65,15 @@ def _doc_key(docs: DataFrame) -> Column:
 
 def _judged(docs: DataFrame, model: LanguageModel, thresholds: Thresholds) -> DataFrame:
     keyed = docs.select(_doc_key(docs).alias("doc_key"), "doc_id", "lang", "text")
-    distinct = keyed.groupBy("doc_key", "doc_id", "lang").agg(F.count("*").alias("copies"))
+    content = F.xxhash64("text").alias("content")
+    distinct = keyed.groupBy("doc_key", "doc_id", "lang", content).agg(F.count("*").alias("copies"))
     scored = distinct.join(kneser_ney.cross_entropies(keyed, model), "doc_key")
     scored = checkpoint(scored.withColumns({"n_words": F.expr("tokens DIV copies - 1"), "language": F.array("lang")}))
 
     limited = salted_join(scored, _usual_nats(scored, thresholds), "language", "doc_key", "left")
     allowance = thresholds.noise_nats / F.sqrt(F.col("n_words") + 1)
     perplexity = F.when(F.col("n_words") > 0, F.exp("nats"))
-    threshold = thresholds.tolerance * F.exp(F.col("usual") + allowance)
+    threshold = thresholds.tolerance * F.exp(F.coalesce("usual", F.lit(_familiar_nats(thresholds))) + allowance)
     return limited.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         "doc_key",
         "doc_id",
@@ -80,10 +85,16 @@ def _judged(docs: DataFrame, model: LanguageModel, thresholds: Thresholds) -> Da
     )
 
 
+def _familiar_nats(thresholds: Thresholds) -> float:
+    return math.log(thresholds.familiar_perplexity)
+
+
 def _usual_nats(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Each language's quantile, from a histogram in hundredths of a nat, whose size does not grow with the corpus."""
-    binned = scored.where("n_words > 0").groupBy("language", F.round("nats", 2).alias("nats"))
-    histogram = checkpoint(binned.agg(F.sum("copies").alias("documents")))
+    new = scored.where((F.col("n_words") > 0) & (F.col("nats") >= _familiar_nats(thresholds)))
+    # A large group of copies counts once, so that it cannot set the threshold.
+    binned = new.select("language", "content", "nats").distinct().groupBy("language", F.round("nats", 2).alias("nats"))
+    histogram = checkpoint(binned.agg(F.count("*").alias("documents")))
     quantile = F.percentile("nats", thresholds.quantile, F.col("documents"))
     pooled = histogram.agg(quantile).first()[0]
     usual = F.when(F.sum("documents") >= thresholds.least_documents, quantile).otherwise(pooled)

@@ -1,4 +1,4 @@
-"""A closed vocabulary for n-gram models: frequent words stand for themselves, and all others for their shape."""
+"""An open vocabulary for n-gram models: a word's id is its shape and a hash, so no list of words is needed."""
 
 from __future__ import annotations
 
@@ -9,52 +9,95 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import map_slices, offsets_of, text_or_empty
+from skyledger.llm.batches import map_slices, offsets_of
+from skyledger.llm.packets import SHORT_VALUES, look_up
 from skyledger.session import checkpoint
 
-ID_BITS = 16
+HASH_BITS = 40
 # A word that repeats the two before it becomes STUTTER. Models never learn that token, so repetition is never cheap.
-START, END, STUTTER, FIRST_SHAPE = range(4)
+_MARKERS = NOTHING, START, END, STUTTER = tuple(shape << HASH_BITS for shape in range(1, 5))
+_FIRST_WORD_SHAPE = len(_MARKERS) + 1
 _LETTERINGS, _LENGTH_STEPS, _ENDINGS = 7, (4, 7, 11, 21), 4
-FIRST_WORD = FIRST_SHAPE + _LETTERINGS * (len(_LENGTH_STEPS) + 1) * _ENDINGS
+SHAPES = _FIRST_WORD_SHAPE + _LETTERINGS * (len(_LENGTH_STEPS) + 1) * _ENDINGS
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    words: tuple[str, ...]
+class Tokens:
+    """The tokens of some texts end to end, as ``seats`` in a list of distinct ``ids``, and how many each text has.
 
-    def __len__(self) -> int:
-        return FIRST_WORD + len(self.words)
+    Every text is followed by ``END`` and then ``START``.
+    """
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, with ``END`` after each, and how many belong to each text."""
+    ids: np.ndarray
+    seats: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, skip_stutter: bool = False) -> Tokens:
         words, owners = _split(texts)
         distinct = words.dictionary_encode()
-        listed = pc.index_in(distinct.dictionary, pa.array(self.words, words.type)).fill_null(-1).to_numpy()
-        by_word = np.where(listed >= 0, FIRST_WORD + listed, FIRST_SHAPE + _shapes(distinct.dictionary))
-        codes = distinct.indices.to_numpy()
-        ids = by_word[codes]
-        ids[2:][(codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & (owners[2:] == owners[:-2])] = STUTTER
+        spelled = distinct.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled)) >> 64 - HASH_BITS
+        ids = (_FIRST_WORD_SHAPE + _shapes(distinct.dictionary)) << HASH_BITS | hashes.view(np.int64)
+
+        seats = distinct.indices.to_numpy() + len(_MARKERS)
+        stutters = np.zeros(len(seats), bool)
+        stutters[2:] = (seats[2:] == seats[1:-1]) & (seats[2:] == seats[:-2]) & (owners[2:] == owners[:-2])
+        seats[stutters] = _MARKERS.index(STUTTER)
+        if skip_stutter:
+            seats, owners = seats[~stutters], owners[~stutters]
         sizes = np.bincount(owners, minlength=len(texts))
-        return np.insert(ids, offsets_of(sizes)[1:], END), sizes + 1
+        closing = np.tile([_MARKERS.index(END), _MARKERS.index(START)], len(texts))
+        return cls(np.r_[_MARKERS, ids], np.insert(seats, np.repeat(offsets_of(sizes)[1:], 2), closing), sizes + 2)
+
+    def trigrams(self, codebook: Codebook) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The codes of the first, middle and last word of the trigram that ends at each token."""
+        codes = codebook.encode(self.ids)
+        start, openings = codes[_MARKERS.index(START)], offsets_of(self.sizes)[:-1]
+        last = codes[self.seats]
+        middle = np.roll(last, 1)
+        middle[openings] = start
+        first = np.roll(middle, 1)
+        first[openings] = start
+        return first, middle, last
+
+
+@dataclass(frozen=True)
+class Codebook:
+    """Short codes for frequent words. Every other word's code is its id, so codes save bytes and change no result."""
+
+    ids_by_code: np.ndarray
+    codes_by_id: np.ndarray
+
+    def encode(self, ids: np.ndarray) -> np.ndarray:
+        return look_up(self.ids_by_code[self.codes_by_id], self.codes_by_id, ids, ids)
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        ids, is_short = codes.copy(), codes < SHORT_VALUES
+        ids[is_short] = self.ids_by_code[codes[is_short]]
+        return ids
 
 
-def most_frequent_words(docs: DataFrame, count: int) -> Vocabulary:
-    """The ``count`` most frequent words of all ``docs``, as written; on a tie, the earlier by code point."""
-    if not 0 <= count <= 2**ID_BITS - FIRST_WORD:
-        raise ValueError(f"A vocabulary holds up to {2**ID_BITS - FIRST_WORD:,} words.")
+def build_codebook(texts: DataFrame, size: int = SHORT_VALUES) -> tuple[Codebook, int]:
+    """Codes for at most ``size`` frequent words of a column of texts, and the number of tokens in all of them."""
 
-    def tally(texts: pa.Array) -> Sequence:
-        return _split(texts)[0].value_counts().flatten()
+    def tally(some: pa.Array) -> Sequence:
+        tokens = Tokens.of(some)
+        uses = np.bincount(tokens.seats, minlength=len(tokens.ids))
+        # A word that a whole slice has only once counts towards the total alone.
+        uses[_MARKERS.index(NOTHING)] = np.count_nonzero(uses == 1)
+        listed = (uses > 1) | (tokens.ids == NOTHING)
+        return tokens.ids[listed], uses[listed]
 
-    counted = map_slices(docs.select(text_or_empty()), "word string, uses long", tally)
-    totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
+    totals = checkpoint(map_slices(texts, "id long, uses long", tally).groupBy("id").agg(F.sum("uses").alias("uses")))
     # Storing the top merges the partitions' candidates on an executor, so that only the winners are collected.
-    top = checkpoint(totals.orderBy(F.desc("uses"), "word").limit(count)).collect()
-    return Vocabulary(tuple(row.word for row in sorted(top, key=lambda row: (-row.uses, row.word))))
+    top = checkpoint(totals.orderBy(F.desc("uses"), "id").limit(min(size, SHORT_VALUES)).select("id"))
+    ids = top.toArrow()["id"].to_numpy()
+    return Codebook(ids, np.argsort(ids)), totals.agg(F.sum("uses")).first()[0] or 0
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

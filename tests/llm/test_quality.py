@@ -6,75 +6,110 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import kneser_ney, quality, queries
-from skyledger.llm.vocabulary import END, FIRST_WORD, START, STUTTER, Vocabulary
+from skyledger.llm import kneser_ney, packets, quality, queries
+from skyledger.llm.vocabulary import END, HASH_BITS, SHAPES, START, STUTTER, Tokens
 from tests.builders import rows_of
-from tests.llm.builders import documents, odd_documents, prose
+from tests.llm.builders import documents, edited, odd_documents, prose
 
 LABELS = "doc_id long, quality int, toxic int"
 
 
+def ids_of(*texts: str) -> list[int]:
+    tokens = Tokens.of(pa.array(texts))
+    return tokens.ids[tokens.seats].tolist()
+
+
+def trigrams(ids: list[int]) -> list[tuple]:
+    return list(zip([START, START, *ids], [START, *ids], ids[:-1]))
+
+
 class TextbookModel:
-    def __init__(self, vocabulary: Vocabulary, texts: list[str]):
-        self.vocabulary = vocabulary
-        counts = {3: Counter(gram for text in texts for gram in self.trigrams(text) if gram[2] != STUTTER)}
-        counts[2] = Counter()
+    def __init__(self, texts: list[str], drop_singletons: bool):
+        fluent = [[word for word in ids_of(text) if word != STUTTER] for text in texts]
+        counts = {3: Counter(gram for ids in fluent for gram in trigrams(ids)), 2: Counter()}
         for gram, uses in counts[3].items():
             counts[2][gram[1:]] += uses if gram[1] == START else 1
         counts[1] = Counter(gram[1:] for gram in counts[2])
-        self.discounts = {n: kneser_ney.modified_discounts(Counter(some.values())) for n, some in counts.items()}
+        self.discounts = {
+            n: kneser_ney.modified_discounts(Counter(some.values()), drop_singletons) for n, some in counts.items()
+        }
+        self.shapes = Counter([*range(SHAPES), *[word >> HASH_BITS for (word,) in counts[1]]])
         self.followers = defaultdict(Counter)
         for gram, uses in (counts[1] + counts[2] + counts[3]).items():
             self.followers[gram[:-1]][gram[-1]] = uses
 
-    def trigrams(self, text: str) -> list[tuple]:
-        ids = [START, START, *self.vocabulary.encode(pa.array([text]))[0].tolist()]
-        return list(zip(ids, ids[1:], ids[2:]))
-
     def probability(self, gram: tuple) -> float:
-        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / len(self.vocabulary)
+        spelling = self.shapes[gram[-1] >> HASH_BITS] / self.shapes.total() / kneser_ney.WORDS_PER_SHAPE
+        lower = self.probability(gram[1:]) if len(gram) > 1 else spelling
         seen, discounts = self.followers[gram[:-1]], self.discounts[len(gram)]
         if not seen:
             return lower
         withheld = sum(discounts[min(uses, 3)] for uses in seen.values())
         return (seen[gram[-1]] - discounts[min(seen[gram[-1]], 3)] + withheld * lower) / seen.total()
 
+    def whole_mass(self, context: tuple) -> float:
+        known = Counter(word >> HASH_BITS for word in self.followers[()])
+        unknown = {shape << HASH_BITS | 1: kneser_ney.WORDS_PER_SHAPE - known[shape] for shape in range(SHAPES)}
+        words = dict.fromkeys(self.followers[()], 1) | unknown
+        return sum(alike * self.probability((*context, word)) for word, alike in words.items())
+
     def nats(self, text: str) -> float:
-        grams = self.trigrams(text)
-        spelling = math.log(kneser_ney.WORDS_PER_SHAPE) * sum(END < gram[2] < FIRST_WORD for gram in grams)
-        return (spelling - sum(math.log(self.probability(gram)) for gram in grams)) / len(grams)
+        grams = trigrams(ids_of(text))
+        return -sum(math.log(self.probability(gram)) for gram in grams) / len(grams)
 
 
 def test_discounts_follow_chen_and_goodman():
     assert kneser_ney.modified_discounts({1: 100, 2: 50, 3: 20, 4: 10}) == pytest.approx((0, 0.5, 1.4, 2.0))
 
 
-def test_rare_words_become_their_shape_and_repeats_a_stutter():
-    ids, sizes = Vocabulary(("the",)).encode(pa.array([" the cat dog Dog dog!! the the the", "", "the"]))
-    assert sizes.tolist() == [9, 1, 2] and ids[1] == ids[2] and len(set(ids[2:5])) == 3
-    assert ids[5:].tolist() == [FIRST_WORD, FIRST_WORD, STUTTER, END, END, FIRST_WORD, END]
+def test_every_word_has_its_own_id_with_its_shape_and_repeats_become_a_stutter():
+    the, cat, dog, *rest = ids_of(" the cat dog Dog dog!! the the the", "", "the")
+    assert cat != dog and cat >> HASH_BITS == dog >> HASH_BITS
+    assert len({word >> HASH_BITS for word in (dog, *rest[:2])}) == 3
+    assert rest[2:] == [the, the, STUTTER, END, START, END, START, the, END, START]
+
 
+@pytest.mark.parametrize("values", [[], [0, 255, 256, 65_534], [65_535, 65_536, -1, 2**63 - 1, -(2**63), 7]])
+def test_packets_give_back_any_longs(values):
+    column = np.array(values, np.int64)
+    assert packets.unpack(packets.pack(column, column[::-1])).tolist() == [values, values[::-1]]
 
-@pytest.mark.parametrize(("shard_trigrams", "partitions"), [(10**6, 20), (150, 3)])
-def test_scores_equal_a_textbook_model_with_any_shards_and_lanes(cluster_like, shard_trigrams, partitions):
-    trusted = [prose(seed, 5 + seed) for seed in range(100)]
+
+@pytest.mark.parametrize(
+    ("drop_singletons", "shard_tokens", "coded_words", "waves", "lane_bytes"),
+    [(False, 10**6, 40, 1, 100), (True, 500, 0, 3, 10**6), (True, 10**6, 10**6, 1, 10**6)],
+)
+def test_scores_equal_a_textbook_model_however_the_work_is_arranged(
+    cluster_like, drop_singletons, shard_tokens, coded_words, waves, lane_bytes
+):
+    trusted = [*[prose(seed, 5 + seed) for seed in range(100)], prose(3, 30), "lo lo lo lo mi", ""]
     scored = [*trusted[:5], *[prose(("new", seed), 40) for seed in range(10)], "", "ka ka ka ka", "UNSEEN!! 42"]
-    model = kneser_ney.train(documents(cluster_like, enumerate(trusted)), 40, shard_trigrams)
-    textbook = TextbookModel(model.vocabulary, trusted)
-    for context in [(START, START), (FIRST_WORD, FIRST_WORD + 1), (STUTTER, STUTTER)]:
-        assert sum(textbook.probability((*context, word)) for word in range(len(model.vocabulary))) == pytest.approx(1)
+    scored.append("ka lo " * 50)
+    model = kneser_ney.train(documents(cluster_like, enumerate(trusted)), drop_singletons, shard_tokens, coded_words)
+    textbook = TextbookModel(trusted, drop_singletons)
+    for context in [(START, START), tuple(ids_of("ka lo")[:2]), (STUTTER, STUTTER)]:
+        assert textbook.whole_mass(context) == pytest.approx(1)
 
-    cluster_like.conf.set("spark.sql.shuffle.partitions", partitions)
     texts = cluster_like.createDataFrame(enumerate(scored), "doc_key long, text string")
-    found = rows_of(kneser_ney.cross_entropies(texts, model))
+    found = rows_of(kneser_ney.cross_entropies(texts, model, waves, lane_bytes))
     assert [tokens for _, tokens, _ in found] == [len(text.split()) + 1 for text in scored]
     assert [nats for *_, nats in found] == pytest.approx(list(map(textbook.nats, scored)), abs=1e-5)
 
 
+def test_the_model_learns_the_order_of_more_words_than_have_short_codes(spark):
+    lines = [" ".join(f"w{line}x{seat}" for seat in range(100)) for line in range(800)]
+    model = kneser_ney.train(documents(spark, enumerate(lines * 2)))
+    texts = [*lines, *[" ".join(line.split()[::-1]) for line in lines], lines[0].replace("w", "v")]
+    keyed = spark.createDataFrame(enumerate(texts), "doc_key long, text string")
+    *known, unknown = (nats for *_, nats in rows_of(kneser_ney.cross_entropies(keyed, model, waves=1)))
+    assert max(known[:800]) < 2 and min(known[800:]) > 10 and unknown > 10
+
+
 def test_only_one_copy_of_each_good_harmless_text_is_trusted(spark):
     docs = documents(spark, [(1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "d"), (6, None), (7, "e"), (8, "f")])
     labels = [(1, 1, 0), (2, 1, 0), (3, 1, 1), (4, 0, 0), (5, 1, None), (5, 1, None), (6, 1, 0), (7, None, 0)]
@@ -90,7 +125,7 @@ def test_junk_goes_while_clean_foreign_and_odd_rows_stay(spark):
     junk = ["ka " * 200, prose(1, 200).upper().replace(" ", "!! "), prose(2, 200).replace(" ", " | ")]
     junk += [prose(3, 200).title(), " ".join("".join(rng.choices("qwxz", k=7)) for _ in range(2000))]
     docs = documents(spark, [*clean, *foreign, *enumerate(junk, 500), *odd_documents()])
-    model = kneser_ney.train(docs.where("doc_id < 100"), 100)
+    model = kneser_ney.train(docs.where("doc_id < 100"))
 
     judged = quality.judge_documents(docs, model).collect()
     assert len(judged) == docs.count()
@@ -101,6 +136,16 @@ def test_junk_goes_while_clean_foreign_and_odd_rows_stay(spark):
     assert rows_of(quality.keep_good_documents(docs, model)) == rows_of(expected)
 
 
+def test_large_groups_of_copies_do_not_move_the_threshold(spark):
+    clean = [(seed, prose(seed, 200)) for seed in range(60)]
+    near_copies = [(100 + seat, edited(prose("popular", 300), seat)) for seat in range(300)]
+    # Deliberately corrupted text.
+    junk_copies = [(1000 + seat, "BUY!! NOW!! " * 99) for seat in range(900)]
+    docs = documents(spark, [*clean, *near_copies, *junk_copies])
+    judged = quality.judge_documents(docs, kneser_ney.train(docs.where("doc_id BETWEEN 30 AND 199")))
+    assert rows_of(judged.where("keep"), "doc_id") == [(doc_id,) for doc_id, _ in clean + near_copies]
+
+
 def test_no_trusted_text_and_no_rows(spark):
     model = kneser_ney.train(documents(spark, []))
     assert rows_of(quality.judge_documents(documents(spark, [(1, "a b"), (2, None)]), model), "keep") == [(0,), (1,)]
