@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_partitions, map_slices, offsets_of, text_or_empty
 from skyledger.llm.ngrams import count_ngrams
-from skyledger.llm.packets import SHORT_VALUES, by_shard, hashed, look_up, pack, tally, unpack
+from skyledger.llm.packets import SHORT_VALUES, Lookup, by_shard, folded, hashed, merged, pack, tally, unpack
 from skyledger.llm.vocabulary import HASH_BITS, NOTHING, SHAPES, START, Codebook, Tokens, build_codebook
 from skyledger.session import checkpoint, new_folder, storing
 
@@ -32,6 +32,7 @@ WAVES = 4
 WORDS_PER_SHAPE = 1_000_000
 
 _LEAST_SHARDS = 32
+_DOCUMENTS_PER_HOME = 16_384
 # For counts of 0, 1, 2 and more, where too little text leaves the estimate undefined.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # Costs are summed as whole numbers, so that the order of summing cannot change a score.
@@ -109,10 +110,11 @@ def cross_entropies(
     A shard is copied into a lane for every ``lane_bytes`` of text that it can expect, a hot one into more.
     """
     texts = texts.select("doc_key", text_or_empty())
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    size, rows = (value or 1 for value in texts.agg(F.sum(F.octet_length("text")), F.count("*")).first())
     lanes = np.ceil(model.share_by_shard * size / waves / lane_bytes).astype(int)
+    homes = math.ceil(rows / waves / _DOCUMENTS_PER_HOME)
     wave_of = F.pmod(F.xxhash64("doc_key"), waves)
-    sums = [checkpoint(_summed_costs(texts.where(wave_of == wave), model, lanes)) for wave in range(waves)]
+    sums = [checkpoint(_summed_costs(texts.where(wave_of == wave), model, lanes, homes)) for wave in range(waves)]
     nats = F.col("cost") / F.col("tokens") / _UNITS_PER_NAT
     return functools.reduce(DataFrame.union, sums).select("doc_key", "tokens", nats.alias("nats"))
 
@@ -210,7 +212,8 @@ def _cost_by_code(word_costs: DataFrame, codebook: Codebook) -> np.ndarray:
     return costs
 
 
-def _summed_costs(texts: DataFrame, model: LanguageModel, lanes: np.ndarray) -> DataFrame:
+def _summed_costs(texts: DataFrame, model: LanguageModel, lanes: np.ndarray, homes: int) -> DataFrame:
+    """Send the trigrams to their shards, and each shard's sum for a document on to one of ``homes`` tasks."""
     codebook, cost_by_code, cost_by_shape, shards = model.codebook, model.cost_by_code, model.cost_by_shape, len(lanes)
     nothing, start = codebook.encode(np.array([NOTHING, START]))
 
@@ -220,8 +223,8 @@ def _summed_costs(texts: DataFrame, model: LanguageModel, lanes: np.ndarray) ->
         first, middle, last = tokens.trigrams(codebook)
         in_place = cost_by_shape[tokens.ids >> HASH_BITS][tokens.seats] + cost_by_code[np.minimum(last, SHORT_VALUES)]
         sums = np.stack([tokens.sizes - 1, np.add.reduceat(in_place, offsets_of(tokens.sizes)[:-1])])
-        homes = by_shard(hashed(doc_keys), shards)
-        made = [(shard, _SUMS, pack(*sums[:, at]), doc_keys[at].tobytes()) for shard, at in homes]
+        carriers = by_shard(hashed(doc_keys), shards)
+        made = [(shard, _SUMS, pack(*sums[:, at]), doc_keys[at].tobytes()) for shard, at in carriers]
 
         # A rare word asks for its own cost in the form of a trigram that cannot occur.
         rare = np.flatnonzero(last >= SHORT_VALUES)
@@ -238,20 +241,25 @@ def _summed_costs(texts: DataFrame, model: LanguageModel, lanes: np.ndarray) ->
             made.append((shard, _TRIGRAMS, entries, doc_keys[owners[at[opens]]].tobytes()))
         return list(zip(*made))
 
-    def score_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         held, table = [np.zeros((2, 0), np.int64)], None
-        for batch in batches:
-            answers = []
-            for packet in batch.to_pylist():
-                entries, doc_keys = unpack(packet["entries"]), np.frombuffer(packet["doc_keys"] or b"", np.int64)
-                if packet["kind"] == _COSTS:
-                    held.append(np.stack([hashed(*entries[:3]), entries[3]]))
-                elif packet["kind"] == _SUMS:
-                    answers.append(np.vstack([doc_keys, entries]))
-                else:
-                    table = table or _cost_table(*np.hstack(held))
-                    answers.append(np.stack([doc_keys, np.zeros_like(doc_keys), _answer(table, nothing, *entries)]))
-            yield list(np.hstack(answers)) if answers else []
+        for packet in (row for batch in batches for row in batch.to_pylist()):
+            entries, doc_keys = unpack(packet["entries"]), np.frombuffer(packet["doc_keys"] or b"", np.int64)
+            if packet["kind"] == _COSTS:
+                held.append(np.stack([hashed(*entries[:3]), entries[3]]))
+            elif packet["kind"] == _SUMS:
+                yield np.vstack([doc_keys, entries])
+            else:
+                table = table or Lookup(*merged(held, 1))
+                yield np.stack([doc_keys, np.zeros_like(doc_keys), _answer(table, nothing, *entries)])
+
+    def score_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        if (sums := folded(answers(batches), 1)) is not None:
+            yield list(zip(*[(home, pack(*sums[:, at])) for home, at in by_shard(hashed(sums[0]), homes)]))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        if (sums := folded((unpack(one) for batch in batches for one in batch["sums"].to_pylist()), 1)) is not None:
+            yield list(sums)
 
     first_lane, lane_count = (_element(values, "int", F.col("shard")) for values in (offsets_of(lanes), lanes))
     # Lanes go by partition, not by packet, so a retried task that cuts its packets elsewhere still feeds the same ones.
@@ -259,18 +267,13 @@ def _summed_costs(texts: DataFrame, model: LanguageModel, lanes: np.ndarray) ->
     packets = model.packets.withColumn("lane", F.explode(F.sequence(F.lit(0), lane_count - 1))).union(asking)
     # A partition is one lane of one shard: first the shard's costs, then a stream of the packets that ask for them.
     in_turn = packets.repartitionById(int(lanes.sum()), first_lane + F.col("lane")).sortWithinPartitions("kind")
-    parts = map_partitions(in_turn, "doc_key long, tokens long, cost long", score_lane)
-    return parts.groupBy("doc_key").agg(F.sum("tokens").alias("tokens"), F.sum("cost").alias("cost"))
-
-
-def _cost_table(keys: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at, summed = tally(keys, costs)
-    return keys[at], summed
+    parts = map_partitions(in_turn, "home int, sums binary", score_lane)
+    return map_partitions(parts.repartitionById(homes, "home"), "doc_key long, tokens long, cost long", add_up)
 
 
-def _answer(table: tuple[np.ndarray, np.ndarray], nothing: int, *entries: np.ndarray) -> np.ndarray:
+def _answer(table: Lookup, nothing: int, *entries: np.ndarray) -> np.ndarray:
     """For each document of a packet, the costs of its trigrams and of their first two words."""
     first, middle, last, uses, opens = entries
     contexts = hashed(first, middle)
-    costs = sum(look_up(*table, hashed(word, onto=contexts), 0) for word in (nothing, last))
+    costs = sum(table.get(hashed(word, onto=contexts), 0) for word in (nothing, last))
     return np.add.reduceat(costs * uses, np.flatnonzero(opens))

@@ -13,11 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyledger.llm.batches import map_partitions, map_slices, offsets_of
-from skyledger.llm.packets import by_shard, hashed, pack, tally, unpack
+from skyledger.llm.packets import by_shard, folded, hashed, merged, pack, tally, unpack
 from skyledger.llm.vocabulary import NOTHING, START, Codebook, Tokens
 
 _COUNTS = "n int, first long, middle long, last long, uses long, total long, kinds long"
-_MERGED_AT_ONCE = 1 << 20
 
 
 def count_ngrams(texts: DataFrame, codebook: Codebook, shards: int, drop_singletons: bool) -> DataFrame:
@@ -35,19 +34,14 @@ def count_ngrams(texts: DataFrame, codebook: Codebook, shards: int, drop_singlet
         # Three starts in a row count the context that opens a text.
         closing = offsets_of(tokens.sizes)[1:] - 1
         first[closing] = middle[closing] = last[closing]
-        counted = _merged([np.stack([first, middle, last, np.ones_like(last)])])
+        counted = merged([np.stack([first, middle, last, np.ones_like(last)])], 3)
         return list(zip(*[(shard, pack(*counted[:, at])) for shard, at in by_shard(hashed(*counted[1:3]), shards)]))
 
     def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        held, shard = [], None
-        for batch in batches:
-            shard = batch["shard"][0].as_py()
-            held.append(np.hstack([unpack(packet) for packet in batch["trigrams"].to_pylist()]))
-            if sum(part.shape[1] for part in held[1:]) > max(_MERGED_AT_ONCE, held[0].shape[1]):
-                held = [_merged(held)]
-        if held:
-            *codes, uses = _merged(held)
-            held.clear()
+        counted = folded((unpack(packet) for batch in batches for packet in batch["trigrams"].to_pylist()), 3)
+        if counted is not None:
+            *codes, uses = counted
+            shard, _ = next(by_shard(hashed(*counted[1:3, :1]), shards))
             yield _rows(0, last=np.array([shard]), total=uses.sum())
             yield from _all_orders(*map(codebook.decode, codes), uses, 2 if drop_singletons else 1)
 
@@ -55,13 +49,6 @@ def count_ngrams(texts: DataFrame, codebook: Codebook, shards: int, drop_singlet
     return map_partitions(packets.repartitionById(shards, "shard"), _COUNTS, count_shard)
 
 
-def _merged(parts: list[np.ndarray]) -> np.ndarray:
-    """Arrays whose rows are three words and a count, as one in which no trigram is repeated."""
-    *words, uses = np.hstack(parts)
-    at, uses = tally(hashed(*words), uses)
-    return np.stack([*[word[at] for word in words], uses])
-
-
 def _all_orders(first: np.ndarray, middle: np.ndarray, last: np.ndarray, uses: np.ndarray, least: int) -> Iterator:
     is_real, is_kept = last != START, uses >= least
     yield _rows(3, *[column[is_real & is_kept] for column in (first, middle, last, uses)])

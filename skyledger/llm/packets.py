@@ -5,7 +5,7 @@ A Spark row costs some fifty bytes and a microsecond per shuffle, which is too m
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ SHORT_VALUES = 0xFFFF
 
 # An odd multiplier: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MERGED_AT_ONCE = 1 << 21
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -64,9 +65,33 @@ def tally(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     return order[starts], *[np.add.reduceat(amount[order], starts) for amount in amounts]
 
 
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.ndarray | int) -> np.ndarray:
-    """The value of each ``wanted`` key among sorted ``keys``, or else the ``default``."""
-    if not len(keys):
-        return np.full(len(wanted), default)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
+def merged(parts: Sequence[np.ndarray], key_rows: int) -> np.ndarray:
+    """Arrays whose first ``key_rows`` rows are a key and whose others are amounts, as one with each key's sums."""
+    whole = np.hstack(parts)
+    at, *sums = tally(hashed(*whole[:key_rows]), *whole[key_rows:])
+    return np.stack([*[row[at] for row in whole[:key_rows]], *sums])
+
+
+def folded(parts: Iterable[np.ndarray], key_rows: int) -> np.ndarray | None:
+    """``merged`` for a stream, in memory that follows the distinct keys however often they repeat. None if empty."""
+    held, waiting = [], 0
+    for part in parts:
+        held.append(part)
+        waiting += part.shape[1]
+        if waiting > max(_MERGED_AT_ONCE, held[0].shape[1]):
+            held, waiting = [merged(held, key_rows)], 0
+    return merged(held, key_rows) if held else None
+
+
+class Lookup:
+    """A table from distinct longs to ``values``."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self._keys, self._values = keys[order], values[order]
+
+    def get(self, wanted: np.ndarray, default: np.ndarray | int) -> np.ndarray:
+        if not len(self._keys):
+            return np.full(len(wanted), default)
+        at = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+        return np.where(self._keys[at] == wanted, self._values[at], default)

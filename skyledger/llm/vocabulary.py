@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_slices, offsets_of
-from skyledger.llm.packets import SHORT_VALUES, look_up
+from skyledger.llm.packets import SHORT_VALUES, Lookup
 from skyledger.session import checkpoint
 
 HASH_BITS = 40
@@ -71,10 +72,13 @@ class Codebook:
     """Short codes for frequent words. Every other word's code is its id, so codes save bytes and change no result."""
 
     ids_by_code: np.ndarray
-    codes_by_id: np.ndarray
+
+    @cached_property
+    def _codes(self) -> Lookup:
+        return Lookup(self.ids_by_code, np.arange(len(self.ids_by_code)))
 
     def encode(self, ids: np.ndarray) -> np.ndarray:
-        return look_up(self.ids_by_code[self.codes_by_id], self.codes_by_id, ids, ids)
+        return self._codes.get(ids, ids)
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
         ids, is_short = codes.copy(), codes < SHORT_VALUES
@@ -97,7 +101,7 @@ def build_codebook(texts: DataFrame, size: int = SHORT_VALUES) -> tuple[Codebook
     # Storing the top merges the partitions' candidates on an executor, so that only the winners are collected.
     top = checkpoint(totals.orderBy(F.desc("uses"), "id").limit(min(size, SHORT_VALUES)).select("id"))
     ids = top.toArrow()["id"].to_numpy()
-    return Codebook(ids, np.argsort(ids)), totals.agg(F.sum("uses")).first()[0] or 0
+    return Codebook(ids), totals.agg(F.sum("uses")).first()[0] or 0
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
