@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # Values from zero up to this take at most two bytes. The value itself announces a longer one.
@@ -22,8 +23,9 @@ def pack(*columns: np.ndarray) -> bytes:
     """Columns of equal length, compressed byte plane by byte plane, in which order high zeros cost nothing."""
     values = np.stack(columns).astype("<i8", copy=False).view("<u8")
     short = np.minimum(values, SHORT_VALUES).astype("<u2")
-    long = values[short == SHORT_VALUES]
-    planes = short.view(np.uint8).reshape(-1, 2).T.tobytes() + long.view(np.uint8).reshape(-1, 8).T.tobytes()
+    long = values.ravel()[np.flatnonzero(short == SHORT_VALUES)]
+    low, high = short.astype(np.uint8), (short >> 8).astype(np.uint8)
+    planes = np.concatenate([low.ravel(), high.ravel(), *long.view(np.uint8).reshape(-1, 8).T])
     return np.array([*values.shape, len(long)], "<u4").tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
@@ -35,7 +37,8 @@ def unpack(packed: bytes) -> np.ndarray:
     low, high = planes[:cut].reshape(2, width, length)
     short = high.astype(np.uint16) << 8 | low
     values = short.astype(np.int64)
-    values[short == SHORT_VALUES] = planes[cut:].reshape(8, longs).T.copy().view("<i8").ravel()
+    long = np.stack(list(planes[cut:].reshape(8, longs)), axis=1).view("<i8").ravel()
+    values.ravel()[np.flatnonzero(short == SHORT_VALUES)] = long
     return values
 
 
@@ -84,14 +87,11 @@ def folded(parts: Iterable[np.ndarray], key_rows: int) -> np.ndarray | None:
 
 
 class Lookup:
-    """A table from distinct longs to ``values``."""
+    """A hash table from distinct longs to ``values``."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self._keys, self._values = keys[order], values[order]
+        self._keys, self._values = pd.Index(keys), np.append(values, 0)
 
     def get(self, wanted: np.ndarray, default: np.ndarray | int) -> np.ndarray:
-        if not len(self._keys):
-            return np.full(len(wanted), default)
-        at = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
-        return np.where(self._keys[at] == wanted, self._values[at], default)
+        at = self._keys.get_indexer(wanted)
+        return np.where(at >= 0, self._values[at], default)
