@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_rows
 from skyledger.operators.components import lowest_reachable
+from skyledger.session import checkpoint
+
+Linked = Callable[[list], np.ndarray]
 
 _SALTS = 4096
 
@@ -52,30 +55,74 @@ def join_splitting(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
 
 def with_slices(members: DataFrame, share: Column) -> DataFrame:
     """Add ``slices``, the number of parts to cut each group into if a member fills this ``share`` of a part."""
-    sizes = members.groupBy("leader").agg(F.ceil(F.sum(share.cast("decimal(18, 9)"))).cast("long").alias("slices"))
-    return join_splitting(members, sizes, "leader")
+    return join_splitting(members, members.groupBy("leader").agg(_parts(share).alias("slices")), "leader")
 
 
 def slice_pairs() -> Column:
     """The tiles of a member: one for each pair of its own slice with another slice of its group."""
     count = F.col("slices")
-    own = F.pmod(F.xxhash64("node"), count)
-    others = F.filter(F.sequence(F.lit(0), count - 1), lambda other: (other != own) | (count == 1))
-    return F.transform(others, lambda other: F.least(own, other) * count + F.greatest(own, other))
+    return F.when(count == 1, F.array(F.lit(0))).otherwise(_pairs(_own_slice(count), count, count))
+
+
+def group_links(members: DataFrame, payloads: DataFrame, linked: Linked) -> DataFrame:
+    """Edges ``a`` and ``b`` that connect exactly what all links within each group connect.
+
+    ``members`` has ``leader``, ``node`` and the ``share`` of a slice that it fills, and ``payloads`` is a stored
+    table of ``node`` and ``payload``. Each slice first meets its leader alone. The members that reach the leader
+    are connected already, so no two of them have to meet, and near copies of one original take linear work.
+    """
+
+    def verified(tiled: DataFrame) -> DataFrame:
+        return verified_links(tiled.join(payloads, "node"), F.col("tiles"), "payload", linked)
+
+    sliced, count = checkpoint(with_slices(members, F.col("share"))), F.col("slices")
+    tiles = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), count - 1))
+    within = checkpoint(verified(sliced.withColumn("tiles", tiles.otherwise(F.array(_own_slice(count))))))
+    return within.union(verified(remaining_tiles(sliced.where("slices > 1"), within)))
+
 
+def remaining_tiles(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``tiles`` in which the strays of a group, which no edge ties to its leader, meet all its other members."""
+    tied = edges.selectExpr("a AS leader", "b AS node", "true AS is_tied").distinct()
+    is_stray = F.isnull("is_tied") & (F.col("node") != F.col("leader"))
+    marked = members.select("leader", "node", "share").join(tied, ["leader", "node"], "left")
+    of_strays, of_rest = (_parts(F.when(side, F.col("share"))) for side in (is_stray, ~is_stray))
+    sizes = marked.groupBy("leader").agg(of_strays.alias("stray_slices"), (of_strays + of_rest).alias("slices"))
 
-def verified_links(members: DataFrame, tiles: Column, payload: str, linked: Callable[[list], np.ndarray]) -> DataFrame:
+    # The strays' slices come first.
+    strays, count = F.col("stray_slices"), F.col("slices")
+    with_strays = _pairs(strays + _own_slice(count - strays), strays, count)
+    tiles = F.when(is_stray, _pairs(_own_slice(strays), count, count)).otherwise(with_strays)
+    return join_splitting(marked, sizes.where(strays > 0), "leader").select("leader", "node", tiles.alias("tiles"))
+
+
+def verified_links(members: DataFrame, tiles: Column, payload: str, linked: Linked) -> DataFrame:
     """Edges ``a`` and ``b`` that connect exactly what the links within the ``tiles`` of each group connect.
 
     ``linked`` takes the ``payload`` of a tile's members and returns the square matrix of their links.
+    A member that reaches the group's leader within a tile gets an edge with the leader as ``a``.
     """
 
-    def forest(tile: list[dict]) -> Iterable[tuple[int, int]]:
-        tile.sort(key=lambda member: member["node"])
+    def forest(leader: int, tile: list[dict]) -> Iterable[tuple[int, int]]:
+        tile.sort(key=lambda member: (member["node"] != leader, member["node"]))
         roots = lowest_reachable(len(tile), *np.nonzero(np.triu(linked([member["payload"] for member in tile]), 1)))
         return [(tile[root]["node"], tile[seat]["node"]) for seat, root in enumerate(roots) if root != seat]
 
     member = F.struct("node", F.col(payload).alias("payload")).alias("member")
     placed = members.select("leader", F.explode(tiles).alias("tile"), member)
     gathered = placed.groupBy("leader", "tile").agg(F.collect_list("member").alias("members"))
-    return map_rows(gathered.where(F.size("members") > 1).select("members"), "a long, b long", forest)
+    return map_rows(gathered.where(F.size("members") > 1).select("leader", "members"), "a long, b long", forest)
+
+
+def _parts(share: Column) -> Column:
+    return F.ceil(F.sum(share.cast("decimal(18, 9)"))).cast("long")
+
+
+def _own_slice(count: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), count)
+
+
+def _pairs(own: Column, partners: Column, count: Column) -> Column:
+    """The tiles that pair slice ``own`` with each other one of the first ``partners`` of ``count`` slices."""
+    others = F.filter(F.sequence(F.lit(0), partners - 1), lambda other: other != own)
+    return F.transform(others, lambda other: F.least(own, other) * count + F.greatest(own, other))

@@ -138,19 +138,19 @@ def _links(nodes: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     keys = nodes.select(F.explode("bands").alias("key"), "node", (F.col("copies") > 2).alias("is_common"))
     members = checkpoint(linking.collision_groups(keys, F.col("is_common")))
 
-    def picked(text: str, wanted: list[int]) -> Iterator[tuple[int, int, str]]:
+    def picked(text: str, wanted: list[int]) -> Iterator[tuple[int, str]]:
         by_node = {_node(words): words for words in _lines(text) if len(words) >= settings.least_words}
-        return ((node, len(by_node[node]), " ".join(by_node[node])) for node in wanted if node in by_node)
+        return ((node, " ".join(by_node[node])) for node in wanted if node in by_node)
 
     def similar(paragraphs: list[str]) -> np.ndarray:
         return shingles.similar_pairs([one.split() for one in paragraphs], settings.shingle_words, settings.threshold)
 
     colliding = nodes.select("node", "doc_id").join(members, "node", "left_semi")
-    homes = texts.join(colliding.groupBy("doc_id").agg(F.collect_list("node").alias("wanted")), "doc_id")
-    paragraphs = map_rows(homes.select("text", "wanted"), "node long, size long, words string", picked)
-    filled = checkpoint(members.join(paragraphs, "node"))
+    wanted = colliding.groupBy("doc_id").agg(F.collect_list("node").alias("wanted"))
+    homes = texts.join(wanted, "doc_id").dropDuplicates(["doc_id", "version"])
+    paragraphs = checkpoint(map_rows(homes.select("text", "wanted"), "node long, payload string", picked))
     share = F.least(F.greatest(F.col("size") / settings.slice_words, F.lit(1 / settings.slice_members)), F.lit(1))
-    return linking.verified_links(linking.with_slices(filled, share), linking.slice_pairs(), "words", similar)
+    return linking.group_links(members.join(nodes.select("node", share.alias("share")), "node"), paragraphs, similar)
 
 
 def _repeated_passages(sketches: DataFrame, settings: Settings) -> DataFrame:

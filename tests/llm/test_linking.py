@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import itertools
+import math
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import linking
-from tests.builders import assert_same_rows
+from tests.builders import assert_same_rows, rows_of
+from tests.llm.builders import classes_of
 
 
 @pytest.fixture
@@ -47,3 +50,31 @@ def test_a_clique_gives_one_link_per_member(spark):
     members = linking.with_slices(spark.range(500).selectExpr("0L AS leader", "id AS node"), F.lit(1 / 256))
     links = linking.verified_links(members, linking.slice_pairs(), "node", lambda nodes: np.ones((len(nodes),) * 2))
     assert sorted(links.collect()) == [(0, node) for node in range(1, 500)]
+
+
+@pytest.mark.parametrize("strays", [0, 1, 45])
+def test_only_strays_bring_further_tiles_and_they_meet_every_member(spark, strays):
+    members = spark.range(400).selectExpr("399L AS leader", "id AS node", "1 / 20 AS share")
+    tiled = linking.remaining_tiles(members, spark.range(strays, 399).selectExpr("399L AS a", "id AS b"))
+    tiles = tiled.select("node", F.explode("tiles")).groupBy("col").agg(F.collect_list("node"))
+    listed = [sorted(nodes) for _, nodes in tiles.collect()]
+    met = {pair for nodes in listed for pair in itertools.combinations(nodes, 2)}
+    assert met >= {(stray, other) for stray in range(strays) for other in range(stray + 1, 400)}
+    assert len(listed) <= 20 * math.ceil(strays / 20) and all(len(nodes) < 70 for nodes in listed)
+
+
+def test_groups_keep_every_link_whether_or_not_their_leader_has_any(cluster_like):
+    places = dict(enumerate(random.Random(1).sample(range(600), 200))) | {200: 10_000}
+    groups = {77: range(120), 200: range(100, 201), 5: (5, 150)}
+    rows = [(leader, node, 1 / 16) for leader, nodes in groups.items() for node in nodes]
+    members = cluster_like.createDataFrame(rows, "leader long, node long, share double")
+    payloads = cluster_like.createDataFrame(list(places.items()), "node long, payload long")
+    links = set(rows_of(linking.group_links(members, payloads, lambda at: abs(np.subtract.outer(at, at)) <= 6)))
+
+    def is_near(a: int, b: int) -> bool:
+        return abs(places[a] - places[b]) <= 6 and any(a in nodes and b in nodes for nodes in groups.values())
+
+    def parts(labels: dict) -> set[frozenset]:
+        return {frozenset(node for node in labels if labels[node] == label) for label in labels.values()}
+
+    assert parts(classes_of(places, lambda a, b: bool({(a, b), (b, a)} & links))) == parts(classes_of(places, is_near))
