@@ -48,13 +48,13 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` for every row. A null text counts as empty."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` for every row. A null text counts as empty."""
 
-    def of_slice(ids: pa.Array, texts: pa.Array) -> Sequence:
-        return ids, [fingerprint(text, shingle_words) for text in texts.to_pylist()]
+    def of_slice(ids: pa.Array, hashes: pa.Array, texts: pa.Array) -> Sequence:
+        return ids, hashes, [fingerprint(text, shingle_words) for text in texts.to_pylist()]
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary"))
-    return map_slices(texts, "doc_id long, fingerprint long", of_slice)
+    texts = docs.select(*_identity(), text_or_empty().cast("binary"))
+    return map_slices(texts, "doc_id long, text_hash long, fingerprint long", of_slice)
 
 
 def near_duplicate_classes(
@@ -73,33 +73,28 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The row with the lowest id of each class of ``near_duplicate_classes``, with all its columns.
+    """Exactly one row of each class of ``near_duplicate_classes``, that with the lowest id, with all its columns.
 
-    Of several rows with that id, the one with the least text stays. Rows without an id go.
+    A row without an id stays only if no row of its class has one. Rows that share an id but not a class
+    do not displace each other. Between equal ids within a class, a hash of the text decides.
     """
-    classes = near_duplicate_classes(docs, shingle_words, max_distance)
-    keepers = checkpoint(classes.where("doc_id = component_id").select("doc_id"))
-    kept = docs.join(keepers, "doc_id", "left_semi")
-    seat = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    numbered = kept.select(F.struct(*[kept[f"`{name}`"] for name in docs.columns]).alias("row"), seat.alias("seat"))
-    return numbered.where("seat = 1").select("row.*")
+
+    def precedence(doc_id: Column, text_hash: Column) -> Column:
+        return F.struct(F.isnull(doc_id).alias("is_nameless"), doc_id, text_hash)
+
+    prints = fingerprints(docs, shingle_words)
+    placed = _placed(prints, precedence(F.col("doc_id"), F.col("text_hash")), max_distance, SLICE_MEMBERS)
+    keepers = checkpoint(placed.groupBy("component").agg(F.min("lowest").alias("key")).select("key"))
+    rows = docs.select(precedence(*_identity()).alias("key"), F.struct("*").alias("row"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.join(keepers, "key", "left_semi").withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
 def fingerprint_classes(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, slice_members: int = SLICE_MEMBERS
 ) -> DataFrame:
     """Add ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``. Copies count as one node."""
-    nodes = checkpoint(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("lowest")))
-    members = checkpoint(linking.collision_groups(_keys(spread(nodes.select("node"), "node"), max_distance)))
-
-    def within_distance(values: list[int]) -> np.ndarray:
-        bits = np.array(values, np.int64).view(np.uint64)
-        blocks = np.array_split(bits, len(bits) // 256 + 1)
-        return np.concatenate([np.bitwise_count(block[:, None] ^ bits) <= max_distance for block in blocks])
-
-    sliced = linking.with_slices(members, F.lit(1 / slice_members))
-    components = connected_components(linking.verified_links(sliced, _tiles(max_distance), "node", within_distance))
-    placed = checkpoint(nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    placed = checkpoint(_placed(prints, F.col("doc_id"), max_distance, slice_members))
     names = placed.groupBy("component").agg(F.min("lowest").alias("component_id"))
     named = linking.join_splitting(placed, names, "component").selectExpr("node AS fingerprint", "component_id")
     return linking.salted_join(prints, named, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id")
@@ -136,6 +131,25 @@ def fuzzy_keys(values: np.ndarray, layouts: Sequence[tuple[range, tuple[range, .
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def _identity() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
+
+
+def _placed(prints: DataFrame, rank: Column, max_distance: int, slice_members: int) -> DataFrame:
+    """Each distinct fingerprint as a ``node``, with the ``lowest`` ``rank`` of its rows and its ``component``."""
+    nodes = checkpoint(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(rank).alias("lowest")))
+    members = checkpoint(linking.collision_groups(_keys(spread(nodes.select("node"), "node"), max_distance)))
+
+    def within_distance(values: list[int]) -> np.ndarray:
+        bits = np.array(values, np.int64).view(np.uint64)
+        blocks = np.array_split(bits, len(bits) // 256 + 1)
+        return np.concatenate([np.bitwise_count(block[:, None] ^ bits) <= max_distance for block in blocks])
+
+    sliced = linking.with_slices(members, F.lit(1 / slice_members))
+    components = connected_components(linking.verified_links(sliced, _tiles(max_distance), "node", within_distance))
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _keys(nodes: DataFrame, max_distance: int) -> DataFrame:
     layouts = key_layouts(max_distance)
     return map_slices(nodes, "key long, node long", lambda values: fuzzy_keys(values.to_numpy(), layouts))

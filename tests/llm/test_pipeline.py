@@ -45,7 +45,7 @@ def test_all_stages_but_the_last_keep_the_columns(results):
 
 def test_junk_and_wordless_rows_go_first_and_copies_next(results):
     assert gone(*results[0:2]) == {503: 1, 900: 1, 901: 1, 902: 1}
-    assert gone(*results[1:3]) == {501: 1, 906: 2, None: 1}
+    assert gone(*results[1:3]) == {501: 1, 906: 2}
 
 
 def test_only_personal_data_is_redacted(results):

@@ -90,7 +90,16 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     docs = documents(spark, [*corpus(), (6, prose("other", 300))])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id in (0, 3, 4, 5, 6, 900, 903, 904, 905)]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([0, 3, 4, 5, 6, 900, 903, 904, 905, None])
+
+
+def test_no_class_is_lost_to_a_missing_or_shared_id(cluster_like):
+    a, b, c, d = (prose(seed, 80) for seed in "abcd")
+    nameless = [(None, text) for text in (a, a, a.replace("ka", "KA"), b, None)]
+    rows = [*nameless, (7, b), (7, c), (8, c), (8, d)]
+    kept = simhash.drop_near_duplicates(documents(cluster_like, rows)).collect()
+    found = Counter((row.doc_id, row.text and row.text.lower()) for row in kept)
+    assert found == Counter([(None, a), (7, b), (7, c), (8, d), (None, None)])
 
 
 def test_no_rows_and_a_distance_beyond_the_code(spark):
