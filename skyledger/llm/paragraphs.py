@@ -5,7 +5,8 @@ their exact Jaccard similarity, and each connected component keeps its first occ
 
 A passage pasted into otherwise different paragraphs does not make them similar. So every stretch of
 ``passage_words`` also counts as a paragraph with a band of one row: its least long shingle, which
-neighbouring stretches mostly share (winnowing: Schleimer, Wilkerson and Aiken, SIGMOD 2003).
+neighbouring stretches mostly share (winnowing: Schleimer, Wilkerson and Aiken, SIGMOD 2003). These
+anchors stop short of a passage's ends, which are then found word by word against its first occurrence.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import linking, shingles
@@ -26,6 +28,8 @@ from skyledger.operators.components import connected_components
 from skyledger.session import checkpoint
 
 _WORD = re.compile(r"\S+")
+# Rows that share an id are told apart by a hash of their text.
+_DOCUMENT = ["doc_id", "version"]
 _SKETCHES = """
     doc_id long, version int, starts array<int>, sizes array<int>, nodes array<long>, bands array<array<long>>,
     anchors array<int>, anchor_keys array<long>
@@ -57,6 +61,11 @@ class Settings:
         if not 0 < self.shingle_words <= self.least_words or not 0 < self.anchor_words <= self.passage_words:
             raise ValueError("A shingle must fit into a paragraph, and an anchor into a passage.")
 
+    @property
+    def margin_words(self) -> int:
+        """How many words at either end of a shared passage its anchors can leave uncovered."""
+        return self.passage_words - self.anchor_words
+
 
 def remove_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Every row's ``doc_id`` and ``text`` without the paragraphs and passages that occur earlier in the corpus.
@@ -75,11 +84,11 @@ def remove_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     sketches = checkpoint(map_slices(named, _SKETCHES, lambda *columns: _sketch(*columns, settings, banding)))
 
     repeats = _repeated_paragraphs(sketches, named, settings).unionByName(
-        _repeated_passages(sketches, settings), allowMissingColumns=True
+        _repeated_passages(sketches, named, settings), allowMissingColumns=True
     )
-    listed = F.collect_set(F.struct("start", "size", "kept_in", "component")).alias("repeats")
-    by_document = checkpoint(repeats.groupBy("doc_id", "version").agg(listed))
-    marked = texts.join(by_document, ["doc_id", "version"], "left").select("doc_id", "text", "repeats")
+    listed = F.collect_set(F.struct("start", "size", "kept_in", "component", "before", "after")).alias("repeats")
+    by_document = checkpoint(repeats.groupBy(*_DOCUMENT).agg(listed))
+    marked = texts.join(by_document, _DOCUMENT, "left").select("doc_id", "text", "repeats")
     return map_rows(marked, _RESULT, _cut)
 
 
@@ -113,7 +122,7 @@ def _sketch(ids: pa.Array, versions: pa.Array, texts: pa.Array, settings: Settin
 
     stretches = shingles.positions(doc_bounds[:-1], np.maximum(np.diff(doc_bounds) - settings.passage_words + 1, 0))
     keys = shingles.shingle_hashes(words, settings.anchor_words)
-    anchors = shingles.window_minima(keys, stretches, settings.passage_words - settings.anchor_words + 1)
+    anchors = shingles.window_minima(keys, stretches, settings.margin_words + 1)
     anchor_keys = keys[anchors].view(np.int64)
     return [ids, versions, *per_document(starts, sizes, nodes, bands), *per_document(anchors, anchor_keys)]
 
@@ -121,7 +130,7 @@ def _sketch(ids: pa.Array, versions: pa.Array, texts: pa.Array, settings: Settin
 def _repeated_paragraphs(sketches: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """All occurrences of the components that occur more than once, with the first document of each."""
     each = F.inline(F.arrays_zip("starts", "sizes", "nodes", "bands")).alias("start", "size", "node", "bands")
-    occurrences = sketches.select("doc_id", "version", each)
+    occurrences = sketches.select(*_DOCUMENT, each)
     first_and_count = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     nodes = checkpoint(occurrences.groupBy("node", "size", "bands").agg(*first_and_count))
 
@@ -147,34 +156,118 @@ def _links(nodes: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
 
     colliding = nodes.select("node", "doc_id").join(members, "node", "left_semi")
     wanted = colliding.groupBy("doc_id").agg(F.collect_list("node").alias("wanted"))
-    homes = texts.join(wanted, "doc_id").dropDuplicates(["doc_id", "version"])
+    homes = texts.join(wanted, "doc_id").dropDuplicates(_DOCUMENT)
     paragraphs = checkpoint(map_rows(homes.select("text", "wanted"), "node long, payload string", picked))
     share = F.least(F.greatest(F.col("size") / settings.slice_words, F.lit(1 / settings.slice_members)), F.lit(1))
     return linking.group_links(members.join(nodes.select("node", share.alias("share")), "node"), paragraphs, similar)
 
 
-def _repeated_passages(sketches: DataFrame, settings: Settings) -> DataFrame:
-    """All occurrences of the anchors that several documents have, with the first of those."""
-    each = F.inline(F.arrays_zip("anchors", "anchor_keys")).alias("start", "key")
-    anchors = sketches.select("doc_id", "version", each)
+def _repeated_passages(sketches: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """The runs of anchors that earlier documents have too, and their outer anchors with the margins found there.
+
+    A document that is the first to have some shared anchors gets a row for one of them, which it keeps.
+    """
+    shared = checkpoint(_as_runs(_shared_anchors(sketches), settings))
+    sides = shared.select(*_DOCUMENT, F.posexplode(F.array("opening", "closing")).alias("side", "anchors"))
+    outer = sides.select(*_DOCUMENT, "side", F.inline("anchors"))
+    firsts = shared.select(*_DOCUMENT, F.inline("own")).join(outer.select("key").distinct(), "key")
+    outward = {name: F.when(F.col("side") == side, F.col(name)) for side, name in enumerate(("before", "after"))}
+    outer = outer.join(checkpoint(_margins(firsts, texts, settings)), "key").withColumns(outward).drop("side")
+
+    kept = shared.select(*_DOCUMENT, F.inline(F.slice("own", 1, 1)))
+    anchors = outer.unionByName(kept, allowMissingColumns=True).withColumn("size", F.lit(settings.anchor_words))
+    return anchors.drop("key").unionByName(shared.select(*_DOCUMENT, F.inline("runs")), allowMissingColumns=True)
+
+
+def _shared_anchors(sketches: DataFrame) -> DataFrame:
+    """Each document's anchors that others have too, in order: ``own`` if it is the first to have them, or ``later``."""
+
+    def listed(wanted: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.expr(wanted), F.struct("start", "key", "kept_in"))))
+
+    anchors = sketches.select(*_DOCUMENT, F.inline(F.arrays_zip("anchors", "anchor_keys")).alias("start", "key"))
     ends = anchors.groupBy("key").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
     repeated = linking.join_splitting(anchors, ends.where("kept_in < last").drop("last"), "key")
-    return checkpoint(repeated.drop("key").withColumn("size", F.lit(settings.anchor_words)))
+    own, later = listed("kept_in = doc_id").alias("own"), listed("kept_in < doc_id").alias("later")
+    return repeated.groupBy(*_DOCUMENT).agg(own, later)
 
 
-def _cut(doc_id: int | None, text: str, repeats: list[dict] | None) -> list[tuple]:
-    runs, met = [], set()
-    for one in sorted(repeats or [], key=lambda one: (one["start"], one["kept_in"])):
+def _as_runs(shared: DataFrame, settings: Settings) -> DataFrame:
+    """Replace the ``later`` anchors by the ``runs`` that they cover, and those ``opening`` and ``closing`` each."""
+
+    def start(at: Column) -> Column:
+        return F.get("later", at).start
+
+    def outermost(step: int) -> Column:
+        def is_at_gap(at: Column) -> Column:
+            return F.coalesce(F.abs(start(at + step) - start(at)) > settings.anchor_words, F.lit(True))
+
+        return F.filter(F.transform("later", lambda _, at: at), is_at_gap)
+
+    # The outermost anchor may be shared with a document that has less of the passage, so its neighbours count too.
+    def outer(step: int) -> Column:
+        def within_margin(at: Column) -> Column:
+            inward = F.sequence(at, at - step * settings.margin_words)
+            return F.filter(inward, lambda other: F.abs(start(other) - start(at)) < settings.margin_words)
+
+        return F.transform(F.flatten(F.transform(outermost(step), within_margin)), lambda at: F.get("later", at))
+
+    def run(first: Column, last: Column) -> Column:
+        size = start(last) + settings.anchor_words - start(first)
+        return F.struct(start(first).alias("start"), size.alias("size"), F.get("later", first).kept_in.alias("kept_in"))
+
+    runs = F.zip_with(outermost(-1), outermost(1), run).alias("runs")
+    return shared.select(*_DOCUMENT, "own", runs, outer(-1).alias("opening"), outer(1).alias("closing"))
+
+
+def _margins(anchors: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """The words ``before`` and ``after`` the first occurrence of each ``key`` among some anchors."""
+    margin = settings.margin_words
+
+    def around(text: str, wanted: list[dict]) -> Iterator[tuple[int, str, str]]:
+        words = text.lower().split()
+        for key, start in {one["key"]: one["start"] for one in wanted}.items():
+            end = start + settings.anchor_words
+            yield key, " ".join(words[max(start - margin, 0) : start]), " ".join(words[end : end + margin])
+
+    last_to_first = F.sort_array(F.collect_list(F.struct("start", "key")), asc=False).alias("wanted")
+    homes = texts.join(anchors.groupBy(*_DOCUMENT).agg(last_to_first), _DOCUMENT).dropDuplicates(_DOCUMENT)
+    return map_rows(homes.select("text", "wanted"), "key long, before string, after string", around)
+
+
+def _lost(doc_id: int | None, repeats: list[dict]) -> Iterator[dict]:
+    met = set()
+    for one in sorted(repeats, key=lambda one: (one["start"], one["kept_in"])):
         if one["kept_in"] == doc_id and (one["component"] is None or one["component"] not in met):
             met.add(one["component"])
-        elif runs and one["start"] <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], one["start"] + one["size"])
         else:
-            runs.append([one["start"], one["start"] + one["size"], one["kept_in"]])
-    if not runs:
+            yield one
+
+
+def _widened(repeat: dict, text: str, words: list[tuple[int, int]]) -> list[int]:
+    """A repeat's first word, the one after its last, and its keeper, once it takes in the margins that agree."""
+
+    def agreeing(margin: list[str], seats: range) -> int:
+        same = (word == text[slice(*words[at])].lower() for word, at in zip(margin, seats))
+        return sum(takewhile(bool, same))
+
+    start, end = repeat["start"], repeat["start"] + repeat["size"]
+    before = agreeing((repeat["before"] or "").split()[::-1], range(start - 1, -1, -1))
+    after = agreeing((repeat["after"] or "").split(), range(end, len(words)))
+    return [start - before, end + after, repeat["kept_in"]]
+
+
+def _cut(doc_id: int | None, text: str, repeats: list[dict] | None) -> list[tuple]:
+    lost = list(_lost(doc_id, repeats or []))
+    if not lost:
         return [(doc_id, text, bool(repeats), 0, [])]
 
-    words = [found.span() for found in _WORD.finditer(text)]
+    words, runs = [found.span() for found in _WORD.finditer(text)], []
+    for run in sorted(_widened(one, text, words) for one in lost):
+        if runs and run[0] <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], run[1])
+        else:
+            runs.append(run)
     spans = [(words[first][0], words[after - 1][1], kept_in) for first, after, kept_in in runs]
     edges = [0, *(edge for start, end, _ in spans for edge in (start, end)), len(text)]
     parts, reached = [], 0

@@ -67,7 +67,7 @@ def test_the_threshold_is_inclusive_and_links_form_chains(spark):
     assert rows_of(found, "doc_id", "text") == [(0, texts[0]), (1, ""), (2, ""), (3, texts[3])]
 
 
-def test_a_passage_of_fifty_words_is_found_inside_any_paragraph(spark):
+def test_a_passage_of_fifty_words_is_cut_whole_out_of_any_paragraph(spark):
     def own(seed: str) -> str:
         return " ".join(f"{seed}x{number}" for number in range(random.Random(seed).randrange(80, 140)))
 
@@ -80,11 +80,24 @@ def test_a_passage_of_fifty_words_is_found_inside_any_paragraph(spark):
             assert (row.text, row.has_repeats, row.removed) == (before, True, [])
         else:
             [(start, end, kept_in)] = row.removed
-            assert kept_in == row.doc_id - 40 and before[start:end] in copies[row.doc_id]
-            assert len(before[start:end].split()) >= 32 and row.removed_chars == end - start
+            assert kept_in == row.doc_id - 40 and before[start:end] == copies[row.doc_id]
+            assert row.removed_chars == end - start
             assert row.text.split() == before[:start].split() + before[end:].split()
 
 
+def test_passages_are_cut_to_the_word_at_the_ends_of_a_text_in_part_and_more_than_once(cluster_like):
+    def words(name: str, *numbers: int) -> str:
+        return " ".join(f"{name}{number}" for number in range(*numbers))
+
+    def parts(seat: int) -> list[str]:
+        return [words("p", seat, 60 + 2 * seat), words(f"own{seat}x", 90), words("p", 3 * seat, 200), f"end{seat}"]
+
+    texts = [f"{words('p', 200)} {words('first', 150)}", *[" ".join(parts(seat)[: 3 + seat % 2]) for seat in range(30)]]
+    left = [" ".join(parts(seat)[1 : 3 + seat % 2 : 2]) for seat in range(30)]
+    found = remove_repeats(documents(cluster_like, [(0, texts[0]), *enumerate(texts)]))
+    assert rows_of(found, "doc_id", "text") == [(0, texts[0]), *enumerate([texts[0], *left])]
+
+
 def test_odd_rows_and_none(spark):
     line = prose("within", 25)
     rows = [(1, f"  top\n{line}\nmiddle\n{line}\nend"), *odd_documents(), (None, line)]
