@@ -1,7 +1,10 @@
 """Removing repeated paragraphs by MinHash banding, and repeated passages inside paragraphs.
 
-A paragraph is a line of the text. Distinct paragraphs are banded, those that collide are verified by
-their exact Jaccard similarity, and each connected component keeps its first occurrence.
+A paragraph is a long line of the text, or a run of short ones. Distinct paragraphs are banded, those
+that collide are verified by their exact Jaccard similarity, and each connected component keeps its
+first occurrence. A paragraph with too few words for a shingle matches only its exact copies.
+
+Documents are also compared whole: short ones in the same way, and longer ones by their hash.
 
 A passage pasted into otherwise different paragraphs does not make them similar. So every stretch of
 ``passage_words`` also counts as a paragraph with a band of one row: its least long shingle, which
@@ -12,9 +15,10 @@ anchors stop short of a passage's ends, which are then found word by word agains
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import chain, groupby, takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +53,15 @@ class Settings:
     # Bands are tuned to find a pair right at the threshold with this chance, using at most so many hashes.
     recall: float = 0.999
     hashes: int = 64
-    # Headings, greetings and other short lines repeat for good reasons.
+    # Shorter lines in a row form one paragraph. A lone one, such as a heading, repeats for good reasons.
     least_words: int = 20
     # Any run of passage_words that two documents share has an anchor of anchor_words in common.
     passage_words: int = 50
     anchor_words: int = 32
     slice_members: int = 1024
     slice_words: int = 250_000
+    # A document with fewer words, too few for a passage, goes whole even if it is only a near copy.
+    short_document_words: int = 50
 
     def __post_init__(self) -> None:
         if not 0 < self.shingle_words <= self.least_words or not 0 < self.anchor_words <= self.passage_words:
@@ -67,6 +73,16 @@ class Settings:
         return self.passage_words - self.anchor_words
 
 
+class _Paragraph(NamedTuple):
+    start: int
+    words: list[str]
+    is_document: bool = False
+
+    @property
+    def node(self) -> int:
+        return xxhash.xxh3_64_intdigest(" ".join(self.words).encode(), self.is_document) - (1 << 63)
+
+
 def remove_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Every row's ``doc_id`` and ``text`` without the paragraphs and passages that occur earlier in the corpus.
 
@@ -96,8 +112,16 @@ def _lines(text: str) -> list[list[str]]:
     return [line.split() for line in text.lower().split("\n")]
 
 
-def _node(words: Sequence[str]) -> int:
-    return xxhash.xxh3_64_intdigest(" ".join(words).encode()) - (1 << 63)
+def _paragraphs(lines: list[list[str]], settings: Settings, start: int = 0) -> Iterator[_Paragraph]:
+    """A whole document, whose first word is at ``start``, and then its paragraphs. Blank lines do not end a run."""
+    if any(lines):
+        yield _Paragraph(start, list(chain.from_iterable(lines)), is_document=True)
+    for is_long, group in groupby(filter(None, lines), lambda line: len(line) >= settings.least_words):
+        run = list(group)
+        for words in run if is_long else [list(chain.from_iterable(run))]:
+            if is_long or len(run) > 1:
+                yield _Paragraph(start, words)
+            start += len(words)
 
 
 def _sketch(ids: pa.Array, versions: pa.Array, texts: pa.Array, settings: Settings, banding: shingles.Banding) -> list:
@@ -113,12 +137,19 @@ def _sketch(ids: pa.Array, versions: pa.Array, texts: pa.Array, settings: Settin
         within = at - np.repeat(doc_bounds[:-1], np.diff(cuts))
         return [pa.ListArray.from_arrays(cuts, column) for column in (within, *columns)]
 
-    long_enough = np.flatnonzero(np.diff(line_bounds) >= settings.least_words)
-    starts, sizes = line_bounds[long_enough], np.diff(line_bounds)[long_enough]
-    counts = sizes - settings.shingle_words + 1
-    inside = shingles.shingle_hashes(words, settings.shingle_words)[shingles.positions(starts, counts)]
-    bands = pa.FixedSizeListArray.from_arrays(banding.keys(inside, counts).ravel(), banding.bands)
-    nodes = np.fromiter((_node(lines[seat]) for seat in long_enough), np.int64)
+    found = [one for document, at in zip(documents, doc_bounds.tolist()) for one in _paragraphs(document, settings, at)]
+    starts = np.fromiter((one.start for one in found), np.int64)
+    sizes = np.fromiter((len(one.words) for one in found), np.int64)
+    nodes = np.fromiter((one.node for one in found), np.int64)
+    is_document = np.fromiter((one.is_document for one in found), bool)
+
+    banded = (sizes >= settings.shingle_words) & (~is_document | (sizes < settings.short_document_words))
+    counts = sizes[banded] - settings.shingle_words + 1
+    inside = shingles.shingle_hashes(words, settings.shingle_words)[shingles.positions(starts[banded], counts)]
+    # Whole documents have keys of their own, or one could pass for a repeat of its own longest line.
+    band_keys = banding.keys(inside, counts)
+    band_keys[is_document[banded]] ^= -1
+    bands = pa.ListArray.from_arrays(offsets_of(banded * banding.bands), band_keys.ravel())
 
     stretches = shingles.positions(doc_bounds[:-1], np.maximum(np.diff(doc_bounds) - settings.passage_words + 1, 0))
     keys = shingles.shingle_hashes(words, settings.anchor_words)
@@ -148,7 +179,7 @@ def _links(nodes: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     members = checkpoint(linking.collision_groups(keys, F.col("is_common")))
 
     def picked(text: str, wanted: list[int]) -> Iterator[tuple[int, str]]:
-        by_node = {_node(words): words for words in _lines(text) if len(words) >= settings.least_words}
+        by_node = {one.node: one.words for one in _paragraphs(_lines(text), settings)}
         return ((node, " ".join(by_node[node])) for node in wanted if node in by_node)
 
     def similar(paragraphs: list[str]) -> np.ndarray:

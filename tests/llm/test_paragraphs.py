@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import random
+from collections.abc import Callable
 
 import pytest
 
@@ -26,14 +27,29 @@ def are_similar(one: str, other: str) -> bool:
     return 5 * len(shingle_set(one) & shingle_set(other)) >= 4 * len(shingle_set(one) | shingle_set(other))
 
 
+def plain_blocks(text: str) -> list[str]:
+    blocks, follows_short = [], False
+    for line in text.split("\n"):
+        is_short = len(line.split()) < 20
+        blocks.append(f"{blocks.pop()}\n{line}" if is_short and follows_short else line)
+        follows_short = is_short
+    return blocks
+
+
 def plain_removal(texts: list[str]) -> list[str]:
-    labels = classes_of({line for text in texts for line in text.split("\n") if len(line.split()) >= 20}, are_similar)
-    seen = set()
+    def first_among(items: set[str]) -> Callable[[str], bool]:
+        labels, seen = classes_of(items, are_similar), set()
+        return lambda item: item not in labels or labels[item] not in seen and not seen.add(labels[item])
+
+    blocks = {block for text in texts for block in plain_blocks(text)}
+    is_first = first_among({block for block in blocks if "\n" in block or len(block.split()) >= 20})
+    is_new = first_among({text for text in texts if len(text.split()) < 50})
+    left = ["\n".join(filter(is_first, plain_blocks(text))) for text in texts]
+    return [left[seat] if is_new(text) and text not in texts[:seat] else "" for seat, text in enumerate(texts)]
 
-    def is_first(line: str) -> bool:
-        return line not in labels or labels[line] not in seen and not seen.add(labels[line])
 
-    return ["\n".join(filter(is_first, text.split("\n"))) for text in texts]
+def in_lines(name: str, *sizes: int) -> str:
+    return "\n".join(" ".join(f"{name}{line}x{seat}" for seat in range(size)) for line, size in enumerate(sizes))
 
 
 def test_bands_are_tuned_to_the_recall():
@@ -67,6 +83,26 @@ def test_the_threshold_is_inclusive_and_links_form_chains(spark):
     assert rows_of(found, "doc_id", "text") == [(0, texts[0]), (1, ""), (2, ""), (3, texts[3])]
 
 
+def test_copies_in_short_lines_go_and_lone_short_lines_stay(spark):
+    verse, note, footer = in_lines("verse", *[10] * 6), in_lines("note", 4, 30, 6), in_lines("footer", 3, 0, 4)
+    exact = [in_lines(f"e{seat}x", *sizes) for seat, sizes in enumerate([(11, 10, 11), (3, 40), (5,), (2, 2), (1,)])]
+    exact.append("again " * 200 + "\nThe end")
+    shared, one, other = (in_lines(name, 22) for name in ("shared", "one", "other"))
+    # An earlier text, a later one, and what is left of the later one.
+    cases = [
+        *[(text, text.upper(), "") for text in exact],
+        (verse, verse.replace("verse3x0", "changed"), ""),
+        (note, note.replace("note2x5", "changed").replace("\n", " "), ""),
+        (f"{one}\n{footer}", f"{other}\n{footer}", other),
+        (f"{shared}\n{in_lines('a', 15)}", f"{shared}\n{in_lines('b', 15)}", in_lines("b", 15)),
+    ]
+    unique = [*[f"A short heading\n{in_lines(name, 40)}" for name in "uv"], "good morning", "good evening"]
+    earlier, later, left = zip(*cases)
+    found = remove_repeats(documents(spark, enumerate([*earlier, *later, *unique])))
+    expected = [(text, True) for text in earlier + left] + [(text, False) for text in unique]
+    assert [row[1:] for row in rows_of(found, "doc_id", "text", "has_repeats")] == expected
+
+
 def test_a_passage_of_fifty_words_is_cut_whole_out_of_any_paragraph(spark):
     def own(seed: str) -> str:
         return " ".join(f"{seed}x{number}" for number in range(random.Random(seed).randrange(80, 140)))
@@ -110,13 +146,18 @@ def test_odd_rows_and_none(spark):
 
 
 def test_the_sample_documents_lose_words_only_where_they_repeat_and_always_if_at_length(spark, sample_tables):
-    removed = dict(rows_of(queries.texts_without_repeats(spark, sample_tables), "doc_id", "removed_chars"))
-    short_runs, long_runs = set(), set()
+    found = {row.doc_id: row for row in queries.texts_without_repeats(spark, sample_tables).collect()}
+    short_runs, long_runs, earlier = set(), set(), {}
     for doc_id, text in rows_of(queries.read_table(spark, sample_tables, "documents"), "doc_id", "text"):
         short, long = (set(map(hash, shingle_set.__wrapped__(text, length))) for length in (10, 50))
         if long & long_runs:
-            assert removed[doc_id]
-        if not short & short_runs and len(short) == max(len(text.split()) - 9, 0):
-            assert not removed[doc_id]
+            assert found[doc_id].removed_chars
+        if text.strip() and text in earlier.values():
+            assert found[doc_id].text == ""
+        elif not short & short_runs and len(short) == max(len(text.split()) - 9, 0):
+            runs = [block for block in plain_blocks(text) if "\n" in block]
+            copied = [run for run in runs if any(run in one and run in plain_blocks(one) for one in earlier.values())]
+            assert found[doc_id].removed_chars == sum(map(len, copied))
         short_runs |= short
         long_runs |= long
+        earlier[doc_id] = text
