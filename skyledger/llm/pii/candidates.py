@@ -21,7 +21,8 @@ _TRIGGER = re.compile(r"[0-9@=:\[({]")
 
 _AT = r"(?: ?[\[({] ?(?:at|@) ?[\])}] ?| at | @ )"
 _DOT = r"(?: ?[\[({] ?(?:dot|\.) ?[\])}] ?| dot |\.)"
-# The span is the last group that matched, or else the whole match. Repeats are bounded, so scanning is linear.
+# The span is the last group that matched, or else the whole match.
+# Repeats are bounded or possessive, so scanning is linear.
 GENERATORS = tuple(
     (kind, re.compile(pattern, re.ASCII))
     for kind, pattern in (
@@ -33,7 +34,7 @@ GENERATORS = tuple(
         ("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?\b"),
         ("birth_date", r"\b(?:\d{1,2}[./-]\d{1,2}[./-]\d{4}|\d{4}-\d{2}-\d{2})\b"),
         ("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)(?=[\d_+/-]*+[A-Za-z])[\w+/-]{16,}+={0,2}"),
-        ("secret", r"""[=:] ?(?:"([^\s"]{6,200}+)"|'([^\s']{6,200}+)'|([^\s"'/][^\s"']{4,200}[^\s"'.,;]))"""),
+        ("secret", r"""[=:] ?(?:"([^\s"]{6,}+)"|'([^\s']{6,}+)'|([^\s"'/][^\s"']{4}(?:[.,;]*+[^\s"'.,;]++)++))"""),
     )
 )
 

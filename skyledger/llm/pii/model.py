@@ -70,19 +70,26 @@ class SpanModel:
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
     def _selected(self, line: str) -> list[Span]:
-        """The certain spans, and the accepted proposals that cover more; of overlapping ones, the longest."""
+        """The certain spans, and the accepted proposals that cover more; overlapping ones become one span."""
         spans = certain_spans(line)
         accepted = [(chance, span) for chance, span in self.scored(line) if chance >= self.thresholds[span.kind]]
-        free, certain, added = range(3)
-        cover = bytearray(len(line) if accepted else 0)
+        is_certain = bytearray(len(line) if accepted else 0)
         for span in spans if accepted else ():
-            cover[span.start : span.end] = [certain] * (span.end - span.start)
-        for _, span in sorted(accepted, key=lambda one: (one[1].start - one[1].end, -one[0], one[1])):
-            under = cover[span.start : span.end]
-            if free in under and added not in under:
-                cover[span.start : span.end] = [added] * len(under)
-                spans.append(span)
-        return spans
+            is_certain[span.start : span.end] = [True] * (span.end - span.start)
+        return spans + _merged([(chance, one) for chance, one in accepted if not all(is_certain[one.start : one.end])])
+
+
+def _merged(scored: list[tuple[float, Span]]) -> list[Span]:
+    """The union of each chain of overlapping spans, with the kind of its longest and then likeliest one."""
+    merged, best = [], None
+    for chance, span in sorted(scored, key=lambda one: (one[1].start, one[1])):
+        rank = span.end - span.start, chance
+        if merged and span.start < merged[-1].end:
+            kind, start, end = merged.pop()
+            span, rank = Span(span.kind if rank > best else kind, start, max(end, span.end)), max(rank, best)
+        merged.append(span)
+        best = rank
+    return merged
 
 
 def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
