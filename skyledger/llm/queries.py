@@ -27,11 +27,11 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC, with revisits for repeated payloads, and list the captures that read back."""
     archives = new_folder(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), archives, datetime.datetime.now(datetime.UTC))
-    captures = warc.assemble_captures(warc.read_records(spark, archives, with_payloads=False))
-    return captures.select(
+    captures = warc.assemble_captures(warc.read_records(spark, archives))
+    return captures.withColumn("sha1", F.sha1("response.payload")).select(
         warc.metadata_field("metadata", warc.PAGE_ID_FIELD).cast("long").alias("page_id"),
-        "response.payload_bytes",
-        "response.payload_digest",
+        F.length("response.payload").cast("long").alias("payload_bytes"),
+        warc.base32_of_sha1("sha1").alias("payload_digest"),
         "record_type",
         warc.metadata_field("original.metadata", warc.PAGE_ID_FIELD).cast("long").alias("refers_to"),
         "url",

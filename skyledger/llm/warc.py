@@ -6,6 +6,7 @@ import base64
 import datetime
 import hashlib
 import re
+import string
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
@@ -116,8 +117,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     lowest id if there are several, and ``metadata`` lists each distinct record once. A revisit takes its
     payload from ``original``, the response that it refers to, which is null if that is not among the
     records. Requests and metadata that belong to no capture are left out.
+
+    ``records`` is read twice: for the headers, on which captures are assembled, and for the payloads, which join last.
     """
-    records = checkpoint(records)
+    bodies = records.where("record_type = 'response' AND payload IS NOT NULL")
+    payloads = bodies.select(F.concat_ws(" ", "record_id", "payload_digest").alias("holder"), "payload")
+    records = checkpoint(records.drop("payload"))
     captures = records.where(F.col("record_type").isin("response", "revisit"))
     own_and_named = F.explode(F.array_union(F.array("record_id"), "concurrent_to")).alias("link")
     links = captures.select("record_id", own_and_named)
@@ -140,17 +145,17 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         return F.coalesce(f"original.{name}", name).alias(name)
 
     status = F.regexp_extract("first_line", r"^\S+ (\d{3})", 1).try_cast("int")
-    return _with_originals(transactions).select(
+    return _with_payloads(transactions, payloads.dropDuplicates(["holder"]).hint("merge")).select(
         "record_id",
         "record_type",
         "url",
         F.try_to_timestamp("date").alias("captured_at"),
         "request",
         F.struct(
-            status.alias("status"), "fields", *map(measured, ("payload_bytes", "payload_digest", "payload"))
+            status.alias("status"), "fields", measured("payload_bytes"), measured("payload_digest"), "payload"
         ).alias("response"),
         "metadata",
-        F.col("original").dropFields("payload_bytes", "payload_digest", "payload").alias("original"),
+        F.col("original").dropFields("payload_bytes", "payload_digest").alias("original"),
     )
 
 
@@ -159,14 +164,26 @@ def metadata_field(metadata: str, name: str) -> Column:
     return F.get(F.filter(F.flatten(f"{metadata}.fields"), lambda field: field["name"] == name), 0)["value"]
 
 
-def _with_originals(transactions: DataFrame) -> DataFrame:
+def base32_of_sha1(hex_digest: str) -> Column:
+    """A column of hexadecimal SHA-1 digests in the base32 that archives use. Ten digits make eight letters."""
+    groups = [F.lpad(F.conv(F.substring(hex_digest, start, 10), 16, 32), 8, "0") for start in range(1, 40, 10)]
+    letters = string.ascii_uppercase
+    return F.translate(F.concat(*groups), string.digits + letters[:22], letters + "234567")
+
+
+def _with_payloads(transactions: DataFrame, payloads: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
-    responses, revisits = transactions.where(~is_revisit), transactions.where(is_revisit)
-    original = F.struct("record_id", "url", "metadata", "payload_bytes", "payload_digest", "payload")
-    originals = responses.select(F.col("record_id").alias("refers_to"), original.alias("original"))
+    responses = transactions.where(~is_revisit).withColumn("holder", F.concat_ws(" ", "record_id", "payload_digest"))
+    revisits = checkpoint(_with_originals(transactions.where(is_revisit), responses))
+    resolved = salted_join(revisits, payloads, "holder", "record_id", "left")
+    return responses.join(payloads, "holder", "left").unionByName(resolved, allowMissingColumns=True)
+
+
+def _with_originals(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    original = F.struct("record_id", "url", "metadata", "payload_bytes", "payload_digest")
+    originals = responses.select(F.col("record_id").alias("refers_to"), "holder", original.alias("original"))
     wanted = originals.join(revisits.select("refers_to").distinct(), "refers_to").dropDuplicates(["refers_to"])
-    resolved = salted_join(revisits, wanted, "refers_to", "record_id", "left")
-    return responses.unionByName(resolved, allowMissingColumns=True)
+    return salted_join(revisits, wanted, "refers_to", "record_id", "left")
 
 
 def _record_row(fields: warc_format.Fields, block: bytes, with_payload: bool) -> tuple:

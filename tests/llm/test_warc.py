@@ -106,6 +106,20 @@ def test_damage_is_reported(archive):
         list(warc_format.records(archive))
 
 
+def test_the_listing_measures_the_payloads_of_the_assembled_captures(spark, tmp_path, monkeypatch):
+    assemble, assembled = warc.assemble_captures, []
+
+    def watched(records):
+        assembled.append(assemble(records))
+        return assembled[0]
+
+    monkeypatch.setattr(warc, "assemble_captures", watched)
+    table(spark, [(1, "u", "abc"), (2, "v", "abc"), (3, "w", "")], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    listed = rows_of(queries.archived_captures(spark, tmp_path), "page_id", "payload_bytes", "payload_digest")
+    assert listed == [(1, 3, digest("abc")), (2, 3, digest("abc")), (3, 0, digest(""))]
+    assert [row.response.payload for row in assembled[0].orderBy("url").collect()] == [b"abc", b"abc", b""]
+
+
 def test_no_pages(spark, tmp_path):
     table(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archived_captures(spark, tmp_path).count() == 0
