@@ -7,13 +7,15 @@ learned per hour of the day, so a series of any length is compared with just the
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import let
+from skyledger.functions.columns import ColumnOrName, let
 from skyledger.functions.payload import forecast_time
 from skyledger.operators import layers
-from skyledger.operators.joins import sized
+from skyledger.operators.joins import IdSet, sized
 from skyledger.operators.versions import VERSION
 from skyledger.schemas import DEW_POINT, HUMIDITY, MEASURES, TEMPERATURE
 from skyledger.session import checkpoint
@@ -23,6 +25,9 @@ ANOMALY_SCORE = 4.0
 # With this many other payloads, a city's own baseline and that of all cities weigh the same.
 HALF_WEIGHT_PAYLOADS = 2
 
+# No task gathers a city with more payloads than this. Its medians are merged from sketches instead.
+CROWDED_PAYLOADS = 2000
+
 FEATURES = ("level", "peak", "trough", "swing", "jump")
 
 _NORMAL_RANGE = [0.025, 0.975]
@@ -32,32 +37,20 @@ _QUANTILE_ACCURACY = 1000
 _NOISY_READINGS = 12
 # The other measures have a true zero, and faults tend to multiply them, so they are compared on a log scale.
 _LINEAR_MEASURES = (TEMPERATURE, DEW_POINT, HUMIDITY)
-_SLOT = ["measure", "hour"]
+# Readings without a time form an hour of their own, after those of the day.
+_NO_HOUR = 24
+_SERIES = ["city", *VERSION, "measure"]
+_CITY_MEASURE = ["city", "measure"]
 
 
 def hourly_features(payloads: DataFrame) -> DataFrame:
-    """``FEATURES`` per usable payload, ``measure`` and ``hour`` of the day, with the number of ``readings``."""
-
-    def hourly_steps(times: Column) -> Column:
-        following = F.slice(times, 2, F.size(times))
-        is_hourly = F.zip_with(times, following, lambda this, after: after - this == F.expr("INTERVAL 1 HOUR"))
-        return F.struct(F.transform(times, lambda time: F.hour(time)).alias("hours"), is_hourly.alias("is_hourly"))
-
-    # A payload without hours has no series here. One that only lacks a series keeps its place.
-    series = F.when(F.array_size("times") > 0, F.array(*[F.slice(name, 1, F.size("times")) for name in MEASURES]))
-    readings = (
-        layers.payload_series(payloads)
-        .withColumn("axis", let(F.transform("times", forecast_time), hourly_steps))
-        .select("city", *VERSION, "axis.*", F.posexplode(series).alias("measure", "series"))
-        .select("*", F.posexplode_outer("series").alias("seat", "reading"))
-        # A step across skipped hours is no sign of a fault.
-        .withColumn("step", F.expr("if(is_hourly[seat], abs(get(series, seat + 1) - reading), NULL)"))
-        # Readings without a time form an hour of their own.
-        .withColumn("hour", F.expr("coalesce(hours[seat], 24)"))
-    )
-    figures = F.avg("reading"), F.max("reading"), F.min("reading"), F.avg("step"), F.max("step")
-    return readings.groupBy("city", *VERSION, *_SLOT).agg(
-        F.count("reading").alias("readings"), *[figure.alias(name) for name, figure in zip(FEATURES, figures)]
+    """Per usable payload and ``measure``, the number of ``readings`` and ``FEATURES``, as arrays by hour of the day."""
+    figures = [F.transform("values", figure) for figure in (_mean, F.array_max, F.array_min)]
+    figures += [F.transform("steps", figure) for figure in (_mean, F.array_max)]
+    return _pooled_readings(payloads).select(
+        *_SERIES,
+        F.transform("values", F.size).alias("readings"),
+        *[figure.alias(name) for name, figure in zip(FEATURES, figures)],
     )
 
 
@@ -69,7 +62,9 @@ def score_payloads(payloads: DataFrame, threshold: float = ANOMALY_SCORE) -> Dat
     faults themselves from shifting it. The more payloads a city has, the more it is compared with
     itself rather than with all cities. A payload without any values scores 0.
     """
-    deviations = checkpoint(_deviations(checkpoint(hourly_features(payloads))))
+    hourly = checkpoint(hourly_features(payloads))
+    compared = checkpoint(_deviations(hourly, checkpoint(_city_baselines(hourly, payloads))))
+    deviations = compared.select(*_SERIES, "weight", F.inline("compared"))
 
     def normal_range(deviation: Column) -> Column:
         return F.percentile_approx(deviation, _NORMAL_RANGE, _QUANTILE_ACCURACY)
@@ -102,35 +97,145 @@ def score_payloads(payloads: DataFrame, threshold: float = ANOMALY_SCORE) -> Dat
     )
 
 
-def _deviations(hourly: DataFrame) -> DataFrame:
-    """Per payload, measure and ``feature``, how far it lies from the city's ``own`` and the ``overall`` baseline."""
+def _readings_by_hour(payloads: DataFrame) -> DataFrame:
+    """Per usable payload and measure, its ``values`` and their ``steps`` to the next, listed by hour of the day."""
+
+    def hourly_steps(times: Column) -> Column:
+        following = F.slice(times, 2, F.size(times))
+        is_hourly = F.zip_with(times, following, lambda this, after: after - this == F.expr("INTERVAL 1 HOUR"))
+        hours = F.transform(times, lambda time: F.coalesce(F.hour(time), F.lit(_NO_HOUR)))
+        return F.struct(hours.alias("hours"), is_hourly.alias("is_hourly"))
+
+    def seats_by_hour(seats: Column) -> Column:
+        return _by_hour(lambda hour: F.filter(seats, lambda seat: F.get("axis.hours", seat) == hour))
+
+    def step(seat: Column) -> Column:
+        # A step across skipped hours is no sign of a fault.
+        return F.when(F.get("is_hourly", seat), F.abs(F.get("series", seat + 1) - F.get("series", seat)))
+
+    def listed(value: Callable[[Column], Column]) -> Column:
+        return F.transform("seats", lambda seats: F.array_compact(F.transform(seats, value)))
+
+    # A payload without hours has no series here. One that only lacks a series keeps its place.
+    series = F.when(F.array_size("times") > 0, F.array(*MEASURES))
+    return (
+        layers.payload_series(payloads)
+        .withColumn("axis", let(F.transform("times", forecast_time), hourly_steps))
+        .withColumn("seats", let(F.transform("times", lambda _, seat: seat), seats_by_hour))
+        .select("city", *VERSION, "seats", "axis.is_hourly", F.posexplode(series).alias("measure", "series"))
+        .select(*_SERIES, listed(lambda seat: F.get("series", seat)).alias("values"), listed(step).alias("steps"))
+    )
+
+
+def _pooled_readings(payloads: DataFrame) -> DataFrame:
+    """``_readings_by_hour`` with one row per series. Only versions that are stored more than once are shuffled."""
 
-    def medians(of: str) -> Column:
-        return F.struct(*[F.percentile_approx(of + name, 0.5, _QUANTILE_ACCURACY).alias(name) for name in FEATURES])
+    def pooled(name: str) -> Column:
+        copies = F.collect_list(name)
+        return _by_hour(lambda hour: F.flatten(F.transform(copies, lambda copy: copy[hour]))).alias(name)
 
-    others = (F.count("level") - 1).alias("others")
-    by_city = checkpoint(hourly.groupBy("city", *_SLOT).agg(medians("").alias("own"), others))
-    # One row per measure and hour of the day.
-    overall = F.broadcast(by_city.groupBy(*_SLOT).agg(medians("own.").alias("overall")))
+    keyed = payloads.withColumn("key", F.xxhash64("city", "ingestion_time", "id"))
+    repeated = _frequent_keys(keyed, 1)
+    merged = _readings_by_hour(repeated.keep(keyed, "key")).groupBy(*_SERIES).agg(pooled("values"), pooled("steps"))
+    return _readings_by_hour(repeated.drop(keyed, "key")).union(merged)
 
-    evidence = F.min(F.when(F.col("readings") > 0, F.col("others"))) ** 2
-    trust = F.sqrt(F.sum("readings") / (F.sum("readings") + _NOISY_READINGS))
+
+def _city_baselines(hourly: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Per city and measure, the number of ``samples`` and the medians of ``FEATURES``, by hour of the day."""
+    key = F.xxhash64("city")
+    crowded, keyed = _frequent_keys(payloads.withColumn("key", key), CROWDED_PAYLOADS), hourly.withColumn("key", key)
+    # A city's payloads are scattered over the files, and a sketch of a few values is larger than they are.
+    # So the rows are brought together first. Ranges do that and still deal a crowded city over many tasks.
+    gathered = crowded.drop(keyed, "key").repartition(*_CITY_MEASURE)
+    dealt = crowded.keep(keyed, "key").repartitionByRange(*_CITY_MEASURE, *VERSION)
+    return _exact_medians(gathered, _CITY_MEASURE).union(_sketched_medians(dealt, _CITY_MEASURE))
+
+
+def _frequent_keys(rows: DataFrame, most: int) -> IdSet:
+    return IdSet(rows.groupBy("key").count().where(F.col("count") > most).select("key"))
+
+
+def _exact_medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of bounded size, the number of ``samples`` and the lower medians of ``FEATURES``, by hour."""
+
+    def across_rows(name: str, figure: Callable[[Column], Column]) -> Column:
+        arrays = F.collect_list(name)
+        return _by_hour(lambda hour: figure(F.array_compact(F.transform(arrays, lambda one: one[hour]))))
+
+    def median(values: Column) -> Column:
+        return let(F.sort_array(values), lambda ordered: F.get(ordered, F.shiftright(F.size(ordered) - 1, 1)))
+
+    medians = [across_rows(name, median).alias(name) for name in FEATURES]
+    return rows.groupBy(*keys).agg(across_rows("level", F.size).cast("array<long>").alias("samples"), *medians)
+
+
+def _sketched_medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``_exact_medians`` for groups of any size, to within one rank in ``_QUANTILE_ACCURACY``."""
+    medians = [F.percentile_approx(f"figures.{name}", 0.5, _QUANTILE_ACCURACY).alias(name) for name in FEATURES]
+    return (
+        rows.select(*keys, F.posexplode(F.arrays_zip(*FEATURES)).alias("hour", "figures"))
+        .groupBy(*keys, "hour")
+        .agg(F.count("figures.level").alias("samples"), *medians)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("hour", "samples", *FEATURES))).alias("hours"))
+        .select(*keys, *[F.col("hours")[name].alias(name) for name in ("samples", *FEATURES)])
+    )
+
+
+def _deviations(hourly: DataFrame, by_city: DataFrame) -> DataFrame:
+    """Per payload and measure, each ``feature`` ``compared`` with the city's ``own`` and the ``overall`` baseline."""
+
+    def hours_with(name: str) -> Column:
+        return F.array_compact(F.transform(name, lambda value, hour: F.when(value.isNotNull(), hour)))
+
+    # One row per measure.
+    overall = _sketched_medians(by_city, ["measure"]).select("measure", F.struct(*FEATURES).alias("overall"))
+    # A series meets its baselines with just its own features and the hours that it covers.
+    series = hourly.withColumns({"hours": hours_with("level"), "step_hours": hours_with("swing")}).select(
+        *_SERIES, "hours", "step_hours", _total("readings").alias("readings"), _series_features("").alias("seen")
+    )
+
+    others = F.array_min(F.transform("hours", lambda hour: F.get("samples", hour))) - 1
+    evidence = F.col("others") ** 2
+    trust = F.sqrt(F.col("readings") / (F.col("readings") + _NOISY_READINGS))
     compared = [
-        F.struct(F.lit(name), trust * (seen - own), trust * (seen - usual))
-        for name, seen, own, usual in zip(FEATURES, *map(_series_features, ("", "own.", "overall.")))
+        F.struct(
+            F.lit(name).alias("feature"),
+            *[(trust * (F.col("seen")[name] - F.col(usual)[name])).alias(usual) for usual in ("own", "overall")],
+        )
+        for name in FEATURES
     ]
     return (
-        hourly.join(sized(by_city), ["city", *_SLOT])
-        .join(overall, _SLOT)
-        .groupBy("city", *VERSION, "measure")
-        .agg((evidence / (evidence + HALF_WEIGHT_PAYLOADS**2)).alias("weight"), F.array(*compared).alias("compared"))
-        .select("city", *VERSION, "measure", "weight", F.inline("compared").alias("feature", "own", "overall"))
+        series.join(sized(by_city), _CITY_MEASURE)
+        .join(F.broadcast(overall), "measure")
+        .withColumns({"others": others, "own": _series_features(""), "overall": _series_features("overall.")})
+        .withColumns({"weight": evidence / (evidence + HALF_WEIGHT_PAYLOADS**2), "compared": F.array(*compared)})
+        .select(*_SERIES, "weight", "compared")
     )
 
 
-def _series_features(of: str) -> list[Column]:
+def _series_features(of: str) -> Column:
     """``FEATURES`` of a whole series, from its own hourly ones or a baseline's for the hours that the series has."""
-    level, peak, trough, swing, jump = (F.when(F.isnotnull(name), F.col(of + name)) for name in FEATURES)
+
+    def covered(name: str, hours: str) -> Column:
+        return F.transform(hours, lambda hour: F.get(of + name, hour))
+
+    level, peak, trough = (covered(name, "hours") for name in FEATURES[:3])
+    swing, jump = (covered(name, "step_hours") for name in FEATURES[3:])
     is_linear = F.col("measure").isin(*map(MEASURES.index, _LINEAR_MEASURES))
-    sizes = [F.when(is_linear, one).otherwise(F.asinh(one)) for one in (F.avg(level), F.max(peak), F.min(trough))]
-    return [*sizes, F.asinh(F.avg(swing)), F.max(jump)]
+    sizes = _mean(level), F.array_max(peak), F.array_min(trough)
+    figures = [F.when(is_linear, one).otherwise(F.asinh(one)) for one in sizes]
+    figures += [F.asinh(_mean(swing)), F.array_max(jump)]
+    return F.struct(*[figure.alias(name) for name, figure in zip(FEATURES, figures)])
+
+
+def _by_hour(figure: Callable[[Column], Column]) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.lit(_NO_HOUR)), figure)
+
+
+def _total(values: ColumnOrName) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _mean(values: Column) -> Column:
+    return F.try_divide(_total(values), F.size(values))

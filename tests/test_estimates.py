@@ -14,7 +14,7 @@ from skyledger.operators import layers, sketches, versions
 from skyledger.queries import estimates
 from skyledger.schemas import MEASURES, WIND
 from skyledger.sources.inputs import Inputs
-from tests.builders import by_plain_sql, document, frame, hours, march, payload, rows_of
+from tests.builders import assert_same_rows, by_plain_sql, document, frame, hours, march, payload, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -197,3 +197,28 @@ def test_a_short_series_in_another_unit_is_flagged_and_a_sound_one_is_not(spark)
     rows += [forecast(399, 11, range(6)), forecast(600, 12, range(6), lambda celsius: celsius + 273.15)]
     flagged = anomalies.score_payloads(frame(spark, rows)).where("is_anomaly")
     assert rows_of(flagged, "bronze_record_id") == sorted((row[0],) for row in rows if row[0] >= 400)
+
+
+def test_a_crowded_city_is_scored_like_any_other(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = []
+    for id_ in range(40):
+        times = [*hours(1, range(id_ % 7, 8 + id_)), None]
+        series = {name: [rng.choice([None, *range(20)]) for _ in times] for name in ("temp", WIND)}
+        rows.append(payload(id_, f"city {min(id_ % 10, 3)}", 1, document(times, **series)))
+
+    gathered = anomalies.score_payloads(frame(spark, rows)).toArrow()
+    monkeypatch.setattr(anomalies, "CROWDED_PAYLOADS", 10)
+    assert_same_rows(anomalies.score_payloads(frame(spark, rows)), gathered)
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_hourly_features_skip_gaps_and_pool_the_copies_of_a_version(spark, copies):
+    text = document([*hours(1, [0, 1, 24, 25, 26]), None], temp=[1, 3, 5, 11, None, 7, 99])
+    features = anomalies.hourly_features(frame(spark, [payload(1, "a", 1, text)] * copies))
+    (temperature,) = features.where("measure = 0").select("readings", *anomalies.FEATURES).collect()
+    assert {hour: figures for hour, figures in enumerate(zip(*temperature)) if any(figures)} == {
+        0: (2 * copies, 3, 5, 1, 4, 6),
+        1: (2 * copies, 7, 11, 3, None, None),
+        24: (copies, 7, 7, 7, None, None),
+    }

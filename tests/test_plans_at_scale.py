@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.learning import anomalies
 from skyledger.operators import layers, lookup, selections, verification, versions
 from skyledger.queries.catalog import QUERIES
-from skyledger.schemas import DASHBOARD_REQUESTS
+from skyledger.schemas import DASHBOARD_REQUESTS, MEASURES
+from skyledger.session import checkpoint
 from skyledger.sources.inputs import Inputs
 from tests.builders import assert_same_rows, document, frame, hours, instant, march, payload, rows_of
 from tests.faults import lose_executor_data
@@ -94,6 +96,30 @@ def test_jobs_that_need_several_winners_parse_the_payloads_once(session, sample_
     assert parsed.value == Inputs(session, sample_tables).payloads.count()
 
 
+def shuffled_rows(plan) -> int:
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(seat)) for seat in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_anomaly_scores_shuffle_and_store_whole_series_rather_than_hours(cluster_like, monkeypatch):
+    cluster_like.conf.set("spark.sql.adaptive.enabled", "false")
+    stored, shuffled = [], []
+
+    def counted_checkpoint(rows: DataFrame) -> DataFrame:
+        stored.append(rows.toArrow().num_rows)
+        shuffled.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(anomalies, "checkpoint", counted_checkpoint)
+    text = document(hours(1, range(48)), **{name: list(range(48)) for name in MEASURES})
+    rows = [payload(id_, f"city {id_ % 4}", 1, text) for id_ in range(100)]
+    assert anomalies.score_payloads(frame(cluster_like, rows)).count() == len(rows)
+    series = len(rows) * len(MEASURES)
+    assert 0 < sum(shuffled) <= 4 * series
+    assert sum(stored) <= 3 * series
+
+
 @pytest.fixture
 def eager_to_split(cluster_like):
     cluster_like.conf.set("spark.sql.shuffle.partitions", "40")
