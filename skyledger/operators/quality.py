@@ -69,9 +69,13 @@ def repeated_hours(hourly: DataFrame, key: str) -> DataFrame:
     )
 
 
-def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
-    """The 16 not-null and 2 uniqueness checks, one row each with its number of ``failures``. One pass per model."""
-    return _as_checks([_check_model(name, models[name]) for name in NOT_NULL_COLUMNS])
+def check_models(models: Mapping[str, DataFrame], with_sizes: bool = False) -> DataFrame:
+    """The 16 not-null and 2 uniqueness checks, one row each with its number of ``failures``. One pass per model.
+
+    ``with_sizes`` adds ``model_rows``, the size of each check's model, counted in that same pass.
+    """
+    checks = _as_checks([_check_model(name, models[name]) for name in NOT_NULL_COLUMNS], "model_rows")
+    return checks if with_sizes else checks.drop("model_rows")
 
 
 def payload_counts(hourly: DataFrame) -> DataFrame:
@@ -104,25 +108,27 @@ def check_counts(counts: DataFrame) -> DataFrame:
 
 def _check_model(model: str, rows: DataFrame) -> DataFrame:
     nulls = {name: f"count_if({name} IS NULL)" for name in NOT_NULL_COLUMNS[model]}
+    size = "count(*)"
     if key := HOURS_UNIQUE_PER.get(model):
         rows = _hour_counters(rows, [key], *[F.expr(count).alias(f"null_{name}") for name, count in nulls.items()])
         nulls = {name: f"sum(null_{name})" for name in nulls}
-    return _results(model, rows, nulls, _REPEATS)
+        size = "zeroifnull(sum(aggregate(counters, 0L, (total, copies) -> total + copies)))"
+    return _results(model, rows, nulls, _REPEATS, f"{size} AS model_rows")
 
 
-def _results(model: str, rows: DataFrame, nulls: Mapping[str, str], repeats: str) -> DataFrame:
+def _results(model: str, rows: DataFrame, nulls: Mapping[str, str], repeats: str, *figures: str) -> DataFrame:
     unique = {f"{HOURS_UNIQUE_PER[model]},record_time": repeats} if model in HOURS_UNIQUE_PER else {}
     results = [
         f"('{model}', '{check_name}', '{columns}', zeroifnull({failures}))"
         for check_name, checks in (("not_null", nulls), ("unique", unique))
         for columns, failures in checks.items()
     ]
-    return rows.selectExpr(f"array({', '.join(results)}) AS results")
+    return rows.selectExpr(f"array({', '.join(results)}) AS results", *figures)
 
 
-def _as_checks(results: Sequence[DataFrame]) -> DataFrame:
+def _as_checks(results: Sequence[DataFrame], *keep: str) -> DataFrame:
     each = "inline(results) AS (model, check_name, column_name, failures)"
-    return reduce(DataFrame.union, results).selectExpr(each).withColumn("passed", F.col("failures") == 0)
+    return reduce(DataFrame.union, results).selectExpr(each, *keep).withColumn("passed", F.col("failures") == 0)
 
 
 def audit_constraints(
