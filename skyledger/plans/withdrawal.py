@@ -10,7 +10,7 @@ from skyledger.operators.joins import IdSet
 from skyledger.operators.versions import current_versions
 from skyledger.plans.models import HISTORY_CHECKS, WITHDRAWN, forget
 from skyledger.schemas import MODELS
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Warehouse, search_files
 
 
 def withdraw_faulty_payloads(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -26,17 +26,20 @@ def withdraw_faulty_payloads(warehouse: Warehouse) -> dict[str, DataFrame]:
     faulty = quality.payload_counts(hourly.read()).where(reason != "")
     listed = withdrawn.stage(faulty.select(F.col("bronze_record_id").alias("id"), "city", reason.alias("reason")))
     doomed = withdrawn.read(listed).select(F.col("id").alias("bronze_record_id"))
-    if doomed.isEmpty():
+    size, *span = doomed.agg(F.count("*"), F.min("bronze_record_id"), F.max("bronze_record_id")).first()
+    if not size:
         withdrawn.create_if_absent(listed.schema)
         return warehouse.expose(MODELS)
 
+    # Earlier withdrawals have cleared the older payloads, so the range of ids usually spares most files.
+    searched = search_files(models, doomed, within=F.col("bronze_record_id").between(*span))
     with warehouse.together([*models, withdrawn, totals]):
         withdrawn.append(listed)
         forget(totals)
         for history in (hourly, daily):
-            history.replace_keys(history.read().limit(0), doomed)
+            history.replace_keys(history.read().limit(0), doomed, searched=searched)
         bereft = daily_current.read().join(doomed, "bronze_record_id", "left_semi").select("city")
         heirs = IdSet(current_versions(daily.read()).join(bereft, "city", "left_semi").select("bronze_record_id"))
         for current, history in ((hourly_current, hourly), (daily_current, daily)):
-            current.replace_keys(heirs.keep(history.read(), "bronze_record_id"), doomed)
+            current.replace_keys(heirs.keep(history.read(), "bronze_record_id"), doomed, searched=searched)
     return warehouse.expose(MODELS)

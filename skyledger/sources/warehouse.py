@@ -22,6 +22,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -238,18 +239,18 @@ class Table:
         merged = combine(self.read().where(F.col(self.partition_by).isin(touched)).unionByName(updates))
         return self.replace_partitions(merged.select(*updates.columns), touched, batch)
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame, batch: Batch | None = None) -> Table:
+    def replace_keys(
+        self, rows: DataFrame, keys: DataFrame, batch: Batch | None = None, searched: Mapping[str, bool] | None = None
+    ) -> Table:
         """Delete the rows of an unpartitioned table that match ``keys`` and add ``rows``, in one step.
 
-        Only the key columns are searched, and only the files with a match are rewritten.
+        Only the key columns are searched, and only the files with a match are rewritten. ``searched``
+        saves that search: it is the result of ``search_files`` for these keys and this version of the table.
         """
         if self.has(batch) or not self.paths:
             return self.append(rows, batch)
-        file = F.concat(F.lit(f"{self.name}/data/"), F.substring_index("_metadata.file_path", "/", -2))
-        holders = self.read().select(*keys.columns, file.alias("file")).distinct()
-        marked = holders.join(keys.withColumn("_doomed", F.lit(True)), keys.columns, "left")
-        # One row per file, of which Spark holds a list anyway.
-        files = dict(marked.groupBy("file").agg(F.count("_doomed") > 0).collect())
+        searched = search_files([self], keys) if searched is None else searched
+        files = {path: is_touched for path, is_touched in searched.items() if path.startswith(f"{self.name}/data/")}
 
         touched = {path for path, is_touched in files.items() if is_touched}
         opened = {path.rpartition("/")[0] for path in touched}
@@ -363,6 +364,26 @@ def _write_of(path: str) -> str:
     return "/".join(path.split("/")[:3])
 
 
+def search_files(tables: Sequence[Table], keys: DataFrame, within: Column | None = None) -> dict[str, bool]:
+    """For each file of some unpartitioned tables, whether it holds any of ``keys``. One query searches them all.
+
+    ``within`` may be a condition that all the keys meet, such as their range, by which the scans skip other rows.
+    """
+    files, located = {}, []
+    for table in tables:
+        rows, folder = table.read(), f"{table.name}/data/"
+        if within is not None:
+            # The files that the scan skips have to be known too.
+            files |= {folder + "/".join(url.split("/")[-2:]): False for url in rows.inputFiles()}
+            rows = rows.where(within)
+        file = F.concat(F.lit(folder), F.substring_index("_metadata.file_path", "/", -2))
+        located.append(rows.select(*keys.columns, file.alias("file")))
+    holders = reduce(DataFrame.union, located).distinct()
+    marked = holders.join(keys.withColumn("_doomed", F.lit(True)), keys.columns, "left")
+    # One row per file, of which Spark holds a list anyway.
+    return files | dict(marked.groupBy("file").agg(F.count("_doomed") > 0).collect())
+
+
 def partition_values(rows: DataFrame, column: str) -> list:
     """The distinct values of a column that names partitions or files, of which Spark holds a list anyway."""
     return [row[0] for row in rows.select(column).distinct().collect()]

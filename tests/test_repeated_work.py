@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
-from skyledger.plans import models
+from skyledger.plans import models, withdrawal
 from skyledger.queries import replication
 from skyledger.schemas import DAILY_HISTORY, HOURLY_HISTORY, INPUT_TABLES, MODELS, RAW
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Warehouse, search_files
 from tests.builders import add_rows, assert_same_rows, by_plain_sql, document, frame, hours, instant, payload
 
 TEXT = document(hours(1, [0, 1, 24]), temp=[1, 2, 3])
@@ -48,3 +50,21 @@ def test_gated_publish_reports_the_sizes_of_the_models_without_scanning_them_aga
     result = replication.gated_publish(spark, folder)
     assert all(f"/{RAW}.parquet/" in file for file in result.inputFiles())
     assert_same_rows(result, by_plain_sql("gated_publish", folder))
+
+
+def test_a_withdrawal_searches_the_files_once_and_keeps_those_without_a_fault(spark, warehouse, tmp_path):
+    # A faulty payload without an id matches no key and stays. Id 20 is faulty only for being stored twice.
+    staying = [*EARLIER, payload(21, "d", 1, TEXT), payload(99, "e", 1, TEXT), payload(None, "c", 1, document([None]))]
+    faulty = [payload(20, "a", 5, TEXT), payload(20, "a", 5, TEXT), payload(22, None, 5, document([None]))]
+    before = models.build_models(frame(spark, staying + faulty).repartitionByRange(8, "id"), warehouse)[HOURLY_HISTORY]
+    with (
+        mock.patch("skyledger.plans.withdrawal.search_files", wraps=search_files) as search,
+        mock.patch("skyledger.sources.warehouse.search_files", search),
+    ):
+        after = withdrawal.withdraw_faulty_payloads(warehouse)
+    assert search.call_count == 1
+    assert {row.bronze_record_id for row in before.where(search.call_args.kwargs["within"]).collect()} == {20, 21, 22}
+    assert set(before.inputFiles()) & set(after[HOURLY_HISTORY].inputFiles())
+    for name, expected in models.build_models(frame(spark, staying), Warehouse(spark, tmp_path / "fresh")).items():
+        assert_same_rows(after[name], expected)
+    assert_same_rows(withdrawal.withdraw_faulty_payloads(warehouse)[HOURLY_HISTORY], after[HOURLY_HISTORY])
