published_dashboard: stop computing models and panel inputs twice

Symptom: The second attempt rebuilt the first one's histories, the summary and the drill-down were each computed for two panels, and hours that nobody asked for were ranked.
Evidence: On 48,000 payloads, 30,005 were parsed twice, and ranking the published hours shuffled 42.5 MB to keep 192,630 rows.
Fix: The second attempt extends the stored models, the two shared panel inputs are stored once, and a bit set of fixed size drops unrequested hours before ranking. The requested days take one query and the panel sizes one aggregation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1835 -> 1462 s, shuffle 3.96 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 5.23 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7195 -> 5564 s, shuffle 27.68 -> 20.87 GB, spill 5.21 -> 1.09 GB, read 30.34 -> 31.80 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1870 -> 1598 s, shuffle 3.87 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 5.23 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -17,6 +17,8 @@ from skyledger.session import checkpoint
 
 # Either broadcast of an IdSet has at most this many rows of one or two longs.
 BROADCAST_IDS = 4_000_000
+# The broadcast of ``likely_matches`` has at most this many rows of two longs, for any number of keys.
+BIT_SET_WORDS = 1 << 17
 
 _BYTES_PER_VALUE = 12
 _SIZE_PREFIXES = ("", "k", "m", "g", "t", "p")
@@ -95,7 +97,18 @@ def keep_ids(rows: DataFrame, column: str, ids: DataFrame, broadcast_ids: int =
     return IdSet(ids, broadcast_ids).keep(rows, column)
 
 
-def _bit_address(column: str, words: int) -> tuple[Column, Column]:
+def likely_matches(rows: DataFrame, keys: DataFrame, words: int = BIT_SET_WORDS) -> DataFrame:
+    """All rows that equal one of ``keys`` in its columns, and some others, which a later join has to drop.
+
+    The keys are folded into a bit set of fixed size, so the rows are thinned out where they are read.
+    """
+    word, bit = _bit_address(F.struct(*keys.columns), words)
+    bit_set = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bit_set), is_set, "left_semi")
+
+
+def _bit_address(column: Column | str, words: int) -> tuple[Column, Column]:
     position = F.pmod(F.xxhash64(column), words * 64)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
     return F.shiftright(position, 6), bit

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Mapping, Sequence
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import local_day
 from skyledger.operators import audits, layers, panels, reports, selections, summaries, versions
+from skyledger.operators.joins import likely_matches
 from skyledger.operators.lookup import label_cities
 from skyledger.schemas import (
     CHARTED_MEASURES,
@@ -52,8 +55,11 @@ def refresh_from_replica(replica: Warehouse, labels: DataFrame, requests: DataFr
     hourly, daily, current = replica.snapshot([HOURLY_HISTORY, DAILY_HISTORY, DAILY_CURRENT])
     if current.exists:
         periods = selections.resolve_requests(requests).where("size(cities) > 0").select("period_start", "period_end")
-        hours = _days_of(hourly, selections.drill_downs(requests).select("day", "day"))
-        days, served = _days_of(daily, periods), current.read()
+        drill_downs = selections.drill_downs(requests).select(*versions.CITY_DAY)
+        spans = _day_spans({HOURLY_HISTORY: drill_downs.select("day", "day"), DAILY_HISTORY: periods})
+        # Only the versions of the hours that someone drills down to are worth ranking.
+        hours = likely_matches(_days_of(hourly, spans[HOURLY_HISTORY]).withColumn("day", local_day()), drill_downs)
+        days, served = _days_of(daily, spans[DAILY_HISTORY]), current.read()
     else:
         hours = layers.hourly_history(replica.spark.createDataFrame([], PAYLOADS))
         days = served = layers.roll_up_days(hours)
@@ -79,13 +85,19 @@ def read_panel(warehouse: Warehouse, panel: str, request_id: int) -> DataFrame:
     return warehouse.read(panel).where(F.col("request_id") == request_id)
 
 
-def _days_of(history: Table, periods: DataFrame) -> DataFrame:
-    """A published history without the days that lie in none of the ``periods``, two columns of dates."""
+def _day_spans(periods: Mapping[str, DataFrame]) -> dict[str, list[tuple[int, int]]]:
+    """Each history's ``periods``, two columns of dates, as pairs of day numbers. One query serves them all."""
+    named = [dates.toDF("start", "end").withColumn("history", F.lit(name)) for name, dates in periods.items()]
+    numbers = reduce(DataFrame.union, named).withColumns({"start": F.unix_date("start"), "end": F.unix_date("end")})
+    # One row per history and first day, so the calendar bounds them.
+    longest = numbers.groupBy("history", "start").max("end").collect()
+    return {name: [(start, end) for history, start, end in longest if history == name] for name in periods}
+
+
+def _days_of(history: Table, spans: Sequence[tuple[int, int]]) -> DataFrame:
+    """A published history without the days that lie in none of its ``_day_spans``."""
     if not history.partition_by:
         return history.read()
-    numbers = periods.toDF("start", "end").select(F.unix_date("start").alias("start"), F.unix_date("end").alias("end"))
-    # One row per first day, so the calendar bounds them.
-    longest = numbers.groupBy("start").max("end").collect()
 
     @cache
     def is_covered(day: str) -> bool:
@@ -94,7 +106,7 @@ def _days_of(history: Table, periods: DataFrame) -> DataFrame:
         except ValueError:
             # Spark's calendar is longer than Python's. The joins decide about such a day.
             return True
-        return any(start <= number <= end for start, end in longest)
+        return any(start <= number <= end for start, end in spans)
 
     return history.read_partitions(is_covered)
 
@@ -103,8 +115,9 @@ def _store_panels(
     days: DataFrame, hours: DataFrame, labels: DataFrame, requests: DataFrame, warehouse: Warehouse
 ) -> None:
     selected = checkpoint(selections.select_days(requests, label_cities(days, labels)))
-    drilled = selections.select_hours(requests, label_cities(hours, labels))
-    summary = panels.city_period_summary(selected)
+    # Each of these feeds two panels.
+    drilled = checkpoint(selections.select_hours(requests, label_cities(hours, labels)))
+    summary = checkpoint(panels.city_period_summary(selected))
     content = {
         "selection_daily": daily_panel(selected),
         OVERVIEW: panels.overview_kpis(selected),
@@ -125,7 +138,8 @@ def _store_panels(
 
 def _refresh_report(requests: DataFrame, warehouse: Warehouse, freshness: DataFrame) -> DataFrame:
     stored = [warehouse.read(name).select("request_id", F.lit(name).alias("panel")) for name in PANELS]
-    counts = reduce(DataFrame.union, stored).groupBy("request_id").pivot("panel", list(PANELS)).count()
+    sizes = [F.count_if(F.col("panel") == name).alias(name) for name in PANELS]
+    counts = reduce(DataFrame.union, stored).groupBy("request_id").agg(*sizes)
     status = F.when(F.size("cities") == 0, "no_cities").when(F.col("daily_rows") == 0, "no_data").otherwise("ok")
     return (
         selections.resolve_requests(requests)

@@ -82,9 +82,10 @@ def published_dashboard(spark: SparkSession, folder: str, cutoff: datetime.datet
     """Make the two attempts of ``gated_publish``, and serve every reader's panels from what the replica then holds."""
     inputs = open_inputs(spark, folder)
     warehouse, target = Warehouse.scratch(spark, "models"), Warehouse.scratch(spark, "replica")
-    published = None
+    published = built_from = None
     for attempt, raw in enumerate([inputs.payloads.where(F.col("created_at") < cutoff), inputs.payloads], start=1):
-        if replica.publish_if_sound(_with_models(raw, warehouse), warehouse, target, f"attempt {attempt}").passed:
+        source, built_from = _with_models(raw, warehouse, built_from), raw
+        if replica.publish_if_sound(source, warehouse, target, f"attempt {attempt}").passed:
             published = attempt
 
     report = dashboard.refresh_from_replica(target, inputs.labels, inputs.requests, warehouse)

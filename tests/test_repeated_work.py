@@ -6,11 +6,13 @@ from unittest import mock
 
 import pytest
 
+from skyledger.operators import layers, selections
+from skyledger.operators.joins import likely_matches
 from skyledger.plans import models, withdrawal
 from skyledger.queries import replication
 from skyledger.schemas import DAILY_HISTORY, HOURLY_HISTORY, INPUT_TABLES, MODELS, RAW
 from skyledger.sources.warehouse import Warehouse, search_files
-from tests.builders import add_rows, assert_same_rows, by_plain_sql, document, frame, hours, instant, payload
+from tests.builders import add_rows, assert_same_rows, by_plain_sql, document, frame, hours, instant, march, payload
 
 TEXT = document(hours(1, [0, 1, 24]), temp=[1, 2, 3])
 OTHER_TEXT = document(hours(1, [1, 2]), temp=[10, 20])
@@ -68,3 +70,27 @@ def test_a_withdrawal_searches_the_files_once_and_keeps_those_without_a_fault(sp
     for name, expected in models.build_models(frame(spark, staying), Warehouse(spark, tmp_path / "fresh")).items():
         assert_same_rows(after[name], expected)
     assert_same_rows(withdrawal.withdraw_faulty_payloads(warehouse)[HOURLY_HISTORY], after[HOURLY_HISTORY])
+
+
+def test_the_published_dashboard_parses_each_payload_once_and_ranks_only_the_hours_asked_for(spark, tmp_path):
+    lists = [["a", None, "a"], ["a", "b"], ["unknown"], [], None]
+    requests = [(id_, instant(9), cities, march(1), march(1), None, None, None) for id_, cities in enumerate(lists)]
+    tables = {RAW: EARLIER + LATER, "dashboard_requests": requests}
+    folder = add_rows(tmp_path, **dict.fromkeys(INPUT_TABLES, ()) | tables)
+    with (
+        mock.patch.object(layers, "hourly_history", wraps=layers.hourly_history) as parse,
+        mock.patch.object(selections, "newest_stored_hours", wraps=selections.newest_stored_hours) as rank,
+    ):
+        result = replication.published_dashboard(spark, folder)
+    assert_same_rows(result, by_plain_sql("published_dashboard", folder))
+    assert [call.args[0].count() for call in parse.call_args_list] == [len(EARLIER), len(LATER)]
+    assert {(row.city, row.record_time.date()) for row in rank.call_args.args[0].collect()} == {("a", march(1))}
+
+
+def test_a_crowded_bit_set_loses_and_repeats_no_match(spark):
+    rows = spark.range(2000).selectExpr("nullif(string(id % 1000), '0') AS city", "id % 2 AS day")
+    keys = rows.where("city IS NULL OR city LIKE '%7'")
+    kept = likely_matches(rows, keys, words=2)
+    assert_same_rows(kept.where("city IS NULL OR city LIKE '%7'"), keys)
+    assert kept.count() < rows.count()
+    assert likely_matches(rows, keys.limit(0)).isEmpty()
